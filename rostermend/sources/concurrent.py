@@ -1,0 +1,22 @@
+"""Independent Spark actions, submitted side by side."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Runs the actions at once, so that one fills the executors that another leaves idle.
+
+    They keep the caller's job group and scratch scope. All have ended before a failure is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [run.result() for run in runs]

@@ -1,0 +1,45 @@
+"""Small bookkeeping files on whatever file system Spark is configured for."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``: HDFS, an object store or local disk."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def absolute(self, path: str) -> str:
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob, fetched one by one so that a caller can stop early."""
+        found = self._hadoop.globStatus(self._path(pattern)) or []
+        return (found[index].getPath().getName() for index in reversed(range(len(found))))
+
+    def read_text(self, path: str) -> str:
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Writes a new file that appears whole or not at all."""
+        draft = self._path(f"{path}.draft")
+        stream = self._hadoop.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._hadoop.rename(draft, self._path(path)):
+            raise OSError(f"could not create {path}")
+
+    def remove_folder(self, path: str) -> None:
+        self._hadoop.delete(self._path(path), True)

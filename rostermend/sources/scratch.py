@@ -1,0 +1,65 @@
+"""Intermediate results in the cluster's shared folder, ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rostermend.sources.filesystem import FileSystem
+
+_folders_of_scope: ContextVar[list[str]] = ContextVar("scratch folders")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    folder = f"{_shared_folder(spark)}/rostermend-{label}-{uuid.uuid4().hex}"
+    _folders_of_scope.get([]).append(folder)
+    return folder
+
+
+def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+    """Computes the rows once and reads them back from the shared folder.
+
+    The result outlives any executor and has no lineage. Spark also learns its true size, and so
+    broadcasts it when, and only when, it is small. ``reader`` moves the rows to another session,
+    such as out of a stateful stream's, in which adaptive execution is off.
+    """
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Removes the scratch folders made inside the block when it ends."""
+    folders: list[str] = []
+    outer = _folders_of_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_of_scope.reset(outer)
+        for folder in folders:
+            FileSystem(spark, folder).remove_folder(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Caches rows that several writes inside the block share. Lost partitions are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rostermend-"))
+    return context.getCheckpointDir()

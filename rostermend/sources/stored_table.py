@@ -1,0 +1,110 @@
+"""Parquet tables that jobs keep from one run to the next."""
+
+from collections.abc import Callable, Sequence
+from typing import Any, NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from rostermend.operators.rows import no_rows
+from rostermend.sources.filesystem import FileSystem
+from rostermend.sources.versions import Version, VersionedFolder
+
+_PARTS_PER_LEVEL = 7
+
+
+class _Part(NamedTuple):
+    """A folder of Parquet files, and how many compactions its rows have been through."""
+
+    folder: str
+    level: int = 0
+
+
+class StoredTable:
+    """A table in a versioned folder: readable at all times and changed in single steps.
+
+    ``merge`` makes it a keyed table. It reduces rows to one per key and is applied on reading, so
+    an upsert only has to append the rows that changed. It must give the same result however the
+    rows are grouped, ordered or repeated.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.spark = spark
+        self.root = root
+        self._folder = VersionedFolder(spark, root)
+        self._merge = merge
+
+    def exists(self) -> bool:
+        return self._folder.current() is not None
+
+    def note(self, name: str, default: Any = None) -> Any:
+        """A value that was stored in the same step as the current rows."""
+        version = self._folder.current()
+        return version.notes.get(name, default) if version else default
+
+    def read(self) -> DataFrame:
+        version = self._folder.current()
+        if version is None:
+            raise FileNotFoundError(f"no table is stored in {self.root}")
+        return self._merge(self._scan(version, _parts(version)))
+
+    def start_empty(self, schema: StructType) -> "StoredTable":
+        """Makes the table readable before it has rows. One that is already stored stays."""
+        if not self.exists():
+            self._folder.publish_notes(schema=schema.jsonValue(), parts=[])
+        return self
+
+    def start_from(self, parquet_path: str, schema: str) -> "StoredTable":
+        """Takes existing Parquet data as the first version, without copying or changing it.
+
+        A table that is already stored stays as it is.
+        """
+        if not self.exists():
+            location = FileSystem(self.spark, parquet_path).absolute(parquet_path)
+            self._folder.publish_notes(
+                schema=StructType.fromDDL(schema).jsonValue(), parts=[_Part(location)]
+            )
+        return self
+
+    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Makes ``rows`` the whole table and returns them as stored."""
+        version = self._write(rows, kept=[], level=0, notes=notes)
+        return self._scan(version, _parts(version))
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Adds ``rows`` as a new part.
+
+        A full level of parts is folded into it, which keeps both the number of parts and the
+        number of times a row is rewritten logarithmic in the number of appends.
+        """
+        version = self._folder.current()
+        kept, level = _parts(version) if version else [], 0
+        while sum(part.level == level for part in kept) >= _PARTS_PER_LEVEL:
+            folded = [part for part in kept if part.level == level]
+            rows = rows.unionByName(self._scan(version, folded))
+            kept, level = [part for part in kept if part.level != level], level + 1
+        self._write(self._merge(rows), kept, level, notes)
+
+    def _write(
+        self, rows: DataFrame, kept: Sequence[_Part], level: int, notes: dict[str, Any]
+    ) -> Version:
+        with self._folder.publishing(schema=rows.schema.jsonValue(), **notes) as version:
+            rows.write.parquet(version.path)
+            version.notes["parts"] = [*kept, _Part(version.name, level)]
+        return version
+
+    def _scan(self, version: Version, parts: Sequence[_Part]) -> DataFrame:
+        schema = StructType.fromJson(version.notes["schema"])
+        paths = [name if "/" in name else f"{version.root}/{name}" for name, _ in parts]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+def _parts(version: Version) -> list[_Part]:
+    return [_Part(*part) for part in version.notes["parts"]]

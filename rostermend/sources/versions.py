@@ -1,0 +1,67 @@
+"""Output folders whose content is replaced in one step.
+
+Every write goes to a new numbered subfolder and ends by adding a marker file to it. The highest
+marked version is the folder's content. A reader therefore never sees half a write, a stopped writer
+leaves the earlier content in force, and a job can read the very table that it is replacing.
+Superseded versions are left to the storage's retention rules. One writer at a time is assumed.
+"""
+
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from rostermend.sources.filesystem import FileSystem
+
+_DIGITS = 8
+_MARKER = "_published.json"
+
+
+@dataclass(frozen=True)
+class Version:
+    root: str
+    number: int
+    notes: dict[str, Any]
+
+    @property
+    def name(self) -> str:
+        return f"v{self.number:0{_DIGITS}}"
+
+    @property
+    def path(self) -> str:
+        return f"{self.root}/{self.name}"
+
+
+class VersionedFolder:
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root.rstrip("/")
+        self._files = FileSystem(spark, root)
+
+    def published(self) -> Iterator[Version]:
+        """The complete versions, newest first."""
+        for name in self._names():
+            marker = f"{self.root}/{name}/{_MARKER}"
+            if self._files.exists(marker):
+                yield Version(self.root, int(name[1:]), json.loads(self._files.read_text(marker)))
+
+    def current(self) -> Version | None:
+        return next(self.published(), None)
+
+    @contextmanager
+    def publishing(self, **notes: Any) -> Iterator[Version]:
+        """Yields a new version to fill. It comes into force, with its notes, if the block ends."""
+        last_begun = int(next(self._names(), "v0")[1:])
+        version = Version(self.root, last_begun + 1, notes)
+        yield version
+        self._files.create_text(f"{version.path}/{_MARKER}", json.dumps(version.notes))
+
+    def publish_notes(self, **notes: Any) -> Version:
+        """Publishes a version that consists of its notes alone."""
+        with self.publishing(**notes) as version:
+            return version
+
+    def _names(self) -> Iterator[str]:
+        return self._files.names_descending(f"{self.root}/v{'[0-9]' * _DIGITS}")
