@@ -46,8 +46,9 @@ def check_files(files: DataFrame, formats: Sequence[ExportFormat] = EXPORT_FORMA
         for layout in layouts
     )
     absent = F.array_except("expected.required", parsed["names"])
-    # Only a file without a header and without records uses no names, and it lacks none.
-    lacks_column = (F.size(parsed["names"]) > 0) & (F.size(absent) > 0)
+    # JSON without records has nowhere to name a field, so it lacks none.
+    has_header_or_records = F.size(parsed["names"]) + F.size(parsed["records"]) > 0
+    lacks_column = has_header_or_records & (F.size(absent) > 0)
     verdict = (
         F.when(is_blank(text), EMPTY)
         .when(parsed.isNull(), MALFORMED)

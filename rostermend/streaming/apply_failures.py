@@ -19,6 +19,8 @@ LARGEST_SHARE = Fraction(1, 5)
 class ApplyFailures(StreamJob):
     """Counts each entry once into its window, and upserts the windows that a batch changes."""
 
+    FEEDS = ("apply_log",)
+
     @cached_property
     def table(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/windows", merge=_latest_counts)

@@ -25,6 +25,8 @@ class ExportIngest(StreamJob):
     over again reaches only the tables it had not reached. Grant files without a role get ``role``.
     """
 
+    FEEDS = ("export_files",)
+
     def __init__(self, spark: SparkSession, folder: str, role: str, interval: str | None = None):
         super().__init__(spark, folder, interval)
         self.role = role

@@ -40,6 +40,8 @@ class StreamJob(ABC):
     consumed what was there when it started.
     """
 
+    FEEDS: tuple[str, ...]
+
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         self.spark = spark
         self.folder = folder
@@ -47,7 +49,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def start(self, *feeds: DataFrame) -> StreamingQuery:
-        """Starts the job, or resumes it from its checkpoint."""
+        """Starts the job, or resumes it, on a stream of each input table named in ``FEEDS``."""
 
     @abstractmethod
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:

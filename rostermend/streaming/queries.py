@@ -19,36 +19,36 @@ from rostermend.streaming.user_changes import UserChanges
 def stream_roster_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current desired row of every edited user."""
     job = RosterState(spark, scratch_folder(spark, "roster-state"))
-    return _backfill(job, data_dir, "roster_changes")
+    return _backfill(job, data_dir)
 
 
 def stream_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The create or update that each edit calls for."""
     accounts = Tables(spark, data_dir).pupil_accounts()
     job = UserChanges(spark, scratch_folder(spark, "user-changes"), accounts)
-    return _backfill(job, data_dir, "roster_changes")
+    return _backfill(job, data_dir)
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many export files were loaded or quarantined, and how many records they gave."""
     job = ExportIngest(spark, scratch_folder(spark, "export-ingest"), ROLE)
-    return _backfill(job, data_dir, "export_files")
+    return _backfill(job, data_dir)
 
 
 def stream_apply_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's commands in ten-minute windows, flagged where many were not accepted."""
     job = ApplyFailures(spark, scratch_folder(spark, "apply-failures"))
-    return _backfill(job, data_dir, "apply_log")
+    return _backfill(job, data_dir)
 
 
 def stream_unapplied_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits that no accepted command followed within two days."""
     job = UnappliedChanges(spark, scratch_folder(spark, "unapplied-changes"))
-    return _backfill(job, data_dir, "roster_changes", "apply_log")
+    return _backfill(job, data_dir)
 
 
-def _backfill(job: StreamJob, data_dir: str, *names: str) -> DataFrame:
+def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
     tables = Tables(job.spark, data_dir)
-    feeds = run_together(job.spark, *(partial(backfill_feed, tables, name) for name in names))
+    feeds = run_together(job.spark, *(partial(backfill_feed, tables, name) for name in job.FEEDS))
     job.start(*feeds).awaitTermination()
     return job.result()

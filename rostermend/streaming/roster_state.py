@@ -20,6 +20,8 @@ class RosterState(StreamJob):
     A delete stays in the table as a tombstone, so that a late older edit cannot revive the user.
     """
 
+    FEEDS = ("roster_changes",)
+
     @cached_property
     def table(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/users", merge=_last_edits)

@@ -31,6 +31,8 @@ _EDIT = ("change_id", "email", "region", "received_at", "address", "slot")
 class UnappliedChanges(StreamJob):
     """Keeps the edits that no accepted command has served, and strikes those served later."""
 
+    FEEDS = ("roster_changes", "apply_log")
+
     @cached_property
     def spans(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/accepted", merge=_widest_spans)

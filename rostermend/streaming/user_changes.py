@@ -24,6 +24,8 @@ class UserChanges(StreamJob):
     The state store remembers nothing but the ids, to drop redeliveries.
     """
 
+    FEEDS = ("roster_changes",)
+
     def __init__(
         self, spark: SparkSession, folder: str, accounts: DataFrame, interval: str | None = None
     ):
