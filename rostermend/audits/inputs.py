@@ -10,7 +10,7 @@ from rostermend.functions.text import in_domain, is_filled, loose_address, names
 from rostermend.operators.joins import lookup, paired
 from rostermend.operators.rows import COPIES, collapse_copies, stacked
 from rostermend.sources.concurrent import run_together
-from rostermend.sources.scratch import cached
+from rostermend.sources.scratch import materialize, scratch_scope
 from rostermend.sources.stored_table import StoredTable
 
 # 2**16 registers give a standard error of 0.4 per cent.
@@ -79,7 +79,8 @@ def quarantine_problems(checked: DataFrame, valid: StoredTable, quarantine: Stor
     More people read a quarantine than a roster, so it gets no passwords.
     """
     is_valid = F.col("problems").isNull()
-    with cached(checked):
+    with scratch_scope(checked.sparkSession):
+        checked = materialize(checked, "checked-rows")
         stored = run_together(
             checked.sparkSession,
             lambda: valid.replace(checked.where(is_valid).drop("problems")),

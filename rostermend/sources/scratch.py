@@ -47,7 +47,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Caches rows that several writes inside the block share. Lost partitions are recomputed."""
+    """Caches rows that several writes inside the block share. Lost partitions are recomputed.
+
+    Use ``materialize`` for the result of a join: Spark does not split hot keys in a cached plan.
+    """
     try:
         yield rows.persist()
     finally:
