@@ -14,7 +14,7 @@ from rostermend.operators.joins import lookup, missing, present
 from rostermend.operators.rows import distinct_keys, stacked
 from rostermend.plans.grants import grantable
 from rostermend.plans.scope import active_accounts
-from rostermend.sources.scratch import materialize
+from rostermend.storage.scratch import materialize
 
 _GRANT = ("assignee", "scope_unit")
 
@@ -22,7 +22,8 @@ _GRANT = ("assignee", "scope_unit")
 def excess_grants(held: DataFrame, wanted: DataFrame, accounts: DataFrame) -> DataFrame:
     """The grants that nobody wants any more, with the state of their holder's account."""
     grants = _distinct_grants(held.where(F.col("assignee").isNotNull()))
-    excess = missing(grants, wanted, ("assignee", F.lower("admin_email")), ("scope_unit", "org_unit"))
+    by_admin = ("assignee", F.lower("admin_email"))
+    excess = missing(grants, wanted, by_admin, ("scope_unit", "org_unit"))
     suspended = F.col("all_suspended")
     state = F.when(suspended.isNull(), "missing").when(suspended, "suspended").otherwise("active")
     holders = lookup(excess, suspension_by_address(accounts), ("assignee", "address"))
@@ -51,7 +52,8 @@ def admin_reach(held: DataFrame, pupils: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("n_pupils"))
     )
     grants = _distinct_grants(held.where(is_filled(*_GRANT)))
-    sized = lookup(lookup(grants, redundant_grants(held), *_GRANT), subtrees, ("scope_unit", "unit"))
+    marked = lookup(grants, redundant_grants(held), *_GRANT)
+    sized = lookup(marked, subtrees, ("scope_unit", "unit"))
     reached = F.when(F.col("covered_by").isNull(), F.col("n_pupils"))
     return sized.groupBy("assignee").agg(
         F.count("*").alias("n_units"), F.sum(F.coalesce(reached, F.lit(0))).alias("n_pupils")
@@ -61,9 +63,10 @@ def admin_reach(held: DataFrame, pupils: DataFrame) -> DataFrame:
 def accounts_without_admin(pupils: DataFrame, held: DataFrame, wanted: DataFrame) -> DataFrame:
     """The active pupils that no held grant covers, and whether a wanted grant would."""
     placed = active_accounts(pupils).select("primary_email", "org_unit_path")
+    planned = grantable(wanted).withColumnRenamed("org_unit", "scope_unit")
     grants = [
         held.where(is_filled(*_GRANT)).select("scope_unit", F.lit(True).alias("is_held")),
-        grantable(wanted).select(F.col("org_unit").alias("scope_unit"), F.lit(False).alias("is_held")),
+        planned.select("scope_unit", F.lit(False).alias("is_held")),
     ]
     # True where some grant is held, false where one is only wanted, and null where there is none.
     is_held = F.bool_or("is_held").alias("is_held")

@@ -9,7 +9,7 @@ from rostermend.operators.graphs import shortest_paths
 from rostermend.operators.joins import lookup, missing, paired, present
 from rostermend.operators.rows import distinct_keys, stacked
 from rostermend.plans.groups import lowered_members, subtree_accounts
-from rostermend.sources.scratch import materialize
+from rostermend.storage.scratch import materialize
 
 
 def group_region_conflicts(roster: DataFrame, accounts: DataFrame, root_unit: str) -> DataFrame:
@@ -53,11 +53,7 @@ def nested_group_members(members: DataFrame) -> DataFrame:
     Only the links between groups are followed step by step. People, who are nearly all of the
     rows, are joined in once at the end.
     """
-    listed = lowered_members(members).select("group_email", "member_email")
-    groups = materialize(distinct_keys(listed, "group_email"), "groups")
-    is_group = ("member_email", "group_email")
-    nestings = shortest_paths(present(listed, groups, is_group).toDF("source", "target"))
-    people = missing(listed.where(F.col("member_email").isNotNull()), groups, is_group)
+    nestings, people = _nestings_and_people(members)
     inherited = paired(people, nestings, ("group_email", "target")).select(
         F.col("source").alias("group_email"), "member_email", (F.col("length") + 1).alias("depth")
     )
@@ -66,3 +62,28 @@ def nested_group_members(members: DataFrame) -> DataFrame:
         .groupBy("group_email", "member_email")
         .agg(F.min("depth").alias("depth"))
     )
+
+
+def group_rings(members: DataFrame) -> DataFrame:
+    """The groups that contain themselves through other groups, so that mail to them loops.
+
+    Groups that all reach each other form one ``ring``, which is named after the least of them.
+    ``shortest_loop`` is the least number of memberships that lead from a group back to it.
+    """
+    nestings, _ = _nestings_and_people(members)
+    mutual = present(nestings, nestings, ("source", "target"), ("target", "source"))
+    loop = F.when(F.col("source") == F.col("target"), F.col("length"))
+    return mutual.groupBy(F.col("source").alias("group_email")).agg(
+        F.min("target").alias("ring"),
+        F.count("*").alias("n_groups"),
+        F.min(loop).alias("shortest_loop"),
+    )
+
+
+def _nestings_and_people(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shortest ways from group to group, and the direct memberships of everyone else."""
+    listed = lowered_members(members).select("group_email", "member_email")
+    groups = materialize(distinct_keys(listed, "group_email"), "groups")
+    is_group = ("member_email", "group_email")
+    nestings = shortest_paths(present(listed, groups, is_group).toDF("source", "target"))
+    return nestings, missing(listed.where(F.col("member_email").isNotNull()), groups, is_group)

@@ -5,16 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermend.concurrency import run_together
 from rostermend.functions.org_paths import covers, region_unit
 from rostermend.functions.text import in_domain, is_filled, loose_address, names_where
 from rostermend.operators.joins import lookup, paired
 from rostermend.operators.rows import COPIES, collapse_copies, stacked
-from rostermend.sources.concurrent import run_together
-from rostermend.sources.scratch import materialize, scratch_scope
-from rostermend.sources.stored_table import StoredTable
+from rostermend.storage.scratch import materialize, scratch_scope
+from rostermend.storage.stored_table import StoredTable
 
 # 2**16 registers give a standard error of 0.4 per cent.
 SKETCH_BITS = 16
+SKETCH_MERGERS = 512
 
 # The address and, for grants, the unit that are meant to identify a row of each input.
 KEYS = {
@@ -73,7 +74,9 @@ def check_wanted_grants(
     return rows.select(*wanted.columns, names_where(checks).alias("problems"))
 
 
-def quarantine_problems(checked: DataFrame, valid: StoredTable, quarantine: StoredTable) -> DataFrame:
+def quarantine_problems(
+    checked: DataFrame, valid: StoredTable, quarantine: StoredTable
+) -> DataFrame:
     """Stores rows with and without problems apart, and returns both with ``is_valid``.
 
     More people read a quarantine than a roster, so it gets no passwords.
@@ -137,17 +140,27 @@ def near_miss_keys(roster: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def estimate_key_overlap(roster: DataFrame, accounts: DataFrame) -> DataFrame:
-    """About how many addresses each side has and both share. Only small sketches are shuffled."""
-
-    def size(condition: Column) -> Column:
-        # Sketches skip empty strings, so they are given hashes.
-        sketch = F.hll_sketch_agg(F.when(condition, F.xxhash64("address")), SKETCH_BITS)
-        return F.hll_sketch_estimate(sketch)
+    """About how many addresses each side has and both share. Only small sketches are shuffled.
 
-    sizes = _addresses_of_both(roster, accounts).agg(
-        size(~F.col("has_account")).alias("n_roster"),
-        size(F.col("has_account")).alias("n_accounts"),
-        size(F.lit(True)).alias("n_either"),
+    They are merged in two steps, so that no task has to take one from every input split.
+    """
+    sides = {"roster": ~F.col("has_account"), "accounts": F.col("has_account")}
+    # Sketches skip empty strings, so they are given hashes.
+    sketches = (
+        F.hll_sketch_agg(F.when(is_side, F.xxhash64("address")), SKETCH_BITS).alias(side)
+        for side, is_side in sides.items()
+    )
+    sizes = (
+        _addresses_of_both(roster, accounts)
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(*sketches)
+        .agg(*(F.hll_union_agg(side).alias(side) for side in sides))
+        .select(
+            F.hll_sketch_estimate("roster").alias("n_roster"),
+            F.hll_sketch_estimate("accounts").alias("n_accounts"),
+            F.hll_sketch_estimate(F.hll_union(*sides)).alias("n_either"),
+        )
     )
     shared = F.col("n_roster") + F.col("n_accounts") - F.col("n_either")
     return sizes.withColumn("n_both", F.greatest(shared, F.lit(0)))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rostermend.audits import grants, groups, inputs, units, users
 from rostermend.defaults import DOMAIN, ROOT_UNIT
-from rostermend.sources.scratch import scratch_folder
-from rostermend.sources.stored_table import StoredTable
-from rostermend.sources.tables import Tables
+from rostermend.storage.scratch import scratch_folder
+from rostermend.storage.stored_table import StoredTable
+from rostermend.tables import Tables
 
 
 def validate_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,8 @@ def org_unit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def excess_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grants that are held but no longer wanted."""
     tables = Tables(spark, data_dir)
-    return grants.excess_grants(tables.managed_grants(), tables["wanted_grants"], tables["accounts"])
+    held = tables.managed_grants()
+    return grants.excess_grants(held, tables["wanted_grants"], tables["accounts"])
 
 
 def redundant_grants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +123,13 @@ def nested_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.nested_group_members(Tables(spark, data_dir)["members"])
 
 
+def group_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups that are nested inside themselves."""
+    return groups.group_rings(Tables(spark, data_dir)["members"])
+
+
 def _quarantine(checked: DataFrame, label: str) -> DataFrame:
     spark = checked.sparkSession
     work = scratch_folder(spark, label)
-    valid, quarantine = StoredTable(spark, f"{work}/valid"), StoredTable(spark, f"{work}/quarantine")
+    valid, quarantine = (StoredTable(spark, f"{work}/{name}") for name in ("valid", "quarantine"))
     return inputs.quarantine_problems(checked, valid, quarantine)

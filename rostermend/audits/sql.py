@@ -203,3 +203,14 @@ SELECT source AS group_email, member_email, min(length + 1)::int AS depth
 FROM nestings JOIN listed ON target = listed.group_email
 WHERE member_email NOT IN (SELECT group_email FROM listed) GROUP BY 1, 2
 """
+
+GROUP_RINGS = f"""
+WITH RECURSIVE {_NESTINGS}, loops AS (
+    SELECT source, min(length + 1)::int AS shortest_loop
+    FROM nestings JOIN links ON target = group_email AND member_email = source GROUP BY 1
+)
+SELECT loops.source AS group_email, min(there.target) AS ring, count(*) AS n_groups, shortest_loop
+FROM loops JOIN nestings there USING (source)
+JOIN nestings back ON back.source = there.target AND back.target = there.source
+GROUP BY ALL
+"""

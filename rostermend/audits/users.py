@@ -12,7 +12,7 @@ from rostermend.operators.joins import lookup, missing, paired, present
 from rostermend.plans import rules
 from rostermend.plans.groups import lowered_members
 from rostermend.plans.users import BY_ADDRESS, count_matches, user_creates
-from rostermend.sources.scratch import materialize
+from rostermend.storage.scratch import materialize
 
 SAMPLE_SIZE = 20
 

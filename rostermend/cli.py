@@ -14,15 +14,15 @@ from rostermend.jobs.user_sync import UserSync
 from rostermend.session import get_session
 from rostermend.sources.exports import ExportError
 from rostermend.sources.formats import JSON_LAYOUTS, JSON_LINES
-from rostermend.sources.scratch import scratch_scope
-from rostermend.sources.stored_table import StoredTable
-from rostermend.sources.tables import SCHEMAS, Tables
+from rostermend.storage.scratch import scratch_scope
+from rostermend.storage.stored_table import StoredTable
 from rostermend.streaming.apply_failures import ApplyFailures
 from rostermend.streaming.export_ingest import ExportIngest
 from rostermend.streaming.feeds import read_feed
 from rostermend.streaming.roster_state import RosterState
 from rostermend.streaming.unapplied_changes import UnappliedChanges
 from rostermend.streaming.user_changes import UserChanges
+from rostermend.tables import SCHEMAS, Tables
 
 STREAMS = {
     "roster-state": RosterState,
@@ -117,42 +117,46 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def command(name: str, run: Callable, *shared: str, **paths: str) -> ArgumentParser:
+    def command(name: str, run: Callable, **paths: str) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for path, meaning in paths.items():
             added.add_argument(f"--{path}", required=True, metavar="PATH", help=meaning)
-        for option in shared:
-            added.add_argument(option, **_SHARED_OPTIONS[option])
         return added
 
-    json_export, csv_export = "the database's JSON export", "the directory's CSV export"
+    desired, observed = "the database's JSON export", "the directory's CSV export"
     output, work = "the folder of the change sets", "the folder that holds the job's state"
-    tables = "the folder with one <name>.parquet per input table"
+    stored, tables = "a stored table", "the folder with one <name>.parquet per input table"
 
-    users, grants = ("--domain", "--layout"), ("--role", "--layout")
-    command("plan-users", _plan_users, *users, roster=json_export, accounts=csv_export, output=output)
-    command("plan-grants", _plan_grants, *grants, wanted=json_export, held=csv_export, output=output)
+    plan = command("plan-users", _plan_users, roster=desired, accounts=observed, output=output)
+    _add_shared(plan, "--domain", "--layout")
+
+    plan = command("plan-grants", _plan_grants, wanted=desired, held=observed, output=output)
+    _add_shared(plan, "--role", "--layout")
 
     init = command("init-table", _init_table, parquet="the first rows", table="the new table")
     init.add_argument("kind", choices=("accounts", "members", "held_grants"))
 
-    sync = command(
-        "sync-users", _sync_users, *users, roster=json_export, accounts="a stored table", work=work
-    )
-    sync.add_argument("--members", metavar="PATH", help="a stored table; also syncs the groups")
-    sync.add_argument("--root-unit", **_SHARED_OPTIONS["--root-unit"])
+    sync = command("sync-users", _sync_users, roster=desired, accounts=stored, work=work)
+    sync.add_argument("--members", metavar="PATH", help=f"{stored}; also syncs the groups")
     sync.add_argument("--stop-after", type=int, metavar="N", help="apply only N change sets")
-    command(
-        "sync-grants", _sync_grants, *grants, wanted=json_export, grants="a stored table", work=work
-    )
+    _add_shared(sync, "--domain", "--layout", "--root-unit")
 
-    stream = command("stream", _stream, "--domain", "--role", tables=tables, work=work)
+    sync = command("sync-grants", _sync_grants, wanted=desired, grants=stored, work=work)
+    _add_shared(sync, "--role", "--layout")
+
+    stream = command("stream", _stream, tables=tables, work=work)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     stream.add_argument("--batch-files", type=int, default=1000, help="most files in one batch")
+    _add_shared(stream, "--domain", "--role")
 
     query = command("query", _query, tables=tables)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the command list")
     query.add_argument("--output", metavar="PATH", help="a new folder for the result as Parquet")
     return parser
+
+
+def _add_shared(command: ArgumentParser, *options: str) -> None:
+    for option in options:
+        command.add_argument(option, **_SHARED_OPTIONS[option])

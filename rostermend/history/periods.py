@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rostermend.history.snapshots import ExportCalendar, timelines
 from rostermend.operators.rows import stacked
 from rostermend.plans.rules import account_state
-from rostermend.sources.stored_table import StoredTable
+from rostermend.storage.stored_table import StoredTable
 
 _COLUMNS = ("primary_email", "state.*", "valid_from", "valid_to")
 _LAST_EXPORT = "last_export"

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rostermend.defaults import DOMAIN
 from rostermend.history import commands, periods, roster_edits, snapshots
-from rostermend.sources.scratch import scratch_folder
-from rostermend.sources.stored_table import StoredTable
-from rostermend.sources.tables import Tables
+from rostermend.storage.scratch import scratch_folder
+from rostermend.storage.stored_table import StoredTable
+from rostermend.tables import Tables
 
 
 def merge_roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostermend.concurrency import run_together
 from rostermend.functions.text import is_filled
 from rostermend.operators.joins import missing
 from rostermend.operators.rows import latest_per_key, stacked
-from rostermend.sources.concurrent import run_together
-from rostermend.sources.stored_table import StoredTable
+from rostermend.storage.stored_table import StoredTable
 
 # Arrival plays no part: the edit made last wins, and ids only break ties.
 EDIT_ORDER = ("changed_at", "change_id")
@@ -19,7 +19,9 @@ def addressed_upserts(changes: DataFrame) -> DataFrame:
     return changes.where((F.col("op") == "upsert") & is_filled("email"))
 
 
-def deciding_edits(changes: DataFrame, columns: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+def deciding_edits(
+    changes: DataFrame, columns: Sequence[str], per: Sequence[str] = ()
+) -> DataFrame:
     """The last edit of each address, or of each address and value of ``per``, deletes included."""
     edits = changes.where(is_filled("email")).select("email", *per, *EDIT_ORDER, *columns)
     return latest_per_key(edits, ["email", *per], EDIT_ORDER)

@@ -180,7 +180,8 @@ def _presence(snapshots: DataFrame, calendar: ExportCalendar, *places: str) -> D
     Each such pattern comes once for every export from its first to the one after its last.
     """
     seen = F.sort_array(F.collect_set(calendar.number("exported_on"))).alias("seen")
-    patterns = snapshots.groupBy("primary_email", *places).agg(seen).groupBy(*places, "seen").count()
+    addresses = snapshots.groupBy("primary_email", *places).agg(seen)
+    patterns = addresses.groupBy(*places, "seen").count()
     numbers = F.sequence(F.array_min("seen"), F.array_max("seen") + 1)
     return (
         patterns.withColumn("number", F.explode(numbers))

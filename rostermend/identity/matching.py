@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostermend.concurrency import run_together
 from rostermend.functions.org_paths import region_unit, with_covering_units
 from rostermend.functions.text import is_filled
 from rostermend.history.roster_edits import EDIT_ORDER, addressed_upserts
@@ -10,8 +11,7 @@ from rostermend.operators.graphs import connected_components
 from rostermend.operators.joins import lookup, missing, paired, present
 from rostermend.operators.similarity import similar_texts
 from rostermend.plans.users import user_creates
-from rostermend.sources.concurrent import run_together
-from rostermend.sources.scratch import materialize
+from rostermend.storage.scratch import materialize
 
 MAX_EDITS = 2
 
@@ -36,6 +36,24 @@ def address_clusters(changes: DataFrame) -> DataFrame:
     )
 
 
+def outdated_addresses(clusters: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The accounts under an address that their owner has left, and what to do about each.
+
+    ``rename``: it is the person's only account, and renaming it keeps the sync from opening an
+    empty one. ``merge``: the latest address already has an account. ``choose``: it has none, but
+    several older addresses do.
+    """
+    held = present(clusters, accounts, ("address", F.lower("primary_email")))
+    is_latest = F.col("address") == F.col("latest_email")
+    people = held.groupBy("latest_email").agg(
+        F.count("*").alias("n_accounts"), F.bool_or(is_latest).alias("has_moved")
+    )
+    advice = F.when(F.col("has_moved"), "merge").when(F.col("n_accounts") == 1, "rename")
+    return lookup(held.where(~is_latest), people, "latest_email").select(
+        "address", "latest_email", "n_accounts", advice.otherwise("choose").alias("advice")
+    )
+
+
 def fuzzy_account_matches(
     roster: DataFrame, accounts: DataFrame, root_unit: str, max_edits: int = MAX_EDITS
 ) -> DataFrame:

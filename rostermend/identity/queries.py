@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rostermend.defaults import ROOT_UNIT
 from rostermend.identity import matching
-from rostermend.sources.tables import Tables
+from rostermend.tables import Tables
 
 
 def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +12,12 @@ def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.address_clusters(Tables(spark, data_dir)["roster_changes"])
 
 
+def outdated_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts to rename or merge because their pupil's address has changed."""
+    clusters = address_clusters(spark, data_dir)
+    return matching.outdated_addresses(clusters, Tables(spark, data_dir).pupil_accounts())
+
+
 def fuzzy_account_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unclaimed accounts that may already belong to a pupil who is about to get one."""
     tables = Tables(spark, data_dir)

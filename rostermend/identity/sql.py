@@ -1,4 +1,4 @@
-"""What the address clusters are, stated plainly in DuckDB SQL. The tests hold the query to it."""
+"""Which addresses belong together, stated in DuckDB SQL. The tests hold the queries to it."""
 
 ADDRESS_CLUSTERS = """
 WITH RECURSIVE links AS (
@@ -14,3 +14,12 @@ SELECT address, first(target ORDER BY changed_at DESC NULLS LAST, change_id DESC
        count(DISTINCT other) AS n_addresses
 FROM reached LEFT JOIN links ON other = target GROUP BY address
 """
+
+OUTDATED_ADDRESSES = f"""
+SELECT address, latest_email, count(*) OVER person AS n_accounts,
+       CASE WHEN bool_or(address = latest_email) OVER person THEN 'merge'
+            WHEN count(*) OVER person = 1 THEN 'rename' ELSE 'choose' END AS advice
+FROM ({ADDRESS_CLUSTERS})
+WHERE ends_with(address, '@s.example') AND address IN (SELECT lower(primary_email) FROM accounts)
+WINDOW person AS (PARTITION BY latest_email) QUALIFY address <> latest_email
+"""

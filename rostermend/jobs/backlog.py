@@ -19,8 +19,8 @@ from rostermend.operators.rows import COPIES, stacked
 from rostermend.plans import rules
 from rostermend.plans.accounts import APPLIED, resolve_requests
 from rostermend.plans.actions import USER_CREATE
-from rostermend.sources.scratch import materialize, scratch_scope
-from rostermend.sources.stored_table import StoredTable
+from rostermend.storage.scratch import materialize, scratch_scope
+from rostermend.storage.stored_table import StoredTable
 
 DAYS_PER_STEP = 31
 

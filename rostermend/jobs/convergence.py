@@ -10,7 +10,7 @@ from rostermend.plans.accounts import APPLIED, apply_resolved, resolve_requests
 from rostermend.plans.rules import USER_FIELDS, account_state
 from rostermend.plans.scope import scoped_accounts
 from rostermend.plans.users import BY_ADDRESS, decide
-from rostermend.sources.scratch import materialize, scratch_scope
+from rostermend.storage.scratch import materialize, scratch_scope
 
 MOST_SYNCS = 10
 

@@ -12,7 +12,7 @@ from rostermend.plans.actions import ADMIN_CREATE, schema_of
 from rostermend.plans.grants import new_grants
 from rostermend.sources import formats
 from rostermend.sources.change_sets import ChangePlan, read_changes, unfinished_plan
-from rostermend.sources.stored_table import StoredTable
+from rostermend.storage.stored_table import StoredTable
 
 ADDED_BY = "added_by_plan"
 

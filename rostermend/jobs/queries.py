@@ -4,9 +4,14 @@ Where a job reads an export, the table is exported first. Each query returns wha
 The input tables are never changed.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermend.concurrency import run_together
 from rostermend.defaults import DOMAIN, ROLE, ROOT_UNIT
 from rostermend.jobs import backlog, convergence, grant_sync, planning, user_sync
 from rostermend.jobs.suspension_guard import guard_updates
@@ -15,10 +20,9 @@ from rostermend.plans import users
 from rostermend.plans.actions import USER_CREATE, USER_UPDATE, schema_of
 from rostermend.sources import exports, formats
 from rostermend.sources.change_sets import ChangePlan, read_changes, write_changes
-from rostermend.sources.concurrent import run_together
-from rostermend.sources.scratch import materialize, scratch_folder
-from rostermend.sources.stored_table import StoredTable
-from rostermend.sources.tables import Tables
+from rostermend.storage.scratch import materialize, scratch_folder, scratch_scope
+from rostermend.storage.stored_table import StoredTable
+from rostermend.tables import Tables
 
 
 def export_domain_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,24 +41,16 @@ def export_role_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that the user planning job writes."""
-    tables, work = Tables(spark, data_dir), scratch_folder(spark, "plan-users")
-    roster, accounts = run_together(
-        spark,
-        lambda: _export(tables, formats.ROSTER, work),
-        lambda: planning.export_accounts(tables["accounts"], DOMAIN, f"{work}/accounts_export"),
-    )
-    return _user_lines(planning.plan_users(spark, roster, accounts, f"{work}/changes", DOMAIN))
+    output = scratch_folder(spark, "user-changes")
+    with _exported(Tables(spark, data_dir), formats.ROSTER, formats.ACCOUNTS) as (roster, accounts):
+        return _user_lines(planning.plan_users(spark, roster, accounts, output, DOMAIN))
 
 
 def plan_admin_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that the admin planning job writes."""
-    tables, work = Tables(spark, data_dir), scratch_folder(spark, "plan-grants")
-    wanted, held = run_together(
-        spark,
-        lambda: _export(tables, formats.WANTED_GRANTS, work),
-        lambda: planning.export_grants(tables["held_grants"], ROLE, f"{work}/grants_export"),
-    )
-    return planning.plan_grants(spark, wanted, held, f"{work}/changes", ROLE).read_all()
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "grant-changes")
+    with _exported(tables, formats.WANTED_GRANTS, formats.HELD_GRANTS) as (wanted, held):
+        return planning.plan_grants(spark, wanted, held, output, ROLE).read_all()
 
 
 def plan_users_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,19 +93,18 @@ def sync_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts after the user sync."""
     tables, work = Tables(spark, data_dir), scratch_folder(spark, "sync-users")
     sync = UserSync(DOMAIN, tables.stored("accounts", work), work)
-    sync.run(_export(tables, formats.ROSTER, work))
+    with _exported(tables, formats.ROSTER) as (roster,):
+        sync.run(roster)
     return sync.current_accounts()
 
 
 def resume_user_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts after a user sync that stops after one change set and is started again."""
     tables, work = Tables(spark, data_dir), scratch_folder(spark, "resume-users")
-    roster, _ = run_together(
-        spark,
-        lambda: _export(tables, formats.ROSTER, work),
-        lambda: StoredTable(spark, f"{work}/accounts").replace(tables["accounts"]),
-    )
-    UserSync(DOMAIN, StoredTable(spark, f"{work}/accounts"), work).run(roster, stop_after=1)
+    accounts = StoredTable(spark, f"{work}/accounts")
+    accounts.replace(tables["accounts"])
+    with _exported(tables, formats.ROSTER) as (roster,):
+        UserSync(DOMAIN, accounts, work).run(roster, stop_after=1)
     restarted = UserSync(DOMAIN, StoredTable(spark, f"{work}/accounts"), work)
     restarted.resume()
     return restarted.current_accounts()
@@ -118,10 +113,10 @@ def resume_user_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def replan_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The creates and updates that the next night's plan asks for again."""
     tables, work = Tables(spark, data_dir), scratch_folder(spark, "replan-users")
-    roster = _export(tables, formats.ROSTER, work)
     sync = UserSync(DOMAIN, tables.stored("accounts", work), work)
-    sync.run(roster)
-    second = planning.plan_users(spark, roster, sync.export(), sync.plan_folder, DOMAIN)
+    with _exported(tables, formats.ROSTER) as (roster,):
+        sync.run(roster)
+        second = planning.plan_users(spark, roster, sync.export(), sync.plan_folder, DOMAIN)
     lines = _user_lines(second).where(F.col("action").isin(USER_CREATE, USER_UPDATE))
     return lines.groupBy("action", "region_key", "email").agg(F.count("*").alias("n_rows"))
 
@@ -131,7 +126,8 @@ def sync_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, work = Tables(spark, data_dir), scratch_folder(spark, "sync-groups")
     members = tables.stored("members", work)
     sync = UserSync(DOMAIN, tables.stored("accounts", work), work, members, ROOT_UNIT)
-    sync.run(_export(tables, formats.ROSTER, work))
+    with _exported(tables, formats.ROSTER) as (roster,):
+        sync.run(roster)
     return members.read()
 
 
@@ -139,7 +135,8 @@ def sync_admin_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held grants after the admin sync, with the new ones marked."""
     tables, work = Tables(spark, data_dir), scratch_folder(spark, "sync-grants")
     grants = tables.stored("held_grants", work)
-    plan = grant_sync.sync_grants(_export(tables, formats.WANTED_GRANTS, work), grants, work, ROLE)
+    with _exported(tables, formats.WANTED_GRANTS) as (wanted,):
+        plan = grant_sync.sync_grants(wanted, grants, work, ROLE)
     return grant_sync.with_new_marked(grants.read(), plan)
 
 
@@ -156,8 +153,16 @@ def replay_daily_syncs(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.replay_daily_syncs(tables["roster_changes"], accounts, report, DOMAIN)
 
 
-def _export(tables: Tables, export: formats.ExportFormat, work: str) -> str:
-    return exports.write_export(tables[export.source], export, f"{work}/{export.source}_export")
+@contextmanager
+def _exported(tables: Tables, *wanted: formats.ExportFormat) -> Iterator[list[str]]:
+    """The paths of these exports of the tables. They hold passwords, so they end with the block."""
+
+    def write(export: formats.ExportFormat) -> str:
+        folder = scratch_folder(tables.spark, export.source)
+        return exports.write_export(tables[export.source], export, folder)
+
+    with scratch_scope(tables.spark):
+        yield run_together(tables.spark, *(partial(write, export) for export in wanted))
 
 
 def _user_lines(plan: ChangePlan) -> DataFrame:

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostermend.concurrency import run_together
 from rostermend.functions.text import is_filled, region_key
 from rostermend.operators.joins import missing, present
 from rostermend.operators.rows import COPIES
@@ -12,9 +13,8 @@ from rostermend.plans.actions import USER_UPDATE
 from rostermend.plans.rules import USER_FIELDS
 from rostermend.plans.users import decide, update_payload
 from rostermend.sources.change_sets import write_changes
-from rostermend.sources.concurrent import run_together
-from rostermend.sources.scratch import materialize, scratch_scope
-from rostermend.sources.stored_table import StoredTable
+from rostermend.storage.scratch import materialize, scratch_scope
+from rostermend.storage.stored_table import StoredTable
 
 LARGEST_SHARE = Fraction(1, 10)
 

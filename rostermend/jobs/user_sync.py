@@ -19,8 +19,8 @@ from rostermend.plans.actions import GROUP, USER_CREATE, USER_UPDATE
 from rostermend.plans.users import user_plans
 from rostermend.sources import exports, formats
 from rostermend.sources.change_sets import ChangePlan, ChangeSet, unfinished_plan, write_changes
-from rostermend.sources.scratch import materialize, scratch_scope
-from rostermend.sources.stored_table import StoredTable
+from rostermend.storage.scratch import materialize, scratch_scope
+from rostermend.storage.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,8 @@ class UserSync:
         ``stop_after`` ends the call after that many change sets, for a rollout in stages. The
         plan's report ``outcomes`` tells what became of each address, skipped conflicts included.
         """
-        return self.resume(stop_after) or self._work_off(self._plan(roster_export, layout), stop_after)
+        resumed = self.resume(stop_after)
+        return resumed or self._work_off(self._plan(roster_export, layout), stop_after)
 
     def resume(self, stop_after: int | None = None) -> ChangePlan | None:
         """Goes on with the run that was stopped, from stored state alone. None if there is none."""
@@ -114,15 +115,19 @@ class UserSync:
         outcomes = plan.report("outcomes")
         with scratch_scope(self._spark):
             # The first verdicts are the ones to keep: later, what this run created already exists.
-            is_reported = outcomes.exists()
-            resolved = materialize(resolved, "outcomes") if is_reported else outcomes.replace(resolved)
+            if outcomes.exists():
+                resolved = materialize(resolved, "outcomes")
+            else:
+                resolved = outcomes.replace(resolved)
             names = [f"{found.action}/{found.region_key}" for found in due]
             is_due = F.concat_ws("/", "action", "region_key").isin(names)
             self.accounts.replace(apply_resolved(accounts, resolved.where(is_due)))
-        log.info("applied %d change sets; outcomes and conflicts are in %s", len(due), outcomes.root)
+        log.info("applied %d change sets; see %s for skipped conflicts", len(due), outcomes.root)
 
 
-def apply_user_changes(requests: DataFrame, accounts: StoredTable, report: StoredTable) -> DataFrame:
+def apply_user_changes(
+    requests: DataFrame, accounts: StoredTable, report: StoredTable
+) -> DataFrame:
     """Upserts requested creates and updates into the table and reports each address's outcome."""
     before = accounts.read()
     resolved = report.replace(resolve_requests(requests, before))

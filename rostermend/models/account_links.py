@@ -74,7 +74,8 @@ def learn_account_links(
     model_folder: str,
 ) -> DataFrame:
     """Learns from the verdicts on earlier reviews and scores those raised from an instant on."""
-    cases = link_cases(reviews, roster, accounts, root_unit).withColumnRenamed("same_person", "label")
+    labelled = reviews.withColumnRenamed("same_person", "label")
+    cases = link_cases(labelled, roster, accounts, root_unit)
     is_later = F.col("raised_at") >= held_out_from
     scored = classifier.train_and_score(cases, list(link_flags(root_unit)), is_later, model_folder)
     return scored.select("review_id", "score")

@@ -11,7 +11,7 @@ from rostermend.history.commands import distinct_entries, has_failed, is_ok
 from rostermend.models import classifier
 from rostermend.operators.joins import lookup
 from rostermend.plans.actions import ADMIN_CREATE, USER_CREATE
-from rostermend.sources.scratch import materialize
+from rostermend.storage.scratch import materialize
 
 ERRORS = ("duplicate", "invalid_unit", "invalid_input", "rate_limit", "backend")
 THROTTLED_SHARES = (0.02, 0.1, 0.25)
@@ -53,7 +53,8 @@ def failure_cases(log: DataFrame, org_units: DataFrame, domain: str) -> DataFram
     described = lookup(described, _throttling(entries), "region_key", "hour", "day")
     described = lookup(described, _last_tries(entries), "action", "address", "day")
     label = F.when(has_failed(), True).when(is_ok(), False).alias("label")
-    return described.select("entry_id", "logged_at", classifier.evidence(failure_flags(domain)), label)
+    evidence = classifier.evidence(failure_flags(domain))
+    return described.select("entry_id", "logged_at", evidence, label)
 
 
 def predict_apply_failures(

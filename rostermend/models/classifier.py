@@ -1,8 +1,8 @@
 """Logistic regression on yes-or-no evidence.
 
-A case has an array of flags, ``evidence``, and a boolean ``label`` that is null while unknown. Cases
-with the same flags and label are counted before training. However many cases there are, they are
-read once, and the optimiser iterates over at most ``2 ** (flags + 1)`` weighted rows in a fixed
+A case has an array of flags, ``evidence``, and a boolean ``label`` that is null while unknown.
+Cases with the same flags and label are counted before training. However many cases there are, they
+are read once, and the optimiser iterates over at most ``2 ** (flags + 1)`` weighted rows in a fixed
 order, which also makes the model repeatable.
 """
 
@@ -16,9 +16,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostermend.sources.concurrent import run_together
-from rostermend.sources.scratch import materialize
-from rostermend.sources.versions import VersionedFolder
+from rostermend.concurrency import run_together
+from rostermend.storage.scratch import materialize
+from rostermend.storage.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,9 @@ def quality(scored: DataFrame) -> dict[str, Any]:
     """The numbers of true and false labels and, given both, the area under the ROC curve."""
     counted = _counted(scored, "score")
     totals = dict(counted.groupBy("label").sum("count").collect())
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0)
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="score", weightCol="count", numBins=0
+    )
     return {
         "n_true": totals.get(1.0, 0),
         "n_false": totals.get(0.0, 0),
@@ -60,8 +62,10 @@ def quality(scored: DataFrame) -> dict[str, Any]:
     }
 
 
-def train_and_score(cases: DataFrame, flags: list[str], is_held_out: Column, folder: str) -> DataFrame:
-    """Scores the held-out cases by a model of the others, and stores it with its quality on them."""
+def train_and_score(
+    cases: DataFrame, flags: list[str], is_held_out: Column, folder: str
+) -> DataFrame:
+    """Scores the held-out cases by a model of the others, which is stored with its quality."""
     spark = cases.sparkSession
     cases = materialize(cases, "cases")
     model = train(cases.where(~is_held_out), len(flags))

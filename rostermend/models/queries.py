@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rostermend.defaults import DOMAIN, ROOT_UNIT
 from rostermend.models import account_links, apply_failures, unusual_runs
-from rostermend.sources.scratch import scratch_folder
-from rostermend.sources.tables import Tables
+from rostermend.storage.scratch import scratch_folder
+from rostermend.tables import Tables
 
 REVIEWS_HELD_OUT_FROM = datetime(2025, 9, 19, tzinfo=timezone.utc)
 COMMANDS_HELD_OUT_FROM = datetime(2025, 9, 22, tzinfo=timezone.utc)

@@ -16,7 +16,7 @@ from rostermend.functions.times import utc_date
 from rostermend.history.commands import distinct_entries, has_failed, is_ok
 from rostermend.operators.joins import lookup, paired
 from rostermend.plans.actions import USER_CREATE
-from rostermend.sources.scratch import materialize
+from rostermend.storage.scratch import materialize
 
 THRESHOLD = 4.0
 
@@ -38,11 +38,12 @@ def detect_unusual_runs(log: DataFrame, threshold: float = THRESHOLD) -> DataFra
     The score is the largest departure in standard deviations.
     """
     cells = _with_weekday_load(_with_silent_regions(_counts(log)))
+    # Volume is measured against the weekday's load, and the other counts against the volume.
     signals = (
         F.struct(
             F.lit(name).alias("signal"),
             F.col(name).alias("observed"),
-            F.col("load" if name == "n_commands" else "n_commands").cast("double").alias("exposure"),
+            F.col("load" if name == "n_commands" else "n_commands").alias("exposure"),
             F.lit(if_high).alias("if_high"),
             F.lit(if_low).cast("string").alias("if_low"),
         )
@@ -110,9 +111,10 @@ def _with_departures(signals: DataFrame) -> DataFrame:
     def steadied(count: str) -> Column:
         return 2 * F.sqrt(F.col(count) + 3 / 8)
 
+    usual_rate = usual(F.try_divide("observed", "exposure"))
     spread = F.greatest(_MAD_TO_DEVIATION * usual(F.abs("residual")), F.lit(1.0))
     return (
-        signals.withColumn("expected", usual(F.try_divide("observed", "exposure")) * F.col("exposure"))
+        signals.withColumn("expected", usual_rate * F.col("exposure"))
         .withColumn("residual", steadied("observed") - steadied("expected"))
         .withColumn("departure", F.col("residual") / spread)
     )

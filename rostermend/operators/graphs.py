@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermend.operators.joins import lookup, paired
-from rostermend.sources.scratch import materialize
+from rostermend.storage.scratch import materialize
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -22,8 +22,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while not (longest := known.where(F.col("length") == reach)).isEmpty():
         heads = longest.select(F.col("source").alias("start"), F.col("target").alias("source"))
         longer = paired(heads, known, "source").select("start", "target", F.col("length") + reach)
-        shortest = known.union(longer).groupBy("source", "target").agg(F.min("length").alias("length"))
-        known = materialize(shortest, "paths")
+        by_ends = known.union(longer).groupBy("source", "target")
+        known = materialize(by_ends.agg(F.min("length").alias("length")), "paths")
         reach *= 2
     return known
 
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each step merges every node into the neighbour, or itself, that is least in a new pseudo-random
     order. That shrinks any graph by a constant factor (Bögeholz, Brand and Todor, "In-database
-    Connected Component Analysis", 2020). Neighbours are aggregated, never listed, so a hub is cheap.
+    Connected Component Analysis", 2020). A hub's neighbours are aggregated, never listed.
     """
     merges: list[DataFrame] = []
     while True:

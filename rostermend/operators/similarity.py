@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rostermend.operators.joins import missing, paired, present
 from rostermend.operators.rows import stacked
-from rostermend.sources.scratch import materialize
+from rostermend.storage.scratch import materialize
 
 # A bucket is crowded if it would take more comparisons than this per text in it.
 COMPARISONS_PER_TEXT = 16

@@ -8,7 +8,7 @@ from rostermend.operators.joins import lookup
 from rostermend.operators.rows import COPIES, stacked
 from rostermend.plans import rules
 from rostermend.plans.actions import USER_CREATE, USER_UPDATE
-from rostermend.sources.scratch import materialize
+from rostermend.storage.scratch import materialize
 
 APPLIED = "applied"
 CONFLICT = "conflict"
@@ -18,10 +18,8 @@ NO_ADDRESS = "no_address"
 
 def as_requests(creates: DataFrame, updates: DataFrame) -> DataFrame:
     """Both plans as one table, in the form that ``users.decide`` gives them."""
-    requests = [
-        creates.withColumn("action", F.lit(USER_CREATE)),
-        updates.withColumn("action", F.lit(USER_UPDATE)).withColumnRenamed("primary_email", "email"),
-    ]
+    plans = {USER_CREATE: creates, USER_UPDATE: updates.withColumnRenamed("primary_email", "email")}
+    requests = (rows.withColumn("action", F.lit(action)) for action, rows in plans.items())
     return stacked(requests).withColumn(COPIES, F.lit(1))
 
 

@@ -12,7 +12,7 @@ from rostermend.functions.text import is_filled
 from rostermend.operators.joins import missing, paired, present
 from rostermend.operators.rows import stacked
 from rostermend.plans.scope import active_accounts
-from rostermend.sources.scratch import materialize
+from rostermend.storage.scratch import materialize
 
 ADD = "add"
 REMOVE = "remove"

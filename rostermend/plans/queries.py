@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rostermend.defaults import DOMAIN, ROLE, ROOT_UNIT
-from rostermend.plans import accounts, grants, groups, normalized, users
+from rostermend.plans import accounts, grants, groups, normalized, units, users
 from rostermend.plans.actions import ADMIN_CREATE
 from rostermend.sources.change_sets import count_changes
-from rostermend.sources.tables import Tables
+from rostermend.tables import Tables
 
 
 def scoped_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +74,13 @@ def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_changes({**plans, ADMIN_CREATE: grant_creates(spark, data_dir)})
 
 
+def missing_org_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units to create, parents first, before the planned changes can succeed."""
+    tables = Tables(spark, data_dir)
+    requests = users.decide(tables["roster"], tables.pupil_accounts())
+    return units.missing_org_units(requests, grant_creates(spark, data_dir), tables["org_units"])
+
+
 def next_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the accounts table with the planned creates and updates upserted."""
     creates, updates = user_creates(spark, data_dir), user_updates(spark, data_dir)

@@ -157,6 +157,22 @@ FROM (SELECT 'user_create' AS action, region FROM creates
 GROUP BY ALL
 """
 
+MISSING_ORG_UNITS = f"""
+WITH RECURSIVE {user_plans()}, {grant_plans()}, needed (path) AS (
+    SELECT org
+    FROM (SELECT org, region FROM creates UNION ALL SELECT org, region FROM updates
+          UNION ALL SELECT org_unit, region FROM grant_creates)
+    WHERE region <> '' AND regexp_full_match(org, '(/[^/]+)+')
+      AND org NOT IN (SELECT org_unit_path FROM org_units)
+    UNION ALL
+    SELECT regexp_replace(path, '/[^/]+$', '') FROM needed WHERE path LIKE '/%/%'
+)
+SELECT path AS org_unit_path,
+       if(path LIKE '/%/%', regexp_replace(path, '/[^/]+$', ''), '/') AS parent_path,
+       len(string_split(path, '/'))::int - 1 AS depth, count(*) AS n_waiting
+FROM needed WHERE path NOT IN (SELECT org_unit_path FROM org_units) GROUP BY path
+"""
+
 NEXT_ACCOUNTS = f"WITH {user_plans()}, {applied_plans()} SELECT * FROM next_accounts"
 
 DESIRED_MEMBERS = f"WITH {user_plans()}, {group_plans()} SELECT * FROM desired"

@@ -13,7 +13,7 @@ from rostermend.operators.rows import COPIES, distinct_keys
 from rostermend.plans import rules
 from rostermend.plans.actions import COLUMNS, GROUP, USER_CREATE, USER_UPDATE
 from rostermend.plans.rules import TEXT_FIELDS, account_state, user_state
-from rostermend.sources.scratch import materialize
+from rostermend.storage.scratch import materialize
 
 BY_ADDRESS = ("email", "primary_email")
 

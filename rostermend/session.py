@@ -13,7 +13,14 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skips both sorts of a join once every partition of one side is known to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording a call site for every column expression triples the time to build a plan.
+    # A few dozen region folders are listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # The ids that the streams have seen can outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1 +1 @@
-"""Sources and sinks: input tables, export files, change sets, stored tables and scratch space."""
+"""Sources and sinks: whole exports, raw export files and change sets."""

@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rostermend.concurrency import run_together
 from rostermend.functions.text import is_filled, region_key
-from rostermend.operators.rows import COPIES, expand_copies, no_rows, stacked
-from rostermend.sources.concurrent import run_together
+from rostermend.operators.rows import COPIES, expand_copies, stacked
 from rostermend.sources.formats import CSV_READING, CSV_WRITING
-from rostermend.sources.stored_table import StoredTable
-from rostermend.sources.versions import Version, VersionedFolder
+from rostermend.storage.stored_table import StoredTable, no_rows
+from rostermend.storage.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -172,9 +172,10 @@ def read_changes(
     """
     plan = current_plan(spark, output)
     waiting = [found.region_key for found in plan.pending(action)] if plan else []
-    folders = [_folder_key(F.lit(key)) for key in waiting if region is None or key == region.lower()]
-    if not folders:
+    keys = [key for key in waiting if region is None or key == region.lower()]
+    if not keys:
         return no_rows(spark, schema)
+    folders = [_folder_key(F.lit(key)) for key in keys]
     # Declaring the folder column keeps a region such as 007 from being read as a number.
     with_folder = StructType(list(schema)).add("region_key", "string")
     rows = spark.read.options(**CSV_READING).schema(with_folder).csv(plan.folder(action))

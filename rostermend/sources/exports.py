@@ -1,4 +1,4 @@
-"""Reading and writing whole exports. Anything wrong with one fails the job.
+"""Reading and writing whole exports. A missing field or broken JSON fails the job.
 
 Values are read as text, so passwords keep their leading zeros and a name such as ``NA`` stays a
 name. A path may be a file, a folder, a glob, or a folder that ``write_export`` maintains. To set
@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from rostermend.sources import formats
 from rostermend.sources.formats import JSON_LINES, ExportFormat
 from rostermend.sources.raw_files import OK, accepted_records, check_files, scan_files
-from rostermend.sources.versions import VersionedFolder
+from rostermend.storage.versions import VersionedFolder
 
 
 class ExportError(ValueError):

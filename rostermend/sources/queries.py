@@ -7,9 +7,9 @@ from rostermend.plans.rules import USER_FIELDS
 from rostermend.sources import formats
 from rostermend.sources.change_sets import write_changes
 from rostermend.sources.raw_files import accepted_records, judge_files, screen_files
-from rostermend.sources.scratch import scratch_folder
-from rostermend.sources.stored_table import StoredTable
-from rostermend.sources.tables import Tables
+from rostermend.storage.scratch import scratch_folder
+from rostermend.storage.stored_table import StoredTable
+from rostermend.tables import Tables
 
 
 def read_roster_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rostermend.sources.file_text import RECORDS_BY_LAYOUT, is_blank, without_byte_order_mark
 from rostermend.sources.formats import EXPORT_FORMATS, ExportFormat
-from rostermend.sources.scratch import materialize
-from rostermend.sources.stored_table import StoredTable
+from rostermend.storage.scratch import materialize
+from rostermend.storage.stored_table import StoredTable
 
 OK = "ok"
 EMPTY = "empty"
@@ -127,7 +127,8 @@ def _expected(formats: Sequence[ExportFormat]) -> Column:
         F.when(
             (F.col("source") == export.source) & F.col("layout").isin(*export.layouts),
             F.struct(
-                F.lit(list(export.columns)).alias("fields"), F.lit(export.required).alias("required")
+                F.lit(list(export.columns)).alias("fields"),
+                F.lit(export.required).alias("required"),
             ),
         )
         for export in formats

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostermend.sources.filesystem import FileSystem
+from rostermend.storage.filesystem import FileSystem
 
 _folders_of_scope: ContextVar[list[str]] = ContextVar("scratch folders")
 

@@ -4,11 +4,11 @@ from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rostermend.operators.rows import no_rows
-from rostermend.sources.filesystem import FileSystem
-from rostermend.sources.versions import Version, VersionedFolder
+from rostermend.storage.filesystem import FileSystem
+from rostermend.storage.versions import Version, VersionedFolder
 
 _PARTS_PER_LEVEL = 7
 
@@ -106,5 +106,11 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """What a place without files reads as."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*columns).limit(0)
+
+
 def _parts(version: Version) -> list[_Part]:
     return [_Part(*part) for part in version.notes["parts"]]

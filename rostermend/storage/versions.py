@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from rostermend.sources.filesystem import FileSystem
+from rostermend.storage.filesystem import FileSystem
 
 _DIGITS = 8
 _MARKER = "_published.json"

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rostermend.functions.text import region_key
 from rostermend.history.commands import is_ok
-from rostermend.sources.stored_table import StoredTable
+from rostermend.storage.stored_table import StoredTable
 from rostermend.streaming.feeds import StreamJob
 
 WINDOW = "10 minutes"

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rostermend.concurrency import run_together
 from rostermend.operators.rows import stacked
-from rostermend.sources.concurrent import run_together
 from rostermend.sources.formats import EXPORT_FORMATS
 from rostermend.sources.raw_files import OK, accepted_records, check_files, rejected_files
-from rostermend.sources.scratch import cached
-from rostermend.sources.stored_table import StoredTable
+from rostermend.storage.scratch import cached
+from rostermend.storage.stored_table import StoredTable
 from rostermend.streaming.feeds import StreamJob
 
 LEDGER = "files"

@@ -6,8 +6,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rostermend.sources.scratch import scratch_folder
-from rostermend.sources.tables import SCHEMAS, Tables
+from rostermend.storage.scratch import scratch_folder
+from rostermend.tables import SCHEMAS, Tables
 
 BACKFILL_BATCHES = 3
 

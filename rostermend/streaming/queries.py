@@ -4,16 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostermend.concurrency import run_together
 from rostermend.defaults import ROLE
-from rostermend.sources.concurrent import run_together
-from rostermend.sources.scratch import scratch_folder
-from rostermend.sources.tables import Tables
+from rostermend.storage.scratch import scratch_folder, scratch_scope
 from rostermend.streaming.apply_failures import ApplyFailures
 from rostermend.streaming.export_ingest import ExportIngest
 from rostermend.streaming.feeds import StreamJob, backfill_feed
 from rostermend.streaming.roster_state import RosterState
 from rostermend.streaming.unapplied_changes import UnappliedChanges
 from rostermend.streaming.user_changes import UserChanges
+from rostermend.tables import Tables
 
 
 def stream_roster_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,7 @@ def stream_unapplied_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
     tables = Tables(job.spark, data_dir)
-    feeds = run_together(job.spark, *(partial(backfill_feed, tables, name) for name in job.FEEDS))
-    job.start(*feeds).awaitTermination()
+    backfills = (partial(backfill_feed, tables, name) for name in job.FEEDS)
+    with scratch_scope(job.spark):
+        job.start(*run_together(job.spark, *backfills)).awaitTermination()
     return job.result()

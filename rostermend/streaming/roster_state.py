@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rostermend.history.roster_edits import deciding_edits, surviving
 from rostermend.plans.rules import USER_FIELDS
-from rostermend.sources.stored_table import StoredTable
+from rostermend.storage.stored_table import StoredTable
 from rostermend.streaming.feeds import StreamJob
 
 _VALUES = ("op", *USER_FIELDS, "region", "group_email")

@@ -19,8 +19,8 @@ from rostermend.history.commands import accepted_user_commands
 from rostermend.history.roster_edits import addressed_upserts
 from rostermend.operators.joins import lookup
 from rostermend.operators.rows import stacked
-from rostermend.sources.scratch import cached
-from rostermend.sources.stored_table import StoredTable
+from rostermend.storage.scratch import cached
+from rostermend.storage.stored_table import StoredTable
 from rostermend.streaming.feeds import StreamJob
 
 DEADLINE = timedelta(hours=48)
@@ -66,8 +66,12 @@ class UnappliedChanges(StreamJob):
             # Only stored rows near the batch's times can matter, and the scans skip the rest.
             waiting = self._unserved().where(F.col("slot").between(first - 1, last))
             spans = self.spans.read().where(F.col("slot").between(first - 1, last + 1))
-            new = batch.where(is_edit).select(*_EDIT, F.lit(True).alias("is_new"))
-            judged = _with_is_served(stacked([new, waiting.withColumn("is_new", F.lit(False))]), spans)
+            edits = [
+                batch.where(is_edit).select(*_EDIT, F.lit(True).alias("is_new")),
+                waiting.withColumn("is_new", F.lit(False)),
+            ]
+            judged = _with_is_served(stacked(edits), spans)
+            # The table changes by the new edits that must wait and the waiting ones now served.
             self.edits.append(judged.where(F.col("is_new") != F.col("is_served")).drop("is_new"))
 
     def result(self) -> DataFrame:

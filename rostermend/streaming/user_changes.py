@@ -11,7 +11,7 @@ from rostermend.plans.actions import USER_CREATE, USER_UPDATE, schema_of
 from rostermend.plans.rules import USER_FIELDS
 from rostermend.plans.users import create_payload, decide, update_payload
 from rostermend.sources.change_sets import current_plan, read_appended_changes, write_changes
-from rostermend.sources.scratch import materialize, scratch_scope
+from rostermend.storage.scratch import materialize, scratch_scope
 from rostermend.streaming.feeds import StreamJob
 
 _PAYLOADS = {USER_CREATE: create_payload, USER_UPDATE: update_payload}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rostermend.defaults import DOMAIN, ROLE
 from rostermend.plans.scope import scoped_accounts, scoped_grants
-from rostermend.sources.stored_table import StoredTable
+from rostermend.storage.stored_table import StoredTable
 
 _USER = (
     "firstname string, lastname string, org string, suspended string, password string, "
@@ -42,18 +42,18 @@ class Tables:
     """Reads the input tables of a folder by their declared schemas: ``tables["roster"]``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark = spark
+        self.spark = spark
         self._data_dir = data_dir
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"
 
     def stored(self, name: str, folder: str) -> StoredTable:
-        """A table in ``<folder>/<name>`` that starts as the input table and that jobs may change."""
-        table = StoredTable(self._spark, f"{folder}/{name}")
+        """A table in ``<folder>/<name>`` that starts as the input table, for jobs to change."""
+        table = StoredTable(self.spark, f"{folder}/{name}")
         return table.start_from(self.path(name), SCHEMAS[name])
 
     def pupil_accounts(self, domain: str = DOMAIN) -> DataFrame:

@@ -6,6 +6,7 @@ Every person, password and damaged file here is made up for the tests.
 import csv
 import io
 import json
+import posixpath
 import random
 from datetime import date, datetime, timedelta, timezone
 
@@ -46,12 +47,12 @@ class Dice(random.Random):
 
     def instant(self):
         """Whole half days apart, give or take a microsecond, so that ties and edges are common."""
-        return START + timedelta(hours=12 * self.randrange(24), microseconds=self.choice([0, 0, 1, -1]))
+        nudge = timedelta(microseconds=self.choice([0, 0, 1, -1]))
+        return START + timedelta(hours=12 * self.randrange(24)) + nudge
 
     def names(self):
-        return self.mostly(FIRST_NAMES[:2], FIRST_NAMES + ODD_NAMES), self.mostly(
-            LAST_NAMES[:1], LAST_NAMES + ODD_NAMES
-        )
+        first = self.mostly(FIRST_NAMES[:2], FIRST_NAMES + ODD_NAMES)
+        return first, self.mostly(LAST_NAMES[:1], LAST_NAMES + ODD_NAMES)
 
     def unit(self):
         return self.mostly(["/Students/North/A"], UNITS + ODD_UNITS, odd_share=0.5)
@@ -95,6 +96,12 @@ def awkward_rows(dice):
     def account_address():
         return dice.address(may_be_null=False) if dice.random() < 0.85 else admin() or ""
 
+    def archived_address():
+        return dice.address(25, may_be_null=False)
+
+    def verdict():
+        return dice.choice([True, False, None])
+
     grant_units = UNITS[3:] + ODD_UNITS
     exports = {
         "roster": some(150, lambda _: (dice.address(), *dice.user())),
@@ -121,11 +128,11 @@ def awkward_rows(dice):
                 dice.mostly(["MEMBER"], [None, "member", "OWNER", "MANAGER"]),
             ),
         ),
-        "org_units": [(unit, None if unit == "/" else unit.rpartition("/")[0] or "/") for unit in UNITS],
+        "org_units": [("/", None), *((unit, posixpath.dirname(unit)) for unit in UNITS[1:])],
         "export_files": [export_file(dice, number, exports) for number in range(160)],
         "account_snapshots": some(
             400,
-            lambda _: (dice.address(25, may_be_null=False), dice.choice(EXPORT_DATES), *dice.account()),
+            lambda _: (archived_address(), dice.choice(EXPORT_DATES), *dice.account()),
         ),
         "roster_changes": some(
             500,
@@ -155,7 +162,7 @@ def awkward_rows(dice):
             ),
         ),
         "link_reviews": [
-            (number, dice.instant(), account_address(), account_address(), dice.choice([True, False, None]))
+            (number, dice.instant(), account_address(), account_address(), verdict())
             for number in range(80)
         ],
     }
@@ -169,7 +176,7 @@ def export_file(dice, number, exports):
     names = dice.sample([*export.columns, "extra"], len(export.columns) + (dice.random() > 0.2))
     text = file_text(dice, layout, names, records)
     damaged = [None, "", " \r\n", "try again later\n", f"{text}\nfinished with warnings\n"]
-    damaged += [text[: dice.randrange(len(text) + 1)], text + text, f"\ufeff{text}", f"\ufeff{text}"]
+    damaged += [text[: dice.randrange(len(text) + 1)], text + text, f"\ufeff{text}"]
     return number, export.source, layout, dice.instant(), dice.mostly([text], damaged, 0.3)
 
 

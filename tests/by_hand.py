@@ -47,9 +47,9 @@ def sync_once(roster, directory):
     for address, requests in updates.items():
         if len(requests) == 1:
             texts, flag = requests.pop()
-            suspends = {"on": True, "off": False}
+            flag, suspends = (flag or "").lower(), {"on": True, "off": False}
             rows = directory[address].elements()
-            after[address] = Counter((*texts, suspends.get((flag or "").lower(), r[3])) for r in rows)
+            after[address] = Counter((*texts, suspends.get(flag, row[3])) for row in rows)
     return after
 
 
@@ -62,7 +62,8 @@ def sync_until_stable(roster, accounts, most_syncs=10):
     for number in range(1, most_syncs + 1):
         state = sync_once(roster, states[-1])
         same_as = states.index(state) if state in states else None
-        report.append((number, len(rows_of(state)), *created_and_changed(states[-1], state), same_as))
+        moved = created_and_changed(states[-1], state)
+        report.append((number, len(rows_of(state)), *moved, same_as))
         if same_as is not None:
             break
         states.append(state)

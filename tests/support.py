@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from rostermend.sources.tables import SCHEMAS
+from rostermend.tables import SCHEMAS
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -26,7 +26,9 @@ class Stop(Exception):
 def arrow_table(schema, rows):
     """``schema`` is an input table's name or a column list; rows are tuples or partial dicts."""
     fields = dict(field.split() for field in SCHEMAS.get(schema, schema).split(","))
-    records = [row if isinstance(row, dict) else dict(zip(fields, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, dict) else dict(zip(fields, row, strict=True)) for row in rows
+    ]
     types = pa.schema({name: ARROW_TYPES[kind] for name, kind in fields.items()})
     return pa.Table.from_pylist(records, types)
 

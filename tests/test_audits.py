@@ -3,8 +3,8 @@ from collections import Counter, defaultdict
 from rostermend.audits import inputs, queries
 from rostermend.audits.users import sample_creates
 from rostermend.operators.rows import stacked
-from rostermend.sources.stored_table import StoredTable
-from rostermend.sources.tables import Tables
+from rostermend.storage.stored_table import StoredTable
+from rostermend.tables import Tables
 from tests import school
 from tests.school import DOMAIN, NORTH, SOUTH, user
 from tests.support import bag, column, frame, physical_plan, read_rows
@@ -19,7 +19,8 @@ def test_valid_rows_are_stored_whole_and_the_others_without_passwords(spark, fol
     roster = frame(spark, "roster", school.ROSTER)
     units = frame(spark, "org_units", [(NORTH, "/Students"), (SOUTH, "/Students")])
     valid, quarantine = StoredTable(spark, f"{folder}/valid"), StoredTable(spark, f"{folder}/bad")
-    inputs.quarantine_problems(inputs.check_roster(roster, units, DOMAIN, "/Students"), valid, quarantine)
+    checked = inputs.check_roster(roster, units, DOMAIN, "/Students")
+    inputs.quarantine_problems(checked, valid, quarantine)
     problems = {
         "bob@s.example": "unknown_unit",
         "jon@s.example": "no_name",
@@ -43,14 +44,15 @@ def test_the_estimated_overlap_is_close_to_the_exact_one(spark, data_dir):
 
 
 def test_the_sample_takes_twenty_candidates_per_region_whatever_the_row_order(spark, data_dir):
-    existing, candidates = pupil_addresses(data_dir), defaultdict(set)
+    not_new, candidates = pupil_addresses(data_dir) | {None, ""}, defaultdict(set)
     for row in read_rows(data_dir, "roster"):
-        if row["suspended"] == "off" and row["region"] and row["email"] not in {None, "", *existing}:
+        if row["suspended"] == "off" and row["region"] and row["email"] not in not_new:
             candidates[row["region"].lower()].add(row["email"])
     sample = queries.sample_creates_for_review(spark, data_dir)
     drawn = bag(sample)
     assert set(drawn.values()) == {1}
-    assert Counter(row[0] for row in drawn) == {key: min(20, len(all)) for key, all in candidates.items()}
+    sizes = {region: min(20, len(emails)) for region, emails in candidates.items()}
+    assert Counter(row[0] for row in drawn) == sizes
     for region, email, n_planned in drawn:
         assert email in candidates[region]
         assert n_planned == len(candidates[region])

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rostermend.sources.change_sets import ChangeSet, current_plan, read_changes, write_changes
 from tests.support import bag, column, frame
@@ -20,11 +21,11 @@ def write(spark, folder, rows):
 
 
 def waiting(spark, folder, region=None, action="notes"):
-    return column(read_changes(spark, folder, action, frame(spark, NOTES, []).schema, region), "note")
+    return column(read_changes(spark, folder, action, StructType.fromDDL(NOTES), region), "note")
 
 
 def test_awkward_text_survives_and_other_csv_readers_agree(spark, folder):
-    texts = ["".join(letters) for size in (1, 2, 3) for letters in product(AWKWARD_LETTERS, repeat=size)]
+    texts = ["".join(text) for size in (1, 2, 3) for text in product(AWKWARD_LETTERS, repeat=size)]
     rows = [(text, "North") for text in [*texts, "NA", "null", "007", "x" * 100_000]]
     plan = write(spark, folder, rows)
     assert bag(plan.read("notes").drop("region_key")) == bag(rows)
@@ -45,8 +46,8 @@ def test_rows_written_and_rows_skipped_are_all_rows(spark, tmp_path_factory, row
 def test_any_column_can_split_and_any_plain_type_survives(spark, folder):
     instant = datetime(1901, 2, 3, 4, 5, 6, 789012, timezone.utc)
     rows = [(2**63 - 1, 0.1, instant, instant.date(), True, "Site")]
-    table = frame(spark, "id bigint, x double, at timestamp, day date, ok boolean, site string", rows)
-    plan = write_changes({"rows": table}, folder, by="site")
+    schema = "id bigint, x double, at timestamp, day date, ok boolean, site string"
+    plan = write_changes({"rows": frame(spark, schema, rows)}, folder, by="site")
     assert bag(plan.read("rows")) == bag([("site", *rows[0])])
 
 

@@ -7,9 +7,9 @@ from rostermend.cli import main
 from rostermend.sources import formats
 from rostermend.sources.change_sets import current_plan
 from rostermend.sources.exports import write_export
-from rostermend.sources.stored_table import StoredTable
-from rostermend.sources.tables import Tables
+from rostermend.storage.stored_table import StoredTable
 from rostermend.streaming.roster_state import RosterState
+from rostermend.tables import Tables
 from tests import school
 from tests.support import arrow_table, frame
 
@@ -25,7 +25,8 @@ def test_planning_from_files_writes_the_change_sets(spark, folder):
     held.write_text("assignedToUser,orgUnit\nAMY@staff.example,/Students/South\n")
     output = f"{folder}/changes"
     assert run("plan-grants", "--layout=json_array", wanted=wanted, held=held, output=output) == 0
-    assert [found[1:] for found in current_plan(spark, output).written] == [("north", 5), ("south", 1)]
+    written = current_plan(spark, output).written
+    assert [found[1:] for found in written] == [("north", 5), ("south", 1)]
 
 
 def test_a_faulty_export_is_reported_without_a_traceback(spark, folder, capsys):
@@ -37,14 +38,19 @@ def test_a_faulty_export_is_reported_without_a_traceback(spark, folder, capsys):
 
 
 def test_stored_tables_are_started_and_synchronised(spark, folder):
-    start = {"accounts": school.ACCOUNTS, "members": school.MEMBERS, "held_grants": school.HELD_GRANTS}
+    start = {
+        "accounts": school.ACCOUNTS,
+        "members": school.MEMBERS,
+        "held_grants": school.HELD_GRANTS,
+    }
     tables = {kind: f"{folder}/{kind}" for kind in start}
     for kind, rows in start.items():
         pq.write_table(arrow_table(kind, rows), f"{folder}/{kind}.parquet")
         assert run("init-table", kind, parquet=f"{folder}/{kind}.parquet", table=tables[kind]) == 0
+    desired = [(formats.ROSTER, school.ROSTER), (formats.WANTED_GRANTS, school.WANTED_GRANTS)]
     roster, wanted = (
         write_export(frame(spark, export.source, rows), export, f"{folder}/{export.source}")
-        for export, rows in [(formats.ROSTER, school.ROSTER), (formats.WANTED_GRANTS, school.WANTED_GRANTS)]
+        for export, rows in desired
     )
     stored = {"accounts": tables["accounts"], "members": tables["members"]}
     assert run("sync-users", roster=roster, work=folder, **stored) == 0

@@ -32,7 +32,8 @@ def test_every_json_layout_gives_the_same_roster(spark, tmp_path, folder, layout
 def test_an_absent_json_field_fails_but_a_null_one_does_not(spark, tmp_path, layout):
     (tmp_path / "null").write_text(as_json([{"user": "a", "OU": None, "region": 7}], layout))
     (tmp_path / "absent").write_text(as_json([{"user": "a", "region": 7}], layout))
-    assert bag(exports.read_wanted_grants(spark, f"{tmp_path}/null", layout)) == bag([("a", None, "7")])
+    with_null = exports.read_wanted_grants(spark, f"{tmp_path}/null", layout)
+    assert bag(with_null) == bag([("a", None, "7")])
     with pytest.raises(Exception, match="lacks OU"):
         exports.read_wanted_grants(spark, f"{tmp_path}/absent", layout).collect()
 

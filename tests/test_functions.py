@@ -64,4 +64,5 @@ def test_times_are_utc_across_a_change_of_the_local_clocks(spark):
         later,
         times.seconds_between(times.later_by("at", timedelta(microseconds=1)), "at"),
     )
-    assert bag(found) == bag([(saturday.date(), 12, date(2025, 9, 22), saturday + timedelta(2), -1)])
+    expected = (saturday.date(), 12, date(2025, 9, 22), saturday + timedelta(days=2), -1)
+    assert bag(found) == bag([expected])

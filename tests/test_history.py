@@ -10,8 +10,8 @@ from rostermend.history.commands import QUANTILES
 from rostermend.history.periods import build_history, update_history
 from rostermend.history.roster_edits import merge_roster_changes
 from rostermend.history.snapshots import ExportCalendar
-from rostermend.sources.stored_table import StoredTable
-from rostermend.sources.tables import Tables
+from rostermend.storage.stored_table import StoredTable
+from rostermend.tables import Tables
 from tests.support import bag, column, read_rows
 
 
@@ -32,7 +32,8 @@ def test_merging_edits_again_changes_nothing_and_sets_the_same_aside(spark, awkw
     merge_roster_changes(tables["roster_changes"], roster, aside)
     assert bag(roster.read()) == merged
     changes = read_rows(awkward_tables, "roster_changes")
-    assert column(aside.read(), "change_id") == sorted({c["change_id"] for c in changes if not c["email"]})
+    unaddressed = {change["change_id"] for change in changes if not change["email"]}
+    assert column(aside.read(), "change_id") == sorted(unaddressed)
 
 
 def test_touched_accounts_are_within_five_per_cent(spark, data_dir):
@@ -57,7 +58,7 @@ def test_latency_quantiles_are_real_durations_within_half_a_per_cent_in_rank(spa
             region = (entry["region"] or "").lower() or None
             durations[entry["action"], region].append(entry["duration_ms"])
     rows = queries.approx_apply_latency(spark, data_dir).collect()
-    assert bag(row[:3] for row in rows) == bag((*key, len(all)) for key, all in durations.items())
+    assert bag(row[:3] for row in rows) == bag((*key, len(durations[key])) for key in durations)
     for row, (name, share) in product(rows, QUANTILES.items()):
         values = sorted(durations[row.action, row.region_key])
         assert row[name] in values

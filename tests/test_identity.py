@@ -9,10 +9,10 @@ def test_fuzzy_matches_are_exactly_those_of_comparing_all_pairs(spark, data_dir)
     pupils = [row for row in accounts if row["primary_email"].lower().endswith("@s.example")]
     claimed, existing = {row["email"] for row in roster}, {row["primary_email"] for row in pupils}
     new = [
-        (row["email"], f"/Students/{row['region']}/", f"{row['firstname']} {row['lastname']}".lower())
-        for row in roster
-        if row["suspended"] == "off" and row["email"] is not None and row["email"] not in existing
-        if row["firstname"] and row["lastname"] and row["region"] is not None
+        (email, f"/Students/{region}/", f"{first} {last}".lower())
+        for email, first, last, _, suspended, _, _, region, _ in map(dict.values, roster)
+        if suspended == "off" and email is not None and email not in existing
+        if first and last and region is not None
     ]
     unclaimed = [
         (address, f"{path}/", f"{given} {family}".lower())

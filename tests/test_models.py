@@ -9,7 +9,7 @@ from rostermend.models.account_links import learn_account_links, link_cases
 from rostermend.models.apply_failures import failure_cases, predict_apply_failures
 from rostermend.models.queries import COMMANDS_HELD_OUT_FROM, REVIEWS_HELD_OUT_FROM
 from rostermend.models.unusual_runs import detect_unusual_runs
-from rostermend.sources.tables import Tables
+from rostermend.tables import Tables
 from tests.school import DOMAIN
 from tests.support import bag, column, frame, read_rows
 
@@ -28,7 +28,8 @@ def link_scores(tables, reviews, folder):
 def test_links_are_ranked_well_and_the_stored_model_scores_the_same(spark, sample_tables, folder):
     tables = Tables(spark, sample_tables)
     scored = link_scores(tables, tables["link_reviews"], folder)
-    labels = {row["review_id"]: row["same_person"] for row in read_rows(sample_tables, "link_reviews")}
+    reviews = read_rows(sample_tables, "link_reviews")
+    labels = {row["review_id"]: row["same_person"] for row in reviews}
     area = area_under_roc(dict(scored.collect()), labels)
     assert area >= 0.85
 
@@ -60,11 +61,12 @@ def test_failures_are_ranked_well(spark, sample_tables, folder):
     scored = predict_apply_failures(
         tables["apply_log"], tables["org_units"], DOMAIN, COMMANDS_HELD_OUT_FROM, folder
     )
-    outcomes = {"failed": True, "ok": False}
-    labels = {row["entry_id"]: outcomes.get(row["status"]) for row in read_rows(sample_tables, "apply_log")}
+    outcomes, log = {"failed": True, "ok": False}, read_rows(sample_tables, "apply_log")
+    labels = {row["entry_id"]: outcomes.get(row["status"]) for row in log}
     area = area_under_roc(dict(scored.collect()), labels)
     assert area >= 0.8
-    assert classifier.load_model(spark, folder)[1]["held_out"]["area_under_roc"] == pytest.approx(area)
+    _, notes = classifier.load_model(spark, folder)
+    assert notes["held_out"]["area_under_roc"] == pytest.approx(area)
 
 
 def test_every_later_command_gets_one_score(spark, awkward_tables):
@@ -115,7 +117,8 @@ def test_planted_incidents_are_flagged_and_quiet_weekends_are_not(spark):
     found = detect_unusual_runs(frame(spark, "apply_log", log + log[:500])).collect()
     assert len(found) == 26 * 4
     assert sum(row.n_commands for row in found) == len(log)
-    assert {(row.run_id, row.region_key): row.reasons for row in found if row.is_unusual} == incidents
+    flagged = {(row.run_id, row.region_key): row.reasons for row in found if row.is_unusual}
+    assert flagged == incidents
 
 
 def test_unusual_runs_account_for_every_entry_once(spark, data_dir):

@@ -61,10 +61,11 @@ def test_the_next_event_is_found_in_the_same_slot_or_any_later_one(spark):
         [(dice.choice(keys), start + timedelta(seconds=20 * dice.randrange(90))) for _ in range(n)]
         for keys, n in (("abc", 150), ("abd", 60))
     )
-    expected = [
-        (key, at, min((time for other, time in events if other == key and time >= at), default=None))
-        for key, at in rows
-    ]
+
+    def first_from(key, at):
+        return min((time for other, time in events if other == key and time >= at), default=None)
+
+    expected = [(*row, first_from(*row)) for row in rows]
     tables = (frame(spark, "key string, at timestamp", side) for side in (rows, events))
     assert bag(with_next_event(*tables, "key", "at", "next_at")) == bag(expected)
 

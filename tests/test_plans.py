@@ -7,7 +7,7 @@ from rostermend.plans import grants, groups, users
 from rostermend.plans.actions import GROUP, USER_CREATE, USER_UPDATE
 from rostermend.plans.normalized import normalized_user_plan
 from rostermend.plans.scope import scoped_accounts, scoped_grants
-from rostermend.sources.tables import Tables
+from rostermend.tables import Tables
 from tests import school
 from tests.school import DOMAIN, NORTH, ROLE, SOUTH, names, user
 from tests.support import bag, column, frame, physical_plan
@@ -35,7 +35,7 @@ def synced(roster, accounts):
 
 
 def test_scope_is_the_exact_domain_in_any_case(spark):
-    addresses = ["a@S.Example", "b@alumni.s.example", "c@campus.example", "d@s.example ", "s.example"]
+    addresses = ["a@S.Example", "b@old.s.example", "c@campus.example", "d@s.example ", "s.example"]
     accounts = frame(spark, "accounts", [{"primary_email": address} for address in addresses])
     assert column(scoped_accounts(accounts, DOMAIN), "primary_email") == ["a@S.Example"]
 

@@ -8,7 +8,7 @@ import pytest
 
 from rostermend.catalog import all_queries
 from rostermend.sources import formats, raw_files
-from rostermend.sources.stored_table import StoredTable
+from rostermend.storage.stored_table import StoredTable
 from tests import by_hand
 from tests.support import arrow_table, bag, column, frame, read_rows
 
@@ -46,7 +46,7 @@ VERDICTS = [
     ("json_lines", GRANT.replace(",", ",\n"), "malformed", None),
     ("json_columns", "{}", "ok", 0),
     ("json_columns", '{"user": {}}', "ok", 0),
-    ("json_columns", '{"user": {"a": 1}, "OU": {"b": 1}, "region": {"a": 1}, "x": {"c": 1}}', "ok", 3),
+    ("json_columns", '{"user":{"a":1}, "OU":{"b":1}, "region":{"a":1}, "x":{"c":1}}', "ok", 3),
     ("json_columns", '{"user": {"a": 1}, "OU": {"a": 1}, "region": {}}', "missing_column", None),
     ("json_columns", '{"user": {"a": 1}, "OU": {"a": 1}, "region": null}', "malformed", None),
     ("json_columns", GRANT, "malformed", None),
@@ -130,7 +130,8 @@ def test_verdicts_and_ingest_counts_agree_with_the_standard_library(spark, data_
     verdicts, n_files, n_records = [], Counter(), Counter()
     for file in read_rows(data_dir, "export_files"):
         status, records = by_hand.parse_file(file)
-        verdicts.append((file["file_id"], file["source"], status, None if records is None else len(records)))
+        size = None if records is None else len(records)
+        verdicts.append((file["file_id"], file["source"], status, size))
         n_files[file["source"], status] += 1
         n_records[file["source"], status] += len(records or [])
     totals = [(*key, count, n_records[key]) for key, count in n_files.items()]
@@ -140,9 +141,12 @@ def test_verdicts_and_ingest_counts_agree_with_the_standard_library(spark, data_
 
 @pytest.mark.parametrize(
     ("from_files", "from_tables"),
-    [("plan_users_from_files", "plan_user_changes"), ("plan_grants_from_files", "plan_admin_grants")],
+    [
+        ("plan_users_from_files", "plan_user_changes"),
+        ("plan_grants_from_files", "plan_admin_grants"),
+    ],
 )
-def test_a_plan_depends_only_on_the_accepted_records(spark, data_dir, folder, from_files, from_tables):
+def test_a_plan_depends_only_on_accepted_records(spark, data_dir, folder, from_files, from_tables):
     raw = read_rows(data_dir, "export_files")
     for source in by_hand.FORMATS:
         records = [row[1:] for row in by_hand.load_files(raw, source)]

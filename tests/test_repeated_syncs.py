@@ -5,8 +5,8 @@ import pytest
 from rostermend.jobs import queries
 from rostermend.jobs.backlog import replay_daily_syncs
 from rostermend.jobs.convergence import sync_until_stable
-from rostermend.sources.stored_table import StoredTable
-from rostermend.sources.tables import Tables
+from rostermend.storage.stored_table import StoredTable
+from rostermend.tables import Tables
 from tests import by_hand
 from tests.school import DOMAIN, NORTH, user
 from tests.support import Stop, bag, frame, read_rows
@@ -39,7 +39,8 @@ def test_syncing_stops_at_the_first_state_seen_before(spark, roster, most_syncs,
 
 
 def test_following_the_moving_addresses_equals_syncing_everything(spark, data_dir):
-    expected = by_hand.sync_until_stable(read_rows(data_dir, "roster"), read_rows(data_dir, "accounts"))
+    roster, accounts = read_rows(data_dir, "roster"), read_rows(data_dir, "accounts")
+    expected = by_hand.sync_until_stable(roster, accounts)
     assert bag(queries.sync_until_stable(spark, data_dir)) == bag(expected)
 
 
@@ -69,5 +70,6 @@ def test_a_stopped_backlog_goes_on_from_the_last_finished_day(
     assert accounts.note("replayed_through") == days[2][0].isoformat()
 
     for _ in range(2):
-        assert bag(replay_daily_syncs(tables["roster_changes"], accounts, report, DOMAIN)) == bag(days)
+        replayed = replay_daily_syncs(tables["roster_changes"], accounts, report, DOMAIN)
+        assert bag(replayed) == bag(days)
         assert bag(accounts.read()) == bag(reached)

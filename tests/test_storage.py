@@ -5,9 +5,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from rostermend.sources.concurrent import run_together
-from rostermend.sources.scratch import materialize, scratch_folder, scratch_scope
-from rostermend.sources.stored_table import StoredTable
+from rostermend.concurrency import run_together
+from rostermend.operators.rows import latest_per_key
+from rostermend.storage.scratch import materialize, scratch_folder, scratch_scope
+from rostermend.storage.stored_table import StoredTable
 from tests.support import bag, column, frame
 
 
@@ -46,7 +47,7 @@ def test_reading_a_table_that_was_never_stored_fails(spark, folder):
 
 
 def test_upserts_merge_by_key_and_are_compacted(spark, folder):
-    table = StoredTable(spark, folder, lambda rows: rows.groupBy("key").agg(F.max("at").alias("at")))
+    table = StoredTable(spark, folder, merge=lambda rows: latest_per_key(rows, ["key"], ["at"]))
     for step in range(10):
         table.append(frame(spark, "key int, at int", [(step % 3, step), (10 + step, step)]))
     singles = [(10 + step, step) for step in range(10)]

@@ -7,13 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rostermend.sources.tables import Tables
 from rostermend.streaming.apply_failures import ApplyFailures
 from rostermend.streaming.export_ingest import ExportIngest
 from rostermend.streaming.feeds import backfill_feed, read_feed
 from rostermend.streaming.roster_state import RosterState
 from rostermend.streaming.unapplied_changes import UnappliedChanges
 from rostermend.streaming.user_changes import UserChanges
+from rostermend.tables import Tables
 from tests.support import Stop, arrow_table, bag, column, read_rows
 
 NOON = datetime(2025, 9, 1, 12, tzinfo=timezone.utc)
@@ -33,7 +33,7 @@ def catch_up(job, folder):
 
 def edit(change_id, op, hours, **values):
     instant = NOON + timedelta(hours=hours)
-    return {"change_id": change_id, "op": op, "changed_at": instant, "received_at": instant, **values}
+    return dict(values, change_id=change_id, op=op, changed_at=instant, received_at=instant)
 
 
 @pytest.mark.parametrize(
@@ -86,7 +86,8 @@ def test_a_command_serves_an_edit_whichever_arrives_first(spark, folder):
     deliver(folder, "apply_log", [accepted("AHEAD", timedelta()), accepted("missed", -tick)])
     assert column(catch_up(job, folder), "email") == ["just", "missed"]
     deliver(folder, "roster_changes", [*first, edit(3, "upsert", 0, email="ahead")])
-    deliver(folder, "apply_log", [accepted("just", timedelta(2)), accepted("missed", timedelta(2) + tick)])
+    due = timedelta(hours=48)
+    deliver(folder, "apply_log", [accepted("just", due), accepted("missed", due + tick)])
     assert column(catch_up(job, folder), "email") == ["missed"]
 
 

@@ -1,4 +1,5 @@
-from itertools import count
+from functools import partial
+from itertools import count, product
 from pathlib import Path
 
 import pytest
@@ -11,8 +12,8 @@ from rostermend.plans.actions import ADMIN_CREATE, GROUP, USER_CREATE, USER_UPDA
 from rostermend.sources import formats
 from rostermend.sources.change_sets import current_plan, read_changes
 from rostermend.sources.exports import ExportError, write_export
-from rostermend.sources.filesystem import FileSystem
-from rostermend.sources.stored_table import StoredTable
+from rostermend.storage.filesystem import FileSystem
+from rostermend.storage.stored_table import StoredTable
 from tests import by_hand, school
 from tests.school import DOMAIN, NORTH, ROLE, SOUTH, names, user
 from tests.support import Stop, arrow_table, bag, column, frame
@@ -66,22 +67,22 @@ def run_until_commit(monkeypatch, last, job):
 
 
 def test_passwords_reach_the_create_files_only(spark, folder, roster_export):
-    export = planning.export_accounts(frame(spark, "accounts", school.ACCOUNTS), DOMAIN, f"{folder}/a")
-    planning.plan_users(spark, roster_export, export, f"{folder}/changes", DOMAIN)
-    files = [file for file in Path(folder, "changes").rglob("*") if file.is_file()]
+    export, output = new_sync(spark, folder).export(), f"{folder}/changes"
+    planning.plan_users(spark, roster_export, export, output, DOMAIN)
+    files = [file for file in Path(output).rglob("*") if file.is_file()]
     assert {file.parts[-3] for file in files if b"000123" in file.read_bytes()} == {USER_CREATE}
 
 
 def test_a_faulty_export_leaves_the_earlier_plan_in_force(spark, folder, roster_export):
-    export = planning.export_accounts(frame(spark, "accounts", school.ACCOUNTS), DOMAIN, f"{folder}/a")
-    plan = planning.plan_users(spark, roster_export, export, f"{folder}/changes", DOMAIN)
+    export, output = new_sync(spark, folder).export(), f"{folder}/changes"
+    plan = planning.plan_users(spark, roster_export, export, output, DOMAIN)
     Path(folder, "faulty.csv").write_text("primaryEmail\nann@s.example\n")
     with pytest.raises(ExportError):
-        planning.plan_users(spark, roster_export, f"{folder}/faulty.csv", f"{folder}/changes", DOMAIN)
-    assert current_plan(spark, f"{folder}/changes").id == plan.id
+        planning.plan_users(spark, roster_export, f"{folder}/faulty.csv", output, DOMAIN)
+    assert current_plan(spark, output).id == plan.id
 
 
-def test_a_sync_retires_user_changes_keeps_groups_and_reports_conflicts(spark, folder, roster_export):
+def test_a_sync_retires_changes_keeps_groups_and_reports_conflicts(spark, folder, roster_export):
     sync = new_sync(spark, folder, with_groups=True)
     plan = sync.run(roster_export)
     assert bag(sync.accounts.read()) == bag(SYNCED)
@@ -105,7 +106,7 @@ def test_a_sync_in_stages_applies_creates_first_and_ends_the_same(spark, folder,
     while pending := plan.pending(USER_CREATE, USER_UPDATE):
         sync.resume(stop_after=1)
         order += [found[:2] for found in set(pending) - set(plan.pending(USER_CREATE, USER_UPDATE))]
-    assert order == [(action, key) for action in (USER_CREATE, USER_UPDATE) for key in ("north", "south")]
+    assert order == list(product([USER_CREATE, USER_UPDATE], ["north", "south"]))
     assert bag(sync.accounts.read()) == bag(SYNCED)
     assert plan.is_finished()
 
@@ -116,7 +117,7 @@ def test_a_user_sync_killed_before_any_commit_is_finished_by_a_restart(
     memberships = []
     for commit in count():
         sync = new_sync(spark, f"{folder}/{commit}", with_groups=True)
-        ran_through = run_until_commit(monkeypatch, commit, lambda: sync.run(roster_export))
+        ran_through = run_until_commit(monkeypatch, commit, partial(sync.run, roster_export))
         assert bag(sync.accounts.read()) in (bag(school.ACCOUNTS), bag(SYNCED))
         if not ran_through:
             sync.run(roster_export)
@@ -136,14 +137,15 @@ def test_a_grant_sync_killed_before_any_commit_adds_each_grant_once(spark, folde
     for commit in count():
         work = f"{folder}/{commit}"
         grants = stored(spark, work, "held_grants", school.HELD_GRANTS)
-        if run_until_commit(monkeypatch, commit, lambda: grant_sync.sync_grants(export, grants, work, ROLE)):
+        sync = partial(grant_sync.sync_grants, export, grants, work, ROLE)
+        if run_until_commit(monkeypatch, commit, sync):
             break
-        plan = grant_sync.sync_grants(export, grants, work, ROLE)
+        plan = sync()
         assert bag(grant_sync.with_new_marked(grants.read(), plan)) == expected
         assert plan.pending(ADMIN_CREATE) == []
     assert commit > 3
 
-    next_plan = grant_sync.sync_grants(export, grants, work, ROLE)
+    next_plan = sync()
     marked = grant_sync.with_new_marked(grants.read(), next_plan)
     assert column(marked, "is_new") == [False] * expected.total()
 
@@ -166,7 +168,8 @@ def test_the_guard_holds_a_region_only_above_a_tenth(spark, folder):
     roster.append(user("back", "A", "B", NORTH, "off", "West", "all"))
     accounts.append(("back@s.example", "A", "B", NORTH, True))
 
-    verdicts = guard_updates(frame(spark, "roster", roster), frame(spark, "accounts", accounts), folder)
+    tables = frame(spark, "roster", roster), frame(spark, "accounts", accounts)
+    verdicts = guard_updates(*tables, folder)
     assert bag(verdicts) == bag([("north", 10, 1, 0.1, False), ("south", 10, 2, 0.2, True)])
     passed, held = (current_plan(spark, f"{folder}/{name}") for name in ("passed", "held"))
     assert names(passed.read(USER_UPDATE), "primary_email") == "North0 back"
