@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rostermend.audits.inputs import suspension_by_address
 from rostermend.functions.org_paths import with_covering_units
-from rostermend.functions.text import is_filled
+from rostermend.functions.text import is_filled, region_key
 from rostermend.operators.joins import lookup, missing, present
 from rostermend.operators.rows import distinct_keys, stacked
 from rostermend.plans.grants import grantable
@@ -19,6 +19,36 @@ from rostermend.storage.scratch import materialize
 _GRANT = ("assignee", "scope_unit")
 
 
+def reconciliation_by_region(wanted: DataFrame, held: DataFrame) -> DataFrame:
+    """Where every wanted grant stands, per region. A row counts under the first that applies.
+
+    ``n_held``: it is not planned. ``n_incomplete``: it names no person or no unit. ``n_misspelt``:
+    it is held, but planned because of capitals. ``n_covered``: the admin holds a unit above.
+    """
+    grants = _distinct_grants(held.where(F.col("assignee").isNotNull()))
+    asked = wanted.withColumn("assignee", F.lower("admin_email"))
+    above = with_covering_units(distinct_keys(asked, "assignee", "org_unit"), "org_unit")
+    covered = present(above, grants, "assignee", ("unit", "scope_unit")).drop("unit")
+    reached = (
+        stacked([covered.toDF(*_GRANT), grants.withColumn("is_exact", F.lit(True))])
+        .groupBy(*_GRANT)
+        .agg(F.bool_or(F.col("is_exact").isNotNull()).alias("is_exact"))
+    )
+    standing = (
+        F.when(F.col("is_exact") & (F.col("admin_email") == F.col("assignee")), "n_held")
+        .when(~is_filled("admin_email", "org_unit"), "n_incomplete")
+        .when(F.col("is_exact"), "n_misspelt")
+        .when(F.col("is_exact").isNotNull(), "n_covered")
+        .otherwise("n_new")
+    )
+    names = ("n_held", "n_incomplete", "n_misspelt", "n_covered", "n_new")
+    return (
+        lookup(asked, reached, "assignee", ("org_unit", "scope_unit"))
+        .groupBy(region_key().alias("region_key"))
+        .agg(*(F.count_if(standing == name).alias(name) for name in names))
+    )
+
+
 def excess_grants(held: DataFrame, wanted: DataFrame, accounts: DataFrame) -> DataFrame:
     """The grants that nobody wants any more, with the state of their holder's account."""
     grants = _distinct_grants(held.where(F.col("assignee").isNotNull()))

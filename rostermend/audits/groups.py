@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermend.audits.inputs import suspension_by_address
+from rostermend.functions.org_paths import region_unit, with_covering_units
 from rostermend.functions.text import in_domain, is_filled
-from rostermend.operators.graphs import shortest_paths
+from rostermend.operators.graphs import ring_components, shortest_paths
 from rostermend.operators.joins import lookup, missing, paired, present
 from rostermend.operators.rows import distinct_keys, stacked
-from rostermend.plans.groups import lowered_members, subtree_accounts
+from rostermend.plans import rules
+from rostermend.plans.groups import lowered_members, subtree_accounts, usable_targets
 from rostermend.storage.scratch import materialize
 
 
@@ -34,6 +36,21 @@ def group_region_conflicts(roster: DataFrame, accounts: DataFrame, root_unit: st
     )
 
 
+def users_outside_their_group(roster: DataFrame, targets: DataFrame, root_unit: str) -> DataFrame:
+    """The active users whose unit lies below none of the regions of the group that they name.
+
+    The subtrees are tested once per group and unit, not once per user.
+    """
+    is_active = ~rules.want_suspended(rules.user_state())
+    users = roster.where(is_active & is_filled("email", "group_email")).select(
+        "email", F.lower("group_email").alias("group_email"), "org"
+    )
+    places = with_covering_units(distinct_keys(users, "group_email", "org"), "org")
+    by_subtree = ("unit", region_unit("region", root_unit))
+    inside = present(places, usable_targets(targets), "group_email", by_subtree).drop("unit")
+    return missing(users, materialize(inside, "covered-places"), "group_email", "org").distinct()
+
+
 def stale_members(members: DataFrame, accounts: DataFrame, domain: str) -> DataFrame:
     """The memberships, in any group and role, of a domain's deleted or suspended accounts."""
     listed = lowered_members(members.where(in_domain("member_email", domain)))
@@ -54,7 +71,7 @@ def nested_group_members(members: DataFrame) -> DataFrame:
     rows, are joined in once at the end.
     """
     nestings, people = _nestings_and_people(members)
-    inherited = paired(people, nestings, ("group_email", "target")).select(
+    inherited = paired(people, shortest_paths(nestings), ("group_email", "target")).select(
         F.col("source").alias("group_email"), "member_email", (F.col("length") + 1).alias("depth")
     )
     return (
@@ -68,22 +85,19 @@ def group_rings(members: DataFrame) -> DataFrame:
     """The groups that contain themselves through other groups, so that mail to them loops.
 
     Groups that all reach each other form one ``ring``, which is named after the least of them.
-    ``shortest_loop`` is the least number of memberships that lead from a group back to it.
     """
     nestings, _ = _nestings_and_people(members)
-    mutual = present(nestings, nestings, ("source", "target"), ("target", "source"))
-    loop = F.when(F.col("source") == F.col("target"), F.col("length"))
-    return mutual.groupBy(F.col("source").alias("group_email")).agg(
-        F.min("target").alias("ring"),
-        F.count("*").alias("n_groups"),
-        F.min(loop).alias("shortest_loop"),
+    ringed = ring_components(nestings).withColumnRenamed("node", "group_email")
+    rings = ringed.groupBy("component").agg(
+        F.min("group_email").alias("ring"), F.count("*").alias("n_groups")
     )
+    return lookup(ringed, rings, "component").drop("component")
 
 
 def _nestings_and_people(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The shortest ways from group to group, and the direct memberships of everyone else."""
+    """The edges from group to group, and the direct memberships of everyone else."""
     listed = lowered_members(members).select("group_email", "member_email")
     groups = materialize(distinct_keys(listed, "group_email"), "groups")
     is_group = ("member_email", "group_email")
-    nestings = shortest_paths(present(listed, groups, is_group).toDF("source", "target"))
+    nestings = present(listed, groups, is_group).toDF("source", "target")
     return nestings, missing(listed.where(F.col("member_email").isNotNull()), groups, is_group)

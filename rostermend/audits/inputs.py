@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rostermend.concurrency import run_together
 from rostermend.functions.org_paths import covers, region_unit
 from rostermend.functions.text import in_domain, is_filled, loose_address, names_where
-from rostermend.operators.joins import lookup, paired
+from rostermend.operators.joins import lookup, paired, present
 from rostermend.operators.rows import COPIES, collapse_copies, stacked
 from rostermend.storage.scratch import materialize, scratch_scope
 from rostermend.storage.stored_table import StoredTable
@@ -102,22 +102,17 @@ def suspension_by_address(accounts: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(inputs: Mapping[str, DataFrame]) -> DataFrame:
-    """The keys that occur more than once in each input. One version means plain copies."""
-
-    def versions(source: str, rows: DataFrame) -> DataFrame:
-        address, unit = KEYS[source]
-        return collapse_copies(rows.where(is_filled(address))).select(
-            F.lit(source).alias("source"),
-            F.lower(address).alias("address"),
-            (F.col(unit) if unit else F.lit(None).cast("string")).alias("unit"),
-            COPIES,
-        )
+    """The keys that occur more than once in each input. One version means plain copies.
 
-    return (
-        stacked(versions(source, rows) for source, rows in inputs.items())
-        .groupBy("source", "address", "unit")
-        .agg(F.sum(COPIES).alias("n_rows"), F.count("*").alias("n_versions"))
-        .where(F.col("n_rows") > 1)
+    The keys alone are counted first, so that only the rows of repeated keys are compared whole.
+    """
+    key = ("source", "address", "unit")
+    keyed = [_with_key(source, rows) for source, rows in inputs.items()]
+    counted = stacked(rows.select(*key) for rows in keyed).groupBy(*key).count()
+    repeated = materialize(counted.where(F.col("count") > 1), "repeated-keys")
+    versions = collapse_copies(present(stacked(keyed), repeated, *key))
+    return versions.groupBy(*key).agg(
+        F.sum(COPIES).alias("n_rows"), F.count("*").alias("n_versions")
     )
 
 
@@ -166,6 +161,17 @@ def estimate_key_overlap(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     return sizes.withColumn("n_both", F.greatest(shared, F.lit(0)))
 
 
+def _with_key(source: str, rows: DataFrame) -> DataFrame:
+    address, unit = KEYS[source]
+    return rows.where(is_filled(address)).withColumns(
+        {
+            "source": F.lit(source),
+            "address": F.lower(address),
+            "unit": F.col(unit) if unit else F.lit(None).cast("string"),
+        }
+    )
+
+
 def _addresses_of_both(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     sides = [
         roster.select(F.col("email").alias("address"), F.lit(False).alias("has_account")),

@@ -1,105 +1,182 @@
-"""The audits over a folder of input tables."""
+"""The audits over a folder of input tables.
+
+The two validations store rows, in ``work_dir`` or else in a new folder of the shared scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rostermend.audits import grants, groups, inputs, units, users
-from rostermend.defaults import DOMAIN, ROOT_UNIT
+from rostermend.plans.users import group_targets
 from rostermend.storage.scratch import scratch_folder
 from rostermend.storage.stored_table import StoredTable
 from rostermend.tables import Tables
 
 
-def validate_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every desired user; valid and quarantined rows are stored apart."""
+def validate_roster(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The verdict on every desired user, to be had before planning.
+
+    ``problems`` names what would make the row fail, reach no file or come back every night. Rows
+    without any are stored in ``valid``, and the others, without passwords, in ``quarantine``.
+    """
     tables = Tables(spark, data_dir)
-    checked = inputs.check_roster(tables["roster"], tables["org_units"], DOMAIN, ROOT_UNIT)
-    return _quarantine(checked, "checked-roster").select("email", "region", "problems", "is_valid")
+    checked = inputs.check_roster(
+        tables["roster"], tables["org_units"], tables.domain, tables.root_unit
+    )
+    return _store_apart(checked, work_dir).select("email", "region", "problems", "is_valid")
 
 
-def validate_wanted_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every wanted grant; valid and quarantined rows are stored apart."""
+def validate_wanted_grants(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The verdict on every wanted grant, to be had before planning.
+
+    ``problems`` names unknown or suspended people, and units that are unknown or outside the
+    region. Rows without any are stored in ``valid``, and the others in ``quarantine``.
+    """
     tables = Tables(spark, data_dir)
     checked = inputs.check_wanted_grants(
-        tables["wanted_grants"], tables["accounts"], tables["org_units"], ROOT_UNIT
+        tables["wanted_grants"], tables["accounts"], tables["org_units"], tables.root_unit
     )
-    return _quarantine(checked, "checked-grants")
+    return _store_apart(checked, work_dir)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated keys of all four inputs."""
+    """The repeated keys of all four inputs, each of which multiplies planned changes.
+
+    One row per table, lower-cased address and, for grants, unit. ``n_versions`` is 1 for plain
+    copies and more where the rows contradict each other.
+    """
     tables = Tables(spark, data_dir)
     whole = {name: tables[name] for name in ("roster", "accounts", "wanted_grants")}
     return inputs.duplicate_keys({**whole, "held_grants": tables.managed_grants()})
 
 
 def near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that are planned as new every night because of case or stray spaces."""
+    """The addresses that are planned as new every night because of case or stray spaces.
+
+    One row per roster spelling and account that it just misses, with the ``cause``.
+    """
     tables = Tables(spark, data_dir)
     return inputs.near_miss_keys(tables["roster"], tables.pupil_accounts())
 
 
 def estimate_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick check that roster and directory describe largely the same people."""
+    """A quick check that roster and directory describe largely the same people.
+
+    One row of estimates: the addresses on each side, on either and on both. A small overlap points
+    to the wrong export or the wrong domain.
+    """
     tables = Tables(spark, data_dir)
     return inputs.estimate_key_overlap(tables["roster"], tables.pupil_accounts())
 
 
 def reconciliation_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's users to create, blocked, inactive, to update and in sync."""
+    """Each region's users to create, blocked, inactive, to update and in sync.
+
+    The five counts account for every row of ``matched_users``. Blocked users have no account and
+    may not get one. ``drift_rate`` is the share that the next sync changes.
+    """
     tables = Tables(spark, data_dir)
     return users.reconciliation_by_region(tables["roster"], tables.pupil_accounts())
 
 
 def user_field_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every planned update, explained field by field."""
+    """Every planned update, explained field by field.
+
+    One row per address, field, old value and new value, to keep as an audit trail.
+    """
     tables = Tables(spark, data_dir)
     return users.user_field_diffs(tables["roster"], tables.pupil_accounts())
 
 
 def region_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the planned moves shift pupils within and between regions."""
+    """How the planned moves shift pupils within and between regions.
+
+    One row per subtree left and subtree entered, with null for a unit outside all regions. A pupil
+    who changes subtree also changes groups and admins.
+    """
     tables = Tables(spark, data_dir)
-    return users.region_transfers(tables["roster"], tables.pupil_accounts(), ROOT_UNIT)
+    return users.region_transfers(tables["roster"], tables.pupil_accounts(), tables.root_unit)
 
 
 def orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pupils' accounts that the roster no longer names."""
+    """The pupils' accounts that the roster no longer names in any spelling.
+
+    The sync never suspends or deletes them. ``n_groups`` tells how many groups still list each.
+    """
     tables = Tables(spark, data_dir)
     return users.orphan_accounts(tables["roster"], tables.pupil_accounts(), tables["members"])
 
 
 def sample_creates_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of each region's planned new accounts."""
+    """A repeatable sample of each region's planned new accounts.
+
+    Up to twenty addresses per region for a person to look over, beside the region's ``n_planned``.
+    """
     tables = Tables(spark, data_dir)
     return users.sample_creates(tables["roster"], tables.pupil_accounts())
 
 
+def initial_password_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned new accounts whose first password is missing, short or someone else's too.
+
+    One row per address, region and set of ``risks``, with whether the pupil ``must_change`` the
+    password at the first sign-in. The passwords themselves are not returned.
+    """
+    tables = Tables(spark, data_dir)
+    return users.initial_password_risks(tables["roster"], tables.pupil_accounts())
+
+
 def org_unit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts in and below every org unit."""
+    """The accounts in and below every org unit.
+
+    One row per unit. ``n_active`` is how many people a group sync or a grant there would reach.
+    """
     tables = Tables(spark, data_dir)
     return units.org_unit_rollup(tables["org_units"], tables["accounts"])
 
 
+def grant_reconciliation_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's wanted grants: held, incomplete, misspelt, covered from above or new.
+
+    The five counts account for every wanted row. Only ``n_new`` widens anyone's access, and
+    ``n_misspelt`` and ``n_incomplete`` are planned again every night.
+    """
+    tables = Tables(spark, data_dir)
+    return grants.reconciliation_by_region(tables["wanted_grants"], tables.managed_grants())
+
+
 def excess_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grants that are held but no longer wanted."""
+    """The grants that are held but no longer wanted.
+
+    The sync never revokes them. ``account_state`` tells whether the holder is ``active``,
+    ``suspended`` or ``missing``, and so how urgent each is.
+    """
     tables = Tables(spark, data_dir)
     held = tables.managed_grants()
     return grants.excess_grants(held, tables["wanted_grants"], tables["accounts"])
 
 
 def redundant_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grants that a higher grant of the same admin makes pointless."""
+    """The grants that a higher grant of the same admin makes pointless.
+
+    ``covered_by`` is the highest such unit. Revoking all of them takes no access from anyone.
+    """
     return grants.redundant_grants(Tables(spark, data_dir).managed_grants())
 
 
 def admin_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many active pupils' passwords each admin can reset."""
+    """How many active pupils' passwords each admin can reset.
+
+    One row per admin, for an access review. A pupil below several of their units counts once.
+    """
     tables = Tables(spark, data_dir)
     return grants.admin_reach(tables.managed_grants(), tables.pupil_accounts())
 
 
 def accounts_without_admin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active pupils whose password nobody can reset."""
+    """The active pupils whose password nobody can reset.
+
+    ``is_planned`` tells whether the next admin sync closes the gap.
+    """
     tables = Tables(spark, data_dir)
     return grants.accounts_without_admin(
         tables.pupil_accounts(), tables.managed_grants(), tables["wanted_grants"]
@@ -107,29 +184,54 @@ def accounts_without_admin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_region_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups that several regions lay claim to."""
+    """The groups that several regions lay claim to.
+
+    Synchronised region by region, each would undo the others. One row per such group and region,
+    with the roster rows and accounts behind the claim, which show the region that is meant.
+    """
+    tables = Tables(spark, data_dir)
+    return groups.group_region_conflicts(tables["roster"], tables["accounts"], tables.root_unit)
+
+
+def users_outside_their_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active users whom the sync will not put into the group that their roster row names.
+
+    Membership follows the unit, and theirs lies below none of the group's regions. One row per
+    address, group and unit.
+    """
     tables = Tables(spark, data_dir)
-    return groups.group_region_conflicts(tables["roster"], tables["accounts"], ROOT_UNIT)
+    targets = group_targets(tables["roster"], tables.pupil_accounts())
+    return groups.users_outside_their_group(tables["roster"], targets, tables.root_unit)
 
 
 def stale_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The suspended or deleted pupils who are still in groups."""
+    """The suspended or deleted pupils who are still in groups.
+
+    One row per group, member and role, with the ``reason``. It covers the hand-kept groups and the
+    managers and owners that the sync leaves alone.
+    """
     tables = Tables(spark, data_dir)
-    return groups.stale_members(tables["members"], tables.pupil_accounts(), DOMAIN)
+    return groups.stale_members(tables["members"], tables.pupil_accounts(), tables.domain)
 
 
 def nested_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who is really reached through each group."""
+    """Who is really reached through each group, however deeply groups are nested.
+
+    One row per group and person. ``depth`` is 1 for a direct member.
+    """
     return groups.nested_group_members(Tables(spark, data_dir)["members"])
 
 
 def group_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups that are nested inside themselves."""
+    """The groups that are nested inside themselves, so that mail to them loops.
+
+    One row per such group, with the name and the size of its ``ring``.
+    """
     return groups.group_rings(Tables(spark, data_dir)["members"])
 
 
-def _quarantine(checked: DataFrame, label: str) -> DataFrame:
+def _store_apart(checked: DataFrame, work_dir: str) -> DataFrame:
     spark = checked.sparkSession
-    work = scratch_folder(spark, label)
+    work = work_dir or scratch_folder(spark, "checked-rows")
     valid, quarantine = (StoredTable(spark, f"{work}/{name}") for name in ("valid", "quarantine"))
     return inputs.quarantine_problems(checked, valid, quarantine)

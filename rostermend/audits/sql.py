@@ -206,11 +206,55 @@ WHERE member_email NOT IN (SELECT group_email FROM listed) GROUP BY 1, 2
 
 GROUP_RINGS = f"""
 WITH RECURSIVE {_NESTINGS}, loops AS (
-    SELECT source, min(length + 1)::int AS shortest_loop
-    FROM nestings JOIN links ON target = group_email AND member_email = source GROUP BY 1
+    SELECT DISTINCT source
+    FROM nestings JOIN links ON target = group_email AND member_email = source
 )
-SELECT loops.source AS group_email, min(there.target) AS ring, count(*) AS n_groups, shortest_loop
+SELECT loops.source AS group_email, min(there.target) AS ring, count(*) AS n_groups
 FROM loops JOIN nestings there USING (source)
 JOIN nestings back ON back.source = there.target AND back.target = there.source
 GROUP BY ALL
 """
+
+INITIAL_PASSWORD_RISKS = f"""
+WITH {user_plans()}, judged AS (
+    SELECT email, region, concat_ws(',',
+           if(password <> '', NULL, 'missing'),
+           if(password <> '' AND length(password) < 8, 'short', NULL),
+           if(password <> '' AND EXISTS (
+                  FROM roster other WHERE other.password = creates.password AND other.email <> ''
+                   AND lower(trim(other.email, ' ')) <> lower(trim(creates.email, ' '))),
+              'shared', NULL)) AS risks,
+           changepassword IS NOT DISTINCT FROM 'on' AS must_change
+    FROM creates WHERE email <> ''
+)
+SELECT DISTINCT * FROM judged WHERE risks <> ''
+"""
+
+GRANT_RECONCILIATION_BY_REGION = f"""
+WITH {MANAGED}, judged AS (
+    SELECT lower(nullif(region, '')) AS region_key, CASE
+        WHEN EXISTS (FROM managed WHERE lower(assignee) = admin_email
+                     AND scope_unit IS NOT DISTINCT FROM org_unit) THEN 'held'
+        WHEN (admin_email <> '' AND org_unit <> '') IS NOT TRUE THEN 'incomplete'
+        WHEN EXISTS (FROM managed WHERE lower(assignee) = lower(admin_email)
+                     AND scope_unit = org_unit) THEN 'misspelt'
+        WHEN EXISTS (FROM managed WHERE lower(assignee) = lower(admin_email)
+                     AND {covers("scope_unit", "org_unit")}) THEN 'covered'
+        ELSE 'new' END AS standing
+    FROM wanted_grants
+)
+SELECT region_key, count(*) FILTER (standing = 'held') AS n_held,
+       count(*) FILTER (standing = 'incomplete') AS n_incomplete,
+       count(*) FILTER (standing = 'misspelt') AS n_misspelt,
+       count(*) FILTER (standing = 'covered') AS n_covered,
+       count(*) FILTER (standing = 'new') AS n_new
+FROM judged GROUP BY 1
+"""
+
+USERS_OUTSIDE_THEIR_GROUP = f"""
+WITH {user_plans()}
+SELECT DISTINCT email, lower(group_email) AS group_email, org FROM roster
+WHERE suspended IS DISTINCT FROM 'on' AND email <> '' AND group_email <> '' AND NOT EXISTS (
+    FROM targets WHERE lower(targets.group_email) = lower(roster.group_email)
+     AND targets.region <> '' AND {covers("('/Students/' || targets.region)", "org")})
+"""

@@ -3,66 +3,70 @@
 ``accounts`` is one domain's export.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostermend.functions.org_paths import branch
-from rostermend.functions.text import differs, is_filled, loose_address, region_key
+from rostermend.functions.text import differs, is_filled, loose_address, names_where, region_key
 from rostermend.operators.joins import lookup, missing, paired, present
+from rostermend.operators.rows import copies_of, stacked
 from rostermend.plans import rules
+from rostermend.plans.actions import USER_CREATE, USER_UPDATE
+from rostermend.plans.decisions import crowded_addresses, decide
 from rostermend.plans.groups import lowered_members
-from rostermend.plans.users import BY_ADDRESS, count_matches, user_creates
+from rostermend.plans.scope import addressed_accounts
+from rostermend.plans.users import BY_ADDRESS, user_creates
 from rostermend.storage.scratch import materialize
 
 SAMPLE_SIZE = 20
+SHORTEST_PASSWORD = 8
 
 
 def reconciliation_by_region(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     """Where every desired user stands, per region, and the share that needs a change."""
-    is_new, may_create = F.col("n_accounts") == 0, rules.may_create(rules.user_state())
+    decided = decide(roster, accounts)
+    action, exists, is_live = F.col("action"), F.col("account_exists"), F.col("is_live")
+    standings = {
+        "n_create": action == USER_CREATE,
+        "n_blocked": ~exists & action.isNull(),
+        "n_inactive": ~is_live,
+        "n_update": action == USER_UPDATE,
+        "n_in_sync": exists & is_live & action.isNull(),
+    }
     counts = (
-        count_matches(roster, accounts)
-        .groupBy(region_key().alias("region_key"))
-        .agg(
-            F.count_if(is_new & may_create).alias("n_create"),
-            F.count_if(is_new & ~may_create).alias("n_blocked"),
-            F.sum("n_inactive").alias("n_inactive"),
-            F.sum("n_differing").alias("n_update"),
-            F.sum("n_in_sync").alias("n_in_sync"),
-        )
+        F.sum(F.when(applies, copies_of(decided)).otherwise(0)).alias(name)
+        for name, applies in standings.items()
     )
     drifted = F.col("n_create") + F.col("n_update")
     settled = F.col("n_blocked") + F.col("n_inactive") + F.col("n_in_sync")
-    return counts.withColumn("drift_rate", drifted / (drifted + settled))
+    return (
+        decided.groupBy(region_key().alias("region_key"))
+        .agg(*counts)
+        .withColumn("drift_rate", drifted / (drifted + settled))
+    )
 
 
 def user_field_diffs(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     """The old and the new value of every field that makes an update necessary."""
-    user, account = rules.user_state(), rules.account_state()
-    pairs = _distinct_pairs(roster, accounts, rules.USER_FIELDS, rules.ACCOUNT_FIELDS)
-    fields = (
-        F.struct(
-            F.lit(name).alias("field"),
-            old.cast("string").alias("old_value"),
-            new.cast("string").alias("new_value"),
-        )
-        for name, (old, new) in rules.compared_fields(user, account).items()
-    )
-    return (
-        pairs.where(rules.needs_update(user, account))
-        .select("primary_email", F.inline(F.array(*fields)))
-        .where(differs(F.col("old_value"), F.col("new_value")))
-        .distinct()
+    compared = crowded_addresses(accounts).join(
+        roster, addressed_accounts(accounts), "email", _fields_of_pairs, _pairs_of_fields
     )
+    return stacked(compared).where(differs(F.col("old_value"), F.col("new_value"))).distinct()
 
 
 def region_transfers(roster: DataFrame, accounts: DataFrame, root_unit: str) -> DataFrame:
     """How many accounts the planned moves take from each region's subtree to each other."""
-    ours, theirs = ("org", "suspended"), ("org_unit_path", "is_suspended")
-    is_live = rules.is_live(F.struct(*ours), F.struct(*theirs))
+    moves = crowded_addresses(accounts).join(
+        roster.select("email", "org", rules.want_suspended(rules.user_state()).alias("leaves")),
+        addressed_accounts(accounts).select("primary_email", "org_unit_path", "is_suspended"),
+        "email",
+        _moves,
+        partial(_moves_between_extremes, root_unit=root_unit),
+    )
     return (
-        _distinct_pairs(roster, accounts, ours, theirs)
-        .where(is_live & (F.col("org") != F.col("org_unit_path")))
+        stacked(moves)
         .groupBy(
             branch("org_unit_path", root_unit).alias("from_branch"),
             branch("org", root_unit).alias("to_branch"),
@@ -105,9 +109,78 @@ def sample_creates(
     return lookup(drawn, planned, "region_key")
 
 
-def _distinct_pairs(
-    roster: DataFrame, accounts: DataFrame, ours: tuple[str, ...], theirs: tuple[str, ...]
+def initial_password_risks(
+    roster: DataFrame, accounts: DataFrame, shortest: int = SHORTEST_PASSWORD
 ) -> DataFrame:
-    """Matches the distinct versions of each address, so that copies do not multiply."""
-    versions = accounts.select("primary_email", *theirs).dropna(subset="primary_email").distinct()
-    return paired(roster.select("email", *ours).distinct(), versions, BY_ADDRESS)
+    """The creates whose password is ``missing``, ``short`` or ``shared`` with another address."""
+    addressed = roster.where(is_filled("email"))
+    owner = loose_address("email")
+    shared = (
+        addressed.where(is_filled("password"))
+        .groupBy("password")
+        .agg((F.min(owner) != F.max(owner)).alias("is_shared"))
+        .where("is_shared")
+    )
+    risks = {
+        "missing": ~is_filled("password"),
+        "short": F.length("password").between(1, shortest - 1),
+        "shared": F.col("is_shared"),
+    }
+    must_change = F.col("changepassword").eqNullSafe("on").alias("must_change")
+    return (
+        lookup(user_creates(addressed, accounts), shared, "password")
+        .select("email", "region", names_where(risks).alias("risks"), must_change)
+        .dropna(subset="risks")
+        .distinct()
+    )
+
+
+def _fields_of_pairs(roster: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Pairs whole rows, then takes the outdated pairs apart into their fields."""
+    outdated = rules.needs_update(rules.user_state(), rules.account_state())
+    pairs = paired(roster, accounts, BY_ADDRESS).where(outdated)
+    return pairs.select("primary_email", _each_field("old_value", "new_value"))
+
+
+def _pairs_of_fields(roster: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Takes the rows apart first and pairs each field's distinct values, which the result lists.
+
+    Pairs that are suspended on both sides are ruled out by the join key, so none is ever formed.
+    """
+    leaving = rules.want_suspended(rules.user_state())
+    meets = F.explode(F.when(leaving, F.lit([False])).otherwise(F.lit([False, True])))
+    new = roster.withColumn("was_suspended", meets).select(
+        F.col("email").alias("primary_email"), "was_suspended", _each_field("new_value")
+    )
+    was_suspended = F.col("is_suspended").eqNullSafe(True).alias("was_suspended")
+    old = accounts.select("primary_email", was_suspended, _each_field("old_value"))
+    keys = ("primary_email", "was_suspended", "field")
+    return paired(old.distinct(), new.distinct(), *keys).drop("was_suspended")
+
+
+def _each_field(*sides: str) -> Column:
+    """One row per compared ``field``, with its ``old_value``, its ``new_value`` or both as text."""
+    fields = []
+    for name, pair in rules.compared_fields(rules.user_state(), rules.account_state()).items():
+        values = dict(zip(("old_value", "new_value"), pair))
+        texts = (values[side].cast("string").alias(side) for side in sides)
+        fields.append(F.struct(F.lit(name).alias("field"), *texts))
+    return F.inline(F.array(*fields))
+
+
+def _moves(users: DataFrame, accounts: DataFrame) -> DataFrame:
+    is_live = ~(F.col("leaves") & F.col("is_suspended").eqNullSafe(True))
+    is_elsewhere = F.col("org") != F.col("org_unit_path")
+    return paired(users, accounts, BY_ADDRESS).where(is_live & is_elsewhere)
+
+
+def _moves_between_extremes(users: DataFrame, accounts: DataFrame, root_unit: str) -> DataFrame:
+    """Two paths stand for all that an address has in a branch: if any differ, one of them does."""
+
+    def extremes(rows: DataFrame) -> DataFrame:
+        address, path, flag = rows.columns
+        in_branch = rows.groupBy(address, flag, branch(path, root_unit))
+        ends = in_branch.agg(F.explode(F.array(F.min(path), F.max(path))).alias(path))
+        return ends.select(*rows.columns)
+
+    return _moves(extremes(users), extremes(accounts))

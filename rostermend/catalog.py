@@ -20,3 +20,8 @@ def all_queries() -> dict[str, Query]:
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def summary_of(query: Query) -> str:
+    """What a query returns, in one line."""
+    return inspect.getdoc(query).splitlines()[0]

@@ -1,17 +1,24 @@
 """The command line: ``python -m rostermend COMMAND``, or the same through spark-submit."""
 
+import inspect
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date, datetime, time, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rostermend import defaults
-from rostermend.catalog import all_queries
+from rostermend.catalog import all_queries, summary_of
+from rostermend.defaults import Scope
 from rostermend.jobs import grant_sync, planning
 from rostermend.jobs.user_sync import UserSync
+from rostermend.models.account_links import score_account_links
+from rostermend.models.apply_failures import score_commands
 from rostermend.session import get_session
+from rostermend.sources.change_sets import pending_files
 from rostermend.sources.exports import ExportError
 from rostermend.sources.formats import JSON_LAYOUTS, JSON_LINES
 from rostermend.storage.scratch import scratch_scope
@@ -33,43 +40,71 @@ STREAMS = {
 }
 
 _SHARED_OPTIONS = {
-    "--domain": {"default": defaults.DOMAIN, "help": "the pupils' domain"},
-    "--role": {"default": defaults.ROLE, "help": "the managed admin role"},
-    "--root-unit": {"default": defaults.ROOT_UNIT, "help": "the unit above the regions"},
+    "--domain": {"help": "the pupils' domain"},
+    "--role": {"help": "the managed admin role"},
+    "--root-unit": {"help": "the unit above the regions"},
     "--layout": {"default": JSON_LINES, "choices": JSON_LAYOUTS, "help": "of the JSON export"},
+    "--output": {"metavar": "PATH", "help": "a new folder for the result as Parquet"},
 }
+_DESIRED = "the database's JSON export"
+_OBSERVED = "the directory's CSV export"
+_CHANGES = "the folder of the change sets"
+_WORK = "the folder that holds the job's state"
+_STORED = "a stored table"
+_TABLES = "the folder with one <name>.parquet per input table"
+
+# The parameters that only some queries have, and the options that set them.
+_QUERY_OPTIONS = {"work_dir": "--work", "region": "--region", "held_out_from": "--held-out-from"}
+
+
+class UsageError(ValueError):
+    """Options that are fine one by one do not go together."""
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name}: {query.__doc__}")
+        _list_queries(options.name)
         return 0
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rostermend").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or get_session()
+    for name, setting in defaults.SETTINGS.items():
+        if value := getattr(options, name, None):
+            spark.conf.set(setting, value)
     try:
         with scratch_scope(spark):
             options.run(spark, options)
-    except (ExportError, FileNotFoundError) as error:
+    except (ExportError, FileNotFoundError, UsageError) as error:
         print(f"rostermend: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _list_queries(name: str | None) -> None:
+    queries = all_queries()
+    if name:
+        print(inspect.getdoc(queries[name]))
+    else:
+        print("\n".join(f"{name}: {summary_of(query)}" for name, query in queries.items()))
+
+
 def _plan_users(spark: SparkSession, options: Namespace) -> None:
     """Write the user and group change sets from two exports."""
-    planning.plan_users(
-        spark, options.roster, options.accounts, options.output, options.domain, options.layout
-    )
+    paths = options.roster, options.accounts, options.output
+    planning.plan_users(spark, *paths, Scope.of(spark).domain, options.layout)
 
 
 def _plan_grants(spark: SparkSession, options: Namespace) -> None:
     """Write the admin change sets from two exports."""
-    planning.plan_grants(
-        spark, options.wanted, options.held, options.output, options.role, options.layout
-    )
+    paths = options.wanted, options.held, options.output
+    planning.plan_grants(spark, *paths, Scope.of(spark).role, options.layout)
+
+
+def _pending(spark: SparkSession, options: Namespace) -> None:
+    """Print the action and the path of every CSV file to apply, in the order to apply them."""
+    for action, file in pending_files(spark, options.changes):
+        print(action, file, sep="\t")
 
 
 def _init_table(spark: SparkSession, options: Namespace) -> None:
@@ -80,15 +115,15 @@ def _init_table(spark: SparkSession, options: Namespace) -> None:
 def _sync_users(spark: SparkSession, options: Namespace) -> None:
     """Run the user sync, or finish the one that stopped."""
     members = StoredTable(spark, options.members) if options.members else None
-    accounts = StoredTable(spark, options.accounts)
-    sync = UserSync(options.domain, accounts, options.work, members, options.root_unit)
+    accounts, scope = StoredTable(spark, options.accounts), Scope.of(spark)
+    sync = UserSync(scope.domain, accounts, options.work, members, scope.root_unit)
     sync.run(options.roster, options.layout, options.stop_after)
 
 
 def _sync_grants(spark: SparkSession, options: Namespace) -> None:
     """Run the admin sync, or finish the one that stopped."""
-    grants = StoredTable(spark, options.grants)
-    grant_sync.sync_grants(options.wanted, grants, options.work, options.role, options.layout)
+    grants, role = StoredTable(spark, options.grants), Scope.of(spark).role
+    grant_sync.sync_grants(options.wanted, grants, options.work, role, options.layout)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -96,26 +131,49 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     tables, kind = Tables(spark, options.tables), STREAMS[options.job]
     settings = {"interval": options.interval}
     if kind is UserChanges:
-        settings["accounts"] = tables.pupil_accounts(options.domain)
+        settings["accounts"] = tables.pupil_accounts()
     if kind is ExportIngest:
-        settings["role"] = options.role
+        settings["role"] = tables.role
     feeds = (read_feed(spark, tables.path(name), name, options.batch_files) for name in kind.FEEDS)
     kind(spark, options.work, **settings).start(*feeds).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query."""
-    result = all_queries()[options.name](spark, options.tables)
-    if options.output:
-        result.write.parquet(options.output)
+    query = all_queries()[options.name]
+    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name))}
+    if refused := given.keys() - inspect.signature(query).parameters.keys():
+        raise UsageError(f"{options.name} does not take {_QUERY_OPTIONS[min(refused)]}")
+    _deliver(query(spark, options.tables, **given), options.output)
+
+
+def _score(spark: SparkSession, options: Namespace) -> None:
+    """Score recent reviews or commands by a stored model."""
+    tables = Tables(spark, options.tables)
+    if options.kind == "links":
+        reviews = tables["link_reviews"].where(F.col("raised_at") >= options.since)
+        people = tables["roster"], tables["accounts"]
+        scores = score_account_links(reviews, *people, tables.root_unit, options.model)
+    else:
+        inputs = tables["apply_log"], tables["org_units"]
+        scores = score_commands(*inputs, tables.domain, options.since, options.model)
+    _deliver(scores, options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
 
+def _utc_midnight(day: str) -> datetime:
+    return datetime.combine(date.fromisoformat(day), time(), timezone.utc)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rostermend", description="Reconcile a directory with a roster.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the ready-made queries.")
 
     def command(name: str, run: Callable, **paths: str) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -124,37 +182,54 @@ def _parser() -> ArgumentParser:
             added.add_argument(f"--{path}", required=True, metavar="PATH", help=meaning)
         return added
 
-    desired, observed = "the database's JSON export", "the directory's CSV export"
-    output, work = "the folder of the change sets", "the folder that holds the job's state"
-    stored, tables = "a stored table", "the folder with one <name>.parquet per input table"
+    _add_jobs(command)
+    _add_reports(command)
+    listing = commands.add_parser("list", help="List the ready-made queries, or explain one.")
+    listing.add_argument("name", nargs="?", choices=all_queries(), metavar="NAME")
+    return parser
+
 
-    plan = command("plan-users", _plan_users, roster=desired, accounts=observed, output=output)
+def _add_jobs(command: Callable[..., ArgumentParser]) -> None:
+    plan = command("plan-users", _plan_users, roster=_DESIRED, accounts=_OBSERVED, output=_CHANGES)
     _add_shared(plan, "--domain", "--layout")
 
-    plan = command("plan-grants", _plan_grants, wanted=desired, held=observed, output=output)
+    plan = command("plan-grants", _plan_grants, wanted=_DESIRED, held=_OBSERVED, output=_CHANGES)
     _add_shared(plan, "--role", "--layout")
 
+    command("pending", _pending, changes=_CHANGES)
+
     init = command("init-table", _init_table, parquet="the first rows", table="the new table")
     init.add_argument("kind", choices=("accounts", "members", "held_grants"))
 
-    sync = command("sync-users", _sync_users, roster=desired, accounts=stored, work=work)
-    sync.add_argument("--members", metavar="PATH", help=f"{stored}; also syncs the groups")
+    sync = command("sync-users", _sync_users, roster=_DESIRED, accounts=_STORED, work=_WORK)
+    sync.add_argument("--members", metavar="PATH", help=f"{_STORED}; also syncs the groups")
     sync.add_argument("--stop-after", type=int, metavar="N", help="apply only N change sets")
     _add_shared(sync, "--domain", "--layout", "--root-unit")
 
-    sync = command("sync-grants", _sync_grants, wanted=desired, grants=stored, work=work)
+    sync = command("sync-grants", _sync_grants, wanted=_DESIRED, grants=_STORED, work=_WORK)
     _add_shared(sync, "--role", "--layout")
 
-    stream = command("stream", _stream, tables=tables, work=work)
+    stream = command("stream", _stream, tables=_TABLES, work=_WORK)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     stream.add_argument("--batch-files", type=int, default=1000, help="most files in one batch")
     _add_shared(stream, "--domain", "--role")
 
-    query = command("query", _query, tables=tables)
+
+def _add_reports(command: Callable[..., ArgumentParser]) -> None:
+    day = {"type": _utc_midnight, "metavar": "YYYY-MM-DD"}
+
+    query = command("query", _query, tables=_TABLES)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the command list")
-    query.add_argument("--output", metavar="PATH", help="a new folder for the result as Parquet")
-    return parser
+    query.add_argument("--work", dest="work_dir", metavar="PATH", help="keep what it stores here")
+    query.add_argument("--region", help="the region to fetch")
+    query.add_argument("--held-out-from", help="the first day that a model only scores", **day)
+    _add_shared(query, "--output", "--domain", "--role", "--root-unit")
+
+    score = command("score", _score, tables=_TABLES, model="the training query's --work")
+    score.add_argument("kind", choices=("links", "commands"))
+    score.add_argument("--since", required=True, help="the first day to score", **day)
+    _add_shared(score, "--output", "--domain", "--root-unit")
 
 
 def _add_shared(command: ArgumentParser, *options: str) -> None:

@@ -1,5 +1,35 @@
-"""The part of the directory that is managed unless a caller names another."""
+"""The part of the directory that is managed unless a caller names another.
+
+Operators and jobs take these three as arguments. The commands and ready-made queries take them from
+the session, so that ``--conf spark.rostermend.domain=pupils.example`` reaches all of them.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
 
 DOMAIN = "s.example"
 ROLE = "Reset Student PW"
 ROOT_UNIT = "/Students"
+
+SETTINGS = {
+    "domain": "spark.rostermend.domain",
+    "role": "spark.rostermend.role",
+    "root_unit": "spark.rostermend.rootUnit",
+}
+
+
+class Scope(NamedTuple):
+    """The pupils' domain, the managed admin role and the unit above the regions."""
+
+    domain: str
+    role: str
+    root_unit: str
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Scope":
+        return cls(
+            spark.conf.get(SETTINGS["domain"], DOMAIN),
+            spark.conf.get(SETTINGS["role"], ROLE),
+            spark.conf.get(SETTINGS["root_unit"], ROOT_UNIT),
+        )

@@ -12,7 +12,7 @@ from rostermend.functions.times import seconds_between, utc_monday
 from rostermend.history.roster_edits import addressed_upserts
 from rostermend.operators.as_of import with_next_event
 from rostermend.operators.joins import lookup
-from rostermend.plans.actions import ADMIN_CREATE, USER_CREATE, USER_UPDATE
+from rostermend.plans.actions import ADMIN_CREATE, GROUP, USER_CREATE, USER_UPDATE
 
 # 2**14 registers give a standard error of 0.8 per cent in at most 16 KiB per sketch.
 SKETCH_BITS = 14
@@ -128,3 +128,31 @@ def command_latency(log: DataFrame) -> DataFrame:
         F.count("*").alias("n_commands"),
         *(quantiles[position].alias(name) for position, name in enumerate(QUANTILES)),
     )
+
+
+def forecast(planned: DataFrame, log: DataFrame) -> DataFrame:
+    """The ``seconds`` and ``n_failures`` to expect of the change sets that ``planned`` counts.
+
+    Each is judged by its region's earlier commands of that action or, without any, by those of all
+    regions. Group syncs are not logged and so are left out.
+    """
+    totals = (
+        distinct_entries(log, "action", "status", "duration_ms")
+        .rollup("action", "region_key")
+        .agg(
+            F.grouping_id().alias("n_merged_keys"),
+            (F.avg("duration_ms") / 1000).alias("seconds"),
+            F.avg(has_failed().cast("int")).alias("n_failures"),
+        )
+    )
+    rates, merged = F.struct("seconds", "n_failures"), F.col("n_merged_keys")
+    regional = totals.where(merged == 0).select("action", "region_key", rates.alias("regional"))
+    overall = totals.where(merged == 1).select("action", rates.alias("overall"))
+    sent = planned.where(F.col("action") != GROUP).dropna(subset="region_key")
+    expected = (
+        (F.col("n_rows") * F.coalesce(f"regional.{name}", f"overall.{name}")).alias(name)
+        for name in ("seconds", "n_failures")
+    )
+    return lookup(lookup(sent, regional, "action", "region_key"), overall, "action").select(
+        "action", "region_key", F.col("n_rows").alias("n_commands"), *expected
+    )

@@ -5,10 +5,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermend.history.snapshots import ExportCalendar, timelines
+from rostermend.history.timelines import ExportCalendar, timelines, turning_points
 from rostermend.operators.rows import stacked
 from rostermend.plans.rules import account_state
 from rostermend.storage.stored_table import StoredTable
@@ -19,19 +19,15 @@ _LAST_EXPORT = "last_export"
 
 def build_history(snapshots: DataFrame, calendar: ExportCalendar) -> DataFrame:
     """The history of all exports in one pass."""
-    over_time = Window.partitionBy("primary_email").orderBy("exported_on")
-    starts = ~F.col("state").eqNullSafe(F.col("before"))
-    goes_on = F.col("stays") & F.col("state").eqNullSafe(F.lead("state").over(over_time))
+    number = F.col("number")
+    has_ended = F.transform(
+        "states", lambda later, at: (at > number) & ~later.eqNullSafe(F.col("state"))
+    )
+    end = F.array_position(has_ended, True).cast("int") - 1
     return (
-        timelines(snapshots, calendar)
-        .withColumns(
-            {
-                "valid_from": F.max(F.when(starts, F.col("exported_on"))).over(over_time),
-                "valid_to": F.col("next_export"),
-                "ends": ~goes_on,
-            }
-        )
-        .where("ends")
+        turning_points(timelines(snapshots, calendar))
+        .dropna(subset="state")
+        .withColumns({"valid_from": calendar.day(number), "valid_to": calendar.day(end)})
         .select(*_COLUMNS)
     )
 

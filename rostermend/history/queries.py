@@ -1,80 +1,136 @@
-"""The history reports over a folder of input tables."""
+"""The history reports over a folder of input tables.
+
+Two of them keep a table, in ``work_dir`` or else in a new folder of the shared scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostermend.defaults import DOMAIN
 from rostermend.history import commands, periods, roster_edits, snapshots
+from rostermend.history.timelines import last_export
+from rostermend.plans.queries import change_summary
 from rostermend.storage.scratch import scratch_folder
 from rostermend.storage.stored_table import StoredTable
 from rostermend.tables import Tables
 
 
-def merge_roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored roster after the feed of edits is merged into it."""
-    tables, work = Tables(spark, data_dir), scratch_folder(spark, "merge-roster")
+def merge_roster_changes(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The stored ``roster`` after the feed of edits is merged into it, saving a full export.
+
+    The last edit of an address replaces or deletes all its rows and leaves its ``change_id``. Edits
+    without an address go to ``unaddressed``. Merging the same feed again changes nothing.
+    """
+    tables, work = Tables(spark, data_dir), work_dir or scratch_folder(spark, "merge-roster")
     roster, unaddressed = tables.stored("roster", work), StoredTable(spark, f"{work}/unaddressed")
     roster_edits.merge_roster_changes(tables["roster_changes"], roster, unaddressed)
     return roster.read()
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changed in the directory from each export to the next."""
+    """What changed in the directory from each export to the next.
+
+    One row per export and address that was ``added``, ``removed`` or ``changed``, the last with the
+    names of its ``changed_fields``.
+    """
     return snapshots.snapshot_diff(Tables(spark, data_dir)["account_snapshots"])
 
 
-def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored account history, built from the older exports and extended by the newest."""
+def account_history(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The stored history of the accounts: one row per period in which one stayed the same.
+
+    The first run builds it from the older exports, and every run extends it by the newer ones.
+    ``valid_to`` is the first export after the period, or null while the period lasts.
+    """
     archive = Tables(spark, data_dir)["account_snapshots"]
-    history = StoredTable(spark, scratch_folder(spark, "account-history"))
-    older = archive.where(F.col("exported_on") < snapshots.last_export(archive))
-    periods.update_history(older, history)
+    history = StoredTable(spark, work_dir or scratch_folder(spark, "account-history"))
+    if not history.exists():
+        periods.update_history(archive.where(F.col("exported_on") < last_export(archive)), history)
     periods.update_history(archive, history)
     return history.read()
 
 
 def flapping_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts with a name, unit or suspension that flips back and forth."""
+    """The accounts with a name, unit or suspension that flips back and forth.
+
+    One row per address and field that went back to its previous value at least twice: roster rows
+    contradict each other, or an admin keeps undoing the sync.
+    """
     return snapshots.flapping_accounts(Tables(spark, data_dir)["account_snapshots"])
 
 
 def export_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which archived exports skipped accounts or broke off."""
+    """Which archived exports skipped accounts or broke off.
+
+    One row per export. Planning from one that ``is_suspect`` would take existing users for new.
+    """
     return snapshots.export_completeness(Tables(spark, data_dir)["account_snapshots"])
 
 
 def unit_headcount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unit's accounts from export to export."""
+    """Each unit's accounts from export to export, to see where the syncs moved people.
+
+    One row per export and unit, with arrivals and departures. Units below are not added in.
+    """
     return snapshots.unit_headcount_trend(Tables(spark, data_dir)["account_snapshots"])
 
 
 def restore_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes that undo everything done to pupils' accounts since the last archived export."""
+    """The changes that undo everything done to pupils' accounts since the last archived export.
+
+    One row per address to ``recreate`` or ``revert``, with its archived values. Accounts that were
+    created since are left alone.
+    """
     tables = Tables(spark, data_dir)
-    return snapshots.restore_plan(tables["account_snapshots"], tables["accounts"], DOMAIN)
+    return snapshots.restore_plan(tables["account_snapshots"], tables["accounts"], tables.domain)
 
 
 def apply_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each nightly run's commands fared."""
+    """How each nightly run's commands fared.
+
+    One row per run, action and region: the accepted, failed and unanswered commands, when they were
+    sent, and the commonest error.
+    """
     return commands.run_report(Tables(spark, data_dir)["apply_log"])
 
 
 def apply_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commands that are still waiting for a success."""
+    """The commands that are still waiting for a success, although their change sets are retired.
+
+    One row per action, address and, for grants, unit, with the attempts since its last success.
+    """
     return commands.retry_queue(Tables(spark, data_dir)["apply_log"])
 
 
 def change_apply_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each roster edit took to reach the directory."""
+    """How long each roster edit took to reach the directory.
+
+    One row per upsert. ``applied_at`` is the first accepted create or update of its address once
+    the edit had been received, or null if there is none yet.
+    """
     tables = Tables(spark, data_dir)
     return commands.change_apply_lag(tables["roster_changes"], tables["apply_log"])
 
 
 def approx_touched_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different people the sync changed, by region and week."""
+    """About how many different people the sync changed, by region and week.
+
+    A null region or week stands for all of them, and such a total counts nobody twice.
+    """
     return commands.touched_accounts(Tables(spark, data_dir)["apply_log"])
 
 
 def approx_apply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how long commands take, for sizing the nightly window."""
+    """About how long commands take, for sizing the nightly window.
+
+    One row per action and region, with the median and the 95th and 99th percentiles.
+    """
     return commands.command_latency(Tables(spark, data_dir)["apply_log"])
+
+
+def forecast_apply_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long tonight's change sets will keep the directory busy, and how many commands will fail.
+
+    One row per planned action and region. The seconds are those of sending one command at a time,
+    so divide them by the number of connections.
+    """
+    return commands.forecast(change_summary(spark, data_dir), Tables(spark, data_dir)["apply_log"])

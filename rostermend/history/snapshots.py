@@ -1,99 +1,53 @@
 """What the archived exports of the directory tell about each account and unit.
 
-Addresses compare exactly and two nulls are equal. Every per-address window or array here holds at
-most one entry per export, because repeats are aggregated away first.
+Addresses and text compare exactly, and two nulls are equal.
 """
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermend.functions import ColumnOrName
 from rostermend.functions.text import in_domain, names_where
+from rostermend.history.timelines import (
+    ExportCalendar,
+    last_export,
+    presence_patterns,
+    timelines,
+    turning_points,
+)
 from rostermend.operators.rows import stacked
 from rostermend.plans.rules import ACCOUNT_FIELDS, account_state
 
 FLAPPING_RETURNS = 2
 
 
-class ExportCalendar:
-    """The dates of the exports, in order. There is at most one per day, so they are collected."""
-
-    def __init__(self, dates: list[date]):
-        self.dates = dates
-        self._all = F.lit(dates).cast("array<date>")
-
-    @classmethod
-    def of(cls, snapshots: DataFrame) -> "ExportCalendar":
-        return cls(sorted(row[0] for row in snapshots.select("exported_on").distinct().collect()))
-
-    def number(self, exported_on: ColumnOrName) -> Column:
-        """The position of an export, counted from 0."""
-        return F.call_function("array_position", self._all, exported_on).cast("int") - 1
-
-    def day(self, number: Column) -> Column:
-        """The date at a position; null before the first export and after the last."""
-        return F.get(self._all, number)
-
-
-def last_export(snapshots: DataFrame) -> date | None:
-    return snapshots.agg(F.max("exported_on")).first()[0]
-
-
-def export_states(snapshots: DataFrame) -> DataFrame:
-    """The ``state`` of each address in each export. Of several rows the least counts."""
-    by_export = snapshots.groupBy("primary_email", "exported_on")
-    return by_export.agg(F.min(account_state()).alias("state"))
-
-
-def timelines(snapshots: DataFrame, calendar: ExportCalendar) -> DataFrame:
-    """``export_states`` with the state ``before``, the ``next_export`` and whether it ``stays``.
-
-    ``before`` is null unless the export just before holds the address.
-    """
-    number = calendar.number("exported_on")
-    follows = F.lag("exported_on").over(_over_time()) == calendar.day(number - 1)
-    next_export = calendar.day(number + 1)
-    return export_states(snapshots).withColumns(
-        {
-            "before": F.when(follows, F.lag("state").over(_over_time())),
-            "next_export": next_export,
-            "stays": F.lead("exported_on").over(_over_time()).eqNullSafe(next_export),
-        }
-    )
-
-
 def snapshot_diff(snapshots: DataFrame) -> DataFrame:
     """The addresses that each export added, removed or changed, and the fields that changed."""
     calendar = ExportCalendar.of(snapshots)
     state, before = F.col("state"), F.col("before")
-    is_added = before.isNull() & (calendar.number("exported_on") > 0)
+    change = F.when(before.isNull(), "added").when(state.isNull(), "removed").otherwise("changed")
     fields = names_where({name: ~state[name].eqNullSafe(before[name]) for name in ACCOUNT_FIELDS})
-    here = F.struct(
-        "exported_on",
-        F.when(is_added, "added").when(state != before, "changed").alias("change"),
-        F.when(state != before, fields).alias("changed_fields"),
-    )
-    afterwards = F.struct(
-        F.col("next_export").alias("exported_on"),
-        F.when(~F.col("stays"), "removed").alias("change"),
-        F.lit(None).cast("string").alias("changed_fields"),
-    )
     return (
-        timelines(snapshots, calendar)
-        .select("primary_email", F.inline(F.array(here, afterwards)))
-        .dropna(subset="change")
-        .select("exported_on", "primary_email", "change", "changed_fields")
+        turning_points(timelines(snapshots, calendar))
+        .where(F.col("number") > 0)
+        .select(
+            calendar.day(F.col("number")).alias("exported_on"),
+            "primary_email",
+            change.alias("change"),
+            F.when(state != before, fields).alias("changed_fields"),
+        )
     )
 
 
 def flapping_accounts(snapshots: DataFrame, least_returns: int = FLAPPING_RETURNS) -> DataFrame:
-    """The fields of an address that keep going back to the value they had just left."""
-    state, last, last_but_one = F.col("state"), F.col("last"), F.col("last_but_one")
+    """The fields of an address that keep going back to the value they had just left.
+
+    Exports that lack the address are passed over.
+    """
+    state, last = F.col("state"), F.col("before")
+    last_but_one = F.get("states", F.col("number") - 2)
 
     def counts(name: str) -> Column:
-        changes = last.isNotNull() & ~state[name].eqNullSafe(last[name])
+        changes = ~state[name].eqNullSafe(last[name])
         returns = changes & last_but_one.isNotNull() & state[name].eqNullSafe(last_but_one[name])
         return F.struct(
             F.lit(name).alias("field"),
@@ -101,11 +55,10 @@ def flapping_accounts(snapshots: DataFrame, least_returns: int = FLAPPING_RETURN
             F.count_if(returns).alias("n_returns"),
         )
 
-    earlier = {"last": F.lag(state, 1), "last_but_one": F.lag(state, 2)}
+    with_gaps = timelines(snapshots, ExportCalendar.of(snapshots))
     return (
-        export_states(snapshots)
-        .withColumns({name: lagged.over(_over_time()) for name, lagged in earlier.items()})
-        .where(state != last)
+        turning_points(with_gaps.withColumn("states", F.array_compact("states")))
+        .where(F.col("number") > 0)
         .groupBy("primary_email")
         .agg(F.array(*map(counts, ACCOUNT_FIELDS)).alias("fields"))
         .select("primary_email", F.inline("fields"))
@@ -115,16 +68,15 @@ def flapping_accounts(snapshots: DataFrame, least_returns: int = FLAPPING_RETURN
 
 def export_completeness(snapshots: DataFrame) -> DataFrame:
     """Each export's size and gaps. One below nine tenths of the last has probably broken off."""
-    calendar = ExportCalendar.of(snapshots)
-    seen, number = F.col("seen"), F.col("number")
-    is_here, was_here = F.array_contains(seen, number), F.array_contains(seen, number - 1)
+    is_here, was_here = F.col("is_here"), F.col("was_here")
+    comes_back = F.col("number") < F.array_max("seen")
     counts = (
-        _presence(snapshots, calendar)
+        _presence_by_export(snapshots)
         .groupBy("exported_on")
         .agg(
             _addresses_where(is_here).alias("n_addresses"),
             _addresses_where(was_here & ~is_here).alias("n_lost"),
-            _addresses_where(~is_here & (number < F.array_max(seen))).alias("n_skipped"),
+            _addresses_where(~is_here & comes_back).alias("n_skipped"),
             _addresses_where(was_here).alias("n_before"),
         )
     )
@@ -136,11 +88,10 @@ def export_completeness(snapshots: DataFrame) -> DataFrame:
 
 def unit_headcount_trend(snapshots: DataFrame) -> DataFrame:
     """Each unit's own accounts in each export, with those who arrived and those who left."""
-    calendar = ExportCalendar.of(snapshots)
-    seen, number = F.col("seen"), F.col("number")
-    is_here, was_here = F.array_contains(seen, number), F.array_contains(seen, number - 1)
+    is_here, was_here = F.col("is_here"), F.col("was_here")
     return (
-        _presence(snapshots.dropna(subset="org_unit_path"), calendar, "org_unit_path")
+        _presence_by_export(snapshots, "org_unit_path")
+        .dropna(subset="org_unit_path")
         .where(is_here | was_here)
         .groupBy("exported_on", "org_unit_path")
         .agg(
@@ -168,31 +119,27 @@ def restore_plan(snapshots: DataFrame, accounts: DataFrame, domain: str) -> Data
     )
     archived, least = F.col("archived"), F.col("least")
     differs = (least != archived) | (F.col("greatest") != archived)
-    action = F.when(least.isNull(), "recreate").when(differs, "revert")
-    return states.select(action.alias("action"), "primary_email", "archived.*").dropna(
-        subset="action"
-    )
-
+    action = F.when(least.isNull(), "recreate").when(differs, "revert").alias("action")
+    return states.select(action, "primary_email", "archived.*").dropna(subset="action")
 
-def _presence(snapshots: DataFrame, calendar: ExportCalendar, *places: str) -> DataFrame:
-    """How many addresses were ``seen`` in a place in just the same exports.
 
-    Each such pattern comes once for every export from its first to the one after its last.
-    """
-    seen = F.sort_array(F.collect_set(calendar.number("exported_on"))).alias("seen")
-    addresses = snapshots.groupBy("primary_email", *places).agg(seen)
-    patterns = addresses.groupBy(*places, "seen").count()
-    numbers = F.sequence(F.array_min("seen"), F.array_max("seen") + 1)
+def _presence_by_export(snapshots: DataFrame, *places: str) -> DataFrame:
+    """Each pattern of presence once for every export from its first to the one after its last."""
+    calendar = ExportCalendar.of(snapshots)
+    number = F.col("number")
     return (
-        patterns.withColumn("number", F.explode(numbers))
-        .withColumn("exported_on", calendar.day(F.col("number")))
+        presence_patterns(snapshots, calendar, *places)
+        .withColumn("number", F.explode(F.sequence(F.array_min("seen"), F.array_max("seen") + 1)))
+        .withColumns(
+            {
+                "exported_on": calendar.day(number),
+                "is_here": F.array_contains("seen", number),
+                "was_here": F.array_contains("seen", number - 1),
+            }
+        )
         .dropna(subset="exported_on")
     )
 
 
 def _addresses_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-
-def _over_time() -> WindowSpec:
-    return Window.partitionBy("primary_email").orderBy("exported_on")

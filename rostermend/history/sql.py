@@ -1,5 +1,7 @@
 """What the history reports return, stated plainly in DuckDB SQL. The tests hold them to it."""
 
+from rostermend.plans.sql import CHANGE_SUMMARY
+
 LAST_EDITS = """last_edits AS (
     FROM roster_changes WHERE email <> ''
     QUALIFY row_number() OVER (PARTITION BY email ORDER BY changed_at DESC, change_id DESC) = 1
@@ -146,3 +148,15 @@ SELECT change_id, email, changed_at, min(logged_at) AS applied_at,
 FROM upserts LEFT JOIN accepted ON lower(email) = lower(target_email) AND logged_at >= received_at
 WHERE email <> '' GROUP BY 1, 2, 3
 """
+
+FORECAST_APPLY_TIME = f"""
+WITH {ENTRIES}, planned AS ({CHANGE_SUMMARY})
+SELECT action, planned.region_key, n_rows AS n_commands,
+       n_rows * coalesce(avg(duration_ms) FILTER (entries.region_key = planned.region_key) / 1000,
+                         avg(duration_ms) / 1000) AS seconds,
+       n_rows * coalesce(avg(failed) FILTER (entries.region_key = planned.region_key),
+                         avg(failed)) AS n_failures
+FROM planned
+LEFT JOIN (SELECT *, if(status = 'failed', 1, 0) AS failed FROM entries) entries USING (action)
+WHERE action <> 'group' AND planned.region_key IS NOT NULL GROUP BY 1, 2, 3
+"""

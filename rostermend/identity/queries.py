@@ -2,23 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostermend.defaults import ROOT_UNIT
 from rostermend.identity import matching
 from rostermend.tables import Tables
 
 
 def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All addresses that each pupil has had."""
+    """All addresses that each pupil has had, since every change of address opens a new account.
+
+    One row per lower-cased address in such a change, with the ``latest_email`` of its person and
+    their number of addresses. Chains of any length are followed.
+    """
     return matching.address_clusters(Tables(spark, data_dir)["roster_changes"])
 
 
 def outdated_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts to rename or merge because their pupil's address has changed."""
+    """The accounts to rename or merge because their pupil's address has changed.
+
+    One row per account under an earlier address, with the ``advice`` on what to do with it.
+    """
     clusters = address_clusters(spark, data_dir)
     return matching.outdated_addresses(clusters, Tables(spark, data_dir).pupil_accounts())
 
 
 def fuzzy_account_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unclaimed accounts that may already belong to a pupil who is about to get one."""
+    """The unclaimed accounts that may already belong to a pupil who is about to get one.
+
+    One row per new address and account in its region whose full names are at most two edits apart,
+    with that ``distance``. No such pair is missed.
+    """
     tables = Tables(spark, data_dir)
-    return matching.fuzzy_account_matches(tables["roster"], tables.pupil_accounts(), ROOT_UNIT)
+    accounts = tables.pupil_accounts()
+    return matching.fuzzy_account_matches(tables["roster"], accounts, tables.root_unit)

@@ -14,11 +14,9 @@ from pyspark.sql.types import StructType
 from rostermend.functions.text import empties_to_null, in_domain
 from rostermend.functions.times import utc_date
 from rostermend.history.roster_edits import deciding_edits, surviving
-from rostermend.operators.joins import lookup, present
-from rostermend.operators.rows import COPIES, stacked
+from rostermend.operators.joins import lookup, missing, present
+from rostermend.operators.rows import stacked
 from rostermend.plans import rules
-from rostermend.plans.accounts import APPLIED, resolve_requests
-from rostermend.plans.actions import USER_CREATE
 from rostermend.storage.scratch import materialize, scratch_scope
 from rostermend.storage.stored_table import StoredTable
 
@@ -86,10 +84,15 @@ def _replay(rosters: DataFrame, accounts: DataFrame, domain: str) -> DataFrame:
 
 def _first_creates(rosters: DataFrame, accounts: DataFrame) -> DataFrame:
     """A free address is created on the first day on which the requests for it agree."""
-    requests = rosters.where(rules.may_create(rules.user_state())).withColumns(
-        {"action": F.lit(USER_CREATE), COPIES: F.lit(1)}
+    address, user = F.lower("email"), rules.user_state()
+    free = missing(
+        rosters.where(rules.may_create(user)), accounts, (address, F.lower("primary_email"))
+    )
+    agreed = (
+        free.groupBy(address.alias("address"), "sync_date")
+        .agg(F.min(user).alias("user"), F.max(user).alias("rival"))
+        .where(F.col("user") == F.col("rival"))
     )
-    agreed = resolve_requests(requests, accounts, "sync_date").where(F.col("outcome") == APPLIED)
     first = agreed.groupBy("address").agg(F.min(F.struct("sync_date", "user")).alias("first"))
     return first.select(
         F.col("address").alias("primary_email"),

@@ -7,9 +7,10 @@ from rostermend.functions.text import empties_to_null
 from rostermend.operators.joins import present
 from rostermend.operators.rows import stacked
 from rostermend.plans.accounts import APPLIED, apply_resolved, resolve_requests
+from rostermend.plans.decisions import decide
 from rostermend.plans.rules import USER_FIELDS, account_state
 from rostermend.plans.scope import scoped_accounts
-from rostermend.plans.users import BY_ADDRESS, decide
+from rostermend.plans.users import BY_ADDRESS
 from rostermend.storage.scratch import materialize, scratch_scope
 
 MOST_SYNCS = 10

@@ -1,7 +1,8 @@
-"""The jobs, run from a folder of input tables into a new folder of the shared scratch space.
+"""The jobs, run from a folder of input tables. Each query returns what its job stored.
 
-Where a job reads an export, the table is exported first. Each query returns what its job stored.
-The input tables are never changed.
+A job writes to ``work_dir`` or, without one, to a new folder of the shared scratch space. A table
+that it keeps there starts as the input table of that name, which is never changed, and a later run
+in the same folder goes on from it. Where a job reads an export, the table is exported first.
 """
 
 from collections.abc import Iterator
@@ -12,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermend.concurrency import run_together
-from rostermend.defaults import DOMAIN, ROLE, ROOT_UNIT
 from rostermend.jobs import backlog, convergence, grant_sync, planning, user_sync
 from rostermend.jobs.suspension_guard import guard_updates
 from rostermend.jobs.user_sync import UserSync
-from rostermend.plans import users
+from rostermend.plans import decisions, users
 from rostermend.plans.actions import USER_CREATE, USER_UPDATE, schema_of
 from rostermend.sources import exports, formats
 from rostermend.sources.change_sets import ChangePlan, read_changes, write_changes
@@ -25,132 +25,201 @@ from rostermend.storage.stored_table import StoredTable
 from rostermend.tables import Tables
 
 
-def export_domain_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV snapshot of the pupils' accounts that planning reads."""
-    folder = scratch_folder(spark, "accounts-export")
-    planning.export_accounts(Tables(spark, data_dir)["accounts"], DOMAIN, folder)
+def export_domain_accounts(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The CSV snapshot of the pupils' accounts that planning reads.
+
+    It has the directory's own header, replaces the snapshot before it and is returned as read back.
+    Every value survives exactly, except that empty strings become null.
+    """
+    tables, folder = Tables(spark, data_dir), work_dir or scratch_folder(spark, "accounts-export")
+    planning.export_accounts(tables["accounts"], tables.domain, folder)
     return exports.read_accounts(spark, folder)
 
 
-def export_role_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV snapshot of the managed role's holders that planning reads."""
-    folder = scratch_folder(spark, "grants-export")
-    planning.export_grants(Tables(spark, data_dir)["held_grants"], ROLE, folder)
-    return exports.read_held_grants(spark, folder, ROLE)
+def export_role_grants(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The CSV snapshot of the managed role's holders that planning reads.
+
+    It has the directory's own header, replaces the snapshot before it and is returned as read back.
+    """
+    tables, folder = Tables(spark, data_dir), work_dir or scratch_folder(spark, "grants-export")
+    planning.export_grants(tables["held_grants"], tables.role, folder)
+    return exports.read_held_grants(spark, folder, tables.role)
+
 
+def plan_user_changes(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """Every line that the user planning job writes.
 
-def plan_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line that the user planning job writes."""
-    output = scratch_folder(spark, "user-changes")
-    with _exported(Tables(spark, data_dir), formats.ROSTER, formats.ACCOUNTS) as (roster, accounts):
-        return _user_lines(planning.plan_users(spark, roster, accounts, output, DOMAIN))
+    The job compares the roster's JSON export with the directory's CSV export, and writes the users
+    to create, the users to update and the groups to synchronise as CSV per region. Each line comes
+    back with its ``action`` and ``region_key``. Only creates have a password.
+    """
+    tables, output = Tables(spark, data_dir), work_dir or scratch_folder(spark, "user-changes")
+    with _exported(tables, formats.ROSTER, formats.ACCOUNTS) as (roster, accounts):
+        return _user_lines(planning.plan_users(spark, roster, accounts, output, tables.domain))
 
 
-def plan_admin_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line that the admin planning job writes."""
-    tables, output = Tables(spark, data_dir), scratch_folder(spark, "grant-changes")
+def plan_admin_grants(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """Every line that the admin planning job writes.
+
+    The job compares the JSON export of wanted grants with the CSV export of held ones, and writes
+    the grants to create as CSV per region. Each line comes back with its ``region_key``.
+    """
+    tables, output = Tables(spark, data_dir), work_dir or scratch_folder(spark, "grant-changes")
     with _exported(tables, formats.WANTED_GRANTS, formats.HELD_GRANTS) as (wanted, held):
-        return planning.plan_grants(spark, wanted, held, output, ROLE).read_all()
+        return planning.plan_grants(spark, wanted, held, output, tables.role).read_all()
+
 
+def plan_users_from_files(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The user plan made straight from the raw export files.
 
-def plan_users_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user plan made straight from the raw export files."""
-    files, work = Tables(spark, data_dir)["export_files"], scratch_folder(spark, "plan-user-files")
-    quarantine = StoredTable(spark, f"{work}/quarantine")
-    return _user_lines(planning.plan_users_from_files(files, f"{work}/changes", quarantine, DOMAIN))
+    The good files of each source are pooled and planned into ``changes``. The broken ones go to
+    ``quarantine``. The rows are like those of ``plan_user_changes``.
+    """
+    tables, work = Tables(spark, data_dir), work_dir or scratch_folder(spark, "plan-user-files")
+    files, quarantine = tables["export_files"], StoredTable(spark, f"{work}/quarantine")
+    plan = planning.plan_users_from_files(files, f"{work}/changes", quarantine, tables.domain)
+    return _user_lines(plan)
 
 
-def plan_grants_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The admin plan made straight from the raw export files."""
-    files, work = Tables(spark, data_dir)["export_files"], scratch_folder(spark, "plan-grant-files")
-    quarantine = StoredTable(spark, f"{work}/quarantine")
-    return planning.plan_grants_from_files(files, f"{work}/changes", quarantine, ROLE).read_all()
+def plan_grants_from_files(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The admin plan made straight from the raw export files.
 
+    The good files of each source are pooled and planned into ``changes``. The broken ones go to
+    ``quarantine``. The rows are like those of ``plan_admin_grants``.
+    """
+    tables, work = Tables(spark, data_dir), work_dir or scratch_folder(spark, "plan-grant-files")
+    files, quarantine = tables["export_files"], StoredTable(spark, f"{work}/quarantine")
+    plan = planning.plan_grants_from_files(files, f"{work}/changes", quarantine, tables.role)
+    return plan.read_all()
 
-def read_region_changes(spark: SparkSession, data_dir: str, region: str = "north") -> DataFrame:
-    """One region's pending creates, fetched from the change sets of all regions."""
-    tables, output = Tables(spark, data_dir), scratch_folder(spark, "region-changes")
-    creates = materialize(users.user_creates(tables["roster"], tables.pupil_accounts()), "creates")
-    write_changes({USER_CREATE: creates}, output)
+
+def read_region_changes(
+    spark: SparkSession, data_dir: str, work_dir: str = "", region: str = "north"
+) -> DataFrame:
+    """One region's pending creates, fetched from the change sets of all regions.
+
+    This is what that region's apply step sees. Only its own files are opened, and a region without
+    any has no rows.
+    """
+    tables, output = Tables(spark, data_dir), work_dir or scratch_folder(spark, "region-changes")
+    with scratch_scope(spark):
+        creates = users.user_creates(tables["roster"], tables.pupil_accounts())
+        write_changes({USER_CREATE: materialize(creates, "creates")}, output)
     return read_changes(spark, output, USER_CREATE, schema_of(USER_CREATE), region)
 
 
-def mass_suspension_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which regions' updates are held back because they would suspend too many pupils."""
-    tables = Tables(spark, data_dir)
-    return guard_updates(tables["roster"], tables.pupil_accounts(), scratch_folder(spark, "guard"))
+def mass_suspension_guard(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """Which regions' updates are held back because they would suspend too many pupils.
+
+    One row per region with active accounts. A region ``is_held`` if the roster would suspend more
+    than a tenth of them, which usually means a faulty export. Its updates are then written to
+    ``held`` for review, and those of the other regions to ``passed``.
+    """
+    tables, work = Tables(spark, data_dir), work_dir or scratch_folder(spark, "guard")
+    return guard_updates(tables["roster"], tables.pupil_accounts(), work)
 
 
-def apply_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What becomes of each address when the plan is upserted into the stored accounts."""
-    tables, work = Tables(spark, data_dir), scratch_folder(spark, "apply-users")
-    requests = users.decide(tables["roster"], tables.pupil_accounts())
+def apply_user_changes(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """What becomes of each address when the plan is upserted into the stored ``accounts``.
+
+    One row per action and address. The ``outcome`` is ``applied`` or tells why not: ``no_address``,
+    ``exists`` (a create for a taken address) or ``conflict`` (requests that disagree).
+    """
+    tables, work = Tables(spark, data_dir), work_dir or scratch_folder(spark, "apply-users")
+    requests = decisions.decide(tables["roster"], tables.pupil_accounts())
     report = StoredTable(spark, f"{work}/outcomes")
     return user_sync.apply_user_changes(requests, tables.stored("accounts", work), report)
 
 
-def sync_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts after the user sync."""
-    tables, work = Tables(spark, data_dir), scratch_folder(spark, "sync-users")
-    sync = UserSync(DOMAIN, tables.stored("accounts", work), work)
+def sync_users(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The stored ``accounts`` after the nightly user sync.
+
+    The sync exports the pupils' accounts, plans against the roster, and applies first the creates
+    and then the updates from the files it wrote. No account is ever deleted.
+    """
+    tables, work = Tables(spark, data_dir), work_dir or scratch_folder(spark, "sync-users")
+    sync = UserSync(tables.domain, tables.stored("accounts", work), work)
     with _exported(tables, formats.ROSTER) as (roster,):
         sync.run(roster)
     return sync.current_accounts()
 
 
 def resume_user_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts after a user sync that stops after one change set and is started again."""
+    """The accounts after a user sync that stops after one change set and is started again.
+
+    This is a recovery drill on a copy of the accounts. The second start has neither the roster nor
+    anything in memory, and must end with the same rows as ``sync_users``.
+    """
     tables, work = Tables(spark, data_dir), scratch_folder(spark, "resume-users")
     accounts = StoredTable(spark, f"{work}/accounts")
     accounts.replace(tables["accounts"])
     with _exported(tables, formats.ROSTER) as (roster,):
-        UserSync(DOMAIN, accounts, work).run(roster, stop_after=1)
-    restarted = UserSync(DOMAIN, StoredTable(spark, f"{work}/accounts"), work)
+        UserSync(tables.domain, accounts, work).run(roster, stop_after=1)
+    restarted = UserSync(tables.domain, StoredTable(spark, f"{work}/accounts"), work)
     restarted.resume()
     return restarted.current_accounts()
 
 
 def replan_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The creates and updates that the next night's plan asks for again."""
+    """The creates and updates that the next night's plan asks for again.
+
+    A copy of the accounts is synchronised and planned against once more, into the same folder. One
+    row per action, region and address that returns, and so needs fixing in the school database.
+    """
     tables, work = Tables(spark, data_dir), scratch_folder(spark, "replan-users")
-    sync = UserSync(DOMAIN, tables.stored("accounts", work), work)
+    sync = UserSync(tables.domain, tables.stored("accounts", work), work)
     with _exported(tables, formats.ROSTER) as (roster,):
         sync.run(roster)
-        second = planning.plan_users(spark, roster, sync.export(), sync.plan_folder, DOMAIN)
+        second = planning.plan_users(spark, roster, sync.export(), sync.plan_folder, tables.domain)
     lines = _user_lines(second).where(F.col("action").isin(USER_CREATE, USER_UPDATE))
     return lines.groupBy("action", "region_key", "email").agg(F.count("*").alias("n_rows"))
 
 
-def sync_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group memberships after the whole user sync."""
-    tables, work = Tables(spark, data_dir), scratch_folder(spark, "sync-groups")
-    members = tables.stored("members", work)
-    sync = UserSync(DOMAIN, tables.stored("accounts", work), work, members, ROOT_UNIT)
+def sync_group_members(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The stored ``members`` after the whole user sync, groups included.
+
+    Once the creates and updates are stored, the plain members of each planned group become the
+    unsuspended accounts in its regions' subtrees. One row per distinct group, member and role.
+    """
+    tables, work = Tables(spark, data_dir), work_dir or scratch_folder(spark, "sync-groups")
+    accounts, members = tables.stored("accounts", work), tables.stored("members", work)
     with _exported(tables, formats.ROSTER) as (roster,):
-        sync.run(roster)
+        UserSync(tables.domain, accounts, work, members, tables.root_unit).run(roster)
     return members.read()
 
 
-def sync_admin_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held grants after the admin sync, with the new ones marked."""
-    tables, work = Tables(spark, data_dir), scratch_folder(spark, "sync-grants")
+def sync_admin_grants(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The stored ``held_grants`` after the admin sync, with the new ones marked ``is_new``.
+
+    The sync exports the role's grants, plans the missing ones and adds them from the files it
+    wrote. Nothing is revoked, and a second run adds nothing.
+    """
+    tables, work = Tables(spark, data_dir), work_dir or scratch_folder(spark, "sync-grants")
     grants = tables.stored("held_grants", work)
     with _exported(tables, formats.WANTED_GRANTS) as (wanted,):
-        plan = grant_sync.sync_grants(wanted, grants, work, ROLE)
+        plan = grant_sync.sync_grants(wanted, grants, work, tables.role)
     return grant_sync.with_new_marked(grants.read(), plan)
 
 
 def sync_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the accounts change from sync to sync until they settle or cycle."""
+    """How the accounts change from sync to sync until they settle or cycle.
+
+    One row per sync with the same roster, up to the first that restores an earlier state, which
+    ``same_as_state`` names. Any state but the one just before means that roster rows are fighting.
+    """
     tables = Tables(spark, data_dir)
-    return convergence.sync_until_stable(tables["roster"], tables["accounts"], DOMAIN)
+    return convergence.sync_until_stable(tables["roster"], tables["accounts"], tables.domain)
+
 
+def replay_daily_syncs(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """What each day's sync does when the backlog of roster edits is worked off after an outage.
 
-def replay_daily_syncs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each day's sync does when the backlog of roster edits is worked off."""
-    tables, work = Tables(spark, data_dir), scratch_folder(spark, "backlog")
+    One row per UTC day with edits: the addresses created and changed, and the size of the stored
+    ``accounts`` afterwards. A later run goes on after the last finished day.
+    """
+    tables, work = Tables(spark, data_dir), work_dir or scratch_folder(spark, "backlog")
     accounts, report = tables.stored("accounts", work), StoredTable(spark, f"{work}/days")
-    return backlog.replay_daily_syncs(tables["roster_changes"], accounts, report, DOMAIN)
+    return backlog.replay_daily_syncs(tables["roster_changes"], accounts, report, tables.domain)
 
 
 @contextmanager

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from rostermend.concurrency import run_together
 from rostermend.functions.text import is_filled, region_key
 from rostermend.operators.joins import missing, present
-from rostermend.operators.rows import COPIES
+from rostermend.operators.rows import counted_columns
 from rostermend.plans.actions import USER_UPDATE
-from rostermend.plans.rules import USER_FIELDS
-from rostermend.plans.users import decide, update_payload
+from rostermend.plans.decisions import decide
+from rostermend.plans.rules import TEXT_FIELDS
+from rostermend.plans.users import update_payload
 from rostermend.sources.change_sets import write_changes
 from rostermend.storage.scratch import materialize, scratch_scope
 from rostermend.storage.stored_table import StoredTable
@@ -44,15 +45,17 @@ def guard_updates(
     Returns the verdicts, which are kept in ``<folder>/verdicts``.
     """
     spark = roster.sparkSession
-    is_active = (F.col("n_accounts") > F.col("n_suspended")).alias("is_active")
-    decided = decide(roster.where(is_filled("region")), accounts).select(
-        "email", *USER_FIELDS, "region", "action", COPIES, is_active
-    )
+    is_active = (F.col("account_exists") & ~F.col("account_suspended")).alias("is_active")
+    is_update = F.col("action") == USER_UPDATE
+    texts = (F.when(is_update, F.col(name)).alias(name) for name in TEXT_FIELDS)
     with scratch_scope(spark):
-        decided = materialize(decided, "guarded-users")
+        decided = decide(roster.where(is_filled("region")), accounts)
+        repeats = counted_columns(decided)
+        needed = ("email", *texts, "suspended", "region", "action", is_active, *repeats)
+        decided = materialize(decided.select(*needed), "guarded-users")
         shares = suspension_shares(decided.where("is_active"), largest_share)
         verdicts = StoredTable(spark, f"{folder}/verdicts").replace(shares)
-        updates = update_payload(decided.where(F.col("action") == USER_UPDATE), COPIES)
+        updates = update_payload(decided.where(is_update), *repeats)
         held_regions, by_region = verdicts.where("is_held"), (region_key(), "region_key")
         passed = {USER_UPDATE: missing(updates, held_regions, by_region)}
         held = {USER_UPDATE: present(updates, held_regions, by_region)}

@@ -16,7 +16,7 @@ from rostermend.operators.rows import COPIES
 from rostermend.plans import groups
 from rostermend.plans.accounts import apply_resolved, as_requests, resolve_requests
 from rostermend.plans.actions import GROUP, USER_CREATE, USER_UPDATE
-from rostermend.plans.users import user_plans
+from rostermend.plans.decisions import user_plans
 from rostermend.sources import exports, formats
 from rostermend.sources.change_sets import ChangePlan, ChangeSet, unfinished_plan, write_changes
 from rostermend.storage.scratch import materialize, scratch_scope

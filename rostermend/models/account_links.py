@@ -81,5 +81,14 @@ def learn_account_links(
     return scored.select("review_id", "score")
 
 
+def score_account_links(
+    reviews: DataFrame, roster: DataFrame, accounts: DataFrame, root_unit: str, model_folder: str
+) -> DataFrame:
+    """Scores reviews, decided or not, by the model that ``learn_account_links`` stored."""
+    cases = link_cases(reviews, roster, accounts, root_unit)
+    scored = classifier.score_by_stored_model(cases, list(link_flags(root_unit)), model_folder)
+    return scored.select("review_id", "score")
+
+
 def _is_close(one: Column, other: Column) -> Column:
     return F.levenshtein(one, other, TYPING_SLIPS) >= 0

@@ -67,6 +67,15 @@ def predict_apply_failures(
     return scored.select("entry_id", "score")
 
 
+def score_commands(
+    log: DataFrame, org_units: DataFrame, domain: str, since: datetime, model_folder: str
+) -> DataFrame:
+    """Scores the entries from an instant on by the model that ``predict_apply_failures`` stored."""
+    cases = failure_cases(log, org_units, domain).where(F.col("logged_at") >= since)
+    scored = classifier.score_by_stored_model(cases, list(failure_flags(domain)), model_folder)
+    return scored.select("entry_id", "score")
+
+
 def _last_tries(entries: DataFrame) -> DataFrame:
     """How the same command ended on the last earlier day on which it was tried."""
     outcome = F.max(F.struct("logged_at", "entry_id", "status", "error_code"))

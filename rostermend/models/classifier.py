@@ -86,6 +86,14 @@ def load_model(spark: SparkSession, folder: str) -> tuple[LogisticRegressionMode
     return LogisticRegressionModel.load(f"{version.path}/model"), version.notes
 
 
+def score_by_stored_model(cases: DataFrame, flags: list[str], folder: str) -> DataFrame:
+    """Scores later cases without training. The model must have been trained on the same flags."""
+    model, notes = load_model(cases.sparkSession, folder)
+    if notes["flags"] != flags:
+        raise ValueError(f"the model in {folder} was trained on other evidence; train it again")
+    return score(model, cases)
+
+
 def _counted(cases: DataFrame, by: str) -> DataFrame:
     labelled = cases.where(F.col("label").isNotNull())
     return labelled.groupBy(by, F.col("label").cast("double").alias("label")).count()

@@ -1,10 +1,12 @@
-"""The models over a folder of input tables. Trained models go to the shared scratch space."""
+"""The models over a folder of input tables.
+
+A trained model goes to ``work_dir`` or else to a new folder of the shared scratch space.
+"""
 
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostermend.defaults import DOMAIN, ROOT_UNIT
 from rostermend.models import account_links, apply_failures, unusual_runs
 from rostermend.storage.scratch import scratch_folder
 from rostermend.tables import Tables
@@ -13,31 +15,53 @@ REVIEWS_HELD_OUT_FROM = datetime(2025, 9, 19, tzinfo=timezone.utc)
 COMMANDS_HELD_OUT_FROM = datetime(2025, 9, 22, tzinfo=timezone.utc)
 
 
-def learn_account_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each recent review, how likely the pupil and the account are the same person."""
+def learn_account_links(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str = "",
+    held_out_from: datetime = REVIEWS_HELD_OUT_FROM,
+) -> DataFrame:
+    """For each recent review, how likely the pupil and the account are the same person.
+
+    The model learns from the help desk's verdicts on the reviews raised before ``held_out_from``.
+    It gives each later one a ``score`` from 0 to 1, and is stored with its quality on those.
+    """
     tables = Tables(spark, data_dir)
     return account_links.learn_account_links(
         tables["link_reviews"],
         tables["roster"],
         tables["accounts"],
-        ROOT_UNIT,
-        REVIEWS_HELD_OUT_FROM,
-        scratch_folder(spark, "link-model"),
+        tables.root_unit,
+        held_out_from,
+        work_dir or scratch_folder(spark, "link-model"),
     )
 
 
-def predict_apply_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each recent command, how likely the directory is to reject it."""
+def predict_apply_failures(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str = "",
+    held_out_from: datetime = COMMANDS_HELD_OUT_FROM,
+) -> DataFrame:
+    """For each recent command, how likely the directory is to reject it.
+
+    The model learns from the entries logged before ``held_out_from``. It gives each later one a
+    ``score`` from 0 to 1, using outcomes of earlier days only, and is stored with its quality.
+    """
     tables = Tables(spark, data_dir)
     return apply_failures.predict_apply_failures(
         tables["apply_log"],
         tables["org_units"],
-        DOMAIN,
-        COMMANDS_HELD_OUT_FROM,
-        scratch_folder(spark, "failure-model"),
+        tables.domain,
+        held_out_from,
+        work_dir or scratch_folder(spark, "failure-model"),
     )
 
 
 def detect_unusual_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each run departed from each region's usual volume and mix."""
+    """How far each run departed from each region's usual volume and mix.
+
+    One row per run and region. Where one ``is_unusual``, its ``reasons`` tell a bad export (a
+    surge, many creates) from an outage (a slump, many failures or unanswered commands).
+    """
     return unusual_runs.detect_unusual_runs(Tables(spark, data_dir)["apply_log"])

@@ -1,12 +1,14 @@
-"""Reachability and connected components, in a number of steps logarithmic in the longest chain.
+"""Reachability and components of a graph whose edges lead from a ``source`` to a ``target``.
 
-Every step is stored in the shared scratch space, so a lost executor costs one step at most.
+Chains are crossed in leaps, so a long one takes few steps. Every step is stored in the shared
+scratch space, so a lost executor costs one step at most.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermend.operators.joins import lookup, paired
+from rostermend.operators.rows import stacked
 from rostermend.storage.scratch import materialize
 
 
@@ -48,9 +50,67 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def ring_components(edges: DataFrame) -> DataFrame:
+    """Every ``node`` on a directed ring, labelled with one node of its strong ``component``.
+
+    Each node is marked with the least node that it reaches and the least that reaches it, in a
+    pseudo-random order. An edge between different marks lies on no ring and is dropped. Where both
+    halves of a mark agree, they name a whole component. The remaining edges are marked again. Only
+    one mark per node is kept, so a huge ring costs no pairs.
+    """
+    edges = materialize(edges.distinct(), "edges")
+    found: list[DataFrame] = []
+    while True:
+        marks = _least_both_ways(edges, seed=len(found))
+        marked = lookup(edges, marks.toDF("source", "mark"), "source")
+        marked = lookup(marked, marks.toDF("target", "rival"), "target")
+        alike = materialize(marked.where(F.col("mark") == F.col("rival")).drop("rival"), "edges")
+        is_closed = F.col("mark.one") == F.col("mark.other")
+        found.append(alike.where(is_closed).select("source", "mark.one").toDF("node", "component"))
+        edges = alike.where(~is_closed).select("source", "target")
+        if edges.isEmpty():
+            return stacked(found).distinct()
+
+
+def _ranked(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+
+
+def _least_both_ways(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` and its ``mark``: the least nodes along and against the edges, unordered.
+
+    In every step a node asks its neighbours, and also the least node that it knows so far.
+    """
+
+    def way(is_forward: bool, node: str, asked: str) -> Column:
+        ends = F.col(node).alias("node"), F.col(asked).alias("asked")
+        return F.struct(F.lit(is_forward).alias("is_forward"), *ends)
+
+    along = [way(True, "source", "target"), way(False, "target", "source")]
+    alone = [way(is_forward, end, end) for is_forward in (True, False) for end in edges.columns]
+    links, side = edges.select(F.inline(F.array(*along))), ("is_forward", "node")
+    known = materialize(
+        edges.select(F.inline(F.array(*along, *alone)))
+        .groupBy(*side)
+        .agg(F.min(_ranked("asked", seed)).alias("least"), F.lit(True).alias("is_news")),
+        "marks",
+    )
+    while not known.where("is_news").isEmpty():
+        leaps = known.select(*side, F.col("least.node").alias("asked"), F.col("least").alias("old"))
+        answers = known.select(*side, "least").toDF("is_forward", "asked", "least")
+        known = materialize(
+            lookup(stacked([links, leaps]), answers, "is_forward", "asked")
+            .groupBy(*side)
+            .agg(F.min("least").alias("least"), (F.min("least") < F.min("old")).alias("is_news")),
+            "marks",
+        )
+    mark = F.struct(F.min("least.node").alias("one"), F.max("least.node").alias("other"))
+    return known.groupBy("node").agg(mark.alias("mark"))
+
+
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ends = ("source", "target")
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ends)
+    ranked = (_ranked(end, seed) for end in ends)
     offers = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 

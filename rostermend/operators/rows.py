@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPIES = "n_copies"
@@ -31,6 +31,16 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     )
 
 
+def counted_columns(rows: DataFrame) -> list[str]:
+    """``[COPIES]`` if the rows are counted and else nothing, for a projection to carry along."""
+    return [COPIES] if COPIES in rows.columns else []
+
+
+def copies_of(rows: DataFrame) -> Column:
+    """How many rows each row stands for: its ``COPIES``, or one if the rows are not counted."""
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+
+
 def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
     """The distinct combinations of the columns. Null is a value of its own."""
     return rows.select(*columns).distinct()
@@ -49,3 +59,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, by column name, with null where a table lacks a column."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deals out a scan that has too few splits to keep every core busy with costly work per row.
+
+    A larger scan is left as it is, so no more than one split per core is ever shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows

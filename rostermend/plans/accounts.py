@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rostermend.functions.text import empties_to_null, region_key
 from rostermend.operators.joins import lookup
-from rostermend.operators.rows import COPIES, stacked
+from rostermend.operators.rows import copies_of, stacked
 from rostermend.plans import rules
 from rostermend.plans.actions import USER_CREATE, USER_UPDATE
 from rostermend.storage.scratch import materialize
@@ -17,45 +17,51 @@ NO_ADDRESS = "no_address"
 
 
 def as_requests(creates: DataFrame, updates: DataFrame) -> DataFrame:
-    """Both plans as one table, in the form that ``users.decide`` gives them."""
+    """Both plans as one table, in the form that ``decisions.decide`` gives them."""
     plans = {USER_CREATE: creates, USER_UPDATE: updates.withColumnRenamed("primary_email", "email")}
-    requests = (rows.withColumn("action", F.lit(action)) for action, rows in plans.items())
-    return stacked(requests).withColumn(COPIES, F.lit(1))
+    return stacked(rows.withColumn("action", F.lit(action)) for action, rows in plans.items())
 
 
-def resolve_requests(requests: DataFrame, accounts: DataFrame, *per: str) -> DataFrame:
+def resolve_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per action and ``address``, with the ``user`` to store and the ``outcome``.
 
     Requests without a region reach nobody and are left out. An account is created under the
     lower-cased address, unless that is taken in any spelling. Requests for one address that
     disagree are all refused, also across regions, so that no result depends on their order.
-    ``region_key`` is the first of the address's regions. The columns ``per`` tell apart requests
-    that are judged independently of each other.
+    ``region_key`` is the first of the address's regions. Requests and taken addresses meet in a
+    single aggregate, which combines the rows of a hot address before they are shuffled.
     """
     is_create = F.col("action") == USER_CREATE
-    address = F.when(is_create, F.lower("email")).otherwise(F.col("email"))
-    gathered = (
-        empties_to_null(requests)
-        .dropna(subset=["action", "region"])
-        .groupBy("action", address.alias("address"), *per)
-        .agg(
-            F.sum(COPIES).alias("n_rows"),
-            F.min(region_key()).alias("region_key"),
-            F.min(rules.user_state()).alias("user"),
-            F.max(rules.user_state()).alias("rival"),
+    asked = (
+        empties_to_null(requests.dropna(subset="action"))
+        .dropna(subset="region")
+        .select(
+            "action",
+            F.when(is_create, F.lower("email")).otherwise(F.col("email")).alias("address"),
+            region_key().alias("region_key"),
+            rules.user_state().alias("user"),
+            copies_of(requests).alias("n_rows"),
         )
     )
-    taken = accounts.select(F.lower("primary_email").alias("address")).distinct()
+    taken = accounts.select(
+        F.lit(USER_CREATE).alias("action"), F.lower("primary_email").alias("address")
+    )
     outcome = (
         F.when(F.col("address").isNull(), NO_ADDRESS)
-        .when(is_create & F.col("is_taken"), EXISTS)
-        .when(F.col("user") != F.col("rival"), CONFLICT)
+        .when(F.bool_or(F.col("n_rows").isNull()), EXISTS)
+        .when(F.min("user") != F.max("user"), CONFLICT)
         .otherwise(APPLIED)
     )
     return (
-        lookup(gathered, taken.withColumn("is_taken", F.lit(True)), "address")
-        .withColumn("outcome", outcome)
-        .drop("rival", "is_taken")
+        stacked([asked, taken])
+        .groupBy("address", "action")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.min("region_key").alias("region_key"),
+            F.min("user").alias("user"),
+            outcome.alias("outcome"),
+        )
+        .dropna(subset="n_rows")
     )
 
 
@@ -86,8 +92,12 @@ def apply_resolved(accounts: DataFrame, resolved: DataFrame) -> DataFrame:
 
 def next_accounts(accounts: DataFrame, creates: DataFrame, updates: DataFrame) -> DataFrame:
     """The accounts with both plans upserted. Upserting them again changes nothing."""
-    resolved = resolve_requests(as_requests(creates, updates), accounts)
-    return apply_resolved(accounts, materialize(resolved, "resolved-requests"))
+    return with_requests_applied(accounts, as_requests(creates, updates))
+
+
+def with_requests_applied(accounts: DataFrame, requests: DataFrame) -> DataFrame:
+    resolved = materialize(resolve_requests(requests, accounts), "resolved-requests")
+    return apply_resolved(accounts, resolved)
 
 
 def _applied(resolved: DataFrame, action: str) -> DataFrame:

@@ -40,7 +40,8 @@ def subtree_accounts(regions: DataFrame, accounts: DataFrame, root_unit: str) ->
 
 def desired_members(targets: DataFrame, accounts: DataFrame, root_unit: str) -> DataFrame:
     """Who belongs in each target group. A group under several regions gets their union."""
-    return subtree_accounts(_usable(targets), accounts, root_unit).select(*_MEMBERSHIP).distinct()
+    placed = subtree_accounts(usable_targets(targets), accounts, root_unit)
+    return placed.select(*_MEMBERSHIP).distinct()
 
 
 def membership_changes(
@@ -51,7 +52,7 @@ def membership_changes(
     Someone who is in the group under any role is not added, and only plain members are removed.
     Both sides meet in one aggregate on group and member, so even a huge group spreads evenly.
     """
-    targets = _usable(targets)
+    targets = usable_targets(targets)
     wanted = subtree_accounts(targets, accounts, root_unit).withColumn("is_wanted", F.lit(True))
     listed = present(lowered_members(members).dropna(subset="member_email"), targets, "group_email")
     standing = (
@@ -76,7 +77,8 @@ def next_members(members: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(plain.where(F.col("action") == ADD).drop("action")).distinct()
 
 
-def _usable(targets: DataFrame) -> DataFrame:
+def usable_targets(targets: DataFrame) -> DataFrame:
+    """The distinct targets that name a group and a region, stored so that their size is known."""
     named = targets.where(is_filled("group_email", "region"))
     lowered = named.select(F.lower("group_email").alias("group_email"), "region")
     return materialize(lowered.distinct(), "group-targets")

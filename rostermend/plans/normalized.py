@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermend.functions.text import composed, empties_to_null, in_domain
+from rostermend.plans.decisions import decide
 from rostermend.plans.rules import TEXT_FIELDS, USER_FIELDS
 from rostermend.plans.scope import scoped_accounts
-from rostermend.plans.users import decide
 
 
 def normalized_user_plan(roster: DataFrame, accounts: DataFrame, domain: str) -> DataFrame:

@@ -2,99 +2,154 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostermend.defaults import DOMAIN, ROLE, ROOT_UNIT
-from rostermend.plans import accounts, grants, groups, normalized, units, users
+from rostermend.plans import accounts, decisions, grants, groups, normalized, units, users
 from rostermend.plans.actions import ADMIN_CREATE
 from rostermend.sources.change_sets import count_changes
 from rostermend.tables import Tables
 
 
 def scoped_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts of the pupils' domain."""
+    """The accounts of the pupils' domain.
+
+    The domain counts in any case. Subdomains and staff are left out, so no plan ever touches them.
+    """
     return Tables(spark, data_dir).pupil_accounts()
 
 
 def scoped_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held grants of the managed role."""
+    """The held grants of the managed role.
+
+    The role must be spelt exactly. A grant of another role never stands in for a wanted one.
+    """
     return Tables(spark, data_dir).managed_grants()
 
 
 def matched_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each desired user beside the matching account, without passwords."""
+    """Each desired user beside the matching account, without passwords.
+
+    Look here to see why a user is or is not in a plan. There is one row per pair of roster row and
+    account row, and one per roster row without an account. ``account_exists``, ``want_suspended``
+    and ``is_live`` (not suspended on both sides) are never null.
+    """
     tables = Tables(spark, data_dir)
     roster = tables["roster"].drop("password", "changepassword")
     return users.matched_users(roster, tables.pupil_accounts())
 
 
 def live_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matched users that planning looks at: all but those suspended on both sides."""
+    """The matched users that planning looks at: all but those suspended on both sides.
+
+    Leavers whose accounts are already suspended are not renamed or moved, and name no group.
+    """
     return users.live_users(matched_users(spark, data_dir))
 
 
 def user_creates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts to create, with their regions."""
+    """The accounts to create, with their regions.
+
+    One row per roster row that has no account of exactly its address and whose ``suspended`` is
+    exactly ``off``. The rows carry the initial passwords.
+    """
     tables = Tables(spark, data_dir)
     return users.user_creates(tables["roster"], tables.pupil_accounts())
 
 
 def user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts to rename, move, suspend or reactivate."""
+    """The accounts to rename, move, suspend or reactivate.
+
+    One row, with the roster's values, per live pair whose names, unit or suspension differ. A null
+    always differs. Passwords, regions and groups are not compared.
+    """
     tables = Tables(spark, data_dir)
     return users.user_updates(tables["roster"], tables.pupil_accounts())
 
 
 def group_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups to synchronise, with their regions."""
+    """The groups to synchronise, with their regions.
+
+    One row per group and region that some live user names, whether or not that user changes.
+    """
     tables = Tables(spark, data_dir)
     return users.group_targets(tables["roster"], tables.pupil_accounts())
 
 
 def normalized_user_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The creates and updates that are not merely due to case, spaces, accents or shared nulls."""
+    """The creates and updates that are not merely due to case, spaces, accents or shared nulls.
+
+    One row per distinct ``action`` and cleaned-up user. Whatever the exact plan has beyond these is
+    noise that comes back every night.
+    """
     tables = Tables(spark, data_dir)
-    return normalized.normalized_user_plan(tables["roster"], tables["accounts"], DOMAIN)
+    return normalized.normalized_user_plan(tables["roster"], tables["accounts"], tables.domain)
 
 
 def matched_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wanted grant beside the held grants that satisfy it."""
+    """Each wanted grant beside the held grants that satisfy it.
+
+    One row per pair, and one with ``grant_exists`` false per wanted grant that is not held. Only
+    the held address is lower-cased, so a wanted address with capitals never matches.
+    """
     tables = Tables(spark, data_dir)
     return grants.matched_grants(tables["wanted_grants"], tables.managed_grants())
 
 
 def grant_creates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grants that are wanted but not held."""
+    """The grants that are wanted but not held.
+
+    One row per such wanted row, with the role to grant. A grant on a unit above does not count.
+    """
     tables = Tables(spark, data_dir)
-    return grants.grant_creates(tables["wanted_grants"], tables.managed_grants(), ROLE)
+    return grants.grant_creates(tables["wanted_grants"], tables.managed_grants(), tables.role)
 
 
 def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of both planning jobs: the size of every change set."""
+    """A dry run of both planning jobs: the size of every change set.
+
+    One row per ``action`` and ``region_key``. A null key counts the rows that have no region and so
+    would reach no file.
+    """
     tables = Tables(spark, data_dir)
-    plans = users.user_plans(tables["roster"], tables.pupil_accounts())
+    plans = decisions.user_plans(tables["roster"], tables.pupil_accounts())
     return count_changes({**plans, ADMIN_CREATE: grant_creates(spark, data_dir)})
 
 
 def missing_org_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The units to create, parents first, before the planned changes can succeed."""
+    """The units to create, parents first, before the planned changes can succeed.
+
+    One row per absent unit, with its parent, its ``depth`` and the changes that wait for it.
+    """
     tables = Tables(spark, data_dir)
-    requests = users.decide(tables["roster"], tables.pupil_accounts())
+    requests = decisions.decide(tables["roster"], tables.pupil_accounts())
     return units.missing_org_units(requests, grant_creates(spark, data_dir), tables["org_units"])
 
 
 def next_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the accounts table with the planned creates and updates upserted."""
-    creates, updates = user_creates(spark, data_dir), user_updates(spark, data_dir)
-    return accounts.next_accounts(Tables(spark, data_dir)["accounts"], creates, updates)
+    """A preview of the accounts table with the planned creates and updates upserted.
+
+    It holds every account row of every domain, plus one per new address. No change set is written.
+    """
+    tables = Tables(spark, data_dir)
+    requests = decisions.decide(tables["roster"], tables.pupil_accounts())
+    return accounts.with_requests_applied(tables["accounts"], requests)
 
 
 def desired_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who belongs in each synchronised group as the directory stands."""
-    targets = group_targets(spark, data_dir)
-    return groups.desired_members(targets, Tables(spark, data_dir)["accounts"], ROOT_UNIT)
+    """Who belongs in each synchronised group as the directory stands.
+
+    One row per group and unsuspended account, of any domain, in the subtree of one of the group's
+    regions. Addresses are in lower case.
+    """
+    tables, targets = Tables(spark, data_dir), group_targets(spark, data_dir)
+    return groups.desired_members(targets, tables["accounts"], tables.root_unit)
 
 
 def membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whom to add to and remove from each synchronised group as the directory stands."""
-    tables = Tables(spark, data_dir)
-    targets = group_targets(spark, data_dir)
-    return groups.membership_changes(targets, tables["accounts"], tables["members"], ROOT_UNIT)
+    """Whom to add to and remove from each synchronised group as the directory stands.
+
+    One row per group and member, with the ``action``. Managers and owners are never removed, and
+    groups that the roster does not name are left alone.
+    """
+    tables, targets = Tables(spark, data_dir), group_targets(spark, data_dir)
+    return groups.membership_changes(
+        targets, tables["accounts"], tables["members"], tables.root_unit
+    )

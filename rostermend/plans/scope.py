@@ -21,3 +21,8 @@ def scoped_grants(held: DataFrame, role: str) -> DataFrame:
 def active_accounts(accounts: DataFrame) -> DataFrame:
     """The accounts that are not known to be suspended."""
     return accounts.where(~F.col("is_suspended").eqNullSafe(True))
+
+
+def addressed_accounts(accounts: DataFrame) -> DataFrame:
+    """The accounts that can be matched at all. A CSV export may hold rows without an address."""
+    return accounts.where(F.col("primary_email").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rostermend.functions.org_paths import with_covering_units
 from rostermend.functions.text import empty_to_null, is_filled
 from rostermend.operators.joins import missing
-from rostermend.operators.rows import COPIES, stacked
+from rostermend.operators.rows import COPIES, copies_of, stacked
 
 _WELL_FORMED = r"\A(?:/[^/]++)++\z"
 
@@ -19,12 +19,9 @@ def missing_org_units(
     The directory rejects such changes night after night. Creating the units in order of ``depth``
     frees the ``n_waiting`` changes in and below each. Paths that no unit could have are left out.
     """
-    changes = [
-        user_requests.dropna(subset="action").withColumnRenamed("org", "org_unit"),
-        grant_creates.withColumn(COPIES, F.lit(1)),
-    ]
+    moves = user_requests.dropna(subset="action").withColumnRenamed("org", "org_unit")
     per_path = (
-        stacked(changes)
+        stacked(rows.withColumn(COPIES, copies_of(rows)) for rows in (moves, grant_creates))
         .where(is_filled("region"))
         .groupBy("org_unit")
         .agg(F.sum(COPIES).alias("n_waiting"))

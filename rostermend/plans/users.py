@@ -8,19 +8,19 @@ not name are never touched.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermend.operators.joins import changed, lookup, matched, missing
-from rostermend.operators.rows import COPIES, distinct_keys
+from rostermend.operators.joins import changed, matched, missing
+from rostermend.operators.rows import distinct_keys
 from rostermend.plans import rules
 from rostermend.plans.actions import COLUMNS, GROUP, USER_CREATE, USER_UPDATE
 from rostermend.plans.rules import TEXT_FIELDS, account_state, user_state
-from rostermend.storage.scratch import materialize
+from rostermend.plans.scope import addressed_accounts
 
 BY_ADDRESS = ("email", "primary_email")
 
 
 def matched_users(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every roster row beside each of its accounts, or beside nulls, with three flags."""
-    return matched(roster, _addressed(accounts), BY_ADDRESS).withColumns(
+    return matched(roster, addressed_accounts(accounts), BY_ADDRESS).withColumns(
         {
             "account_exists": F.col("primary_email").isNotNull(),
             "want_suspended": rules.want_suspended(user_state()),
@@ -37,14 +37,14 @@ def live_users(matches: DataFrame) -> DataFrame:
 def user_creates(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     """The active users who have no account."""
     active = roster.where(rules.may_create(user_state()))
-    return missing(create_payload(active), _addressed(accounts), BY_ADDRESS)
+    return missing(create_payload(active), addressed_accounts(accounts), BY_ADDRESS)
 
 
 def user_updates(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row for every account row that must be renamed, moved, suspended or reactivated."""
     # The flag alone decides about a suspended account. Without their other values all suspended
     # rows of an address are copies, so a roster row meets at most one row that yields nothing.
-    decisive = _addressed(accounts).select(
+    decisive = addressed_accounts(accounts).select(
         "primary_email",
         "is_suspended",
         *(F.when(~F.col("is_suspended"), F.col(name)).alias(name) for name in TEXT_FIELDS.values()),
@@ -56,7 +56,7 @@ def user_updates(roster: DataFrame, accounts: DataFrame) -> DataFrame:
 def group_targets(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     """The distinct groups and regions of all live users, changed or not."""
     all_suspended = (
-        _addressed(accounts)
+        addressed_accounts(accounts)
         .groupBy("primary_email")
         .agg(F.bool_and(F.col("is_suspended").eqNullSafe(True)).alias("is_suspended"))
         .where("is_suspended")
@@ -67,81 +67,6 @@ def group_targets(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     return distinct_keys(roster.where(~leaving).unionByName(not_gone), *COLUMNS[GROUP])
 
 
-def count_matches(roster: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every roster row once, with counts of its account rows.
-
-    Of ``n_accounts``, ``n_suspended`` are suspended. Each is also one of ``n_inactive`` (suspended
-    on both sides), ``n_in_sync`` or ``n_differing``. No pairs are formed, so the work stays linear
-    even if both sides hold one address in very many versions.
-    """
-    accounts = _addressed(accounts)
-    totals = accounts.groupBy("primary_email").agg(
-        F.count("*").alias("n_accounts"), F.count_if("is_suspended").alias("n_suspended")
-    )
-    # Only an unsuspended account without nulls can be in sync, and then only with equal values.
-    versions = (
-        accounts.where(~F.col("is_suspended"))
-        .dropna(subset=list(TEXT_FIELDS.values()))
-        .groupBy("primary_email", *TEXT_FIELDS.values())
-        .agg(F.count("*").alias("n_equal"))
-    )
-    counted = lookup(lookup(roster, totals, BY_ADDRESS), versions, BY_ADDRESS, *TEXT_FIELDS.items())
-    leaving = rules.want_suspended(user_state())
-    return (
-        counted.fillna(0, ["n_accounts", "n_suspended", "n_equal"])
-        .withColumns(
-            {
-                "n_inactive": F.when(leaving, F.col("n_suspended")).otherwise(0),
-                "n_in_sync": F.when(leaving, 0).otherwise(F.col("n_equal")),
-            }
-        )
-        .withColumn("n_differing", F.col("n_accounts") - F.col("n_inactive") - F.col("n_in_sync"))
-        .drop("n_equal")
-    )
-
-
-def decide(roster: DataFrame, accounts: DataFrame) -> DataFrame:
-    """``count_matches`` with what follows from the counts.
-
-    ``action`` is a create, an update or null, ``COPIES`` is how often the plan lists it, and
-    ``is_live`` tells whether the row names a group to synchronise.
-    """
-    is_new = F.col("n_accounts") == 0
-    action = F.when(is_new & rules.may_create(user_state()), USER_CREATE)
-    return count_matches(roster, accounts).withColumns(
-        {
-            "action": action.when(F.col("n_differing") > 0, USER_UPDATE),
-            COPIES: F.greatest("n_differing", F.lit(1)),
-            "is_live": is_new | (F.col("n_inactive") < F.col("n_accounts")),
-        }
-    )
-
-
-def user_plans(roster: DataFrame, accounts: DataFrame) -> dict[str, DataFrame]:
-    """Creates, updates and group targets from one pass over the roster.
-
-    Updates come once per roster row, with their repeats counted in ``COPIES``.
-    """
-    # A row that needs no change keeps only its group and region, which compress to almost nothing.
-    personal = F.struct(*(name for name in COLUMNS[USER_CREATE] if name != "region"))
-    decided = materialize(
-        decide(roster, accounts)
-        .where("is_live")
-        .select(
-            "action",
-            COPIES,
-            *COLUMNS[GROUP],
-            F.when(F.col("action").isNotNull(), personal).alias("user"),
-        ),
-        "user-decisions",
-    ).select("*", "user.*")
-    return {
-        USER_CREATE: create_payload(decided.where(F.col("action") == USER_CREATE)),
-        USER_UPDATE: update_payload(decided.where(F.col("action") == USER_UPDATE), COPIES),
-        GROUP: distinct_keys(decided, *COLUMNS[GROUP]),
-    }
-
-
 def create_payload(users: DataFrame, *extra: str) -> DataFrame:
     return users.select(*COLUMNS[USER_CREATE], *extra)
 
@@ -150,7 +75,3 @@ def update_payload(users: DataFrame, *extra: str) -> DataFrame:
     """An update has no password and never forces a new one."""
     addressed = users.withColumns({"primary_email": F.col("email"), "changepassword": F.lit("off")})
     return addressed.select(*COLUMNS[USER_UPDATE], *extra)
-
-
-def _addressed(accounts: DataFrame) -> DataFrame:
-    return accounts.where(F.col("primary_email").isNotNull())

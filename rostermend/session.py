@@ -20,10 +20,22 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The jobs run the same small plans again for every batch, step and action.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ONE_MACHINE = {
+    "spark.driver.memory": "8g",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xms2g",
+    "spark.ui.showConsoleProgress": "false",
+    # Writes no checksum file beside each local file, which halves the files of a change set.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    # Lets a stream reuse the code that was compiled before it started.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session of this process. Master, memory and partition counts come from spark-submit."""
@@ -33,12 +45,5 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session sized for one machine."""
-    return get_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": "8g",
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.ui.showConsoleProgress": "false",
-            **(settings or {}),
-        }
-    )
+    sizes = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return get_session({**ONE_MACHINE, **sizes, **(settings or {})})

@@ -7,9 +7,10 @@ A plan is a version of its output folder, so it replaces the plan before it as a
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from rostermend.concurrency import run_together
 from rostermend.functions.text import is_filled, region_key
-from rostermend.operators.rows import COPIES, expand_copies, stacked
+from rostermend.operators.rows import COPIES, copies_of, expand_copies, stacked
 from rostermend.sources.formats import CSV_READING, CSV_WRITING
 from rostermend.storage.stored_table import StoredTable, no_rows
 from rostermend.storage.versions import Version, VersionedFolder
@@ -54,8 +55,7 @@ class ChangePlan:
 
     def read(self, action: str) -> DataFrame:
         """All rows that were written for an action, retired or not, with their ``region_key``."""
-        schema = StructType.fromJson(self.version.notes["schemas"][action])
-        rows = _read_folders(self._spark, [self.folder(action)], schema)
+        rows = _read_folders(self._spark, [self.folder(action)], self.schema(action))
         return rows.select(region_key(self.version.notes["by"]).alias("region_key"), "*")
 
     def read_all(self, *actions: str) -> DataFrame:
@@ -65,6 +65,9 @@ class ChangePlan:
             for action in actions or self.actions
         )
 
+    def schema(self, action: str) -> StructType:
+        return StructType.fromJson(self.version.notes["schemas"][action])
+
     def folder(self, action: str) -> str:
         return f"{self.version.path}/{action}"
 
@@ -111,7 +114,7 @@ def count_changes(plans: Mapping[str, DataFrame], by: str = "region") -> DataFra
         rows.select(
             F.lit(action).alias("action"),
             region_key(by).alias("region_key"),
-            (F.col(COPIES) if COPIES in rows.columns else F.lit(1)).alias(COPIES),
+            copies_of(rows).alias(COPIES),
         )
         for action, rows in plans.items()
     )
@@ -182,6 +185,20 @@ def read_changes(
     return rows.where(F.col("region_key").isin(*folders)).drop("region_key")
 
 
+def pending_files(spark: SparkSession, output: str) -> Iterator[tuple[str, str]]:
+    """The action and path of every CSV file that waits to be applied, in the order of the actions.
+
+    This is what a tool outside Spark needs, so a local path comes without its scheme.
+    """
+    plan = current_plan(spark, output)
+    if plan is None:
+        raise FileNotFoundError(f"no plan is stored in {output}")
+    for action in plan.actions:
+        rows = read_changes(spark, output, action, plan.schema(action))
+        for (address,) in sorted(rows.select(F.input_file_name()).distinct().collect()):
+            yield action, unquote(address).removeprefix("file://")
+
+
 def read_appended_changes(
     spark: SparkSession, output: str, action: str, schema: StructType
 ) -> DataFrame:

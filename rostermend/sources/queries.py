@@ -1,8 +1,10 @@
-"""Sources and sinks over a folder of input tables. They write to the shared scratch space."""
+"""Sources and sinks over a folder of input tables.
+
+What they write goes to ``work_dir`` or, without one, to a new folder of the shared scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostermend.defaults import ROLE
 from rostermend.plans.rules import USER_FIELDS
 from rostermend.sources import formats
 from rostermend.sources.change_sets import write_changes
@@ -12,43 +14,67 @@ from rostermend.storage.stored_table import StoredTable
 from rostermend.tables import Tables
 
 
-def read_roster_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The desired users in the good JSON export files."""
-    return _load(spark, data_dir, formats.ROSTER)
+def read_roster_exports(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The desired users in the good JSON export files.
+
+    One row per record, with its ``file_id``. Files may be arrays, lines or column-keyed objects.
+    Every value stays text, so passwords keep their zeros. Bad files go to ``quarantine``.
+    """
+    return _load(Tables(spark, data_dir), work_dir, formats.ROSTER)
+
+
+def read_account_exports(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The observed users in the good CSV export files.
+
+    One row per record, with its ``file_id``. Each file's own header says where its columns are. An
+    empty field is null, but ``NA`` is a name. Bad files go to ``quarantine``.
+    """
+    return _load(Tables(spark, data_dir), work_dir, formats.ACCOUNTS)
 
 
-def read_account_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observed users in the good CSV export files."""
-    return _load(spark, data_dir, formats.ACCOUNTS)
+def read_wanted_grant_exports(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The desired admin grants in the good JSON export files.
 
+    One row per record, with its ``file_id``. Bad files go to ``quarantine``.
+    """
+    return _load(Tables(spark, data_dir), work_dir, formats.WANTED_GRANTS)
 
-def read_wanted_grant_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The desired admin grants in the good JSON export files."""
-    return _load(spark, data_dir, formats.WANTED_GRANTS)
 
+def read_held_grant_exports(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The observed admin grants in the good CSV export files.
 
-def read_held_grant_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observed admin grants in the good CSV export files."""
-    return _load(spark, data_dir, formats.HELD_GRANTS, role=ROLE)
+    One row per record, with its ``file_id``. A file without a role column was exported for the
+    managed role. Bad files go to ``quarantine``.
+    """
+    return _load(Tables(spark, data_dir), work_dir, formats.HELD_GRANTS)
 
 
-def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every raw export file."""
-    quarantine = StoredTable(spark, scratch_folder(spark, "quarantine"))
-    return judge_files(Tables(spark, data_dir)["export_files"], quarantine)
+def validate_export_files(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The verdict on every raw export file, lest a broken one pass for missing users.
 
+    ``status`` is ``ok``, ``empty``, ``malformed`` or ``missing_column``. Good files have their
+    ``n_records``. The others go to ``quarantine`` with their content and a reason.
+    """
+    return judge_files(Tables(spark, data_dir)["export_files"], _quarantine(spark, work_dir))
 
-def split_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roster edits, without passwords, as handed out in one CSV folder per region."""
+
+def split_by_region(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The roster edits, without passwords, as handed out in one CSV folder per region.
+
+    The folders replace those of the run before and are returned as read back, with each row's
+    ``region_key``. Edits without a region are only counted, in the log.
+    """
     edits = Tables(spark, data_dir)["roster_changes"].select(
         "change_id", "op", "changed_at", "email", *USER_FIELDS, "region"
     )
-    return write_changes({"edits": edits}, scratch_folder(spark, "by-region")).read("edits")
+    output = work_dir or scratch_folder(spark, "by-region")
+    return write_changes({"edits": edits}, output).read("edits")
+
+
+def _load(tables: Tables, work_dir: str, export: formats.ExportFormat) -> DataFrame:
+    checked = screen_files(tables["export_files"], _quarantine(tables.spark, work_dir), export)
+    return accepted_records(checked, export, role=tables.role)
 
 
-def _load(
-    spark: SparkSession, data_dir: str, export: formats.ExportFormat, **defaults: str
-) -> DataFrame:
-    quarantine = StoredTable(spark, scratch_folder(spark, "quarantine"))
-    checked = screen_files(Tables(spark, data_dir)["export_files"], quarantine, export)
-    return accepted_records(checked, export, **defaults)
+def _quarantine(spark: SparkSession, work_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{work_dir or scratch_folder(spark, 'files')}/quarantine")

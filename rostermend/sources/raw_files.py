@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermend.operators.rows import spread
 from rostermend.sources.file_text import RECORDS_BY_LAYOUT, is_blank, without_byte_order_mark
 from rostermend.sources.formats import EXPORT_FORMATS, ExportFormat
 from rostermend.storage.scratch import materialize
@@ -109,14 +110,14 @@ def accepted_records(checked: DataFrame, export: ExportFormat, **defaults: str)
 def screen_files(files: DataFrame, quarantine: StoredTable, *formats: ExportFormat) -> DataFrame:
     """Checks the files of the given exports once and sets the rejected ones aside."""
     wanted = files.where(F.col("source").isin([export.source for export in formats]))
-    checked = materialize(check_files(wanted, formats), "checked-files")
+    checked = materialize(check_files(spread(wanted), formats), "checked-files")
     quarantine.replace(rejected_files(checked))
     return checked
 
 
 def judge_files(files: DataFrame, quarantine: StoredTable) -> DataFrame:
     """The verdict on every file, of any source. The rejected ones are set aside."""
-    checked = materialize(check_files(files).drop("records"), "file-verdicts")
+    checked = materialize(check_files(spread(files)).drop("records"), "file-verdicts")
     quarantine.replace(rejected_files(checked))
     return checked.select("file_id", "source", "status", "n_records")
 

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rostermend.concurrency import run_together
-from rostermend.defaults import ROLE
 from rostermend.storage.scratch import scratch_folder, scratch_scope
 from rostermend.streaming.apply_failures import ApplyFailures
 from rostermend.streaming.export_ingest import ExportIngest
@@ -17,32 +16,48 @@ from rostermend.tables import Tables
 
 
 def stream_roster_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current desired row of every edited user."""
+    """The current desired row of every edited user.
+
+    One row per address whose last edit is not a delete. A late older edit changes nothing.
+    """
     job = RosterState(spark, scratch_folder(spark, "roster-state"))
     return _backfill(job, data_dir)
 
 
 def stream_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The create or update that each edit calls for."""
+    """The create or update that each edit calls for, without waiting for the night.
+
+    One row per edit that needs a change, as read back from the change sets of all batches.
+    """
     accounts = Tables(spark, data_dir).pupil_accounts()
     job = UserChanges(spark, scratch_folder(spark, "user-changes"), accounts)
     return _backfill(job, data_dir)
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many export files were loaded or quarantined, and how many records they gave."""
-    job = ExportIngest(spark, scratch_folder(spark, "export-ingest"), ROLE)
+    """How many export files were loaded or quarantined as they landed, and their records.
+
+    One row per source and status. A good file is loaded whole and once into its source's table.
+    """
+    job = ExportIngest(spark, scratch_folder(spark, "export-ingest"), Tables(spark, data_dir).role)
     return _backfill(job, data_dir)
 
 
 def stream_apply_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's commands in ten-minute windows, flagged where many were not accepted."""
+    """Each region's commands in ten-minute windows, flagged where many were not accepted.
+
+    A window ``is_alert`` if more than a fifth failed or got no answer. Late entries correct it.
+    """
     job = ApplyFailures(spark, scratch_folder(spark, "apply-failures"))
     return _backfill(job, data_dir)
 
 
 def stream_unapplied_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edits that no accepted command followed within two days."""
+    """The edits that no accepted command followed within two days.
+
+    One row per such upsert, with the time it was ``due_at``. A command that is logged late still
+    strikes the edit that it served.
+    """
     job = UnappliedChanges(spark, scratch_folder(spark, "unapplied-changes"))
     return _backfill(job, data_dir)
 

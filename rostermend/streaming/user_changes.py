@@ -8,8 +8,9 @@ from rostermend.functions.text import is_filled, region_key
 from rostermend.operators.joins import present
 from rostermend.plans.accounts import as_requests
 from rostermend.plans.actions import USER_CREATE, USER_UPDATE, schema_of
+from rostermend.plans.decisions import crowded_addresses, decide
 from rostermend.plans.rules import USER_FIELDS
-from rostermend.plans.users import create_payload, decide, update_payload
+from rostermend.plans.users import create_payload, update_payload
 from rostermend.sources.change_sets import current_plan, read_appended_changes, write_changes
 from rostermend.storage.scratch import materialize, scratch_scope
 from rostermend.streaming.feeds import StreamJob
@@ -32,6 +33,7 @@ class UserChanges(StreamJob):
         super().__init__(spark, folder, interval)
         self.accounts = accounts
         self.output = f"{folder}/changes"
+        self._crowds = crowded_addresses(accounts)
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         upserts = changes.where((F.col("op") == "upsert") & is_filled("region"))
@@ -46,7 +48,8 @@ class UserChanges(StreamJob):
                 return
             # While the batch is small, this scans the accounts without shuffling them.
             named = present(self.accounts, edits, ("primary_email", "email"))
-            decided = materialize(decide(edits, named).dropna(subset="action"), "decided-edits")
+            due = decide(edits, named, self._crowds).dropna(subset="action")
+            decided = materialize(due.select(*edits.columns, "action").distinct(), "decided-edits")
             plans = {
                 action: payload(decided.where(F.col("action") == action), "change_id")
                 for action, payload in _PAYLOADS.items()

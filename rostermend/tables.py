@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostermend.defaults import DOMAIN, ROLE
+from rostermend.defaults import Scope
 from rostermend.plans.scope import scoped_accounts, scoped_grants
 from rostermend.storage.stored_table import StoredTable
 
@@ -39,10 +39,14 @@ SCHEMAS = {
 
 
 class Tables:
-    """Reads the input tables of a folder by their declared schemas: ``tables["roster"]``."""
+    """Reads the input tables of a folder by their declared schemas: ``tables["roster"]``.
+
+    ``domain``, ``role`` and ``root_unit`` are the managed part of the directory in this session.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
+        self.domain, self.role, self.root_unit = Scope.of(spark)
         self._data_dir = data_dir
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -56,8 +60,8 @@ class Tables:
         table = StoredTable(self.spark, f"{folder}/{name}")
         return table.start_from(self.path(name), SCHEMAS[name])
 
-    def pupil_accounts(self, domain: str = DOMAIN) -> DataFrame:
-        return scoped_accounts(self["accounts"], domain)
+    def pupil_accounts(self) -> DataFrame:
+        return scoped_accounts(self["accounts"], self.domain)
 
-    def managed_grants(self, role: str = ROLE) -> DataFrame:
-        return scoped_grants(self["held_grants"], role)
+    def managed_grants(self) -> DataFrame:
+        return scoped_grants(self["held_grants"], self.role)

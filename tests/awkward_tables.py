@@ -32,6 +32,8 @@ FLAGS = ["off", "off", "off", "on"]
 ODD_FLAGS = [None, "", "ON", "Off", "true", " on"]
 GROUPS = [f"g{number}@g.example" for number in range(14)]
 ROLE = "Reset Student PW"
+# These have dozens of rows in the roster, the directory and the edits alike.
+CROWDED_ADDRESSES = ["p1@s.example", "p2@s.example", "P2@s.example"]
 
 
 class Dice(random.Random):
@@ -81,7 +83,27 @@ class Dice(random.Random):
 
 
 def write_awkward_tables(folder, seed):
-    for name, rows in awkward_rows(Dice(seed)).items():
+    return write_tables(folder, awkward_rows(Dice(seed)))
+
+
+def write_crowded_tables(folder, seed):
+    dice = Dice(seed)
+    tables = awkward_rows(dice)
+    for number, address in enumerate(CROWDED_ADDRESSES * 30):
+        tables["roster"].append((address, *dice.user()))
+        tables["accounts"].append((address, *dice.account()))
+        edit = (number, "upsert", dice.instant(), dice.instant(), address, None, *dice.user())
+        tables["roster_changes"].append(edit)
+    # Plain copies: of an account in sync, of one to rename and of one that is left alone.
+    for name, given, flag in [("same", "Ann", "off"), ("old", "An", "off"), ("gone", "An", "on")]:
+        address, unit = f"{name}@s.example", "/Students/North"
+        tables["roster"].append((address, "Ann", "Ash", unit, flag, "1", "on", "North", name))
+        tables["accounts"] += [(address, given, "Ash", unit, flag == "on")] * 20
+    return write_tables(folder, tables)
+
+
+def write_tables(folder, tables):
+    for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), f"{folder}/{name}.parquet")
     return str(folder)
 

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from rostermend.session import local_session
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import write_awkward_tables, write_crowded_tables
 
 settings.register_profile(
     "spark",
@@ -46,6 +46,11 @@ def awkward_tables(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def crowded_tables(tmp_path_factory):
+    return write_crowded_tables(tmp_path_factory.mktemp("crowded"), seed=2)
+
+
 @pytest.fixture(params=["sample_tables", "awkward_tables"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -2,16 +2,18 @@ import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from rostermend import defaults
 from rostermend.cli import main
 from rostermend.sources import formats
-from rostermend.sources.change_sets import current_plan
+from rostermend.sources.change_sets import ChangeSet, current_plan, write_changes
 from rostermend.sources.exports import write_export
 from rostermend.storage.stored_table import StoredTable
 from rostermend.streaming.roster_state import RosterState
 from rostermend.tables import Tables
 from tests import school
-from tests.support import arrow_table, frame
+from tests.support import arrow_table, bag, column, configured, frame
 
 
 def run(*words, **paths):
@@ -29,6 +31,17 @@ def test_planning_from_files_writes_the_change_sets(spark, folder):
     assert [found[1:] for found in written] == [("north", 5), ("south", 1)]
 
 
+def test_pending_files_are_printed_in_order_as_paths_that_open(spark, folder, capsys):
+    rows = frame(spark, "region string", [("North",), ("../50% Süd",), ("South",)])
+    plan = write_changes({"first": rows, "empty": rows.limit(0), "also": rows.limit(1)}, folder)
+    plan.retire([ChangeSet("first", "south", 1)])
+    assert run("pending", changes=folder) == 0
+    lines = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    found = [(action, Path(file).read_text("utf-8").splitlines()[1]) for action, file in lines]
+    assert found == [("first", "../50% Süd"), ("first", "North"), ("also", "North")]
+    assert run("pending", changes=f"{folder}/nowhere") == 1
+
+
 def test_a_faulty_export_is_reported_without_a_traceback(spark, folder, capsys):
     roster = write_export(frame(spark, "roster", school.ROSTER), formats.ROSTER, f"{folder}/roster")
     accounts = Path(folder, "accounts.csv")
@@ -69,3 +82,42 @@ def test_queries_are_listed_and_run(spark, small_tables, folder, capsys):
     assert "user_creates: The accounts to create" in capsys.readouterr().out
     assert run("query", "desired_members", tables=small_tables, output=f"{folder}/result") == 0
     assert spark.read.parquet(f"{folder}/result").columns == ["group_email", "member_email"]
+
+
+def test_a_query_is_explained_in_full(capsys):
+    assert run("list", "user_creates") == 0
+    assert "initial passwords" in capsys.readouterr().out
+
+
+def test_a_query_takes_another_domain(spark, small_tables, folder):
+    paths = {"tables": small_tables, "output": f"{folder}/staff"}
+    with configured(spark, {defaults.SETTINGS["domain"]: "overruled.example"}):
+        assert run("query", "scoped_accounts", "--domain=staff.example", **paths) == 0
+    addresses = column(spark.read.parquet(paths["output"]), "primary_email")
+    assert {address.lower().partition("@")[2] for address in addresses} == {"staff.example"}
+
+
+def test_a_query_keeps_what_it_stores_in_the_work_folder(spark, small_tables, folder, capsys):
+    for output in ("first", "second"):
+        paths = {"tables": small_tables, "work": f"{folder}/work", "output": f"{folder}/{output}"}
+        assert run("query", "sync_admin_grants", **paths) == 0
+    first, second = (spark.read.parquet(f"{folder}/{output}") for output in ("first", "second"))
+    assert any(column(first, "is_new"))
+    assert not any(column(second, "is_new"))
+    assert StoredTable(spark, f"{folder}/work/held_grants").read().count() == first.count()
+    assert run("query", "user_creates", tables=small_tables, work=folder) == 1
+    assert "user_creates does not take --work" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("query", "kind"), [("learn_account_links", "links"), ("predict_apply_failures", "commands")]
+)
+def test_a_stored_model_scores_as_it_did_when_trained(spark, small_tables, folder, query, kind):
+    model, trained, scored = (f"{folder}/{name}" for name in ("model", "trained", "scored"))
+    training = ("query", query, "--held-out-from=2025-09-15")
+    assert run(*training, tables=small_tables, work=model, output=trained) == 0
+    scoring = ("score", kind, "--since=2025-09-15")
+    assert run(*scoring, tables=small_tables, model=model, output=scored) == 0
+    scores = bag(spark.read.parquet(trained))
+    assert scores
+    assert bag(spark.read.parquet(scored)) == scores

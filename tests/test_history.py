@@ -9,7 +9,7 @@ from rostermend.history import queries
 from rostermend.history.commands import QUANTILES
 from rostermend.history.periods import build_history, update_history
 from rostermend.history.roster_edits import merge_roster_changes
-from rostermend.history.snapshots import ExportCalendar
+from rostermend.history.timelines import ExportCalendar
 from rostermend.storage.stored_table import StoredTable
 from rostermend.tables import Tables
 from tests.support import bag, column, read_rows

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rostermend.operators import joins
 from rostermend.operators.as_of import with_next_event
-from rostermend.operators.graphs import connected_components, shortest_paths
-from rostermend.operators.rows import collapse_copies, expand_copies, latest_per_key
+from rostermend.operators.crowding import MOST_ORDINARY_ROWS, CrowdedKeys
+from rostermend.operators.graphs import connected_components, ring_components, shortest_paths
+from rostermend.operators.rows import collapse_copies, expand_copies, latest_per_key, spread
 from rostermend.operators.similarity import similar_texts
 from tests.by_hand import edit_distance
 from tests.support import bag, frame
@@ -44,6 +45,32 @@ def test_joins_agree_with_nested_loops(spark):
     assert bag(unequal) == bag([pair for pair in pairs if pair[1] != pair[2]])
 
 
+def test_only_keys_above_the_limit_take_the_careful_way_and_no_row_is_lost(spark):
+    usual, crowd = [("a",)] * MOST_ORDINARY_ROWS, [("b",)] * (MOST_ORDINARY_ROWS + 1)
+    desired = frame(spark, "wanted string", [("a",), ("b",), ("c",), (None,)])
+
+    def both_sides(*sides):
+        return [bag(side) for side in sides]
+
+    def ways(rows):
+        observed = frame(spark, "key string", rows)
+        crowds = CrowdedKeys(observed, "key")
+        return crowds.join(desired, observed, "wanted", both_sides, both_sides)
+
+    assert ways(usual) == [[bag(desired), bag(usual)]]
+    assert ways(usual + crowd) == [
+        [bag([("a",), ("c",), (None,)]), bag(usual)],
+        [bag([("b",)]), bag(crowd)],
+    ]
+
+
+def test_only_a_scan_with_few_splits_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
+    wide = spark.range(0, 100, 1, cores + 1)
+    assert spread(wide) is wide
+
+
 def test_copies_survive_collapsing_and_expanding_in_several_chunks(spark):
     counted = [("one", 1), (None, 2), ("chunk", 100_000), ("many", 250_001)]
     rows = frame(spark, "value string, n_copies bigint", counted)
@@ -97,6 +124,22 @@ def test_components_join_chains_hubs_rings_and_loops(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
+def test_ring_components_are_the_nodes_that_reach_each_other(spark):
+    dice = random.Random(5)
+    edges = [(f"n{dice.randrange(60)}", f"n{dice.randrange(60)}") for _ in range(75)]
+    edges += [(f"{ring}{at}", f"{ring}{(at + 1) % 40}") for ring in "ab" for at in range(40)]
+    edges += [("a0", "bridge"), ("bridge", "b0"), ("b1", "n1"), ("loop", "loop")]
+    neighbours = defaultdict(set)
+    for source, target in edges:
+        neighbours[source].add(target)
+    reach = {node: distances_from(node, neighbours) for edge in edges for node in edge}
+    mutual = {frozenset(other for other in reach[node] if node in reach[other]) for node in reach}
+    found = defaultdict(set)
+    for node, component in ring_components(frame(spark, EDGES, edges)).collect():
+        found[component].add(node)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, mutual - {frozenset()}))
+
+
 @pytest.mark.parametrize(("max_edits", "crowding"), [(2, 1000), (2, 2), (1, 1)])
 def test_similar_texts_are_all_found_however_often_buckets_are_cut(spark, max_edits, crowding):
     dice = random.Random(3)

@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rostermend.operators.rows import expand_copies
+from rostermend.operators.rows import COPIES, copies_of, expand_copies
 from rostermend.plans import accounts as applying
-from rostermend.plans import grants, groups, users
+from rostermend.plans import decisions, grants, groups, users
 from rostermend.plans.actions import GROUP, USER_CREATE, USER_UPDATE
 from rostermend.plans.normalized import normalized_user_plan
 from rostermend.plans.scope import scoped_accounts, scoped_grants
@@ -85,12 +85,14 @@ def test_a_null_address_matches_nothing(spark):
     assert column(users.matched_users(roster, pupils), "account_exists") == [False]
 
 
-def test_the_single_pass_gives_the_three_separate_plans(spark, awkward_tables):
-    tables = Tables(spark, awkward_tables)
+@pytest.mark.parametrize("kind", ["awkward_tables", "crowded_tables"])
+def test_the_single_pass_gives_the_three_separate_plans(spark, request, kind):
+    tables = Tables(spark, request.getfixturevalue(kind))
     roster, pupils = tables["roster"], tables.pupil_accounts()
-    plans = users.user_plans(roster.repartition(5), pupils.repartition(3))
+    plans = decisions.user_plans(roster.repartition(5), pupils.repartition(3))
     assert bag(plans[USER_CREATE]) == bag(users.user_creates(roster, pupils))
-    assert bag(expand_copies(plans[USER_UPDATE])) == bag(users.user_updates(roster, pupils))
+    updates = plans[USER_UPDATE].withColumn(COPIES, copies_of(plans[USER_UPDATE]))
+    assert bag(expand_copies(updates)) == bag(users.user_updates(roster, pupils))
     assert bag(plans[GROUP]) == bag(users.group_targets(roster, pupils))
 
 
@@ -156,7 +158,7 @@ def test_requests_that_disagree_are_refused_even_across_regions(spark, accounts,
         user("ANN", "Ann", "Ash", NORTH, "off", "North", "north"),
         user(None, "No", "One", NORTH, "off", "North", "north"),
     ]
-    requests = users.decide(frame(spark, "roster", roster), pupils)
+    requests = decisions.decide(frame(spark, "roster", roster), pupils)
     resolved = applying.resolve_requests(requests, accounts)
     assert bag(resolved.select("address", "n_rows", "outcome")) == bag(
         [

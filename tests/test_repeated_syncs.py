@@ -14,6 +14,11 @@ from tests.support import Stop, bag, frame, read_rows
 ANN = ("ann@s.example", "Ann", "Ash", NORTH, False)
 
 
+@pytest.fixture(params=["sample_tables", "awkward_tables", "crowded_tables"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def pupil(name, first, suspended="off"):
     return user(name, first, "Ash", NORTH, suspended, "North", "north")
 

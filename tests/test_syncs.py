@@ -7,7 +7,7 @@ import pytest
 from rostermend.jobs import grant_sync, planning
 from rostermend.jobs.suspension_guard import guard_updates
 from rostermend.jobs.user_sync import UserSync, apply_user_changes
-from rostermend.plans import users
+from rostermend.plans import decisions
 from rostermend.plans.actions import ADMIN_CREATE, GROUP, USER_CREATE, USER_UPDATE, schema_of
 from rostermend.sources import formats
 from rostermend.sources.change_sets import current_plan, read_changes
@@ -152,7 +152,7 @@ def test_a_grant_sync_killed_before_any_commit_adds_each_grant_once(spark, folde
 
 def test_applying_the_same_changes_again_leaves_the_table_as_it_is(spark, folder):
     accounts = stored(spark, folder, "accounts", school.ACCOUNTS)
-    requests = users.decide(frame(spark, "roster", ROSTER), accounts.read())
+    requests = decisions.decide(frame(spark, "roster", ROSTER), accounts.read())
     for _ in range(2):
         apply_user_changes(requests, accounts, StoredTable(spark, f"{folder}/outcomes"))
         assert bag(accounts.read()) == bag(SYNCED)
