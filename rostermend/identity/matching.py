@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermend.concurrency import run_together
 from rostermend.functions.org_paths import region_unit, with_covering_units
 from rostermend.functions.text import is_filled
 from rostermend.history.roster_edits import EDIT_ORDER, addressed_upserts
@@ -11,7 +10,7 @@ from rostermend.operators.graphs import connected_components
 from rostermend.operators.joins import lookup, missing, paired, present
 from rostermend.operators.similarity import similar_texts
 from rostermend.plans.users import user_creates
-from rostermend.storage.scratch import materialize
+from rostermend.storage.scratch import materialize, materialize_all
 
 MAX_EDITS = 2
 
@@ -67,11 +66,7 @@ def fuzzy_account_matches(
     unclaimed = _with_name(unclaimed, "given_name", "family_name").select(
         "primary_email", "org_unit_path", "text"
     )
-    new, unclaimed = run_together(
-        roster.sparkSession,
-        lambda: materialize(new.distinct(), "new-users"),
-        lambda: materialize(unclaimed.distinct(), "unclaimed-accounts"),
-    )
+    new, unclaimed = materialize_all(new=new.distinct(), unclaimed=unclaimed.distinct())
     placed = with_covering_units(unclaimed, "org_unit_path").withColumnRenamed("unit", "block")
     nearby = present(placed, new, "block")
     names = similar_texts(new, nearby, max_edits)

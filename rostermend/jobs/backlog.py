@@ -14,9 +14,10 @@ from pyspark.sql.types import StructType
 from rostermend.functions.text import empties_to_null, in_domain
 from rostermend.functions.times import utc_date
 from rostermend.history.roster_edits import deciding_edits, surviving
-from rostermend.operators.joins import lookup, missing, present
+from rostermend.operators.joins import missing, present
 from rostermend.operators.rows import stacked
 from rostermend.plans import rules
+from rostermend.plans.accounts import apply_updates
 from rostermend.storage.scratch import materialize, scratch_scope
 from rostermend.storage.stored_table import StoredTable
 
@@ -24,7 +25,13 @@ DAYS_PER_STEP = 31
 
 _COUNTS = ("n_created", "n_changed", "n_accounts", "n_suspended")
 _REPORT = ", ".join(["sync_date date", *(f"{name} bigint" for name in _COUNTS)])
-_STATE = "struct<given_name:string,family_name:string,org_unit_path:string,is_suspended:boolean>"
+# What is carried from one day of an address to the next.
+_PROGRESS = """struct<
+    states: array<struct<
+        given_name: string, family_name: string, org_unit_path: string, is_suspended: boolean>>,
+    n_suspended: bigint,
+    user: struct<firstname: string, lastname: string, org: string, suspended: string>,
+    effects: array<struct<day: date, n_changed: int, n_suspended: bigint>>>"""
 
 
 def replay_daily_syncs(
@@ -48,38 +55,26 @@ def replay_daily_syncs(
         columns = ("op", *rules.USER_FIELDS, "region")
         edits = materialize(deciding_edits(dated, columns, per=["sync_date"]), "daily-edits")
         days = sorted(row.sync_date for row in edits.select("sync_date").distinct().collect())
+        rosters = empties_to_null(surviving(edits)).dropna(subset="region")
         for start in range(0, len(days), days_per_step):
             span = days[start : start + days_per_step]
-            rosters = surviving(edits).where(F.col("sync_date").between(span[0], span[-1]))
-            replayed = _replay(rosters, empties_to_null(accounts.read()), domain)
-            # The report goes first. If the run stops here, the restart writes these days again.
-            earlier = report.read().where(F.col("sync_date") < span[0])
-            report.replace(earlier.unionByName(_daily_counts(replayed, span)))
-            reached = replayed.select("primary_email", F.element_at("states", -1).alias("state"))
-            accounts.replace(
-                reached.select("primary_email", "state.*"), replayed_through=span[-1].isoformat()
-            )
+            in_span = F.col("sync_date").between(span[0], span[-1])
+            _replay(rosters.where(in_span), span, accounts, report, domain)
     return report.read()
 
 
-def _replay(rosters: DataFrame, accounts: DataFrame, domain: str) -> DataFrame:
-    """Every account row with its ``states``: the first, and one for each of ``update_dates``."""
-    rosters = empties_to_null(rosters).dropna(subset="region")
-    existing = accounts.select("primary_email", rules.account_state().alias("state"))
-    rows = stacked([existing, materialize(_first_creates(rosters, accounts), "first-creates")])
-    updates = _requested_updates(rosters.where(in_domain("email", domain)), rows)
-
-    def after(states: Column, update: Column) -> Column:
-        return F.array_append(states, rules.updated_state(update["user"], F.element_at(states, -1)))
-
-    first = F.array("state").cast(f"array<{_STATE}>")
-    replayed = lookup(rows, updates, "primary_email").select(
-        "primary_email",
-        "created_on",
-        F.col("updates.sync_date").alias("update_dates"),
-        F.coalesce(F.aggregate("updates", first, after), first).alias("states"),
-    )
-    return materialize(replayed, "replayed-accounts")
+def _replay(
+    rosters: DataFrame, days: list[date], accounts: StoredTable, report: StoredTable, domain: str
+) -> None:
+    before = empties_to_null(accounts.read())
+    rows = stacked([before, materialize(_first_creates(rosters, before), "first-creates")])
+    updates = _net_updates(rosters.where(in_domain("email", domain)), rows)
+    updates = materialize(updates, "net-updates")
+    # The report goes first. If the run stops here, the restart writes these days again.
+    earlier = report.read().where(F.col("sync_date") < days[0])
+    report.replace(earlier.unionByName(_daily_counts(rows, updates, days)))
+    reached = apply_updates(rows, updates).drop("created_on")
+    accounts.replace(reached, replayed_through=days[-1].isoformat())
 
 
 def _first_creates(rosters: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -94,77 +89,88 @@ def _first_creates(rosters: DataFrame, accounts: DataFrame) -> DataFrame:
         .where(F.col("user") == F.col("rival"))
     )
     first = agreed.groupBy("address").agg(F.min(F.struct("sync_date", "user")).alias("first"))
-    return first.select(
+    created = first.select(
         F.col("address").alias("primary_email"),
         rules.created_state(F.col("first.user")).alias("state"),
         F.col("first.sync_date").alias("created_on"),
     )
+    return created.select("primary_email", "state.*", "created_on")
 
 
-def _requested_updates(rosters: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per address, the edits that find some row of it out of date on their day, in order.
+def _net_updates(rosters: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each updated ``address``, the one ``user`` that its updates add up to, and their ``effects``.
 
-    Two rows stand in for all rows of an address: the least and the greatest, ordered by suspension
-    first. If any row needs an update then one of these does, also after they have been updated.
+    An edit is an update if it finds some row of the address out of date on its day. Its effect
+    tells whether any row changed and how many more are suspended.
     """
-    edit = F.struct("sync_date", rules.user_state().alias("user"))
-    edits = rosters.groupBy(F.col("email").alias("primary_email")).agg(
-        F.sort_array(F.collect_list(edit)).alias("edits")
-    )
-    ordered = F.struct("state.is_suspended", "state")
-    extremes = (
-        present(rows, rosters, ("primary_email", "email"))
-        .groupBy("primary_email")
-        .agg(
-            F.array(F.min(ordered)["state"], F.max(ordered)["state"]).alias("extremes"),
-            F.min("created_on").alias("created_on"),
-        )
-    )
 
-    def judge(so_far: Column, edit: Column) -> Column:
-        user, states = edit["user"], so_far["states"]
+    def next_day(so_far: Column, edit: Column) -> Column:
+        user, states, flag = edit["user"], so_far["states"], rules.flag_as_read(edit["user"])
         exists = F.col("created_on").isNull() | (F.col("created_on") < edit["sync_date"])
         is_due = exists & F.exists(states, lambda state: rules.needs_update(user, state))
+        changes = F.exists(states, lambda state: state != rules.updated_state(user, state))
+        n_suspended = F.coalesce(flag.cast("int") * F.col("n_rows"), so_far["n_suspended"])
+        last_flag = F.when(flag.isNull(), so_far["user"]["suspended"]).otherwise(user["suspended"])
+        effect = F.struct(
+            edit["sync_date"].alias("day"),
+            changes.cast("int").alias("n_changed"),
+            (n_suspended - so_far["n_suspended"]).alias("n_suspended"),
+        )
         updated = F.struct(
             F.transform(states, lambda state: rules.updated_state(user, state)).alias("states"),
-            F.array_append(so_far["updates"], edit).alias("updates"),
+            n_suspended.alias("n_suspended"),
+            user.withField("suspended", last_flag).alias("user"),
+            F.array_append(so_far["effects"], effect).alias("effects"),
         )
         return F.when(is_due, updated).otherwise(so_far)
 
-    start = F.struct(
-        F.col("extremes").cast(f"array<{_STATE}>").alias("states"),
-        F.slice("edits", 1, 0).alias("updates"),
-    )
-    return edits.join(extremes, "primary_email").select(
-        "primary_email", F.aggregate("edits", start, judge)["updates"].alias("updates")
+    start = F.struct("states", "n_suspended", F.lit(None), F.array()).cast(_PROGRESS)
+    end = F.aggregate("edits", start, next_day, lambda so_far: so_far.dropFields("states"))
+    return (
+        _edited_addresses(rosters, rows)
+        .select(F.col("primary_email").alias("address"), F.inline_outer(F.array(end)))
+        .where(F.size("effects") > 0)
+        .select("address", "user", "effects")
     )
 
 
-def _daily_counts(replayed: DataFrame, days: list[date]) -> DataFrame:
-    """Sums what each day adds to each count, then carries the table's sizes forward."""
+def _edited_addresses(rosters: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each edited address that has rows, with its ``edits`` in order and a summary of the rows.
+
+    At most four ``states`` stand in for all rows: the least and the greatest, by their texts and by
+    their flag. If an update is due for any row or changes any, the same holds for one of these.
+    """
+    edit = F.struct("sync_date", rules.user_state().alias("user"))
+    edits = rosters.groupBy(F.col("email").alias("primary_email")).agg(
+        F.sort_array(F.collect_list(edit)).alias("edits")
+    )
+    state = rules.account_state()
+    by_flag = F.struct("is_suspended", state.alias("state"))
+    extremes = F.array(F.min(state), F.max(state), F.min(by_flag)["state"], F.max(by_flag)["state"])
+    summaries = (
+        present(rows, rosters, ("primary_email", "email"))
+        .groupBy("primary_email")
+        .agg(
+            F.array_distinct(extremes).alias("states"),
+            F.count("*").alias("n_rows"),
+            F.count_if("is_suspended").alias("n_suspended"),
+            F.min("created_on").alias("created_on"),
+        )
+    )
+    return edits.join(summaries, "primary_email")
 
-    def suspended(state: Column) -> Column:
-        return state["is_suspended"].eqNullSafe(True).cast("int")
 
-    states = F.col("states")
-    arrivals = replayed.select(
+def _daily_counts(rows: DataFrame, updates: DataFrame, days: list[date]) -> DataFrame:
+    """Sums what each day adds to each count, then carries the table's sizes forward."""
+    arrivals = rows.select(
         F.coalesce("created_on", F.lit(days[0])).alias("day"),
         F.col("created_on").isNotNull().cast("int").alias("n_created"),
         F.lit(1).alias("n_accounts"),
-        suspended(states[0]).alias("n_suspended"),
-    )
-    before, after = states[F.col("step")], states[F.col("step") + 1]
-    updates = (
-        replayed.select("primary_email", states, F.posexplode("update_dates").alias("step", "day"))
-        .groupBy("day", "primary_email")
-        .agg(
-            F.bool_or(before != after).cast("int").alias("n_changed"),
-            F.sum(suspended(after) - suspended(before)).alias("n_suspended"),
-        )
+        F.col("is_suspended").cast("int").alias("n_suspended"),
     )
-    every_day = replayed.sparkSession.range(1).select(F.lit(days[0]).alias("day"))
+    every_day = rows.sparkSession.range(1).select(F.lit(days[0]).alias("day"))
     added = (
-        stacked([arrivals, updates, every_day])
+        stacked([arrivals, updates.select(F.inline("effects")), every_day])
         .fillna(0)
         .groupBy("day")
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermend.functions.text import empties_to_null
-from rostermend.operators.joins import present
-from rostermend.operators.rows import stacked
+from rostermend.operators.joins import lookup, present
+from rostermend.operators.rows import distinct_keys, literal_rows
 from rostermend.plans.accounts import APPLIED, apply_resolved, resolve_requests
 from rostermend.plans.decisions import decide
 from rostermend.plans.rules import USER_FIELDS, account_state
 from rostermend.plans.scope import scoped_accounts
 from rostermend.plans.users import BY_ADDRESS
-from rostermend.storage.scratch import materialize, scratch_scope
+from rostermend.storage.scratch import materialize, materialize_all, scratch_scope
 
 MOST_SYNCS = 10
 
+_REPORT = "round_no int, n_accounts bigint, n_created bigint, n_changed bigint, same_as_state int"
+
 
 def sync_until_stable(
     roster: DataFrame, accounts: DataFrame, domain: str, most_syncs: int = MOST_SYNCS
@@ -40,21 +42,16 @@ def sync_until_stable(
             # An earlier state is back if all that moved after it are still moving and are back.
             equal = (s for s in range(number) if moved_by_sync[s] == n_moved and is_back[s])
             same_as = next(equal, None)
-            report.append(
-                spark.range(1).select(
-                    F.lit(number).alias("round_no"),
-                    F.lit(n_accounts).cast("bigint").alias("n_accounts"),
-                    F.lit(n_created).cast("bigint").alias("n_created"),
-                    F.lit(n_moved - n_created).cast("bigint").alias("n_changed"),
-                    F.lit(same_as).cast("int").alias("same_as_state"),
-                )
-            )
+            report.append((number, n_accounts, n_created, n_moved - n_created, same_as))
             if same_as is not None:
                 break
             moved = touched.where(~account_state().eqNullSafe(F.col(earlier[-1])))
-            moving = present(touched, moved, "primary_email")
-            roster = materialize(present(roster, moved, BY_ADDRESS), "moving-roster")
-    return stacked(report)
+            moved = materialize(distinct_keys(moved, "primary_email"), "moved-addresses")
+            roster, moving = materialize_all(
+                roster=lookup(roster, moved, BY_ADDRESS, how="inner"),
+                accounts=lookup(touched, moved, "primary_email", how="inner"),
+            )
+    return literal_rows(spark, report, _REPORT)
 
 
 def _sync_once(roster: DataFrame, accounts: DataFrame, domain: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COPIES = "n_copies"
 
@@ -61,6 +62,12 @@ def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows of figures as a table. Unlike ``createDataFrame`` it starts no Python worker."""
+    records = (F.struct(*map(F.lit, row)).cast(StructType.fromDDL(schema)) for row in rows)
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*records)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deals out a scan that has too few splits to keep every core busy with costly work per row.
 

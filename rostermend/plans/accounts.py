@@ -73,21 +73,24 @@ def apply_creates(accounts: DataFrame, resolved: DataFrame) -> DataFrame:
     return stacked([accounts, created.select("primary_email", "state.*")])
 
 
-def apply_updates(accounts: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The accounts with every row of an updated address overwritten, even with nulls."""
+def apply_updates(accounts: DataFrame, updates: DataFrame) -> DataFrame:
+    """The accounts with every row of an updated address overwritten, even with nulls.
+
+    ``updates`` holds each ``address`` once, with the ``user`` to store.
+    """
     user = F.col("user")
     updated = rules.updated_state(user, rules.account_state())
     values = {
         name: F.when(user.isNotNull(), updated[name]).otherwise(F.col(name))
         for name in rules.ACCOUNT_FIELDS
     }
-    updates = _applied(resolved, USER_UPDATE)
-    return lookup(accounts, updates, ("primary_email", "address")).withColumns(values).drop("user")
+    joined = lookup(accounts, updates.select("address", "user"), ("primary_email", "address"))
+    return joined.withColumns(values).drop("user")
 
 
 def apply_resolved(accounts: DataFrame, resolved: DataFrame) -> DataFrame:
     """The accounts after all creates and then all updates. Other columns are carried along."""
-    return apply_updates(apply_creates(accounts, resolved), resolved)
+    return apply_updates(apply_creates(accounts, resolved), _applied(resolved, USER_UPDATE))
 
 
 def next_accounts(accounts: DataFrame, creates: DataFrame, updates: DataFrame) -> DataFrame:

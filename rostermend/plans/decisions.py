@@ -16,7 +16,7 @@ from rostermend.plans.actions import COLUMNS, GROUP, USER_CREATE, USER_UPDATE
 from rostermend.plans.rules import TEXT_FIELDS, account_state, user_state
 from rostermend.plans.scope import addressed_accounts
 from rostermend.plans.users import BY_ADDRESS, create_payload, update_payload
-from rostermend.storage.scratch import materialize
+from rostermend.storage.scratch import materialize, materialize_all
 
 
 def crowded_addresses(accounts: DataFrame) -> CrowdedKeys:
@@ -86,6 +86,9 @@ def _counted(roster: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy("primary_email", *TEXT_FIELDS.values())
         .agg(F.count("*").alias("n_equal"))
     )
+    # Stored, the counts have a known size. Were Spark to find them small only after shuffling the
+    # roster, it would hand the one filled partition of a single hot address to a single task.
+    totals, versions = materialize_all(totals=totals, versions=versions)
     counted = lookup(lookup(roster, totals, BY_ADDRESS), versions, BY_ADDRESS, *TEXT_FIELDS.items())
 
     def kind(size: Column, is_suspended: bool, is_outdated: Column) -> Column:

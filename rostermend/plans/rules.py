@@ -53,11 +53,15 @@ def created_state(user: Column) -> Column:
     return _account_of(user, F.lit(False))
 
 
-def updated_state(user: Column, account: Column) -> Column:
-    """The directory reads the flag in any case, and keeps its own if it cannot read it."""
+def flag_as_read(user: Column) -> Column:
+    """The suspension that the directory reads from an update, in any case; null if it cannot."""
     flag = F.lower(user["suspended"])
-    is_suspended = F.when(flag == "on", True).when(flag == "off", False)
-    return _account_of(user, is_suspended.otherwise(account["is_suspended"]))
+    return F.when(flag == "on", True).when(flag == "off", False)
+
+
+def updated_state(user: Column, account: Column) -> Column:
+    """The directory keeps its own flag if it cannot read the new one."""
+    return _account_of(user, F.coalesce(flag_as_read(user), account["is_suspended"]))
 
 
 def _account_of(user: Column, is_suspended: Column) -> Column:

@@ -5,9 +5,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostermend.concurrency import run_together
 from rostermend.storage.filesystem import FileSystem
 
 _folders_of_scope: ContextVar[list[str]] = ContextVar("scratch folders")
@@ -32,6 +34,13 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(**labelled: DataFrame) -> list[DataFrame]:
+    """Materializes independent tables side by side, and returns them in the same order."""
+    spark = next(iter(labelled.values())).sparkSession
+    writes = (partial(materialize, rows, label) for label, rows in labelled.items())
+    return run_together(spark, *writes)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Removes the scratch folders made inside the block when it ends."""
