@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from rostermend import defaults
 from rostermend.catalog import all_queries, summary_of
 from rostermend.defaults import Scope
-from rostermend.jobs import grant_sync, planning
+from rostermend.jobs import applying, grant_sync, planning
 from rostermend.jobs.user_sync import UserSync
 from rostermend.models.account_links import score_account_links
 from rostermend.models.apply_failures import score_commands
 from rostermend.session import get_session
-from rostermend.sources.change_sets import pending_files
+from rostermend.sources.change_sets import pending_files, required_plan
 from rostermend.sources.exports import ExportError
 from rostermend.sources.formats import JSON_LAYOUTS, JSON_LINES
 from rostermend.storage.scratch import scratch_scope
 from rostermend.storage.stored_table import StoredTable
+from rostermend.storage.versions import VersionedFolder
 from rostermend.streaming.apply_failures import ApplyFailures
 from rostermend.streaming.export_ingest import ExportIngest
 from rostermend.streaming.feeds import read_feed
@@ -44,6 +45,8 @@ _SHARED_OPTIONS = {
     "--role": {"help": "the managed admin role"},
     "--root-unit": {"help": "the unit above the regions"},
     "--layout": {"default": JSON_LINES, "choices": JSON_LAYOUTS, "help": "of the JSON export"},
+    "--members": {"metavar": "PATH", "help": "a stored table; also synchronises the groups"},
+    "--stop-after": {"type": int, "metavar": "N", "help": "apply only N change sets"},
     "--output": {"metavar": "PATH", "help": "a new folder for the result as Parquet"},
 }
 _DESIRED = "the database's JSON export"
@@ -112,6 +115,30 @@ def _init_table(spark: SparkSession, options: Namespace) -> None:
     StoredTable(spark, options.table).start_from(options.parquet, SCHEMAS[options.kind])
 
 
+def _read_table(spark: SparkSession, options: Namespace) -> None:
+    """Show or copy the current rows of a stored table, such as a quarantine or a plan's report."""
+    _deliver(StoredTable(spark, options.table).read(), options.output)
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    """Print the old versions of a table, export or plan folder that may be removed."""
+    for folder in VersionedFolder(spark, options.folder).superseded():
+        print(folder)
+
+
+def _apply_users(spark: SparkSession, options: Namespace) -> None:
+    """Apply user change sets that were planned or reviewed earlier to the stored tables."""
+    members = StoredTable(spark, options.members) if options.members else None
+    plan, accounts = required_plan(spark, options.changes), StoredTable(spark, options.accounts)
+    applying.apply_user_plan(plan, accounts, members, Scope.of(spark).root_unit, options.stop_after)
+
+
+def _apply_grants(spark: SparkSession, options: Namespace) -> None:
+    """Apply admin change sets that were planned earlier to the stored grants."""
+    plan = required_plan(spark, options.changes)
+    applying.apply_grant_plan(plan, StoredTable(spark, options.grants))
+
+
 def _sync_users(spark: SparkSession, options: Namespace) -> None:
     """Run the user sync, or finish the one that stopped."""
     members = StoredTable(spark, options.members) if options.members else None
@@ -183,6 +210,7 @@ def _parser() -> ArgumentParser:
         return added
 
     _add_jobs(command)
+    _add_upkeep(command)
     _add_reports(command)
     listing = commands.add_parser("list", help="List the ready-made queries, or explain one.")
     listing.add_argument("name", nargs="?", choices=all_queries(), metavar="NAME")
@@ -196,15 +224,13 @@ def _add_jobs(command: Callable[..., ArgumentParser]) -> None:
     plan = command("plan-grants", _plan_grants, wanted=_DESIRED, held=_OBSERVED, output=_CHANGES)
     _add_shared(plan, "--role", "--layout")
 
-    command("pending", _pending, changes=_CHANGES)
+    apply = command("apply-users", _apply_users, changes=_CHANGES, accounts=_STORED)
+    _add_shared(apply, "--members", "--stop-after", "--root-unit")
 
-    init = command("init-table", _init_table, parquet="the first rows", table="the new table")
-    init.add_argument("kind", choices=("accounts", "members", "held_grants"))
+    command("apply-grants", _apply_grants, changes=_CHANGES, grants=_STORED)
 
     sync = command("sync-users", _sync_users, roster=_DESIRED, accounts=_STORED, work=_WORK)
-    sync.add_argument("--members", metavar="PATH", help=f"{_STORED}; also syncs the groups")
-    sync.add_argument("--stop-after", type=int, metavar="N", help="apply only N change sets")
-    _add_shared(sync, "--domain", "--layout", "--root-unit")
+    _add_shared(sync, "--members", "--stop-after", "--domain", "--layout", "--root-unit")
 
     sync = command("sync-grants", _sync_grants, wanted=_DESIRED, grants=_STORED, work=_WORK)
     _add_shared(sync, "--role", "--layout")
@@ -216,6 +242,14 @@ def _add_jobs(command: Callable[..., ArgumentParser]) -> None:
     _add_shared(stream, "--domain", "--role")
 
 
+def _add_upkeep(command: Callable[..., ArgumentParser]) -> None:
+    init = command("init-table", _init_table, parquet="the first rows", table="the new table")
+    init.add_argument("kind", choices=("accounts", "members", "held_grants"))
+    _add_shared(command("read-table", _read_table, table=_STORED), "--output")
+    command("pending", _pending, changes=_CHANGES)
+    command("superseded", _superseded, folder="a folder of numbered versions")
+
+
 def _add_reports(command: Callable[..., ArgumentParser]) -> None:
     day = {"type": _utc_midnight, "metavar": "YYYY-MM-DD"}
 

@@ -71,6 +71,8 @@ def fuzzy_account_matches(
     nearby = present(placed, new, "block")
     names = similar_texts(new, nearby, max_edits)
     pairs = paired(names, new.withColumnRenamed("text", "left_text"), "block", "left_text")
+    # Few names can stand for very many namesakes, so the rows are dealt out before they multiply.
+    pairs = pairs.repartition(roster.sparkSession.sparkContext.defaultParallelism, "email")
     pairs = paired(pairs, nearby.withColumnRenamed("text", "right_text"), "block", "right_text")
     return pairs.groupBy("email", "primary_email").agg(F.min("distance").alias("distance"))
 

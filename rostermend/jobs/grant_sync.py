@@ -6,16 +6,12 @@ Like the user sync it is finished after a stop by starting it again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostermend.jobs.applying import ADDED_BY, apply_grant_plan
 from rostermend.jobs.planning import export_grants, plan_grants
-from rostermend.operators.rows import stacked
-from rostermend.plans.actions import ADMIN_CREATE, schema_of
-from rostermend.plans.grants import new_grants
 from rostermend.sources import formats
-from rostermend.sources.change_sets import ChangePlan, read_changes, unfinished_plan
+from rostermend.sources.change_sets import ChangePlan, unfinished_plan
 from rostermend.storage.stored_table import StoredTable
 
-ADDED_BY = "added_by_plan"
-
 
 def sync_grants(
     wanted_export: str,
@@ -24,22 +20,13 @@ def sync_grants(
     role: str,
     layout: str = formats.JSON_LINES,
 ) -> ChangePlan:
-    """Adds the wanted grants of ``role`` to the stored grants of all roles.
-
-    Every added row names its plan in the column ``ADDED_BY``.
-    """
+    """Adds the wanted grants of ``role`` to the stored grants of all roles."""
     spark, plan_folder = grants.spark, f"{work_folder}/grant_changes"
-    held = grants.read()
     plan = unfinished_plan(spark, plan_folder)
     if plan is None:
-        held_export = export_grants(held, role, f"{work_folder}/grants_export")
+        held_export = export_grants(grants.read(), role, f"{work_folder}/grants_export")
         plan = plan_grants(spark, wanted_export, held_export, plan_folder, role, layout)
-    if pending := plan.pending(ADMIN_CREATE):
-        creates = read_changes(spark, plan_folder, ADMIN_CREATE, schema_of(ADMIN_CREATE))
-        added = new_grants(creates, held).withColumn(ADDED_BY, F.lit(plan.id))
-        grants.replace(stacked([held, added]))
-        plan.retire(pending)
-    plan.finish()
+    apply_grant_plan(plan, grants)
     return plan
 
 

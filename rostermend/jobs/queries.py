@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermend.concurrency import run_together
-from rostermend.jobs import backlog, convergence, grant_sync, planning, user_sync
+from rostermend.jobs import applying, backlog, convergence, grant_sync, planning
 from rostermend.jobs.suspension_guard import guard_updates
 from rostermend.jobs.user_sync import UserSync
 from rostermend.plans import decisions, users
@@ -128,7 +128,7 @@ def apply_user_changes(spark: SparkSession, data_dir: str, work_dir: str = "") -
     tables, work = Tables(spark, data_dir), work_dir or scratch_folder(spark, "apply-users")
     requests = decisions.decide(tables["roster"], tables.pupil_accounts())
     report = StoredTable(spark, f"{work}/outcomes")
-    return user_sync.apply_user_changes(requests, tables.stored("accounts", work), report)
+    return applying.apply_user_changes(requests, tables.stored("accounts", work), report)
 
 
 def sync_users(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:

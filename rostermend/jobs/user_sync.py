@@ -1,29 +1,23 @@
 """The nightly user sync: export, plan, create, update, and then synchronise the groups.
 
 All state is in the work folder and the stored tables, so a stopped run is finished by starting it
-again. A change set is retired only after its effect is stored, and applying one twice is harmless.
+again.
 """
 
-import logging
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rostermend.defaults import ROOT_UNIT
 from rostermend.functions.text import empties_to_null
+from rostermend.jobs.applying import apply_groups, apply_user_plan
 from rostermend.jobs.planning import export_accounts
 from rostermend.operators.rows import COPIES
-from rostermend.plans import groups
-from rostermend.plans.accounts import apply_resolved, as_requests, resolve_requests
-from rostermend.plans.actions import GROUP, USER_CREATE, USER_UPDATE
+from rostermend.plans.actions import USER_UPDATE
 from rostermend.plans.decisions import user_plans
 from rostermend.sources import exports, formats
-from rostermend.sources.change_sets import ChangePlan, ChangeSet, unfinished_plan, write_changes
-from rostermend.storage.scratch import materialize, scratch_scope
+from rostermend.sources.change_sets import ChangePlan, unfinished_plan, write_changes
+from rostermend.storage.scratch import scratch_scope
 from rostermend.storage.stored_table import StoredTable
 
-log = logging.getLogger(__name__)
-
 
 class UserSync:
     """Keeps one domain of a stored accounts table in line with the roster.
@@ -52,16 +46,15 @@ class UserSync:
     ) -> ChangePlan:
         """Finishes the run that was stopped or, if there is none, makes a new one.
 
-        ``stop_after`` ends the call after that many change sets, for a rollout in stages. The
-        plan's report ``outcomes`` tells what became of each address, skipped conflicts included.
+        ``stop_after`` ends the call after that many change sets, for a rollout in stages.
         """
         resumed = self.resume(stop_after)
-        return resumed or self._work_off(self._plan(roster_export, layout), stop_after)
+        return resumed or self._apply(self._plan(roster_export, layout), stop_after)
 
     def resume(self, stop_after: int | None = None) -> ChangePlan | None:
         """Goes on with the run that was stopped, from stored state alone. None if there is none."""
         plan = unfinished_plan(self._spark, self.plan_folder)
-        return plan and self._work_off(plan, stop_after)
+        return plan and self._apply(plan, stop_after)
 
     def current_accounts(self) -> DataFrame:
         """The stored accounts as the directory sees them: it keeps no empty strings."""
@@ -69,67 +62,20 @@ class UserSync:
 
     def export(self) -> str:
         """Replaces the snapshot of the domain's accounts and returns its folder."""
-        return export_accounts(self.current_accounts(), self.domain, self.export_folder)
+        return export_accounts(self.accounts.read(), self.domain, self.export_folder)
 
     def sync_groups(self, plan: ChangePlan) -> None:
-        """Brings the groups in the plan's files in line with the accounts as they are now.
-
-        Those files are never retired, so this stage can be repeated at any time.
-        """
-        members = self.members.read()
-        with scratch_scope(self._spark):
-            changes = groups.membership_changes(
-                plan.read(GROUP), self.current_accounts(), members, self.root_unit
-            )
-            changes = plan.report("membership_changes").replace(changes)
-        self.members.replace(groups.next_members(members, changes))
+        """Repeats the last stage, such as after a group was edited by hand."""
+        apply_groups(plan, self.accounts, self.members, self.root_unit)
 
     def _plan(self, roster_export: str, layout: str) -> ChangePlan:
         roster = exports.read_roster(self._spark, roster_export, layout)
         with scratch_scope(self._spark):
             plans = user_plans(roster, exports.read_accounts(self._spark, self.export()))
-            # One line updates every row of its address, so its repeats would add nothing.
+            # One line updates every row of its address, so counted repeats would add nothing.
             plans[USER_UPDATE] = plans[USER_UPDATE].drop(COPIES)
             return write_changes(plans, self.plan_folder)
 
-    def _work_off(self, plan: ChangePlan, stop_after: int | None) -> ChangePlan:
-        pending = plan.pending(USER_CREATE, USER_UPDATE)
-        due = pending[:stop_after]
-        if due:
-            self._apply(plan, due)
-            plan.retire(due)
-        if due == pending:
-            if self.members is not None:
-                self.sync_groups(plan)
-            plan.finish()
+    def _apply(self, plan: ChangePlan, stop_after: int | None) -> ChangePlan:
+        apply_user_plan(plan, self.accounts, self.members, self.root_unit, stop_after)
         return plan
-
-    def _apply(self, plan: ChangePlan, due: list[ChangeSet]) -> None:
-        """Stores the effect of the due change sets in one rewrite of the table.
-
-        Conflicts are judged over the whole plan, or they would depend on where a run stopped.
-        """
-        accounts = self.current_accounts()
-        requests = as_requests(plan.read(USER_CREATE), plan.read(USER_UPDATE))
-        resolved = resolve_requests(requests, accounts)
-        outcomes = plan.report("outcomes")
-        with scratch_scope(self._spark):
-            # The first verdicts are the ones to keep: later, what this run created already exists.
-            if outcomes.exists():
-                resolved = materialize(resolved, "outcomes")
-            else:
-                resolved = outcomes.replace(resolved)
-            names = [f"{found.action}/{found.region_key}" for found in due]
-            is_due = F.concat_ws("/", "action", "region_key").isin(names)
-            self.accounts.replace(apply_resolved(accounts, resolved.where(is_due)))
-        log.info("applied %d change sets; see %s for skipped conflicts", len(due), outcomes.root)
-
-
-def apply_user_changes(
-    requests: DataFrame, accounts: StoredTable, report: StoredTable
-) -> DataFrame:
-    """Upserts requested creates and updates into the table and reports each address's outcome."""
-    before = accounts.read()
-    resolved = report.replace(resolve_requests(requests, before))
-    accounts.replace(apply_resolved(before, resolved))
-    return resolved.select("action", "address", "n_rows", "outcome")

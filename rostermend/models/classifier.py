@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermend.concurrency import run_together
+from rostermend.operators.rows import stacked
 from rostermend.storage.scratch import materialize
 from rostermend.storage.versions import VersionedFolder
 
@@ -30,14 +31,16 @@ def evidence(flags: Mapping[str, Column]) -> Column:
     return F.array(*(flag.eqNullSafe(True) for flag in flags.values())).alias("evidence")
 
 
-def train(cases: DataFrame, n_flags: int) -> LogisticRegressionModel:
-    """Fits the labelled cases."""
+def train(counted: DataFrame, n_flags: int) -> LogisticRegressionModel:
+    """Fits cases that are counted by their ``evidence`` and numeric ``label``."""
     # One case of each kind without any evidence keeps the odds finite if a kind never occurs.
-    prior = cases.sparkSession.range(2).select(
-        F.array_repeat(F.lit(False), n_flags).alias("evidence"), (F.col("id") == 1).alias("label")
+    prior = counted.sparkSession.range(0, 2, 1, 1).select(
+        F.array_repeat(F.lit(False), n_flags).alias("evidence"),
+        F.col("id").cast("double").alias("label"),
+        F.lit(1).alias("count"),
     )
-    counted = _counted(cases.select("evidence", "label").unionByName(prior), "evidence")
-    ordered = counted.repartition(1).sortWithinPartitions("evidence", "label")
+    # The number of flags bounds these rows, whatever the number of cases.
+    ordered = stacked([counted, prior]).coalesce(1).sortWithinPartitions(*prior.columns)
     learner = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-4)
     return learner.fit(_with_features(ordered))
 
@@ -48,9 +51,8 @@ def score(model: LogisticRegressionModel, cases: DataFrame) -> DataFrame:
     return model.transform(_with_features(cases)).select(*cases.columns, probability.alias("score"))
 
 
-def quality(scored: DataFrame) -> dict[str, Any]:
+def quality(model: LogisticRegressionModel, counted: DataFrame) -> dict[str, Any]:
     """The numbers of true and false labels and, given both, the area under the ROC curve."""
-    counted = _counted(scored, "score")
     totals = dict(counted.groupBy("label").sum("count").collect())
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="score", weightCol="count", numBins=0
@@ -58,7 +60,7 @@ def quality(scored: DataFrame) -> dict[str, Any]:
     return {
         "n_true": totals.get(1.0, 0),
         "n_false": totals.get(0.0, 0),
-        "area_under_roc": evaluator.evaluate(counted) if len(totals) == 2 else None,
+        "area_under_roc": evaluator.evaluate(score(model, counted)) if len(totals) == 2 else None,
     }
 
 
@@ -68,14 +70,18 @@ def train_and_score(
     """Scores the held-out cases by a model of the others, which is stored with its quality."""
     spark = cases.sparkSession
     cases = materialize(cases, "cases")
-    model = train(cases.where(~is_held_out), len(flags))
-    scored = score(model, cases.where(is_held_out))
+    labelled = cases.withColumn("label", F.col("label").cast("double")).dropna(subset="label")
+    by_case = is_held_out.alias("is_held_out"), "evidence", "label"
+    counted = materialize(labelled.groupBy(*by_case).count(), "case-counts")
+    model = train(counted.where(~F.col("is_held_out")), len(flags))
     with VersionedFolder(spark, folder).publishing(flags=flags) as version:
         version.notes["held_out"], _ = run_together(
-            spark, lambda: quality(scored), lambda: model.save(f"{version.path}/model")
+            spark,
+            lambda: quality(model, counted.where("is_held_out")),
+            lambda: model.save(f"{version.path}/model"),
         )
     log.info("stored the model in %s; held out: %s", version.path, version.notes["held_out"])
-    return scored
+    return score(model, cases.where(is_held_out))
 
 
 def load_model(spark: SparkSession, folder: str) -> tuple[LogisticRegressionModel, dict[str, Any]]:
@@ -94,10 +100,5 @@ def score_by_stored_model(cases: DataFrame, flags: list[str], folder: str) -> Da
     return score(model, cases)
 
 
-def _counted(cases: DataFrame, by: str) -> DataFrame:
-    labelled = cases.where(F.col("label").isNotNull())
-    return labelled.groupBy(by, F.col("label").cast("double").alias("label")).count()
-
-
 def _with_features(cases: DataFrame) -> DataFrame:
     return cases.withColumn("features", array_to_vector(F.col("evidence").cast("array<double>")))

@@ -160,6 +160,13 @@ def current_plan(spark: SparkSession, output: str) -> ChangePlan | None:
     return ChangePlan(spark, version) if version else None
 
 
+def required_plan(spark: SparkSession, output: str) -> ChangePlan:
+    plan = current_plan(spark, output)
+    if plan is None:
+        raise FileNotFoundError(f"no plan is stored in {output}")
+    return plan
+
+
 def unfinished_plan(spark: SparkSession, output: str) -> ChangePlan | None:
     """The plan of a run that stopped while applying it, if there is one."""
     plan = current_plan(spark, output)
@@ -190,9 +197,7 @@ def pending_files(spark: SparkSession, output: str) -> Iterator[tuple[str, str]]
 
     This is what a tool outside Spark needs, so a local path comes without its scheme.
     """
-    plan = current_plan(spark, output)
-    if plan is None:
-        raise FileNotFoundError(f"no plan is stored in {output}")
+    plan = required_plan(spark, output)
     for action in plan.actions:
         rows = read_changes(spark, output, action, plan.schema(action))
         for (address,) in sorted(rows.select(F.input_file_name()).distinct().collect()):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rostermend.sources import formats
-from rostermend.sources.formats import JSON_LINES, ExportFormat
+from rostermend.sources.formats import JSON_COLUMNS, JSON_LINES, ExportFormat
 from rostermend.sources.raw_files import OK, accepted_records, check_files, scan_files
 from rostermend.storage.versions import VersionedFolder
 
@@ -80,8 +80,12 @@ def _read_json_lines(spark: SparkSession, path: str, export: ExportFormat) -> Da
     texts = spark.read.options(**options).schema(schema).json(path)
     # An absent field reads as null. One complete record proves that none is absent; only an export
     # without any is scanned for the names it uses.
-    if texts.dropna(subset=export.required).isEmpty() and not texts.isEmpty():
+    complete = texts.select(*export.required).dropna().first()
+    if complete is None and not texts.isEmpty():
         _require_fields(export, path, spark.read.options(**options).json(path).columns)
+    # A column-keyed file on one line would pass for a single record whose values are objects.
+    if complete is not None and all(value[:1] + value[-1:] == "{}" for value in complete):
+        raise ExportError(f"the {export.source} export in {path} has the layout {JSON_COLUMNS}")
     return texts.select(*(export.typed(name, F.col(name)) for name in export.columns))
 
 

@@ -61,7 +61,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     Use ``materialize`` for the result of a join: Spark does not split hot keys in a cached plan.
     """
     try:
-        yield rows.persist()
+        # Filled first, so that writes which start together do not each compute the rows.
+        rows.persist().write.format("noop").mode("append").save()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -3,7 +3,8 @@
 Every write goes to a new numbered subfolder and ends by adding a marker file to it. The highest
 marked version is the folder's content. A reader therefore never sees half a write, a stopped writer
 leaves the earlier content in force, and a job can read the very table that it is replacing.
-Superseded versions are left to the storage's retention rules. One writer at a time is assumed.
+Nothing is deleted here: ``superseded`` tells a retention job what it may remove. One writer at a
+time is assumed.
 """
 
 import json
@@ -50,6 +51,18 @@ class VersionedFolder:
     def current(self) -> Version | None:
         return next(self.published(), None)
 
+    def superseded(self) -> list[str]:
+        """The older subfolders that hold nothing of the current content.
+
+        A version keeps those that its note ``parts`` names, or all if it notes that it ``adds``.
+        """
+        current = self.current()
+        if current is None or current.notes.get("adds"):
+            return []
+        needed = {name for name, _ in current.notes.get("parts", [])}
+        older = (name for name in self._names() if name < current.name and name not in needed)
+        return sorted(f"{self.root}/{name}" for name in older)
+
     @contextmanager
     def publishing(self, **notes: Any) -> Iterator[Version]:
         """Yields a new version to fill. It comes into force, with its notes, if the block ends."""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rostermend.functions.text import region_key
 from rostermend.history.commands import is_ok
 from rostermend.storage.stored_table import StoredTable
-from rostermend.streaming.feeds import StreamJob
+from rostermend.streaming.feeds import StreamJob, first_deliveries
 
 WINDOW = "10 minutes"
 LARGEST_SHARE = Fraction(1, 5)
@@ -26,9 +26,9 @@ class ApplyFailures(StreamJob):
         return StoredTable(self.spark, f"{self.folder}/windows", merge=_latest_counts)
 
     def start(self, log: DataFrame) -> StreamingQuery:
+        entries = log.select("entry_id", "logged_at", "status", region_key().alias("region_key"))
         windows = (
-            log.select("entry_id", "logged_at", "status", region_key().alias("region_key"))
-            .dropDuplicates(["entry_id"])
+            first_deliveries(entries, "entry_id")
             .groupBy(F.window("logged_at", WINDOW)["start"].alias("window_start"), "region_key")
             .agg(F.count("*").alias("n_commands"), F.count_if(~is_ok()).alias("n_not_ok"))
         )

@@ -2,7 +2,10 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +36,21 @@ def backfill_feed(tables: Tables, table: str, n_batches: int = BACKFILL_BATCHES)
     return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / n_batches))
 
 
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """The stream without redeliveries, however late. The state store remembers every id.
+
+    Unlike an aggregate, dropping duplicates from a stream shuffles every row, so a flood of copies
+    would reach one task. Each task therefore first drops the copies within its own Arrow batches.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column], return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([id_column])
+
+
 class StreamJob(ABC):
     """A streaming job that lives in ``folder``.
 

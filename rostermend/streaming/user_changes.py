@@ -13,7 +13,7 @@ from rostermend.plans.rules import USER_FIELDS
 from rostermend.plans.users import create_payload, update_payload
 from rostermend.sources.change_sets import current_plan, read_appended_changes, write_changes
 from rostermend.storage.scratch import materialize, scratch_scope
-from rostermend.streaming.feeds import StreamJob
+from rostermend.streaming.feeds import StreamJob, first_deliveries
 
 _PAYLOADS = {USER_CREATE: create_payload, USER_UPDATE: update_payload}
 
@@ -37,7 +37,7 @@ class UserChanges(StreamJob):
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         upserts = changes.where((F.col("op") == "upsert") & is_filled("region"))
-        return self._run(create_payload(upserts, "change_id").dropDuplicates(["change_id"]))
+        return self._run(first_deliveries(create_payload(upserts, "change_id"), "change_id"))
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
@@ -54,7 +54,7 @@ class UserChanges(StreamJob):
                 action: payload(decided.where(F.col("action") == action), "change_id")
                 for action, payload in _PAYLOADS.items()
             }
-            write_changes(plans, self.output, batch_id=batch_id)
+            write_changes(plans, self.output, batch_id=batch_id, adds=True)
 
     def result(self) -> DataFrame:
         creates, updates = (

@@ -6,6 +6,7 @@ import pytest
 
 from rostermend import defaults
 from rostermend.cli import main
+from rostermend.jobs.applying import ADDED_BY
 from rostermend.sources import formats
 from rostermend.sources.change_sets import ChangeSet, current_plan, write_changes
 from rostermend.sources.exports import write_export
@@ -20,7 +21,7 @@ def run(*words, **paths):
     return main([*words, *(f"--{name}={path}" for name, path in paths.items())])
 
 
-def test_planning_from_files_writes_the_change_sets(spark, folder):
+def test_change_sets_are_planned_from_files_and_applied_later(spark, folder):
     records = [dict(zip(formats.WANTED_GRANTS.columns, row)) for row in school.WANTED_GRANTS]
     wanted, held = Path(folder, "wanted.json"), Path(folder, "held.csv")
     wanted.write_text(json.dumps(records))
@@ -30,6 +31,13 @@ def test_planning_from_files_writes_the_change_sets(spark, folder):
     written = current_plan(spark, output).written
     assert [found[1:] for found in written] == [("north", 5), ("south", 1)]
 
+    grants = StoredTable(spark, f"{folder}/grants")
+    grants.replace(frame(spark, "held_grants", school.HELD_GRANTS))
+    assert run("apply-grants", changes=output, grants=grants.root) == 0
+    assert run("read-table", table=grants.root, output=f"{folder}/copy") == 0
+    added = spark.read.parquet(f"{folder}/copy").dropna(subset=ADDED_BY)
+    assert column(added, "assignee") == ["eli@staff.example"]
+
 
 def test_pending_files_are_printed_in_order_as_paths_that_open(spark, folder, capsys):
     rows = frame(spark, "region string", [("North",), ("../50% Süd",), ("South",)])

@@ -45,6 +45,12 @@ def test_a_cut_off_json_export_fails(spark, tmp_path, folder, layout):
         exports.read_roster(spark, folder, layout).collect()
 
 
+def test_a_column_keyed_export_is_not_taken_for_one_json_line(spark, tmp_path, folder):
+    (tmp_path / "roster.json").write_text(as_json(RECORDS, formats.JSON_COLUMNS))
+    with pytest.raises(ExportError, match="json_columns"):
+        exports.read_roster(spark, folder, formats.JSON_LINES)
+
+
 def test_csv_columns_are_bound_by_name_and_kept_as_text(spark, tmp_path, folder):
     (tmp_path / "accounts.csv").write_bytes(
         "\ufeffsuspended,name.familyName,id,orgUnitPath,name.givenName,primaryEmail\r\n"

@@ -9,7 +9,8 @@ from rostermend.concurrency import run_together
 from rostermend.operators.rows import latest_per_key
 from rostermend.storage.scratch import materialize, scratch_folder, scratch_scope
 from rostermend.storage.stored_table import StoredTable
-from tests.support import bag, column, frame
+from rostermend.storage.versions import VersionedFolder
+from tests.support import Stop, bag, column, frame
 
 
 def folders_of(rows):
@@ -69,3 +70,16 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
+def test_only_versions_that_hold_no_current_rows_are_superseded(spark, folder):
+    table, versions = StoredTable(spark, folder), VersionedFolder(spark, folder)
+    for _ in range(2):
+        table.replace(spark.range(1))
+    table.append(spark.range(1, 2))
+    with pytest.raises(Stop), versions.publishing() as unfinished:
+        Path(unfinished.path).mkdir()
+        raise Stop
+    assert versions.superseded() == [f"{folder}/v00000001"]
+    versions.publish_notes(adds=True)
+    assert versions.superseded() == []

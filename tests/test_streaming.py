@@ -98,3 +98,14 @@ def test_a_backfill_comes_in_several_batches_and_is_complete(spark, awkward_tabl
     sizes = [progress["numInputRows"] for progress in query.recentProgress]
     assert len(sizes) == 3
     assert sum(sizes) == tables["roster_changes"].count()
+
+
+def test_a_flood_of_redeliveries_is_thinned_before_the_shuffle_and_counted_once(spark, folder):
+    entries = [{"entry_id": number, "logged_at": NOON} for number in [1, 2, *[3] * 30_000]]
+    deliver(folder, "apply_log", entries)
+    job = ApplyFailures(spark, f"{folder}/job")
+    query = job.start(read_feed(spark, f"{folder}/landing/apply_log", "apply_log", 1))
+    query.awaitTermination()
+    assert column(job.result(), "n_commands") == [3]
+    (dropping,) = (step for step in query.lastProgress.stateOperators if step.numRowsTotal == 3)
+    assert dropping.customMetrics["numDroppedDuplicateRows"] < 10

@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from rostermend.jobs import grant_sync, planning
+from rostermend.jobs.applying import apply_user_changes, apply_user_plan
 from rostermend.jobs.suspension_guard import guard_updates
-from rostermend.jobs.user_sync import UserSync, apply_user_changes
+from rostermend.jobs.user_sync import UserSync
 from rostermend.plans import decisions
 from rostermend.plans.actions import ADMIN_CREATE, GROUP, USER_CREATE, USER_UPDATE, schema_of
 from rostermend.sources import formats
@@ -174,3 +175,9 @@ def test_the_guard_holds_a_region_only_above_a_tenth(spark, folder):
     passed, held = (current_plan(spark, f"{folder}/{name}") for name in ("passed", "held"))
     assert names(passed.read(USER_UPDATE), "primary_email") == "North0 back"
     assert names(held.read(USER_UPDATE), "primary_email") == "South0 South1"
+
+    table = stored(spark, folder, "accounts", accounts)
+    apply_user_plan(passed, table)
+    assert names(table.read().where("is_suspended"), "primary_email") == "North0"
+    apply_user_plan(held, table)
+    assert names(table.read().where("is_suspended"), "primary_email") == "North0 South0 South1"
