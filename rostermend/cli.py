@@ -6,7 +6,9 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timezone
+from typing import Any
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +19,16 @@ from rostermend.jobs import applying, grant_sync, planning
 from rostermend.jobs.user_sync import UserSync
 from rostermend.models.account_links import score_account_links
 from rostermend.models.apply_failures import score_commands
-from rostermend.session import get_session
+from rostermend.session import configured, get_session
 from rostermend.sources.change_sets import pending_files, required_plan
 from rostermend.sources.exports import ExportError
 from rostermend.sources.formats import JSON_LAYOUTS, JSON_LINES
 from rostermend.storage.scratch import scratch_scope
-from rostermend.storage.stored_table import StoredTable
+from rostermend.storage.stored_table import StoredTable, UnmergedTableError
 from rostermend.storage.versions import VersionedFolder
 from rostermend.streaming.apply_failures import ApplyFailures
 from rostermend.streaming.export_ingest import ExportIngest
-from rostermend.streaming.feeds import read_feed
+from rostermend.streaming.feeds import StreamJob, read_feed
 from rostermend.streaming.roster_state import RosterState
 from rostermend.streaming.unapplied_changes import UnappliedChanges
 from rostermend.streaming.user_changes import UserChanges
@@ -64,6 +66,11 @@ class UsageError(ValueError):
     """Options that are fine one by one do not go together."""
 
 
+# Faults of the input, which are reported in one line instead of a traceback.
+_INPUT_ERRORS = (ExportError, FileNotFoundError, UnmergedTableError, UsageError)
+_INPUT_CONDITIONS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS", "USER_RAISED_EXCEPTION")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     if options.command == "list":
@@ -72,13 +79,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rostermend").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or get_session()
-    for name, setting in defaults.SETTINGS.items():
-        if value := getattr(options, name, None):
-            spark.conf.set(setting, value)
+    chosen = {key: getattr(options, name, None) for name, key in defaults.SETTINGS.items()}
+    scope = {key: value for key, value in chosen.items() if value}
     try:
-        with scratch_scope(spark):
+        with configured(spark, scope), scratch_scope(spark):
             options.run(spark, options)
-    except (ExportError, FileNotFoundError, UsageError) as error:
+    except (*_INPUT_ERRORS, PySparkException) as error:
+        if isinstance(error, PySparkException) and error.getCondition() not in _INPUT_CONDITIONS:
+            raise
         print(f"rostermend: {error}", file=sys.stderr)
         return 1
     return 0
@@ -155,14 +163,25 @@ def _sync_grants(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job."""
-    tables, kind = Tables(spark, options.tables), STREAMS[options.job]
-    settings = {"interval": options.interval}
+    tables = Tables(spark, options.tables)
+    job = _stream_job(options.job, tables, options.work, interval=options.interval)
+    feeds = (read_feed(spark, tables.path(name), name, options.batch_files) for name in job.FEEDS)
+    job.start(*feeds).awaitTermination()
+
+
+def _read_stream(spark: SparkSession, options: Namespace) -> None:
+    """Show or copy what a streaming job has stored so far, whether or not it is running."""
+    job = _stream_job(options.job, Tables(spark, options.tables), options.work)
+    _deliver(job.result(), options.output)
+
+
+def _stream_job(name: str, tables: Tables, folder: str, **settings: Any) -> StreamJob:
+    kind = STREAMS[name]
     if kind is UserChanges:
         settings["accounts"] = tables.pupil_accounts()
     if kind is ExportIngest:
         settings["role"] = tables.role
-    feeds = (read_feed(spark, tables.path(name), name, options.batch_files) for name in kind.FEEDS)
-    kind(spark, options.work, **settings).start(*feeds).awaitTermination()
+    return kind(tables.spark, folder, **settings)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -246,6 +265,9 @@ def _add_upkeep(command: Callable[..., ArgumentParser]) -> None:
     init = command("init-table", _init_table, parquet="the first rows", table="the new table")
     init.add_argument("kind", choices=("accounts", "members", "held_grants"))
     _add_shared(command("read-table", _read_table, table=_STORED), "--output")
+    result = command("read-stream", _read_stream, tables=_TABLES, work=_WORK)
+    result.add_argument("job", choices=STREAMS)
+    _add_shared(result, "--output")
     command("pending", _pending, changes=_CHANGES)
     command("superseded", _superseded, folder="a folder of numbered versions")
 

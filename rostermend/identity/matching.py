@@ -10,6 +10,7 @@ from rostermend.operators.graphs import connected_components
 from rostermend.operators.joins import lookup, missing, paired, present
 from rostermend.operators.similarity import similar_texts
 from rostermend.plans.users import user_creates
+from rostermend.session import task_count
 from rostermend.storage.scratch import materialize, materialize_all
 
 MAX_EDITS = 2
@@ -72,7 +73,7 @@ def fuzzy_account_matches(
     names = similar_texts(new, nearby, max_edits)
     pairs = paired(names, new.withColumnRenamed("text", "left_text"), "block", "left_text")
     # Few names can stand for very many namesakes, so the rows are dealt out before they multiply.
-    pairs = pairs.repartition(roster.sparkSession.sparkContext.defaultParallelism, "email")
+    pairs = pairs.repartition(task_count(roster.sparkSession), "email")
     pairs = paired(pairs, nearby.withColumnRenamed("text", "right_text"), "block", "right_text")
     return pairs.groupBy("email", "primary_email").agg(F.min("distance").alias("distance"))
 

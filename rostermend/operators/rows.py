@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rostermend.session import task_count
+
 COPIES = "n_copies"
 
 _COPIES_PER_CHUNK = 100_000
@@ -26,7 +28,7 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), copies - 1, chunk)))
     size = F.least(copies - F.col("_done"), chunk).cast("int")
     return (
-        chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        chunks.repartition(task_count(rows.sparkSession))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
         .drop(COPIES, "_done", "_copy")
     )

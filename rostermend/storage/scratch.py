@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rostermend.concurrency import run_together
+from rostermend.session import is_local
 from rostermend.storage.filesystem import FileSystem
 
 _folders_of_scope: ContextVar[list[str]] = ContextVar("scratch folders")
@@ -73,7 +74,7 @@ def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rostermend-"))
     return context.getCheckpointDir()

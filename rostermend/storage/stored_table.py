@@ -13,6 +13,10 @@ from rostermend.storage.versions import Version, VersionedFolder
 _PARTS_PER_LEVEL = 7
 
 
+class UnmergedTableError(ValueError):
+    """A keyed table was opened without the rule that tells its current rows from outdated ones."""
+
+
 class _Part(NamedTuple):
     """A folder of Parquet files, and how many compactions its rows have been through."""
 
@@ -21,23 +25,14 @@ class _Part(NamedTuple):
 
 
 class StoredTable:
-    """A table in a versioned folder: readable at all times and changed in single steps.
+    """A table in a versioned folder: readable at all times and changed in single steps."""
 
-    ``merge`` makes it a keyed table. It reduces rows to one per key and is applied on reading, so
-    an upsert only has to append the rows that changed. It must give the same result however the
-    rows are grouped, ordered or repeated.
-    """
+    IS_KEYED = False
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self._folder = VersionedFolder(spark, root)
-        self._merge = merge
 
     def exists(self) -> bool:
         return self._folder.current() is not None
@@ -51,7 +46,9 @@ class StoredTable:
         version = self._folder.current()
         if version is None:
             raise FileNotFoundError(f"no table is stored in {self.root}")
-        return self._merge(self._scan(version, _parts(version)))
+        if version.notes.get("is_keyed") and not self.IS_KEYED:
+            raise UnmergedTableError(f"only the stream that keeps {self.root} can read it")
+        return self._scan(version, _parts(version))
 
     def start_empty(self, schema: StructType) -> "StoredTable":
         """Makes the table readable before it has rows. One that is already stored stays."""
@@ -88,12 +85,13 @@ class StoredTable:
             folded = [part for part in kept if part.level == level]
             rows = rows.unionByName(self._scan(version, folded))
             kept, level = [part for part in kept if part.level != level], level + 1
-        self._write(self._merge(rows), kept, level, notes)
+        self._write(rows, kept, level, notes)
 
     def _write(
         self, rows: DataFrame, kept: Sequence[_Part], level: int, notes: dict[str, Any]
     ) -> Version:
-        with self._folder.publishing(schema=rows.schema.jsonValue(), **notes) as version:
+        notes = {**notes, "schema": rows.schema.jsonValue(), "is_keyed": self.IS_KEYED}
+        with self._folder.publishing(**notes) as version:
             rows.write.parquet(version.path)
             version.notes["parts"] = [*kept, _Part(version.name, level)]
         return version
@@ -106,6 +104,32 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+class KeyedTable(StoredTable):
+    """A table in which appending a row upserts it, so that a change never rewrites the rest.
+
+    ``merge`` reduces rows to one per key and is applied on writing and on reading. It must give the
+    same result however the rows are grouped, ordered or repeated.
+    """
+
+    IS_KEYED = True
+
+    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, root)
+        self._merge = merge
+
+    def read(self) -> DataFrame:
+        return self._merge(self.read_unmerged())
+
+    def read_unmerged(self) -> DataFrame:
+        """The rows as appended, for a caller that aggregates them anyway."""
+        return super().read()
+
+    def _write(
+        self, rows: DataFrame, kept: Sequence[_Part], level: int, notes: dict[str, Any]
+    ) -> Version:
+        return super()._write(self._merge(rows), kept, level, notes)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a place without files reads as."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

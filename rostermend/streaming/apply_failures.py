@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rostermend.functions.text import region_key
 from rostermend.history.commands import is_ok
-from rostermend.storage.stored_table import StoredTable
+from rostermend.storage.stored_table import KeyedTable
 from rostermend.streaming.feeds import StreamJob, first_deliveries
 
 WINDOW = "10 minutes"
@@ -22,8 +22,8 @@ class ApplyFailures(StreamJob):
     FEEDS = ("apply_log",)
 
     @cached_property
-    def table(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/windows", merge=_latest_counts)
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/windows", merge=_latest_counts)
 
     def start(self, log: DataFrame) -> StreamingQuery:
         entries = log.select("entry_id", "logged_at", "status", region_key().alias("region_key"))

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rostermend.session import SHUFFLE_PARTITIONS, configured, task_count
 from rostermend.storage.scratch import scratch_folder
 from rostermend.tables import SCHEMAS, Tables
 
@@ -78,10 +79,12 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def _run(self, stream: DataFrame, mode: str = "append") -> StreamingQuery:
-        return (
+        writer = (
             stream.writeStream.foreachBatch(self.store_batch)
             .outputMode(mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**self._trigger)
-            .start()
         )
+        # The first start fixes the number of state stores, and Spark never merges empty ones.
+        with configured(self.spark, {SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
+            return writer.start()

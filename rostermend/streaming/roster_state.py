@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rostermend.history.roster_edits import deciding_edits, surviving
 from rostermend.plans.rules import USER_FIELDS
-from rostermend.storage.stored_table import StoredTable
+from rostermend.storage.stored_table import KeyedTable
 from rostermend.streaming.feeds import StreamJob
 
 _VALUES = ("op", *USER_FIELDS, "region", "group_email")
@@ -23,8 +23,8 @@ class RosterState(StreamJob):
     FEEDS = ("roster_changes",)
 
     @cached_property
-    def table(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/users", merge=_last_edits)
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/users", merge=_last_edits)
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         edits = changes.select(*_COLUMNS)

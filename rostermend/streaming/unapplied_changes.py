@@ -20,12 +20,13 @@ from rostermend.history.roster_edits import addressed_upserts
 from rostermend.operators.joins import lookup
 from rostermend.operators.rows import stacked
 from rostermend.storage.scratch import cached
-from rostermend.storage.stored_table import StoredTable
+from rostermend.storage.stored_table import KeyedTable
 from rostermend.streaming.feeds import StreamJob
 
 DEADLINE = timedelta(hours=48)
 
 _EDIT = ("change_id", "email", "region", "received_at", "address", "slot")
+_SPAN = ("address", "slot", "first_at", "last_at")
 
 
 class UnappliedChanges(StreamJob):
@@ -34,12 +35,12 @@ class UnappliedChanges(StreamJob):
     FEEDS = ("roster_changes", "apply_log")
 
     @cached_property
-    def spans(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/accepted", merge=_widest_spans)
+    def spans(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/accepted", merge=_widest_spans)
 
     @cached_property
-    def edits(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/unserved", merge=_ever_served)
+    def edits(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/unserved", merge=_ever_served)
 
     def start(self, changes: DataFrame, log: DataFrame) -> StreamingQuery:
         edits = addressed_upserts(changes).withColumns(
@@ -62,10 +63,10 @@ class UnappliedChanges(StreamJob):
             first, last = batch.agg(F.min("slot"), F.max("slot")).first()
             if first is None:
                 return
-            self.spans.append(_widest_spans(batch.where(~is_edit)))
+            self.spans.append(batch.where(~is_edit).select(*_SPAN))
             # Only stored rows near the batch's times can matter, and the scans skip the rest.
             waiting = self._unserved().where(F.col("slot").between(first - 1, last))
-            spans = self.spans.read().where(F.col("slot").between(first - 1, last + 1))
+            spans = self.spans.read_unmerged().where(F.col("slot").between(first - 1, last + 1))
             edits = [
                 batch.where(is_edit).select(*_EDIT, F.lit(True).alias("is_new")),
                 waiting.withColumn("is_new", F.lit(False)),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rostermend.functions.text import is_filled, region_key
+from rostermend.operators.crowding import CrowdedKeys
 from rostermend.operators.joins import present
 from rostermend.plans.accounts import as_requests
 from rostermend.plans.actions import USER_CREATE, USER_UPDATE, schema_of
@@ -33,9 +34,10 @@ class UserChanges(StreamJob):
         super().__init__(spark, folder, interval)
         self.accounts = accounts
         self.output = f"{folder}/changes"
-        self._crowds = crowded_addresses(accounts)
+        self._crowds: CrowdedKeys | None = None
 
     def start(self, changes: DataFrame) -> StreamingQuery:
+        self._crowds = crowded_addresses(self.accounts)
         upserts = changes.where((F.col("op") == "upsert") & is_filled("region"))
         return self._run(first_deliveries(create_payload(upserts, "change_id"), "change_id"))
 

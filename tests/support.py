@@ -1,7 +1,6 @@
 """Moving small tables between Python and Spark."""
 
 from collections import Counter
-from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -59,18 +58,3 @@ def column(rows, name):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def configured(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -8,6 +8,7 @@ from rostermend import defaults
 from rostermend.catalog import all_queries, summary_of
 from rostermend.cli import main
 from rostermend.jobs.applying import ADDED_BY
+from rostermend.session import configured
 from rostermend.sources import formats
 from rostermend.sources.change_sets import ChangeSet, current_plan, write_changes
 from rostermend.sources.exports import write_export
@@ -15,7 +16,7 @@ from rostermend.storage.stored_table import StoredTable
 from rostermend.streaming.roster_state import RosterState
 from rostermend.tables import Tables
 from tests import school
-from tests.support import arrow_table, bag, column, configured, frame
+from tests.support import arrow_table, bag, column, frame
 
 
 def run(*words, **paths):
@@ -59,6 +60,18 @@ def test_a_faulty_export_is_reported_without_a_traceback(spark, folder, capsys):
     assert "lacks name.givenName" in capsys.readouterr().err
 
 
+def test_an_absent_or_cut_off_export_is_reported_without_a_traceback(spark, folder, capsys):
+    wanted, held = Path(folder, "wanted.json"), Path(folder, "held.csv")
+    held.write_text("assignedToUser,orgUnit\n")
+    paths = {"wanted": wanted, "held": held, "output": f"{folder}/changes"}
+    assert run("plan-grants", "--layout=json_array", **paths) == 1
+    assert "Path does not exist" in capsys.readouterr().err
+    # A made-up export that breaks off.
+    wanted.write_text('[{"user": ')
+    assert run("plan-grants", "--layout=json_array", **paths) == 1
+    assert "not well-formed json_array" in capsys.readouterr().err
+
+
 def test_stored_tables_are_started_and_synchronised(spark, folder):
     start = {
         "accounts": school.ACCOUNTS,
@@ -83,7 +96,12 @@ def test_stored_tables_are_started_and_synchronised(spark, folder):
 def test_a_stream_catches_up_with_its_folder(spark, small_tables, folder):
     Tables(spark, small_tables)["roster_changes"].write.parquet(f"{folder}/roster_changes.parquet")
     assert run("stream", "roster-state", tables=folder, work=f"{folder}/job") == 0
-    assert not RosterState(spark, f"{folder}/job").result().isEmpty()
+    result = bag(RosterState(spark, f"{folder}/job").result())
+    assert result
+    paths = {"tables": folder, "work": f"{folder}/job", "output": f"{folder}/copy"}
+    assert run("read-stream", "roster-state", **paths) == 0
+    assert bag(spark.read.parquet(paths["output"])) == result
+    assert run("read-table", table=f"{folder}/job/users") == 1
 
 
 def test_queries_are_listed_and_run(spark, small_tables, folder, capsys):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rostermend.concurrency import run_together
 from rostermend.operators.rows import latest_per_key
+from rostermend.session import SHUFFLE_PARTITIONS, task_count
 from rostermend.storage.scratch import materialize, scratch_folder, scratch_scope
-from rostermend.storage.stored_table import StoredTable
+from rostermend.storage.stored_table import KeyedTable, StoredTable, UnmergedTableError
 from rostermend.storage.versions import VersionedFolder
 from tests.support import Stop, bag, column, frame
 
@@ -48,12 +49,14 @@ def test_reading_a_table_that_was_never_stored_fails(spark, folder):
 
 
 def test_upserts_merge_by_key_and_are_compacted(spark, folder):
-    table = StoredTable(spark, folder, merge=lambda rows: latest_per_key(rows, ["key"], ["at"]))
+    table = KeyedTable(spark, folder, merge=lambda rows: latest_per_key(rows, ["key"], ["at"]))
     for step in range(10):
         table.append(frame(spark, "key int, at int", [(step % 3, step), (10 + step, step)]))
     singles = [(10 + step, step) for step in range(10)]
     assert bag(table.read()) == bag([(0, 9), (1, 7), (2, 8), *singles])
     assert len(folders_of(table.read())) == 3
+    with pytest.raises(UnmergedTableError):
+        StoredTable(spark, folder).read()
 
 
 def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
@@ -83,3 +86,8 @@ def test_only_versions_that_hold_no_current_rows_are_superseded(spark, folder):
     assert versions.superseded() == [f"{folder}/v00000001"]
     versions.publish_notes(adds=True)
     assert versions.superseded() == []
+
+
+def test_a_cluster_whose_executors_have_not_joined_yet_still_gets_many_tasks():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    assert task_count(SimpleNamespace(conf={SHUFFLE_PARTITIONS: "90"}, sparkContext=context)) == 90
