@@ -72,6 +72,7 @@ _INPUT_CONDITIONS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS", "USER_RAISED_EXCEP
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Runs one command and returns the exit status."""
     options = _parser().parse_args(argv)
     if options.command == "list":
         _list_queries(options.name)

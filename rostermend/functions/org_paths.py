@@ -16,6 +16,7 @@ def region_unit(region: ColumnOrName, root_unit: str) -> Column:
 
 
 def covers(unit: ColumnOrName, path: ColumnOrName) -> Column:
+    """True if the path is the unit or lies below it."""
     unit, path = as_column(unit), as_column(path)
     prefix = F.when(unit == "/", unit).otherwise(F.concat(unit, F.lit("/")))
     return (path == unit) | path.startswith(prefix)

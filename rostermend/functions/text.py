@@ -57,6 +57,7 @@ def differs(left: Column, right: Column) -> Column:
 
 
 def any_differs(pairs: Iterable[tuple[Column, Column]]) -> Column:
+    """True if ``differs`` holds for some pair. Never null."""
     return reduce(or_, (differs(left, right) for left, right in pairs))
 
 

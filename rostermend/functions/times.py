@@ -22,6 +22,7 @@ def utc_hour(instant: ColumnOrName) -> Column:
 
 
 def utc_monday(instant: ColumnOrName) -> Column:
+    """The date on which the instant's week began."""
     return F.trunc(utc_date(instant), "week")
 
 

@@ -22,10 +22,12 @@ QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
 def is_ok() -> Column:
+    """The directory accepted the command. One without an answer is neither ok nor failed."""
     return F.col("status").eqNullSafe("ok")
 
 
 def has_failed() -> Column:
+    """The directory rejected the command."""
     return F.col("status").eqNullSafe("failed")
 
 

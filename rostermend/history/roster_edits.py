@@ -16,6 +16,7 @@ EDIT_ORDER = ("changed_at", "change_id")
 
 
 def addressed_upserts(changes: DataFrame) -> DataFrame:
+    """The edits that give some address a new row, redeliveries included."""
     return changes.where((F.col("op") == "upsert") & is_filled("email"))
 
 

@@ -39,6 +39,7 @@ class ExportCalendar:
 
 
 def last_export(snapshots: DataFrame) -> date | None:
+    """The date of the newest export, or None for an empty archive."""
     return snapshots.agg(F.max("exported_on")).first()[0]
 
 

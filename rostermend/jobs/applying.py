@@ -13,7 +13,7 @@ from rostermend.defaults import ROOT_UNIT
 from rostermend.functions.text import empties_to_null
 from rostermend.operators.rows import stacked
 from rostermend.plans import groups
-from rostermend.plans.accounts import apply_resolved, as_requests, resolve_requests
+from rostermend.plans.accounts import CONFLICT, apply_resolved, as_requests, resolve_requests
 from rostermend.plans.actions import ADMIN_CREATE, GROUP, USER_CREATE, USER_UPDATE, schema_of
 from rostermend.plans.grants import new_grants
 from rostermend.sources.change_sets import ChangePlan, ChangeSet
@@ -102,7 +102,13 @@ def _store_user_changes(plan: ChangePlan, due: list[ChangeSet], accounts: Stored
             resolved = materialize(resolved, "outcomes")
         else:
             resolved = outcomes.replace(resolved)
+            _warn_of_conflicts(outcomes)
         names = [f"{found.action}/{found.region_key}" for found in due]
         is_due = F.concat_ws("/", "action", "region_key").isin(names)
         accounts.replace(apply_resolved(before, resolved.where(is_due)))
-    log.info("applied %d change sets; see %s for skipped conflicts", len(due), outcomes.root)
+    log.info("applied %d change sets", len(due))
+
+
+def _warn_of_conflicts(outcomes: StoredTable) -> None:
+    if n_conflicts := outcomes.read().where(F.col("outcome") == CONFLICT).count():
+        log.warning("the requests for %d addresses disagree; see %s", n_conflicts, outcomes.root)

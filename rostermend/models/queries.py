@@ -62,6 +62,6 @@ def detect_unusual_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each run departed from each region's usual volume and mix.
 
     One row per run and region. Where one ``is_unusual``, its ``reasons`` tell a bad export (a
-    surge, many creates) from an outage (a slump, many failures or unanswered commands).
+    surge, many creates) from trouble at the directory (an outage, unanswered commands, a slump).
     """
     return unusual_runs.detect_unusual_runs(Tables(spark, data_dir)["apply_log"])

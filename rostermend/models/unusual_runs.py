@@ -1,9 +1,13 @@
 """Runs that depart from what is usual for a region, and so hint at a bad export or an outage.
 
-Four counts are watched per run and region: commands, creates, failures and unanswered commands.
+Five counts are watched per run and region: commands, creates, failures, unanswered commands and the
+directory's own errors, which are so rare that they show an outage even where failures are common.
+
 Each is compared with the region's median rate, so the unusual runs do not bend the baseline. The
 difference is taken between square roots, which gives counts of any size about the same noise
-(Anscombe, 1948), and is divided by the region's own robust spread, but never by less than chance.
+(Anscombe, 1948), and is divided by the region's own robust spread. That is zero for rare events, so
+it is never taken to be less than chance, nor than the spread of all regions, which shows how they
+clump.
 
 Everything after the first aggregate works on one row per run and region.
 """
@@ -26,9 +30,12 @@ SIGNALS = {
     "n_creates": ("many_creates", "few_creates"),
     "n_failed": ("many_failures", None),
     "n_unanswered": ("many_unanswered", None),
+    "n_backend_errors": ("outage", None),
 }
 
+# From the median and the ninth decile of absolute normal errors to their standard deviation.
 _MAD_TO_DEVIATION = 1.4826
+_DECILE_TO_DEVIATION = 0.608
 _CELL = ("run_id", "run_date", "region_key")
 
 
@@ -65,8 +72,9 @@ def detect_unusual_runs(log: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 
 def _counts(log: DataFrame) -> DataFrame:
+    day = utc_date("logged_at").alias("day")
     counts = (
-        distinct_entries(log, "run_id", "action", "status", utc_date("logged_at").alias("day"))
+        distinct_entries(log, "run_id", "action", "status", "error_code", day)
         .groupBy("run_id", "region_key")
         .agg(
             F.min("day").alias("day"),
@@ -74,6 +82,7 @@ def _counts(log: DataFrame) -> DataFrame:
             F.count_if(F.col("action") == USER_CREATE).alias("n_creates"),
             F.count_if(has_failed()).alias("n_failed"),
             F.count_if(~has_failed() & ~is_ok()).alias("n_unanswered"),
+            F.count_if(F.col("error_code") == "backend").alias("n_backend_errors"),
         )
     )
     return materialize(counts, "run-counts")
@@ -112,9 +121,11 @@ def _with_departures(signals: DataFrame) -> DataFrame:
         return 2 * F.sqrt(F.col(count) + 3 / 8)
 
     usual_rate = usual(F.try_divide("observed", "exposure"))
-    spread = F.greatest(_MAD_TO_DEVIATION * usual(F.abs("residual")), F.lit(1.0))
-    return (
-        signals.withColumn("expected", usual_rate * F.col("exposure"))
-        .withColumn("residual", steadied("observed") - steadied("expected"))
-        .withColumn("departure", F.col("residual") / spread)
+    expected = signals.withColumn("expected", usual_rate * F.col("exposure"))
+    residuals = expected.withColumn("residual", steadied("observed") - steadied("expected"))
+    residuals, size = materialize(residuals, "residuals"), F.abs("residual")
+    pooled = residuals.groupBy("signal").agg(F.percentile(size, 0.9).alias("ninth_decile"))
+    spread = F.greatest(
+        _MAD_TO_DEVIATION * usual(size), _DECILE_TO_DEVIATION * F.col("ninth_decile"), F.lit(1.0)
     )
+    return lookup(residuals, pooled, "signal").withColumn("departure", F.col("residual") / spread)

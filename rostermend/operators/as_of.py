@@ -1,4 +1,4 @@
-"""A forward as-of join that forms no pairs and splits a hot key by time."""
+"""A forward as-of join whose work stays linear however many rows and events one key has."""
 
 from datetime import timedelta
 
@@ -6,35 +6,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostermend.functions.times import time_slot
-from rostermend.operators.rows import stacked
+from rostermend.operators.crowding import CrowdedKeys
+from rostermend.operators.joins import lookup
+from rostermend.operators.rows import distinct_keys, stacked
 
+# A key with up to this many events hands all of them to each of its rows.
+MOST_LISTED_EVENTS = 64
 SLOT = timedelta(minutes=1)
 
 
 def with_next_event(rows: DataFrame, events: DataFrame, key: str, at: str, name: str) -> DataFrame:
     """Adds as ``name`` the time of the first event of the row's ``key`` at or after its time.
 
-    Both tables have the columns ``key`` and ``at``. They are sorted together within one key and
-    one short slot of time, so a key's rows spread over all its slots. Each slot is first handed
-    the earliest event of the later slots, which a window over one row per slot finds.
+    Both tables have the columns ``key`` and ``at``, without nulls.
     """
-    slot = time_slot(at, SLOT)
-    asking = rows.withColumns({"_slot": slot, "_asks": F.lit(True)})
-    answers = events.select(key, at).distinct().withColumns({"_slot": slot, name: F.col(at)})
-    slots = stacked([asking, answers]).groupBy(key, "_slot").agg(F.min(name).alias(name))
+
+    def from_lists(rows: DataFrame, events: DataFrame) -> DataFrame:
+        lists = events.groupBy(key).agg(F.collect_list(at).alias(name))
+        first = F.array_min(F.filter(name, lambda time: time >= F.col(at)))
+        return lookup(rows, lists, key).withColumn(name, first)
+
+    def by_sorting(rows: DataFrame, events: DataFrame) -> DataFrame:
+        instants = (distinct_keys(side, key, at).toDF("key", "at") for side in (rows, events))
+        return lookup(rows, _next_events(*instants).toDF(key, at, name), key, at)
+
+    crowds = CrowdedKeys(events, key, MOST_LISTED_EVENTS)
+    return stacked(crowds.join(rows, events, key, from_lists, by_sorting))
+
+
+def _next_events(asked: DataFrame, happened: DataFrame) -> DataFrame:
+    """The ``next`` event for each distinct ``key`` and instant ``at`` that is asked about.
+
+    Questions and events are sorted together within one key and one short slot of time, so a key
+    spreads over all its slots. Each slot is first handed the earliest event of the later slots,
+    which a window over one row per slot finds.
+    """
+    sides = [asked.withColumn("asks", F.lit(True)), happened.withColumn("next", F.col("at"))]
+    instants = stacked(sides).withColumn("slot", time_slot("at", SLOT))
+    slots = instants.groupBy("key", "slot").agg(F.min("next").alias("next"))
     # Both windows run backwards in time, because only a growing frame is computed incrementally.
     later_slots = (
-        Window.partitionBy(key).orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("key").orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
     )
-    handed_on = slots.withColumn(name, F.min(name).over(later_slots)).dropna(subset=name)
+    handed_on = slots.withColumn("next", F.min("next").over(later_slots)).dropna(subset="next")
     from_then_on = (
-        Window.partitionBy(key, "_slot")
-        .orderBy(F.desc_nulls_first(at), F.asc_nulls_first("_asks"))
+        Window.partitionBy("key", "slot")
+        .orderBy(F.desc_nulls_first("at"), F.asc_nulls_first("asks"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        stacked([asking, answers, handed_on])
-        .withColumn(name, F.min(name).over(from_then_on))
-        .where("_asks")
-        .select(*rows.columns, name)
+        stacked([instants, handed_on])
+        .withColumn("next", F.min("next").over(from_then_on))
+        .where("asks")
+        .select("key", "at", "next")
     )

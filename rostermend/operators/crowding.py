@@ -20,14 +20,14 @@ Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class CrowdedKeys:
-    """The values of ``key`` that ``observed`` holds more than ``MOST_ORDINARY_ROWS`` times.
+    """The values of ``key`` that ``observed`` holds more than ``most_rows`` times.
 
     Finding them takes one pass over the key column. They stay in a table, however many there are.
     """
 
-    def __init__(self, observed: DataFrame, key: str):
+    def __init__(self, observed: DataFrame, key: str, most_rows: int = MOST_ORDINARY_ROWS):
         counted = observed.groupBy(key).count()
-        crowded = counted.where(F.col("count") > MOST_ORDINARY_ROWS).select(key)
+        crowded = counted.where(F.col("count") > most_rows).select(key)
         self._key = key
         self._table = None if crowded.isEmpty() else materialize(crowded, "crowded-keys")
 
@@ -40,7 +40,9 @@ class CrowdedKeys:
         """
         if self._table is None:
             return [ordinary(desired, observed)]
+        # Spark splits no join whose partitions the next one reuses. Wrapped keys prevent that.
+        ours, theirs = ((F.array(key), F.array(self._key)) for key in (on, self._key))
         return [
-            way(keep(desired, self._table, (on, self._key)), keep(observed, self._table, self._key))
+            way(keep(desired, self._table, ours), keep(observed, self._table, theirs))
             for way, keep in ((ordinary, missing), (crowded, present))
         ]

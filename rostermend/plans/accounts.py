@@ -99,6 +99,7 @@ def next_accounts(accounts: DataFrame, creates: DataFrame, updates: DataFrame) -
 
 
 def with_requests_applied(accounts: DataFrame, requests: DataFrame) -> DataFrame:
+    """``next_accounts`` for creates and updates that come in one table with an ``action``."""
     resolved = materialize(resolve_requests(requests, accounts), "resolved-requests")
     return apply_resolved(accounts, resolved)
 

@@ -34,4 +34,5 @@ COLUMNS = {
 
 
 def schema_of(action: str) -> StructType:
+    """The schema to read an action's files by. Everything is text."""
     return StructType([StructField(name, StringType()) for name in COLUMNS[action]])

@@ -22,6 +22,7 @@ _MEMBERSHIP = ("group_email", "member_email")
 
 
 def lowered_members(members: DataFrame) -> DataFrame:
+    """The memberships with both addresses in lower case, as the directory compares them."""
     return members.withColumns({name: F.lower(name) for name in _MEMBERSHIP})
 
 

@@ -16,10 +16,12 @@ ACCOUNT_FIELDS = (*TEXT_FIELDS.values(), "is_suspended")
 
 
 def user_state() -> Column:
+    """The compared columns of a roster row, as a struct."""
     return F.struct(*USER_FIELDS)
 
 
 def account_state() -> Column:
+    """The compared columns of an account row, as a struct. Structs take two nulls to be equal."""
     return F.struct(*ACCOUNT_FIELDS)
 
 
@@ -50,6 +52,7 @@ def needs_update(user: Column, account: Column) -> Column:
 
 
 def created_state(user: Column) -> Column:
+    """A new account has the user's names and unit and is not suspended."""
     return _account_of(user, F.lit(False))
 
 

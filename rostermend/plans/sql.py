@@ -6,6 +6,7 @@ MANAGED = "managed AS (FROM held_grants WHERE role = 'Reset Student PW')"
 
 
 def covers(unit: str, path: str) -> str:
+    """The condition that one expression's unit covers another's path."""
     return f"""({path} = {unit} OR starts_with({path}, {unit} || '/')
         OR ({unit} = '/' AND starts_with({path}, '/')))"""
 

@@ -68,6 +68,7 @@ def group_targets(roster: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def create_payload(users: DataFrame, *extra: str) -> DataFrame:
+    """What the directory needs to open an account, and the region to file it under."""
     return users.select(*COLUMNS[USER_CREATE], *extra)
 
 

@@ -124,10 +124,15 @@ def count_changes(plans: Mapping[str, DataFrame], by: str = "region") -> DataFra
 def route(rows: DataFrame, by: str = "region") -> DataFrame:
     """The rows that have a region, gathered by the ``region_key`` of their folder.
 
-    Rebalancing gives a small region one file and spreads a large one over many tasks.
+    Rebalancing gives a small region one file and spreads a large one over many tasks. Counted rows
+    are expanded, but not gathered again: copies compress so well that all would go to one task.
     """
     keyed = rows.where(is_filled(by)).withColumn("region_key", _folder_key(F.lower(by)))
-    return keyed.hint("rebalance", "region_key")
+    is_single = copies_of(rows) == 1
+    gathered = keyed.where(is_single).drop(COPIES).hint("rebalance", "region_key")
+    if COPIES not in rows.columns:
+        return gathered
+    return stacked([gathered, expand_copies(keyed.where(~is_single))])
 
 
 def write_changes(
@@ -156,11 +161,13 @@ def write_changes(
 
 
 def current_plan(spark: SparkSession, output: str) -> ChangePlan | None:
+    """The last completely written plan in ``output``, if there is one."""
     version = VersionedFolder(spark, output).current()
     return ChangePlan(spark, version) if version else None
 
 
 def required_plan(spark: SparkSession, output: str) -> ChangePlan:
+    """``current_plan`` for a caller that cannot go on without one."""
     plan = current_plan(spark, output)
     if plan is None:
         raise FileNotFoundError(f"no plan is stored in {output}")
@@ -213,8 +220,7 @@ def read_appended_changes(
 
 
 def _write_action(rows: DataFrame, by: str, folder: str) -> None:
-    lines = expand_copies(rows) if COPIES in rows.columns else rows
-    route(lines, by).write.options(**CSV_WRITING).partitionBy("region_key").csv(folder)
+    route(rows, by).write.options(**CSV_WRITING).partitionBy("region_key").csv(folder)
 
 
 def _read_folders(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:

@@ -82,6 +82,7 @@ def check_files(files: DataFrame, formats: Sequence[ExportFormat] = EXPORT_FORMA
 
 
 def rejected_files(checked: DataFrame) -> DataFrame:
+    """The files that are not ok, with their status, reason and content."""
     return checked.where(F.col("status") != OK).drop("names", "records", "n_records")
 
 

@@ -63,7 +63,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """
     try:
         # Filled first, so that writes which start together do not each compute the rows.
-        rows.persist().write.format("noop").mode("append").save()
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

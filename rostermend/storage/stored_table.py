@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rostermend.operators.rows import stacked
 from rostermend.storage.filesystem import FileSystem
 from rostermend.storage.versions import Version, VersionedFolder
 
@@ -23,6 +24,11 @@ class _Part(NamedTuple):
     folder: str
     level: int = 0
 
+    @property
+    def is_borrowed(self) -> bool:
+        """True for the outside data that a table was started from."""
+        return "/" in self.folder
+
 
 class StoredTable:
     """A table in a versioned folder: readable at all times and changed in single steps."""
@@ -76,14 +82,17 @@ class StoredTable:
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Adds ``rows`` as a new part.
 
-        A full level of parts is folded into it, which keeps both the number of parts and the
+        Outside data that the table was started from is folded into it, so that the table then owns
+        all its rows. So is a full level of parts, which keeps both the number of parts and the
         number of times a row is rewritten logarithmic in the number of appends.
         """
         version = self._folder.current()
         kept, level = _parts(version) if version else [], 0
+        if any(part.is_borrowed for part in kept):
+            rows, kept = stacked([rows, self._scan(version, kept)]), []
         while sum(part.level == level for part in kept) >= _PARTS_PER_LEVEL:
             folded = [part for part in kept if part.level == level]
-            rows = rows.unionByName(self._scan(version, folded))
+            rows = stacked([rows, self._scan(version, folded)])
             kept, level = [part for part in kept if part.level != level], level + 1
         self._write(rows, kept, level, notes)
 
@@ -98,7 +107,9 @@ class StoredTable:
 
     def _scan(self, version: Version, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType.fromJson(version.notes["schema"])
-        paths = [name if "/" in name else f"{version.root}/{name}" for name, _ in parts]
+        paths = [
+            part.folder if part.is_borrowed else f"{version.root}/{part.folder}" for part in parts
+        ]
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -23,6 +23,8 @@ _MARKER = "_published.json"
 
 @dataclass(frozen=True)
 class Version:
+    """One numbered subfolder, and the ``notes`` that its marker holds."""
+
     root: str
     number: int
     notes: dict[str, Any]
@@ -37,6 +39,8 @@ class Version:
 
 
 class VersionedFolder:
+    """The versions below ``root``, which need not exist yet."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)

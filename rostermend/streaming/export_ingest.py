@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rostermend.concurrency import run_together
-from rostermend.operators.rows import stacked
+from rostermend.operators.rows import spread, stacked
 from rostermend.sources.formats import EXPORT_FORMATS
 from rostermend.sources.raw_files import OK, accepted_records, check_files, rejected_files
-from rostermend.storage.scratch import cached
+from rostermend.storage.scratch import materialize, scratch_scope
 from rostermend.storage.stored_table import StoredTable
 from rostermend.streaming.feeds import StreamJob
 
@@ -37,16 +37,16 @@ class ExportIngest(StreamJob):
         return {name: StoredTable(self.spark, f"{self.folder}/{name}") for name in names}
 
     def start(self, files: DataFrame) -> StreamingQuery:
-        checked = check_files(files)
-        for name, rows in self._by_table(checked).items():
+        for name, rows in self._by_table(check_files(files)).items():
             self.tables[name].start_empty(rows.schema)
-        return self._run(checked)
+        return self._run(files)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with scratch_scope(self.spark):
+            checked = materialize(check_files(spread(batch)), "checked-files")
             appends = [
                 partial(self.tables[name].append, rows, batch_id=batch_id)
-                for name, rows in self._by_table(batch).items()
+                for name, rows in self._by_table(checked).items()
                 if self.tables[name].note("batch_id", -1) < batch_id
             ]
             run_together(self.spark, *appends)

@@ -14,6 +14,7 @@ from rostermend.storage.scratch import scratch_folder
 from rostermend.tables import SCHEMAS, Tables
 
 BACKFILL_BATCHES = 3
+MOST_BACKFILL_FILES = 10_000
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -24,7 +25,7 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 
 def backfill_feed(tables: Tables, table: str, n_batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """A whole stored table as a stream of about ``n_batches`` batches.
+    """A whole stored table as a stream of about ``n_batches`` batches, or more if it is huge.
 
     A table with enough files is read where it lies. A smaller one is first cut into more files.
     """
@@ -34,7 +35,8 @@ def backfill_feed(tables: Tables, table: str, n_batches: int = BACKFILL_BATCHES)
         folder = scratch_folder(spark, f"{table}-feed")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / n_batches))
+    files_per_batch = min(math.ceil(len(rows.inputFiles()) / n_batches), MOST_BACKFILL_FILES)
+    return read_feed(spark, folder, table, files_per_batch)
 
 
 def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:

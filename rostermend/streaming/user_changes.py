@@ -51,7 +51,8 @@ class UserChanges(StreamJob):
             # While the batch is small, this scans the accounts without shuffling them.
             named = present(self.accounts, edits, ("primary_email", "email"))
             due = decide(edits, named, self._crowds).dropna(subset="action")
-            decided = materialize(due.select(*edits.columns, "action").distinct(), "decided-edits")
+            once = due.select(*edits.columns, "action").dropDuplicates(["change_id"])
+            decided = materialize(once, "decided-edits")
             plans = {
                 action: payload(decided.where(F.col("action") == action), "change_id")
                 for action, payload in _PAYLOADS.items()

@@ -94,6 +94,9 @@ def write_crowded_tables(folder, seed):
         tables["accounts"].append((address, *dice.account()))
         edit = (number, "upsert", dice.instant(), dice.instant(), address, None, *dice.user())
         tables["roster_changes"].append(edit)
+    for number in range(1000, 1100):
+        command = ("user_update", "North", CROWDED_ADDRESSES[0], "/", "ok", None, 1)
+        tables["apply_log"].append((number, 0, dice.instant(), *command))
     # Plain copies: of an account in sync, of one to rename and of one that is left alone.
     for name, given, flag in [("same", "Ann", "off"), ("old", "An", "off"), ("gone", "An", "on")]:
         address, unit = f"{name}@s.example", "/Students/North"
@@ -102,6 +105,16 @@ def write_crowded_tables(folder, seed):
     return write_tables(folder, tables)
 
 
+def write_long_archive(folder, seed):
+    """More exports than are pivoted or fit one word of a bit mask, and one without any unit."""
+    dice = Dice(seed)
+    days = [EXPORT_DATES[0] + timedelta(number) for number in range(130)]
+    addresses = (dice.address(4, may_be_null=False) for _ in range(900))
+    archive = [(address, dice.choice(days[:-1]), *dice.account()) for address in addresses]
+    archive.append(("p0@s.example", days[-1], None, None, None, None))
+    return write_tables(folder, {**awkward_rows(dice), "account_snapshots": archive})
+
+
 def write_tables(folder, tables):
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), f"{folder}/{name}.parquet")

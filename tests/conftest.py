@@ -4,7 +4,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from rostermend.session import local_session
-from tests.awkward_tables import write_awkward_tables, write_crowded_tables
+from tests.awkward_tables import write_awkward_tables, write_crowded_tables, write_long_archive
 
 settings.register_profile(
     "spark",
@@ -51,6 +51,11 @@ def crowded_tables(tmp_path_factory):
     return write_crowded_tables(tmp_path_factory.mktemp("crowded"), seed=2)
 
 
+@pytest.fixture(scope="session")
+def long_archive(tmp_path_factory):
+    return write_long_archive(tmp_path_factory.mktemp("archive"), seed=3)
+
+
 @pytest.fixture(params=["sample_tables", "awkward_tables"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

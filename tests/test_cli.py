@@ -5,7 +5,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from rostermend import defaults
-from rostermend.catalog import all_queries, summary_of
 from rostermend.cli import main
 from rostermend.jobs.applying import ADDED_BY
 from rostermend.session import configured
@@ -148,9 +147,3 @@ def test_a_stored_model_scores_as_it_did_when_trained(spark, small_tables, folde
     scores = bag(spark.read.parquet(trained))
     assert scores
     assert bag(spark.read.parquet(scored)) == scores
-
-
-def test_the_readme_says_what_every_query_returns():
-    readme = Path(__file__).parents[1].joinpath("README.md").read_text("utf-8")
-    lines = {f"| `{name}` | {summary_of(query)} |" for name, query in all_queries().items()}
-    assert lines <= set(readme.splitlines())

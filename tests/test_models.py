@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -127,3 +128,11 @@ def test_unusual_runs_account_for_every_entry_once(spark, data_dir):
     assert sum(row.n_commands for row in found) == len(entries)
     assert len({(row.run_id, row.region_key) for row in found}) == len(found)
     assert all(row.score >= 0 for row in found)
+
+
+def test_the_run_with_most_errors_of_the_directory_is_the_only_outage(spark, sample_tables):
+    log = read_rows(sample_tables, "apply_log")
+    errors = Counter(row["run_id"] for row in log if row["error_code"] == "backend")
+    found = queries.detect_unusual_runs(spark, sample_tables)
+    outages = found.where(F.col("reasons").contains("outage"))
+    assert set(column(outages, "run_id")) == {max(errors, key=errors.get)}

@@ -82,11 +82,12 @@ def test_the_latest_row_is_taken_whole(spark):
     assert bag(latest_per_key(rows, ["key"], ["at"])) == bag([(None, 1, 2), ("x", 2, 0)])
 
 
-def test_the_next_event_is_found_in_the_same_slot_or_any_later_one(spark):
+@pytest.mark.parametrize("happenings", [("abd", 60), ("aaaaaaabd", 120)], ids=["few", "crowded"])
+def test_the_next_event_is_found_in_the_same_slot_or_any_later_one(spark, happenings):
     dice, start = random.Random(2), datetime(1969, 12, 31, 23, 50, tzinfo=timezone.utc)
     rows, events = (
         [(dice.choice(keys), start + timedelta(seconds=20 * dice.randrange(90))) for _ in range(n)]
-        for keys, n in (("abc", 150), ("abd", 60))
+        for keys, n in (("abc", 150), happenings)
     )
 
     def first_from(key, at):

@@ -43,6 +43,14 @@ def test_starting_from_parquet_neither_changes_it_nor_resets_a_table(spark, fold
     assert column(spark.read.parquet(f"{folder}/given"), "id") == [0, 1]
 
 
+def test_a_table_owns_all_its_rows_after_the_first_append(spark, folder):
+    spark.range(2).write.parquet(f"{folder}/given")
+    table = StoredTable(spark, f"{folder}/table").start_from(f"{folder}/given", "id bigint")
+    table.append(spark.range(2, 3))
+    assert column(table.read(), "id") == [0, 1, 2]
+    assert {part.parent for part in folders_of(table.read())} == {Path(table.root)}
+
+
 def test_reading_a_table_that_was_never_stored_fails(spark, folder):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, folder).read()
