@@ -106,13 +106,13 @@ def orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.orphan_accounts(tables["roster"], tables.pupil_accounts(), tables["members"])
 
 
-def sample_creates_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_creates_for_review(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable sample of each region's planned new accounts.
 
     Up to twenty addresses per region for a person to look over, beside the region's ``n_planned``.
     """
     tables = Tables(spark, data_dir)
-    return users.sample_creates(tables["roster"], tables.pupil_accounts())
+    return users.sample_creates(tables["roster"], tables.pupil_accounts(), seed=seed)
 
 
 def initial_password_risks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import inspect
 import logging
+import re
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timezone
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +61,12 @@ _STORED = "a stored table"
 _TABLES = "the folder with one <name>.parquet per input table"
 
 # The parameters that only some queries have, and the options that set them.
-_QUERY_OPTIONS = {"work_dir": "--work", "region": "--region", "held_out_from": "--held-out-from"}
+_QUERY_OPTIONS = {
+    "work_dir": "--work",
+    "region": "--region",
+    "seed": "--seed",
+    "held_out_from": "--held-out-from",
+}
 
 
 class UsageError(ValueError):
@@ -68,7 +75,9 @@ class UsageError(ValueError):
 
 # Faults of the input, which are reported in one line instead of a traceback.
 _INPUT_ERRORS = (ExportError, FileNotFoundError, UnmergedTableError, UsageError)
-_INPUT_CONDITIONS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS", "USER_RAISED_EXCEPTION")
+_INPUT_CONDITIONS = re.compile(
+    r"\[(PATH_NOT_FOUND|PATH_ALREADY_EXISTS|FAILED_READ_FILE|USER_RAISED_EXCEPTION)\b.*"
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -85,14 +94,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with configured(spark, scope), scratch_scope(spark):
             options.run(spark, options)
-    except (*_INPUT_ERRORS, PySparkException) as error:
-        if isinstance(error, PySparkException) and error.getCondition() not in _INPUT_CONDITIONS:
-            raise
-        print(f"rostermend: {error}", file=sys.stderr)
-        return 1
+    except _INPUT_ERRORS as error:
+        return _refuse(str(error))
+    except (PySparkException, Py4JJavaError) as error:
+        if fault := _INPUT_CONDITIONS.search(str(error)):
+            return _refuse(fault[0])
+        raise
     return 0
 
 
+def _refuse(reason: str) -> int:
+    print(f"rostermend: {reason}", file=sys.stderr)
+    return 1
+
+
 def _list_queries(name: str | None) -> None:
     queries = all_queries()
     if name:
@@ -280,6 +295,7 @@ def _add_reports(command: Callable[..., ArgumentParser]) -> None:
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the command list")
     query.add_argument("--work", dest="work_dir", metavar="PATH", help="keep what it stores here")
     query.add_argument("--region", help="the region to fetch")
+    query.add_argument("--seed", type=int, help="draw another sample")
     query.add_argument("--held-out-from", help="the first day that a model only scores", **day)
     _add_shared(query, "--output", "--domain", "--role", "--root-unit")
 

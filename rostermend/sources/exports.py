@@ -1,21 +1,27 @@
 """Reading and writing whole exports. A missing field or broken JSON fails the job.
 
 Values are read as text, so passwords keep their leading zeros and a name such as ``NA`` stays a
-name. A path may be a file, a folder, a glob, or a folder that ``write_export`` maintains. To set
-bad files aside and carry on, use :mod:`rostermend.sources.raw_files` instead.
+name. A path may be a file, a folder, a glob, or a folder that ``write_export`` maintains.
+
+These are Spark's own readers, which cope with large files but ignore any text after a complete JSON
+value. To judge many smaller files strictly and set the bad ones aside, use
+:mod:`rostermend.sources.raw_files` instead.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
+from rostermend.operators.rows import stacked
 from rostermend.sources import formats
 from rostermend.sources.formats import JSON_COLUMNS, JSON_LINES, ExportFormat
-from rostermend.sources.raw_files import OK, accepted_records, check_files, scan_files
 from rostermend.storage.versions import VersionedFolder
 
+_BY_LABEL = MapType(StringType(), StringType())
+
 
 class ExportError(ValueError):
     """An export cannot be planned from."""
@@ -66,27 +72,48 @@ def _read_csv(spark: SparkSession, path: str, export: ExportFormat, **defaults:
 def _read_json(spark: SparkSession, path: str, export: ExportFormat, layout: str) -> DataFrame:
     if layout not in export.layouts:
         raise ValueError(f"layout must be one of {', '.join(export.layouts)}, not {layout}")
-    if layout == JSON_LINES:
-        return _read_json_lines(spark, _current(spark, path), export)
-    checked = check_files(scan_files(spark, path, export, layout), [export])
-    refusal = F.raise_error(F.format_string("cannot read %s: %s", "file_id", "reason"))
-    records = F.when(F.col("status") == OK, F.col("records")).otherwise(refusal)
-    return accepted_records(checked.withColumn("records", records), export).drop("file_id")
-
-
-def _read_json_lines(spark: SparkSession, path: str, export: ExportFormat) -> DataFrame:
-    options = {**formats.STRICT_JSON, "mode": "FAILFAST"}
-    schema = StructType([StructField(name, StringType()) for name in export.columns])
-    texts = spark.read.options(**options).schema(schema).json(path)
+    options = {**formats.STRICT_JSON, "mode": "FAILFAST", "multiLine": layout != JSON_LINES}
+    read = _read_json_columns if layout == JSON_COLUMNS else _read_json_records
+    texts = read(spark, _current(spark, path), export, options)
+    return texts.select(*(export.typed(name, F.col(name)) for name in export.columns))
+
+
+def _read_json_records(
+    spark: SparkSession, path: str, export: ExportFormat, options: Mapping[str, Any]
+) -> DataFrame:
+    texts = spark.read.options(**options).json(path, _schema(export, StringType()))
     # An absent field reads as null. One complete record proves that none is absent; only an export
     # without any is scanned for the names it uses.
     complete = texts.select(*export.required).dropna().first()
     if complete is None and not texts.isEmpty():
         _require_fields(export, path, spark.read.options(**options).json(path).columns)
-    # A column-keyed file on one line would pass for a single record whose values are objects.
+    # A column-keyed file would pass for a single record whose values are objects.
     if complete is not None and all(value[:1] + value[-1:] == "{}" for value in complete):
         raise ExportError(f"the {export.source} export in {path} has the layout {JSON_COLUMNS}")
-    return texts.select(*(export.typed(name, F.col(name)) for name in export.columns))
+    return texts
+
+
+def _read_json_columns(
+    spark: SparkSession, path: str, export: ExportFormat, options: Mapping[str, Any]
+) -> DataFrame:
+    """Takes one field of one file per task, and regroups the values by their row label."""
+    files = spark.read.options(**options).json(path, _schema(export, _BY_LABEL))
+    file = F.col("_metadata.file_path")
+
+    def labelled_values(name: str) -> DataFrame:
+        refusal = F.raise_error(F.concat(file, F.lit(f" lacks {name}")))
+        return files.select(file, F.explode_outer(F.coalesce(name, refusal)).alias("label", name))
+
+    return (
+        stacked(map(labelled_values, export.columns))
+        .dropna(subset="label")
+        .groupBy("label", "file_path")
+        .agg(*(F.max(name).alias(name) for name in export.columns))
+    )
+
+
+def _schema(export: ExportFormat, kind: DataType) -> StructType:
+    return StructType([StructField(name, kind) for name in export.columns])
 
 
 def _require_fields(export: ExportFormat, path: str, found: Collection[str]) -> None:

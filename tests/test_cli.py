@@ -1,4 +1,5 @@
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -68,7 +69,7 @@ def test_an_absent_or_cut_off_export_is_reported_without_a_traceback(spark, fold
     # A made-up export that breaks off.
     wanted.write_text('[{"user": ')
     assert run("plan-grants", "--layout=json_array", **paths) == 1
-    assert "not well-formed json_array" in capsys.readouterr().err
+    assert re.search(r"rostermend: \[FAILED_READ_FILE.*wanted\.json", capsys.readouterr().err)
 
 
 def test_stored_tables_are_started_and_synchronised(spark, folder):

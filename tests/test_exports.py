@@ -45,10 +45,11 @@ def test_a_cut_off_json_export_fails(spark, tmp_path, folder, layout):
         exports.read_roster(spark, folder, layout).collect()
 
 
-def test_a_column_keyed_export_is_not_taken_for_one_json_line(spark, tmp_path, folder):
+@pytest.mark.parametrize("layout", [formats.JSON_LINES, formats.JSON_ARRAY])
+def test_a_column_keyed_export_is_not_taken_for_one_record(spark, tmp_path, folder, layout):
     (tmp_path / "roster.json").write_text(as_json(RECORDS, formats.JSON_COLUMNS))
     with pytest.raises(ExportError, match="json_columns"):
-        exports.read_roster(spark, folder, formats.JSON_LINES)
+        exports.read_roster(spark, folder, layout)
 
 
 def test_csv_columns_are_bound_by_name_and_kept_as_text(spark, tmp_path, folder):

@@ -82,6 +82,14 @@ def test_each_kind_of_damage_gets_its_verdict(spark, folder):
     assert {"lacks OU", "wanted_grants is never xml"} < set(column(quarantine.read(), "reason"))
 
 
+def test_files_on_storage_are_judged_like_those_in_a_table(spark, tmp_path, folder):
+    (tmp_path / "whole.json").write_text(f"[{GRANT}]")
+    (tmp_path / "twice.json").write_text(f"[{GRANT}]" * 2)
+    found = raw_files.scan_files(spark, folder, formats.WANTED_GRANTS, formats.JSON_ARRAY)
+    verdicts = raw_files.check_files(found).selectExpr("right(file_id, 10)", "status")
+    assert bag(verdicts) == bag([("whole.json", "ok"), ("twice.json", "malformed")])
+
+
 def test_json_scalars_become_their_text(spark):
     text = '[{"user": 12345678901234567890123, "OU": true, "region": " 007 \\u00e9\\n"}]'
     checked = raw_files.check_files(files(spark, ("json_array", text)))
