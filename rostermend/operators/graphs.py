@@ -53,14 +53,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def ring_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` on a directed ring, labelled with one node of its strong ``component``.
 
-    Each node is marked with the least node that it reaches and the least that reaches it, in a
-    pseudo-random order. An edge between different marks lies on no ring and is dropped. Where both
-    halves of a mark agree, they name a whole component. The remaining edges are marked again. Only
-    one mark per node is kept, so a huge ring costs no pairs.
+    Each node that is no dead end is marked with the least node that it reaches and the least that
+    reaches it, in a pseudo-random order. An edge between different marks lies on no ring and is
+    dropped. Where both halves of a mark agree, they name a whole component. The remaining edges are
+    marked again. Only one mark per node is kept, so a huge ring costs no pairs.
     """
     edges = materialize(edges.distinct(), "edges")
     found: list[DataFrame] = []
     while True:
+        edges = _without_dead_ends(edges)
         marks = _least_both_ways(edges, seed=len(found))
         marked = lookup(edges, marks.toDF("source", "mark"), "source")
         marked = lookup(marked, marks.toDF("target", "rival"), "target")
@@ -72,6 +73,24 @@ def ring_components(edges: DataFrame) -> DataFrame:
             return stacked(found).distinct()
 
 
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    """Peels off the nodes with no way in or no way out, while that removes a tenth of the edges.
+
+    This is much cheaper than marking, and leaves little of a graph that is mostly trees.
+    """
+    size = edges.count()
+    while True:
+        ends = edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
+        sides = ends.groupBy("node").agg((F.min("end") < F.max("end")).alias("has_both"))
+        passable = sides.where("has_both").select("node")
+        for end in ("source", "target"):
+            edges = lookup(edges, passable, (end, "node"), how="inner")
+        edges = materialize(edges, "edges")
+        before, size = size, edges.count()
+        if size == 0 or size * 10 > before * 9:
+            return edges
+
+
 def _ranked(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
