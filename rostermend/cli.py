@@ -21,8 +21,9 @@ from rostermend.jobs import applying, grant_sync, planning
 from rostermend.jobs.user_sync import UserSync
 from rostermend.models.account_links import score_account_links
 from rostermend.models.apply_failures import score_commands
+from rostermend.plans.actions import ADMIN_CREATE, USER_CREATE, USER_UPDATE
 from rostermend.session import configured, get_session
-from rostermend.sources.change_sets import pending_files, required_plan
+from rostermend.sources.change_sets import PlanError, pending_files, required_plan
 from rostermend.sources.exports import ExportError
 from rostermend.sources.formats import JSON_LAYOUTS, JSON_LINES
 from rostermend.storage.scratch import scratch_scope
@@ -74,7 +75,7 @@ class UsageError(ValueError):
 
 
 # Faults of the input, which are reported in one line instead of a traceback.
-_INPUT_ERRORS = (ExportError, FileNotFoundError, UnmergedTableError, UsageError)
+_INPUT_ERRORS = (ExportError, FileNotFoundError, PlanError, UnmergedTableError, UsageError)
 _INPUT_CONDITIONS = re.compile(
     r"\[(PATH_NOT_FOUND|PATH_ALREADY_EXISTS|FAILED_READ_FILE|USER_RAISED_EXCEPTION)\b.*"
 )
@@ -153,13 +154,14 @@ def _superseded(spark: SparkSession, options: Namespace) -> None:
 def _apply_users(spark: SparkSession, options: Namespace) -> None:
     """Apply user change sets that were planned or reviewed earlier to the stored tables."""
     members = StoredTable(spark, options.members) if options.members else None
-    plan, accounts = required_plan(spark, options.changes), StoredTable(spark, options.accounts)
+    plan = required_plan(spark, options.changes, USER_CREATE, USER_UPDATE)
+    accounts = StoredTable(spark, options.accounts)
     applying.apply_user_plan(plan, accounts, members, Scope.of(spark).root_unit, options.stop_after)
 
 
 def _apply_grants(spark: SparkSession, options: Namespace) -> None:
     """Apply admin change sets that were planned earlier to the stored grants."""
-    plan = required_plan(spark, options.changes)
+    plan = required_plan(spark, options.changes, ADMIN_CREATE)
     applying.apply_grant_plan(plan, StoredTable(spark, options.grants))
 
 

@@ -29,6 +29,10 @@ log = logging.getLogger(__name__)
 _LONGEST_FOLDER_KEY = 80
 
 
+class PlanError(ValueError):
+    """A folder does not hold the kind of plan that is asked for."""
+
+
 class ChangeSet(NamedTuple):
     """One action's rows for one region. A null ``region_key`` counts rows that have no region."""
 
@@ -166,11 +170,15 @@ def current_plan(spark: SparkSession, output: str) -> ChangePlan | None:
     return ChangePlan(spark, version) if version else None
 
 
-def required_plan(spark: SparkSession, output: str) -> ChangePlan:
-    """``current_plan`` for a caller that cannot go on without one."""
+def required_plan(spark: SparkSession, output: str, *actions: str) -> ChangePlan:
+    """The one plan that ``output`` holds. If ``actions`` are given, it must have one of them."""
     plan = current_plan(spark, output)
     if plan is None:
-        raise FileNotFoundError(f"no plan is stored in {output}")
+        raise PlanError(f"no plan is stored in {output}")
+    if plan.version.notes.get("adds"):
+        raise PlanError(f"{output} holds a stream's change sets, which are one plan per batch")
+    if actions and not set(actions) & set(plan.actions):
+        raise PlanError(f"the plan in {output} has no {' or '.join(actions)}")
     return plan
 
 

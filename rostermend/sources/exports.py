@@ -82,13 +82,14 @@ def _read_json_records(
     spark: SparkSession, path: str, export: ExportFormat, options: Mapping[str, Any]
 ) -> DataFrame:
     texts = spark.read.options(**options).json(path, _schema(export, StringType()))
+    # A column-keyed file would pass for a single record whose values are all objects.
+    only_objects = F.forall(F.array(*export.required), lambda value: value.like("{%}"))
     # An absent field reads as null. One complete record proves that none is absent; only an export
     # without any is scanned for the names it uses.
-    complete = texts.select(*export.required).dropna().first()
+    complete = texts.dropna(subset=export.required).select(only_objects.alias("is_keyed")).first()
     if complete is None and not texts.isEmpty():
         _require_fields(export, path, spark.read.options(**options).json(path).columns)
-    # A column-keyed file would pass for a single record whose values are objects.
-    if complete is not None and all(value[:1] + value[-1:] == "{}" for value in complete):
+    if complete is not None and complete.is_keyed:
         raise ExportError(f"the {export.source} export in {path} has the layout {JSON_COLUMNS}")
     return texts
 

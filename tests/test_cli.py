@@ -52,6 +52,19 @@ def test_pending_files_are_printed_in_order_as_paths_that_open(spark, folder, ca
     assert run("pending", changes=f"{folder}/nowhere") == 1
 
 
+def test_another_kind_of_plan_is_refused_and_left_unfinished(spark, folder, capsys):
+    grants = {"admin_create": frame(spark, "wanted_grants", school.WANTED_GRANTS)}
+    plan = write_changes(grants, folder)
+    assert run("apply-users", changes=folder, accounts=f"{folder}/accounts") == 1
+    assert not plan.is_finished()
+    write_changes(grants, folder)
+    assert run("superseded", folder=folder) == 0
+    assert capsys.readouterr().out.split() == [plan.version.path]
+    write_changes(grants, folder, adds=True)
+    assert run("pending", changes=folder) == 1
+    assert "one plan per batch" in capsys.readouterr().err
+
+
 def test_a_faulty_export_is_reported_without_a_traceback(spark, folder, capsys):
     roster = write_export(frame(spark, "roster", school.ROSTER), formats.ROSTER, f"{folder}/roster")
     accounts = Path(folder, "accounts.csv")
