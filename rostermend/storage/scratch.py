@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -10,9 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rostermend.concurrency import run_together
-from rostermend.session import is_local
+from rostermend.session import configured, is_local
 from rostermend.storage.filesystem import FileSystem
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _folders_of_scope: ContextVar[list[str]] = ContextVar("scratch folders")
 
 
@@ -42,6 +44,18 @@ def materialize_all(**labelled: DataFrame) -> list[DataFrame]:
     return run_together(spark, *writes)
 
 
+def materialize_steps(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materializes what ``steps`` returns, and keeps nothing that was needed only on the way.
+
+    The shuffle files of a step go as soon as it is stored, and the stored steps go at the end.
+    """
+    folder = scratch_folder(spark, label)
+    with scratch_scope(spark), configured(spark, _FREE_SHUFFLE_FILES):
+        rows = steps()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Removes the scratch folders made inside the block when it ends."""
