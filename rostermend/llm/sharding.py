@@ -13,6 +13,7 @@ import hashlib
 import json
 import math
 from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ def assign_shards(
     if n_shards < 1 or slack < 0 or not 0 < n_shards * virtual_nodes <= MOST_RING_POINTS:
         raise ValueError(f"a ring needs 1 to {MOST_RING_POINTS} points and a slack of 0 or more")
     spark = rows.sparkSession
-    points, owners = zip(*sorted(_ring(n_shards, virtual_nodes)), strict=True)
+    points, owners = zip(*ring_points(n_shards, virtual_nodes), strict=True)
     position = F.shiftrightunsigned(F.xxhash64(key), 64 - _RING_BITS)
     located = _with_arcs(pack(rows, position.alias("position")), points)
 
@@ -80,12 +81,15 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ranges.write.partitionBy("shard").parquet(path)
 
 
-def _ring(n_shards: int, virtual_nodes: int) -> Iterator[tuple[int, int]]:
-    """Each point and its shard. A shard's points do not depend on how many shards there are."""
-    for shard in range(n_shards):
-        for node in range(virtual_nodes):
-            hashed = hashlib.blake2b(f"{shard}/{node}".encode(), digest_size=8).digest()
-            yield int.from_bytes(hashed) >> (64 - _RING_BITS), shard
+def ring_points(n_shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
+    """Each point and its shard, clockwise. A shard's points do not depend on the other shards."""
+
+    def point(shard: int, node: int) -> int:
+        hashed = hashlib.blake2b(f"{shard}/{node}".encode(), digest_size=8).digest()
+        return int.from_bytes(hashed) >> (64 - _RING_BITS)
+
+    nodes = product(range(n_shards), range(virtual_nodes))
+    return sorted((point(shard, node), shard) for shard, node in nodes)
 
 
 def _with_arcs(rows: DataFrame, points: Sequence[int]) -> DataFrame:
