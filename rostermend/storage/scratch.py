@@ -25,15 +25,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, reader: SparkSession | None = None, group_rows: int | None = None
+) -> DataFrame:
     """Computes the rows once and reads them back from the shared folder.
 
     The result outlives any executor and has no lineage. Spark also learns its true size, and so
     broadcasts it when, and only when, it is small. ``reader`` moves the rows to another session,
-    such as out of a stateful stream's, in which adaptive execution is off.
+    such as out of a stateful stream's, in which adaptive execution is off. ``group_rows`` bounds
+    the rows of a Parquet row group, which is the least that a task can read.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    options = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
+    rows.write.options(**options).parquet(folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
