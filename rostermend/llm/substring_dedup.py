@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rostermend.llm.corpus import KEY, beside, key_columns, unpack, utf8
 from rostermend.llm.fingerprints import Fingerprints
 from rostermend.llm.suffix_automaton import Passage, SuffixAutomaton, build_automaton
-from rostermend.llm.workers import arrow_schema, computed, flat_map, values_of
+from rostermend.llm.workers import arrow_schema, computed, flat_map, in_small_batches, values_of
 from rostermend.operators.joins import lookup
 from rostermend.storage.scratch import materialize, materialize_steps
 
@@ -75,7 +75,7 @@ def remove_repeated_spans(
         )
         return spans.groupBy(*KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
 
-    rows = beside(docs, materialize_steps(docs.sparkSession, "repeated-spans", steps))
+    rows = beside(docs, in_small_batches(docs.sparkSession, "repeated-spans", steps))
     ddl = "kept binary, n_words long, n_removed long, spans array<struct<start: int, end: int>>"
     return unpack(
         rows.select("row", computed(_cut, ddl, utf8("row.text"), "spans").alias("cut")),
@@ -190,7 +190,7 @@ def _automata(references: DataFrame) -> DataFrame:
 
     earliest = references.groupBy("shard", "text").agg(F.min(F.struct(*KEY, "start")).alias("at"))
     shards = earliest.select("shard", "at.*", "text").groupBy("shard")
-    return materialize(shards.applyInArrow(build, ddl), "automata")
+    return materialize(shards.applyInArrow(build, ddl), "automata", group_rows=8)
 
 
 def _matched_spans(

@@ -8,6 +8,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import zstandard
 
 # A passage is the key of its document, the number of its first word, and its text.
 Passage = tuple[int, int, int, bytes]
@@ -16,7 +17,7 @@ _BETWEEN_PASSAGES = b""
 
 
 def build_automaton(passages: Iterable[Passage]) -> bytes:
-    """The automaton of passages that do not overlap, as flat arrays for ``SuffixAutomaton``."""
+    """The automaton of passages that do not overlap, as compressed arrays for ``SuffixAutomaton``."""
     passages = sorted(passages)
     documents = sorted({passage[:2] for passage in passages})
     symbols = {_BETWEEN_PASSAGES: 0}
@@ -49,31 +50,34 @@ def build_automaton(passages: Iterable[Passage]) -> bytes:
                 edges[state][symbol] = clone
                 state = links[state]
 
+    # Most states follow on from the one before, so differences compress to almost nothing.
+    leaps = [target - state for state, own in enumerate(edges) for target in own.values()]
     np.savez(
         flat := io.BytesIO(),
         words=np.frombuffer(b" ".join(symbols), np.uint8),
         documents=np.array(documents, np.int64),
         links=np.array(links, np.int32),
-        lengths=np.array(lengths, np.int32),
+        lengths=np.diff(lengths, prepend=0).astype(np.int32),
         first_ends=np.diff(first_ends, prepend=0),
         degrees=np.array([len(own) for own in edges], np.int32),
         symbols=np.array([symbol for own in edges for symbol in own], np.int32),
-        targets=np.array([target for own in edges for target in own.values()], np.int32),
+        leaps=np.array(leaps, np.int32),
     )
-    return flat.getvalue()
+    return zstandard.compress(flat.getvalue())
 
 
 class SuffixAutomaton:
     """A built automaton, loaded for streaming passages through it."""
 
     def __init__(self, flat: bytes):
-        arrays = np.load(io.BytesIO(flat))
+        arrays = np.load(io.BytesIO(zstandard.decompress(flat)))
         degrees = arrays["degrees"]
         words = arrays["words"].tobytes().split(b" ")
         # An edge is filed under its word's offset plus the state that it leaves.
         self._offsets = {word: symbol * len(degrees) for symbol, word in enumerate(words)}
-        keys = arrays["symbols"] * np.int64(len(degrees)) + np.arange(len(degrees)).repeat(degrees)
-        self._edges = dict(zip(keys.tolist(), arrays["targets"].tolist(), strict=True))
+        sources = np.arange(len(degrees)).repeat(degrees)
+        keys = arrays["symbols"] * np.int64(len(degrees)) + sources
+        self._edges = dict(zip(keys.tolist(), (sources + arrays["leaps"]).tolist(), strict=True))
         self._documents = list(map(tuple, arrays["documents"].tolist()))
         self._links = arrays["links"].tolist()
         self._lengths = arrays["lengths"].tolist()
