@@ -16,10 +16,13 @@ NULL_ID = 2**63 - 1
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def key_columns() -> list[Column]:
-    """The two numbers, never null, that identify and order documents. ``KEY`` names them."""
+def key_columns(*also: str) -> list[Column]:
+    """The two numbers, never null, that identify and order documents. ``KEY`` names them.
+
+    ``also`` names further columns in which rows must agree to be one document.
+    """
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID))
-    return [doc.alias("doc"), F.xxhash64("text").alias("tie")]
+    return [doc.alias("doc"), F.xxhash64("text", *also).alias("tie")]
 
 
 def utf8(text: str = "text") -> Column:
@@ -54,6 +57,12 @@ def unpack(rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
     return rows.select(*columns, *(value.alias(name) for name, value in outputs.items()))
 
 
+def listed_once(docs: DataFrame, *also: str) -> DataFrame:
+    """One packed row for each document, with its ``KEY``. Repeats go before the shuffle."""
+    content = F.xxhash64(F.col("row").cast("string"))
+    return pack(docs, *key_columns(*also)).groupBy(*KEY).agg(F.min_by("row", content).alias("row"))
+
+
 def beside(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The packed documents, each beside its row of ``findings`` or beside nulls.
 

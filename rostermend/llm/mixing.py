@@ -6,14 +6,15 @@ and takes a copy at every whole number, which misses it by about one document.
 """
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermend.llm.corpus import pack, unpack, word_count
-from rostermend.llm.prefix_sums import prefix_sums
+from rostermend.llm.corpus import KEY, key_columns, listed_once, pack, unpack, word_count
+from rostermend.llm.prefix_sums import prefix_sums, ranks
 from rostermend.operators.joins import lookup
-from rostermend.storage.scratch import materialize
+from rostermend.storage.scratch import materialize, materialize_steps
 
 # Sums of decimals are exact, so they do not depend on how the rows are partitioned.
 _EXACT = "decimal(18, 12)"
@@ -22,7 +23,7 @@ _EXACT = "decimal(18, 12)"
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """Each ``source`` with a ``weight``, dealt from the cycle in code point order, null last."""
     sources = materialize(docs.select("source").distinct(), "sources")
-    ranked = prefix_sums(sources, F.lit(1), by=[], order=[F.isnull("source"), "source"])
+    ranked = ranks(sources, by=[], order=[F.isnull("source"), "source"])
     weight = F.lit([float(weight) for weight in cycle])[F.col("before") % len(cycle)]
     return ranked.select("source", weight.alias("weight"))
 
@@ -64,10 +65,21 @@ def plan_mix(
     return unpack(rows, "size", "source_size", "target", n_copies=n_copies)
 
 
-def emit_copies(plan: DataFrame) -> DataFrame:
-    """Each row of a plan ``n_copies`` times, numbered from 0 in the column ``copy``."""
-    numbers = F.slice(F.sequence(F.lit(0), "n_copies"), 1, F.col("n_copies"))
-    return plan.withColumn("copy", F.explode(numbers))
+def mix_documents(docs: DataFrame, weights: DataFrame, **options: Any) -> DataFrame:
+    """The mix itself: each document, unchanged, as often as ``plan_mix`` with these options says.
+
+    The plan is made on sizes alone, so words are counted once and texts are shuffled once. Rows that
+    agree in id, text and source come out as copies of one of them.
+    """
+
+    def copies() -> DataFrame:
+        sizes = docs.select(*key_columns("source"), "doc_id", "source", word_count().alias("size"))
+        plan = plan_mix(materialize(sizes, "sizes"), weights, F.col("size"), **options)
+        return plan.where("n_copies > 0").groupBy(*KEY).agg(F.sum("n_copies").alias("n_copies"))
+
+    taken = materialize_steps(docs.sparkSession, "copies", copies)
+    rows = listed_once(docs, "source").join(taken, list(KEY))
+    return unpack(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies"))))
 
 
 def _targets(sources: DataFrame, weights: DataFrame, share: float, most_copies: int) -> DataFrame:

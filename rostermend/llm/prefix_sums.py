@@ -1,4 +1,11 @@
-"""Running totals over groups of any size."""
+"""Running totals and ranks over groups of any size.
+
+A plain window would give each group to one task. Here the sorted table is cut into ranges of equal
+size. Each task works through its own range, and only one subtotal per range and group meets the
+others. The ranges are stored first, so a lost executor cannot move their bounds.
+
+Ties fall to the rows' content, so reruns agree. Even identical rows are spread over tasks.
+"""
 
 from collections.abc import Sequence
 
@@ -12,32 +19,40 @@ from rostermend.storage.scratch import materialize, materialize_steps
 def prefix_sums(
     rows: DataFrame, amount: Column, by: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Adds ``before``: the sum of ``amount`` over the earlier rows of the same group.
+    """Adds ``before``: the sum of ``amount`` over the earlier rows of the same group."""
+    ranges = _sorted_ranges(rows, by, order).withColumn("_amount", amount)
+    subtotals = ranges.groupBy(*by, "_range").agg(F.sum("_amount").alias("_amount"))
+    offsets = subtotals.select(*by, "_range", _sum_before(by, "_range").alias("_offset"))
+    summed = ranges.withColumn("_within", _sum_before([*by, "_range"], "_turn"))
+    summed = lookup(summed, materialize(offsets, "offsets"), *by, "_range")
+    return summed.select(*rows.columns, (F.col("_offset") + F.col("_within")).alias("before"))
 
-    A plain window would give each group to one task. Here the sorted table is cut into ranges of
-    equal size. Each task sums its own range, and only one subtotal per range and group meets the
-    others. The ranges are stored first, so a lost executor cannot move their bounds.
 
-    Ties fall to the rows' content, so reruns agree. Even identical rows are spread over tasks.
-    """
-    content = F.xxhash64(F.struct(*rows.columns).cast("string"))
-    ranked = rows.withColumns(
-        {"_place": F.struct(*order, content), "_serial": F.monotonically_increasing_id()}
+def ranks(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Adds ``before``: the number of earlier rows in the same group. Rows are shuffled once."""
+    ranges = _sorted_ranges(rows, by, order)
+    subtotals = ranges.groupBy(*by, "_range").agg(
+        F.count("*").alias("_amount"), F.min("_turn").alias("_first")
     )
+    offset = (_sum_before(by, "_range") - F.col("_first")).alias("_offset")
+    offsets = materialize(subtotals.select(*by, "_range", offset), "offsets")
+    ranked = lookup(ranges, offsets, *by, "_range")
+    return ranked.select(*rows.columns, (F.col("_offset") + F.col("_turn")).alias("before"))
 
-    def ranges() -> DataFrame:
-        cut = ranked.repartitionByRange(*by, "_place", "_serial")
-        return cut.withColumns({"_range": F.spark_partition_id(), "_amount": amount})
 
-    stored = materialize_steps(rows.sparkSession, "ranges", ranges)
-    subtotals = stored.groupBy(*by, "_range").agg(F.sum("_amount").alias("_amount"))
-    offsets = subtotals.select(*by, "_range", _sum_before(by, "_range").alias("_offset"))
-    summed = stored.withColumn("before", _sum_before([*by, "_range"], "_place", "_serial"))
-    return lookup(summed, materialize(offsets, "offsets"), *by, "_range").select(
-        *rows.columns, (F.col("before") + F.col("_offset")).alias("before")
+def _sorted_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The rows with their ``_range`` and a ``_turn`` that counts up by one within it."""
+    content = F.xxhash64(F.struct(*rows.columns).cast("string"))
+    places = {"_place": F.struct(*order, content), "_serial": F.monotonically_increasing_id()}
+    cut = rows.withColumns(places).repartitionByRange(*by, *places)
+    numbered = cut.sortWithinPartitions(*by, *places).select(
+        *rows.columns,
+        F.spark_partition_id().alias("_range"),
+        F.monotonically_increasing_id().alias("_turn"),
     )
+    return materialize_steps(rows.sparkSession, "ranges", lambda: numbered)
 
 
-def _sum_before(by: Sequence[str], *order: str) -> Column:
-    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def _sum_before(by: Sequence[str], order: str) -> Column:
+    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("_amount").over(so_far) - F.col("_amount")

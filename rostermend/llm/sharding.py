@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from rostermend.llm.corpus import pack, unpack
-from rostermend.llm.prefix_sums import prefix_sums
+from rostermend.llm.prefix_sums import ranks
 
 # Bounds what is collected and broadcast: a few rows for each point.
 MOST_RING_POINTS = 2**18
@@ -70,7 +70,7 @@ def assign_shards(
         list(_overflow_clockwise(arc_sizes, owners, room)),
         "arc int, low long, high long, shard int, first_slot long",
     )
-    ranked = prefix_sums(located, F.lit(1), by=["arc"], order=["position"])
+    ranked = ranks(located, by=["arc"], order=["position"])
     placed = ranked.join(runs, "arc").where("before >= low AND before < high")
     return unpack(placed, "shard", slot=F.col("first_slot") + F.col("before") - F.col("low"))
 

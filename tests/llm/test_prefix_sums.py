@@ -3,7 +3,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from rostermend.llm.prefix_sums import prefix_sums
+from rostermend.llm.prefix_sums import prefix_sums, ranks
 from rostermend.session import configured
 from tests.support import bag, frame
 
@@ -26,12 +26,14 @@ def test_sums_run_on_across_ranges_and_start_anew_in_each_group(spark):
     with configured(spark, MANY_RANGES):
         table = frame(spark, "name string, amount int", rows)
         assert bag(prefix_sums(table, F.col("amount"), ["name"], ["amount"])) == bag(expected)
+        ranked = [(name, amount, at) for name in amounts for at, amount in enumerate(amounts[name])]
+        assert bag(ranks(table, ["name"], ["amount"])) == bag(ranked)
 
 
 def test_identical_rows_of_one_group_are_numbered_by_many_tasks(spark):
     same = spark.range(0, 8000, 1, 4).select(F.lit("hot").alias("name"))
     with configured(spark, MANY_RANGES):
-        numbered = prefix_sums(same, F.lit(1), ["name"], [])
+        numbered = ranks(same, ["name"], [])
         found = numbered.withColumn("task", F.spark_partition_id()).toArrow()
     assert sorted(found["before"].to_pylist()) == list(range(8000))
     assert max(found["task"].value_counts().field("counts").to_pylist()) < 8000 / 3
