@@ -13,7 +13,7 @@ from rostermend.llm import bpe
 from rostermend.llm.corpus import WORD
 from rostermend.llm.jaccard_join import JaccardJoin
 from rostermend.llm.line_dedup import dedup_lines
-from rostermend.llm.mixing import cyclic_weights, emit_copies, plan_mix
+from rostermend.llm.mixing import cyclic_weights, mix_documents
 from rostermend.llm.quality import keep_good_documents
 from rostermend.storage.scratch import materialize_steps
 
@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops or repeats documents until the sources, null last, weigh 1, 2, 3 in turn by words."""
     docs = docs.select(*COLUMNS)
-    return emit_copies(plan_mix(docs, cyclic_weights(docs))).select(*COLUMNS)
+    return mix_documents(docs, cyclic_weights(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
