@@ -40,11 +40,12 @@ class Signal(NamedTuple):
 
 SIGNALS = {
     "word_length": Signal("word_chars", "n_words", 0.5, can_be_too_low=True),
-    "letters": Signal("n_letters", "word_chars", 0.04, can_be_too_low=True, can_be_too_high=False),
+    "letters": Signal("n_letters", "word_chars", 0.06, can_be_too_low=True, can_be_too_high=False),
     "capitals": Signal("n_capitals", "word_chars", 0.04),
-    "digits": Signal("n_digits", "word_chars", 0.04),
+    "digits": Signal("n_digits", "word_chars", 0.06),
     "symbols": Signal("n_symbols", "n_words", 0.04),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.08),
+    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.125),
+    "stutters": Signal("n_stutters", "n_words", 0.06),
 }
 
 

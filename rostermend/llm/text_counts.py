@@ -3,6 +3,7 @@
 import sys
 import unicodedata
 from functools import cache, partial
+from operator import eq
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ class TextCounts(NamedTuple):
 
     ``n_lines`` counts the lines with a word, and ``n_dup_lines`` those equal to an earlier one.
     ``n_repeat_words`` lie in a window of ``REPEAT_WINDOW`` words that the text has twice or more.
+    ``n_stutters`` are the words that equal the one before.
     """
 
     n_words: int
@@ -36,6 +38,7 @@ class TextCounts(NamedTuple):
     n_lines: int
     n_dup_lines: int
     n_repeat_words: int
+    n_stutters: int
 
 
 def count_texts(docs: DataFrame) -> DataFrame:
@@ -74,6 +77,7 @@ def _count(kinds: Broadcast, text: bytes) -> TextCounts:
         n_lines=len(lines),
         n_dup_lines=len(lines) - len(set(lines)),
         n_repeat_words=_repeat_words(words),
+        n_stutters=sum(map(eq, words, words[1:])),
     )
 
 
