@@ -1,10 +1,16 @@
 """Small bookkeeping files on whatever file system Spark is configured for."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """The glob that matches this path alone. Spark's readers take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``: HDFS, an object store or local disk."""
 
@@ -23,6 +29,11 @@ class FileSystem:
         found = self._hadoop.globStatus(self._path(pattern)) or []
         return (found[index].getPath().getName() for index in reversed(range(len(found))))
 
+    def folders_with(self, pattern: str, file: str) -> list[str]:
+        """The names of the folders that match a glob and hold this file."""
+        found = self._hadoop.globStatus(self._path(f"{pattern}/{file}")) or []
+        return [status.getPath().getParent().getName() for status in found]
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:
@@ -32,14 +43,16 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Writes a new file that appears whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._hadoop.create(draft, False)
+        self.write_text(draft := f"{path}.draft", text, overwrite=False)
+        if not self._hadoop.rename(self._path(draft), self._path(path)):
+            raise OSError(f"could not create {path}")
+
+    def write_text(self, path: str, text: str, overwrite: bool) -> None:
+        stream = self._hadoop.create(self._path(path), overwrite)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._hadoop.rename(draft, self._path(path)):
-            raise OSError(f"could not create {path}")
 
     def remove_folder(self, path: str) -> None:
         self._hadoop.delete(self._path(path), True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rostermend.concurrency import run_together
 from rostermend.session import configured, is_local
-from rostermend.storage.filesystem import FileSystem
+from rostermend.storage.filesystem import FileSystem, literal
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -38,7 +38,7 @@ def materialize(
     folder = scratch_folder(rows.sparkSession, label)
     options = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
     rows.write.options(**options).parquet(folder)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(literal(folder))
 
 
 def materialize_all(**labelled: DataFrame) -> list[DataFrame]:
@@ -57,7 +57,7 @@ def materialize_steps(spark: SparkSession, label: str, steps: Callable[[], DataF
     with scratch_scope(spark), configured(spark, _FREE_SHUFFLE_FILES):
         rows = steps()
         rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal(folder))
 
 
 @contextmanager

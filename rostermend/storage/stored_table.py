@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rostermend.operators.rows import stacked
-from rostermend.storage.filesystem import FileSystem
+from rostermend.storage.filesystem import FileSystem, literal
 from rostermend.storage.versions import Version, VersionedFolder
 
 _PARTS_PER_LEVEL = 7
@@ -48,10 +48,17 @@ class StoredTable:
         version = self._folder.current()
         return version.notes.get(name, default) if version else default
 
-    def read(self) -> DataFrame:
-        version = self._folder.current()
+    def version(self, number: int | None = None) -> Version:
+        """The current version, or an earlier one."""
+        version = self._folder.get(number) if number else self._folder.current()
         if version is None:
             raise FileNotFoundError(f"no table is stored in {self.root}")
+        return version
+
+    def read(self) -> DataFrame:
+        return self.read_as_of(self.version())
+
+    def read_as_of(self, version: Version) -> DataFrame:
         if version.notes.get("is_keyed") and not self.IS_KEYED:
             raise UnmergedTableError(f"only the stream that keeps {self.root} can read it")
         return self._scan(version, _parts(version))
@@ -107,9 +114,8 @@ class StoredTable:
 
     def _scan(self, version: Version, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType.fromJson(version.notes["schema"])
-        paths = [
-            part.folder if part.is_borrowed else f"{version.root}/{part.folder}" for part in parts
-        ]
+        root = literal(version.root)
+        paths = [part.folder if part.is_borrowed else f"{root}/{part.folder}" for part in parts]
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -5,6 +5,9 @@ marked version is the folder's content. A reader therefore never sees half a wri
 leaves the earlier content in force, and a job can read the very table that it is replacing.
 Nothing is deleted here: ``superseded`` tells a retention job what it may remove. One writer at a
 time is assumed.
+
+Once there are many versions, a signpost file names the latest. So a commit costs the same however
+many came before it. Without a usable signpost the folder is listed.
 """
 
 import json
@@ -15,10 +18,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from rostermend.storage.filesystem import FileSystem
+from rostermend.storage.filesystem import FileSystem, literal
 
 _DIGITS = 8
 _MARKER = "_published.json"
+_SIGNPOST = "_recent"
+_MOST_LISTED_VERSIONS = 8
 
 
 @dataclass(frozen=True)
@@ -44,13 +49,22 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
+        self._glob = f"{literal(self.root)}/v{'[0-9]' * _DIGITS}"
+
+    def get(self, number: int) -> Version | None:
+        """The version of that number, if it is complete."""
+        marker = f"{self._path(number)}/{_MARKER}"
+        if not self._files.exists(marker):
+            return None
+        return Version(self.root, number, json.loads(self._files.read_text(marker)))
 
     def published(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for name in self._names():
-            marker = f"{self.root}/{name}/{_MARKER}"
-            if self._files.exists(marker):
-                yield Version(self.root, int(name[1:]), json.loads(self._files.read_text(marker)))
+        return filter(None, map(self.get, range(self._last_begun(), 0, -1)))
+
+    def published_paths(self) -> list[str]:
+        """Where the complete versions are, from one listing and without reading their notes."""
+        return [f"{self.root}/{name}" for name in self._files.folders_with(self._glob, _MARKER)]
 
     def current(self) -> Version | None:
         return next(self.published(), None)
@@ -58,21 +72,25 @@ class VersionedFolder:
     def superseded(self) -> list[str]:
         """The older subfolders that hold nothing of the current content.
 
-        A version keeps those that its note ``parts`` names, or all if it notes that it ``adds``.
+        A version keeps those that its notes ``parts`` and ``keeps`` name, or all if it ``adds``.
         """
         current = self.current()
         if current is None or current.notes.get("adds"):
             return []
         needed = {name for name, _ in current.notes.get("parts", [])}
-        older = (name for name in self._names() if name < current.name and name not in needed)
+        needed.update(current.notes.get("keeps", []))
+        names = self._files.names_descending(self._glob)
+        older = (name for name in names if name < current.name and name not in needed)
         return sorted(f"{self.root}/{name}" for name in older)
 
     @contextmanager
     def publishing(self, **notes: Any) -> Iterator[Version]:
         """Yields a new version to fill. It comes into force, with its notes, if the block ends."""
-        last_begun = int(next(self._names(), "v0")[1:])
-        version = Version(self.root, last_begun + 1, notes)
+        version = Version(self.root, self._last_begun() + 1, notes)
         yield version
+        # The signpost goes first, so that it is never behind a version that retention may remove.
+        if version.number > _MOST_LISTED_VERSIONS:
+            self._files.write_text(f"{self.root}/{_SIGNPOST}", str(version.number), overwrite=True)
         self._files.create_text(f"{version.path}/{_MARKER}", json.dumps(version.notes))
 
     def publish_notes(self, **notes: Any) -> Version:
@@ -80,5 +98,15 @@ class VersionedFolder:
         with self.publishing(**notes) as version:
             return version
 
-    def _names(self) -> Iterator[str]:
-        return self._files.names_descending(f"{self.root}/v{'[0-9]' * _DIGITS}")
+    def _last_begun(self) -> int:
+        signpost = f"{self.root}/{_SIGNPOST}"
+        named = self._files.read_text(signpost) if self._files.exists(signpost) else ""
+        if not (named.isdigit() and self._files.exists(self._path(int(named)))):
+            return int(next(self._files.names_descending(self._glob), "v0")[1:])
+        number = int(named)
+        while self._files.exists(self._path(number + 1)):
+            number += 1
+        return number
+
+    def _path(self, number: int) -> str:
+        return Version(self.root, number, {}).path

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rostermend.concurrency import run_together
 from rostermend.operators.rows import latest_per_key
 from rostermend.session import SHUFFLE_PARTITIONS, task_count
-from rostermend.storage.scratch import materialize, scratch_folder, scratch_scope
+from rostermend.storage.filesystem import FileSystem
+from rostermend.storage.scratch import materialize, materialize_steps, scratch_folder, scratch_scope
 from rostermend.storage.stored_table import KeyedTable, StoredTable, UnmergedTableError
 from rostermend.storage.versions import VersionedFolder
 from tests.support import Stop, bag, column, frame
@@ -99,3 +100,36 @@ def test_only_versions_that_hold_no_current_rows_are_superseded(spark, folder):
 def test_a_cluster_whose_executors_have_not_joined_yet_still_gets_many_tasks():
     context = SimpleNamespace(master="yarn", defaultParallelism=2)
     assert task_count(SimpleNamespace(conf={SHUFFLE_PARTITIONS: "90"}, sparkContext=context)) == 90
+
+
+def test_a_folder_name_is_not_taken_for_a_glob(spark, folder):
+    table = StoredTable(spark, f"{folder}/w[1]{{a,b}}*")
+    table.replace(spark.range(1))
+    table.append(spark.range(1, 2))
+    assert column(table.read(), "id") == [0, 1]
+
+
+def test_a_commit_lists_nothing_once_there_are_many_versions(spark, folder, monkeypatch):
+    versions = VersionedFolder(spark, folder)
+    for _ in range(10):
+        versions.publish_notes()
+    with pytest.raises(Stop), versions.publishing() as unfinished:
+        Path(unfinished.path).mkdir()
+        raise Stop
+    with monkeypatch.context() as patch:
+        patch.delattr(FileSystem, "names_descending")
+        assert versions.current().number == 10
+        assert versions.publish_notes() == versions.current()
+    Path(folder, "_recent").write_text("")
+    assert versions.current().number == 12
+
+
+def test_only_the_result_of_several_steps_stays_stored(spark):
+    steps = []
+
+    def two_steps():
+        steps.append(materialize(spark.range(3), "first"))
+        return steps[0].where("id > 0")
+
+    assert column(materialize_steps(spark, "second", two_steps), "id") == [1, 2]
+    assert not any(folder.exists() for folder in folders_of(steps[0]))
