@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rostermend.jobs.applying import ADDED_BY, apply_grant_plan
 from rostermend.jobs.planning import export_grants, plan_grants
-from rostermend.sources import formats
 from rostermend.sources.change_sets import ChangePlan, unfinished_plan
 from rostermend.storage.stored_table import StoredTable
 
@@ -18,7 +17,7 @@ def sync_grants(
     grants: StoredTable,
     work_folder: str,
     role: str,
-    layout: str = formats.JSON_LINES,
+    layout: str | None = None,
 ) -> ChangePlan:
     """Adds the wanted grants of ``role`` to the stored grants of all roles."""
     spark, plan_folder = grants.spark, f"{work_folder}/grant_changes"

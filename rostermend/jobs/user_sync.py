@@ -9,13 +9,8 @@ from pyspark.sql import DataFrame
 from rostermend.defaults import ROOT_UNIT
 from rostermend.functions.text import empties_to_null
 from rostermend.jobs.applying import apply_groups, apply_user_plan
-from rostermend.jobs.planning import export_accounts
-from rostermend.operators.rows import COPIES
-from rostermend.plans.actions import USER_UPDATE
-from rostermend.plans.decisions import user_plans
-from rostermend.sources import exports, formats
-from rostermend.sources.change_sets import ChangePlan, unfinished_plan, write_changes
-from rostermend.storage.scratch import scratch_scope
+from rostermend.jobs.planning import export_accounts, plan_users
+from rostermend.sources.change_sets import ChangePlan, unfinished_plan
 from rostermend.storage.stored_table import StoredTable
 
 
@@ -42,7 +37,7 @@ class UserSync:
         self._spark = accounts.spark
 
     def run(
-        self, roster_export: str, layout: str = formats.JSON_LINES, stop_after: int | None = None
+        self, roster_export: str, layout: str | None = None, stop_after: int | None = None
     ) -> ChangePlan:
         """Finishes the run that was stopped or, if there is none, makes a new one.
 
@@ -68,13 +63,9 @@ class UserSync:
         """Repeats the last stage, such as after a group was edited by hand."""
         apply_groups(plan, self.accounts, self.members, self.root_unit)
 
-    def _plan(self, roster_export: str, layout: str) -> ChangePlan:
-        roster = exports.read_roster(self._spark, roster_export, layout)
-        with scratch_scope(self._spark):
-            plans = user_plans(roster, exports.read_accounts(self._spark, self.export()))
-            # One line updates every row of its address, so counted repeats would add nothing.
-            plans[USER_UPDATE] = plans[USER_UPDATE].drop(COPIES)
-            return write_changes(plans, self.plan_folder)
+    def _plan(self, roster_export: str, layout: str | None) -> ChangePlan:
+        paths = roster_export, self.export(), self.plan_folder
+        return plan_users(self._spark, *paths, self.domain, layout)
 
     def _apply(self, plan: ChangePlan, stop_after: int | None) -> ChangePlan:
         apply_user_plan(plan, self.accounts, self.members, self.root_unit, stop_after)

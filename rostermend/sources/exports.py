@@ -3,36 +3,28 @@
 Values are read as text, so passwords keep their leading zeros and a name such as ``NA`` stays a
 name. A path may be a file, a folder, a glob, or a folder that ``write_export`` maintains.
 
-These are Spark's own readers, which cope with large files but ignore any text after a complete JSON
-value. To judge many smaller files strictly and set the bad ones aside, use
-:mod:`rostermend.sources.raw_files` instead.
+A JSON export is parsed and checked at once, and its records are kept in the scratch space. They may
+hold passwords, so read it inside a ``scratch_scope``. To set bad files aside and go on with the
+others, use :mod:`rostermend.sources.raw_files` instead.
 """
 
-from collections.abc import Collection, Mapping
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
-from rostermend.operators.rows import stacked
 from rostermend.sources import formats
-from rostermend.sources.formats import JSON_COLUMNS, JSON_LINES, ExportFormat
+from rostermend.sources.formats import ExportError, ExportFormat
+from rostermend.sources.json_exports import read_json_export
+from rostermend.storage.filesystem import literal
+from rostermend.storage.scratch import materialize
 from rostermend.storage.versions import VersionedFolder
 
-_BY_LABEL = MapType(StringType(), StringType())
-
-
-class ExportError(ValueError):
-    """An export cannot be planned from."""
 
-
-def read_roster(spark: SparkSession, path: str, layout: str = JSON_LINES) -> DataFrame:
-    """The users that should exist. JSON lines is the only layout that splits within a file."""
+def read_roster(spark: SparkSession, path: str, layout: str | None = None) -> DataFrame:
+    """The users that should exist. Without a ``layout``, each file's is told from its content."""
     return _read_json(spark, path, formats.ROSTER, layout)
 
 
-def read_wanted_grants(spark: SparkSession, path: str, layout: str = JSON_LINES) -> DataFrame:
+def read_wanted_grants(spark: SparkSession, path: str, layout: str | None = None) -> DataFrame:
     """The admin grants that should exist."""
     return _read_json(spark, path, formats.WANTED_GRANTS, layout)
 
@@ -47,6 +39,11 @@ def read_held_grants(spark: SparkSession, path: str, role: str) -> DataFrame:
     return _read_csv(spark, path, formats.HELD_GRANTS, role=role)
 
 
+def parsed_once(csv_rows: DataFrame) -> DataFrame:
+    """Stores a CSV export for work that reads it again. A file is parsed by a single task."""
+    return materialize(csv_rows, "csv-records", group_rows=formats.ROWS_PER_GROUP)
+
+
 def write_export(rows: DataFrame, export: ExportFormat, folder: str) -> str:
     """Replaces the export in ``folder``, as CSV or JSON lines, and returns the folder."""
     fields = rows.select(*(F.col(column).alias(name) for name, column in export.columns.items()))
@@ -61,7 +58,8 @@ def write_export(rows: DataFrame, export: ExportFormat, folder: str) -> str:
 def _read_csv(spark: SparkSession, path: str, export: ExportFormat, **defaults: str) -> DataFrame:
     # Only the header is taken from the data. A file whose header differs fails the read.
     texts = spark.read.options(**formats.CSV_READING).csv(_current(spark, path))
-    _require_fields(export, path, texts.columns)
+    if absent := [name for name in export.required if name not in texts.columns]:
+        raise ExportError(f"the {export.source} export in {path} lacks {', '.join(absent)}")
     values = {
         name: F.col(f"`{name}`") if name in texts.columns else F.lit(defaults[name])
         for name in export.columns
@@ -69,60 +67,17 @@ def _read_csv(spark: SparkSession, path: str, export: ExportFormat, **defaults:
     return texts.select(*(export.typed(name, value) for name, value in values.items()))
 
 
-def _read_json(spark: SparkSession, path: str, export: ExportFormat, layout: str) -> DataFrame:
-    if layout not in export.layouts:
+def _read_json(
+    spark: SparkSession, path: str, export: ExportFormat, layout: str | None
+) -> DataFrame:
+    if layout not in (None, *export.layouts):
         raise ValueError(f"layout must be one of {', '.join(export.layouts)}, not {layout}")
-    options = {**formats.STRICT_JSON, "mode": "FAILFAST", "multiLine": layout != JSON_LINES}
-    read = _read_json_columns if layout == JSON_COLUMNS else _read_json_records
-    texts = read(spark, _current(spark, path), export, options)
+    files = _current(spark, path)
+    # Only a published version proves that a blank file is an empty table and not a failed export.
+    texts = read_json_export(spark, files, export, layout, may_be_blank=files != path)
     return texts.select(*(export.typed(name, F.col(name)) for name in export.columns))
 
 
-def _read_json_records(
-    spark: SparkSession, path: str, export: ExportFormat, options: Mapping[str, Any]
-) -> DataFrame:
-    texts = spark.read.options(**options).json(path, _schema(export, StringType()))
-    # A column-keyed file would pass for a single record whose values are all objects.
-    only_objects = F.forall(F.array(*export.required), lambda value: value.like("{%}"))
-    # An absent field reads as null. One complete record proves that none is absent; only an export
-    # without any is scanned for the names it uses.
-    complete = texts.dropna(subset=export.required).select(only_objects.alias("is_keyed")).first()
-    if complete is None and not texts.isEmpty():
-        _require_fields(export, path, spark.read.options(**options).json(path).columns)
-    if complete is not None and complete.is_keyed:
-        raise ExportError(f"the {export.source} export in {path} has the layout {JSON_COLUMNS}")
-    return texts
-
-
-def _read_json_columns(
-    spark: SparkSession, path: str, export: ExportFormat, options: Mapping[str, Any]
-) -> DataFrame:
-    """Takes one field of one file per task, and regroups the values by their row label."""
-    files = spark.read.options(**options).json(path, _schema(export, _BY_LABEL))
-    file = F.col("_metadata.file_path")
-
-    def labelled_values(name: str) -> DataFrame:
-        refusal = F.raise_error(F.concat(file, F.lit(f" lacks {name}")))
-        return files.select(file, F.explode_outer(F.coalesce(name, refusal)).alias("label", name))
-
-    return (
-        stacked(map(labelled_values, export.columns))
-        .dropna(subset="label")
-        .groupBy("label", "file_path")
-        .agg(*(F.max(name).alias(name) for name in export.columns))
-    )
-
-
-def _schema(export: ExportFormat, kind: DataType) -> StructType:
-    return StructType([StructField(name, kind) for name in export.columns])
-
-
-def _require_fields(export: ExportFormat, path: str, found: Collection[str]) -> None:
-    absent = [name for name in export.required if name not in found]
-    if absent:
-        raise ExportError(f"the {export.source} export in {path} lacks {', '.join(absent)}")
-
-
 def _current(spark: SparkSession, path: str) -> str:
     version = VersionedFolder(spark, path).current()
-    return version.path if version else path
+    return literal(version.path) if version else path

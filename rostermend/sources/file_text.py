@@ -3,9 +3,9 @@
 Spark's file readers judge record by record and take one header for all files. An export has to be
 judged file by file, each with its own columns, so these expressions work on a column of texts.
 
-Each layout gives a struct, or null if the text breaks the layout anywhere. ``names`` lists the
+Each ``layout`` gives a struct, or null if the text breaks the layout anywhere. ``names`` lists the
 field names that the file uses. ``records`` holds one array per record, with the values of the
-requested ``fields`` in order.
+requested ``fields`` in order. JSON values are read as text unless another ``kind`` is named.
 """
 
 from collections.abc import Callable
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from rostermend.functions.text import empty_to_null
 from rostermend.sources.formats import CSV, JSON_ARRAY, JSON_COLUMNS, JSON_LINES, STRICT_JSON
 
-_OBJECT = "map<string,string>"
-
 # Possessive throughout, so that matching is linear and needs no stack however long a value is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
@@ -33,34 +31,54 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def json_array_records(text: Column, fields: Column) -> Column:
+def json_array_records(text: Column, fields: Column, kind: str = "string") -> Column:
     """``[{field: value}, ...]``"""
-    return _from_objects(_json_value(text, f"array<{_OBJECT}>"), fields)
+    return _from_objects(JSON_ARRAY, json_value(text, f"array<map<string,{kind}>>"), fields)
 
 
-def json_lines_records(text: Column, fields: Column) -> Column:
+def json_lines_records(text: Column, fields: Column, kind: str = "string") -> Column:
     """One ``{field: value}`` on every line that is not blank."""
     lines = F.filter(F.split(text, "\n"), lambda line: ~is_blank(line))
-    return _from_objects(F.transform(lines, lambda line: _json_value(line, _OBJECT)), fields)
+    objects = F.transform(lines, lambda line: json_value(line, f"map<string,{kind}>"))
+    return _from_objects(JSON_LINES, objects, fields)
 
 
-def json_columns_records(text: Column, fields: Column) -> Column:
+def json_columns_records(text: Column, fields: Column, kind: str = "string") -> Column:
     """``{field: {row label: value}}``, with one record for every label that any field uses."""
+    by_label = f"map<string,{kind}>"
 
     def transposed(columns: Column) -> Column:
         def add_field(records: Column, field: Column) -> Column:
-            values = F.coalesce(columns[field], F.create_map().cast(_OBJECT))
+            values = F.coalesce(columns[field], F.create_map().cast(by_label))
             return F.map_zip_with(records, values, lambda _, row, value: F.array_append(row, value))
 
         # Zipping maps takes linear time, whereas looking up every label would take quadratic.
         labels = F.array_distinct(F.flatten(F.transform(F.map_values(columns), F.map_keys)))
         begun = F.transform(labels, lambda label: F.struct(label, F.array()))
-        start = F.map_from_entries(begun).cast("map<string,array<string>>")
+        start = F.map_from_entries(begun).cast(f"map<string,array<{kind}>>")
         names = F.map_keys(F.map_filter(columns, lambda _, values: F.size(values) > 0))
-        records = F.map_values(F.aggregate(fields, start, add_field))
-        return F.when(F.forall(F.map_values(columns), F.isnotnull), _parsed(names, records))
+        parsed = _parsed(JSON_COLUMNS, names, F.map_values(F.aggregate(fields, start, add_field)))
+        return F.when(F.forall(F.map_values(columns), F.isnotnull), parsed)
+
+    return _given(json_value(text, f"map<string,{by_label}>"), transposed)
+
+
+def any_json_records(text: Column, fields: Column, kind: str = "string") -> Column:
+    """The first layout that the whole text fits: an array, column-keyed, or lines."""
+    as_object = (layout(text, fields, kind) for layout in (json_columns_records, json_lines_records))
+    as_array = json_array_records(text, fields, kind)
+    return F.when(text.rlike(r"\A\s*+\["), as_array).otherwise(F.coalesce(*as_object))
 
-    return _given(_json_value(text, f"map<string,{_OBJECT}>"), transposed)
+
+def any_nested(texts: Column, variants: Column) -> Column:
+    """Whether one of some JSON values, given as text and as variants, is an object or an array.
+
+    Only as a variant does an object differ from a string that spells one. The variants are not
+    computed unless some text starts like that.
+    """
+    starts_so = F.exists(texts, lambda text: text.startswith("{") | text.startswith("["))
+    is_so = F.exists(variants, lambda value: F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"))
+    return F.when(starts_so, is_so).eqNullSafe(True)
 
 
 def csv_records(text: Column, fields: Column) -> Column:
@@ -76,7 +94,7 @@ def csv_records(text: Column, fields: Column) -> Column:
             )
 
         is_even = F.forall(rows, lambda row: F.size(row) == F.size(header))
-        return F.when(is_even, _parsed(header, _given(places, picked)))
+        return F.when(is_even, _parsed(CSV, header, _given(places, picked)))
 
     lines = F.array_remove(F.regexp_extract_all(text, F.lit(rf"\G({_RECORD}){_RECORD_END}")), "")
     quotes_close = text.rlike(rf"\A(?:{_RECORD}{_RECORD_END})*+\z")
@@ -102,36 +120,38 @@ def _csv_values(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(values, unquoted)).otherwise(plain)
 
 
-def _json_value(text: Column, kind: str) -> Column:
+def json_value(text: Column, kind: str) -> Column:
     """The one JSON value that makes up the text, else null.
 
     ``from_json`` ignores whatever follows the first value. Inside an envelope, junk after the value
-    is a syntax error or keeps the closing field from being read.
+    is a syntax error or keeps the seal from being read. The seal is a hash of the text, so no text
+    can close the envelope itself.
     """
+    seal = F.sha2(text, 256)
     envelope = F.from_json(
-        F.concat(F.lit('{"enclosed":['), text, F.lit(',null],"is_sealed":true}')),
-        f"enclosed array<{kind}>, is_sealed boolean, corrupt string",
+        F.concat(F.lit('{"enclosed":['), text, F.lit(',null],"seal":"'), seal, F.lit('"}')),
+        f"enclosed array<{kind}>, seal string, corrupt string",
         {**STRICT_JSON, "columnNameOfCorruptRecord": "corrupt"},
     )
 
     def opened(parsed: Column) -> Column:
-        is_sound = parsed["corrupt"].isNull() & parsed["is_sealed"]
+        is_sound = parsed["corrupt"].isNull() & (parsed["seal"] == seal)
         return F.when(is_sound & (F.size(parsed["enclosed"]) == 2), parsed["enclosed"][0])
 
     return _given(envelope, opened)
 
 
-def _from_objects(objects: Column, fields: Column) -> Column:
+def _from_objects(layout: str, objects: Column, fields: Column) -> Column:
     def bound(records: Column) -> Column:
         names = F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
         values = F.transform(records, lambda row: F.transform(fields, lambda field: row[field]))
-        return F.when(F.forall(records, F.isnotnull), _parsed(names, values))
+        return F.when(F.forall(records, F.isnotnull), _parsed(layout, names, values))
 
     return _given(objects, bound)
 
 
-def _parsed(names: Column, records: Column) -> Column:
-    return F.struct(names.alias("names"), records.alias("records"))
+def _parsed(layout: str, names: Column, records: Column) -> Column:
+    return F.struct(F.lit(layout).alias("layout"), names.alias("names"), records.alias("records"))
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:

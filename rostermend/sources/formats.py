@@ -30,6 +30,13 @@ _CSV_DIALECT = {
 CSV_WRITING = {**_CSV_DIALECT, "emptyValue": "", "maxRecordsPerFile": "1000000"}
 CSV_READING = {**_CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
+# A parsed export is stored in row groups of this size, so that many tasks can share even one file.
+ROWS_PER_GROUP = 10_000
+
+
+class ExportError(ValueError):
+    """An export cannot be planned from."""
+
 
 @dataclass(frozen=True)
 class ExportFormat:

@@ -5,10 +5,16 @@ What they write goes to ``work_dir`` or, without one, to a new folder of the sha
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostermend.operators.rows import stacked
 from rostermend.plans.rules import USER_FIELDS
 from rostermend.sources import formats
 from rostermend.sources.change_sets import write_changes
-from rostermend.sources.raw_files import accepted_records, judge_files, screen_files
+from rostermend.sources.raw_files import (
+    accepted_records,
+    check_unlabelled_files,
+    judge_files,
+    screen_files,
+)
 from rostermend.storage.scratch import scratch_folder
 from rostermend.storage.stored_table import StoredTable
 from rostermend.tables import Tables
@@ -49,6 +55,20 @@ def read_held_grant_exports(spark: SparkSession, data_dir: str, work_dir: str =
     return _load(Tables(spark, data_dir), work_dir, formats.HELD_GRANTS)
 
 
+def load_unlabelled_exports(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """The desired users and grants in JSON export files whose layout is told from their content.
+
+    One row per record, with its file's ``source`` and ``detected_layout``. A grant fills ``email``,
+    ``org`` and ``region``. Files that fit no layout, or lack or nest a field, go to ``quarantine``.
+    """
+    files, desired = Tables(spark, data_dir)["export_files"], (formats.ROSTER, formats.WANTED_GRANTS)
+    quarantine = _quarantine(spark, work_dir)
+    checked = screen_files(files, quarantine, *desired, check=check_unlabelled_files)
+    users, grants = (accepted_records(checked, export, "source", "layout") for export in desired)
+    grants = grants.withColumnsRenamed({"admin_email": "email", "org_unit": "org"})
+    return stacked([users, grants]).withColumnRenamed("layout", "detected_layout")
+
+
 def validate_export_files(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """The verdict on every raw export file, lest a broken one pass for missing users.
 

@@ -3,14 +3,21 @@
 A file is loaded whole or not at all: half an export would make the other half look missing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermend.operators.rows import spread
-from rostermend.sources.file_text import RECORDS_BY_LAYOUT, is_blank, without_byte_order_mark
-from rostermend.sources.formats import EXPORT_FORMATS, ExportFormat
+from rostermend.sources.file_text import (
+    RECORDS_BY_LAYOUT,
+    any_json_records,
+    any_nested,
+    is_blank,
+    without_byte_order_mark,
+)
+from rostermend.sources.formats import EXPORT_FORMATS, JSON_LINES, ExportFormat
 from rostermend.storage.scratch import materialize
 from rostermend.storage.stored_table import StoredTable
 
@@ -18,6 +25,7 @@ OK = "ok"
 EMPTY = "empty"
 MALFORMED = "malformed"
 MISSING_COLUMN = "missing_column"
+NESTED_VALUE = "nested_value"
 
 
 def scan_files(spark: SparkSession, path: str, export: ExportFormat, layout: str) -> DataFrame:
@@ -40,45 +48,24 @@ def check_files(files: DataFrame, formats: Sequence[ExportFormat] = EXPORT_FORMA
     An ``ok`` file has its ``records``, their number and the field ``names`` it uses. Any other
     keeps its ``content`` and gets a ``reason``.
     """
-    text, parsed, status = F.col("text"), F.col("parsed"), F.col("status")
+    text, fields = F.col("text"), F.col("expected.fields")
     layouts = dict.fromkeys(layout for export in formats for layout in export.layouts)
     by_layout = (
-        F.when(F.col("layout") == layout, RECORDS_BY_LAYOUT[layout](text, F.col("expected.fields")))
+        F.when(F.col("layout") == layout, RECORDS_BY_LAYOUT[layout](text, fields))
         for layout in layouts
     )
-    absent = F.array_except("expected.required", parsed["names"])
-    # JSON without records has nowhere to name a field, so it lacks none.
-    has_header_or_records = F.size(parsed["names"]) + F.size(parsed["records"]) > 0
-    lacks_column = has_header_or_records & (F.size(absent) > 0)
-    verdict = (
-        F.when(is_blank(text), EMPTY)
-        .when(parsed.isNull(), MALFORMED)
-        .when(lacks_column, MISSING_COLUMN)
-        .otherwise(OK)
-    )
-    reason = (
-        F.when(status == EMPTY, "the file has no content")
-        .when(F.col("expected").isNull(), F.format_string("%s is never %s", "source", "layout"))
-        .when(status == MALFORMED, F.format_string("not well-formed %s", "layout"))
-        .when(status == MISSING_COLUMN, F.concat(F.lit("lacks "), F.array_join(absent, ", ")))
-    )
-    records = F.when(status == OK, parsed["records"])
-    return (
-        files.withColumns(
-            {"text": without_byte_order_mark(F.col("content")), "expected": _expected(formats)}
-        )
-        .withColumn("parsed", F.when(F.col("expected").isNotNull(), F.coalesce(*by_layout)))
-        .withColumn("status", verdict)
-        .select(
-            *(name for name in files.columns if name != "content"),
-            "status",
-            reason.alias("reason"),
-            F.when(status != OK, F.col("content")).alias("content"),
-            parsed["names"].alias("names"),
-            records.alias("records"),
-            F.array_size(records).cast("bigint").alias("n_records"),
-        )
-    )
+    return _judged(_parsed(files, formats, F.coalesce(*by_layout)), is_nested=F.lit(False))
+
+
+def check_unlabelled_files(files: DataFrame, formats: Sequence[ExportFormat]) -> DataFrame:
+    """``check_files`` for JSON files whose ``layout`` is to be told from their content.
+
+    A file with an object or an array for a field is rejected: it may be of another layout.
+    """
+    records = partial(any_json_records, F.col("text"), F.col("expected.fields"))
+    parsed = _parsed(files.withColumn("layout", F.lit(JSON_LINES)), formats, records())
+    is_nested = any_nested(F.flatten("parsed.records"), F.flatten(records("variant")["records"]))
+    return _judged(parsed.withColumn("layout", F.col("parsed.layout")), is_nested)
 
 
 def rejected_files(checked: DataFrame) -> DataFrame:
@@ -86,10 +73,13 @@ def rejected_files(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") != OK).drop("names", "records", "n_records")
 
 
-def accepted_records(checked: DataFrame, export: ExportFormat, **defaults: str) -> DataFrame:
+def accepted_records(
+    checked: DataFrame, export: ExportFormat, *carried: str, **defaults: str
+) -> DataFrame:
     """The records of one source's good files, typed and with their ``file_id``.
 
-    ``defaults`` fills optional fields in the files that do not have them.
+    ``carried`` names further columns of the files to keep. ``defaults`` fills optional fields in
+    the files that do not have them.
     """
 
     def value(position: int, name: str) -> Column:
@@ -104,14 +94,16 @@ def accepted_records(checked: DataFrame, export: ExportFormat, **defaults: str)
         checked.where(F.col("source") == export.source)
         .withColumn("record", F.explode_outer("records"))
         .where(F.col("record").isNotNull())
-        .select("file_id", *columns)
+        .select("file_id", *carried, *columns)
     )
 
 
-def screen_files(files: DataFrame, quarantine: StoredTable, *formats: ExportFormat) -> DataFrame:
+def screen_files(
+    files: DataFrame, quarantine: StoredTable, *formats: ExportFormat, check: Callable = check_files
+) -> DataFrame:
     """Checks the files of the given exports once and sets the rejected ones aside."""
     wanted = files.where(F.col("source").isin([export.source for export in formats]))
-    checked = materialize(check_files(spread(wanted), formats), "checked-files")
+    checked = materialize(check(spread(wanted), formats), "checked-files")
     quarantine.replace(rejected_files(checked))
     return checked
 
@@ -123,6 +115,44 @@ def judge_files(files: DataFrame, quarantine: StoredTable) -> DataFrame:
     return checked.select("file_id", "source", "status", "n_records")
 
 
+def _parsed(files: DataFrame, formats: Sequence[ExportFormat], records: Column) -> DataFrame:
+    prepared = {"text": without_byte_order_mark(F.col("content")), "expected": _expected(formats)}
+    return files.withColumns(prepared).withColumn("parsed", F.when(F.isnotnull("expected"), records))
+
+
+def _judged(files: DataFrame, is_nested: Column) -> DataFrame:
+    text, parsed, status = F.col("text"), F.col("parsed"), F.col("status")
+    layout = F.coalesce("layout", F.lit("JSON"))
+    absent = F.array_except("expected.required", parsed["names"])
+    # JSON without records has nowhere to name a field, so it lacks none.
+    has_header_or_records = F.size(parsed["names"]) + F.size(parsed["records"]) > 0
+    lacks_column = has_header_or_records & (F.size(absent) > 0)
+    verdict = (
+        F.when(is_blank(text), EMPTY)
+        .when(parsed.isNull(), MALFORMED)
+        .when(lacks_column, MISSING_COLUMN)
+        .when(is_nested, NESTED_VALUE)
+        .otherwise(OK)
+    )
+    reason = (
+        F.when(status == EMPTY, "the file has no content")
+        .when(F.col("expected").isNull(), F.format_string("%s is never %s", "source", "layout"))
+        .when(status == MALFORMED, F.format_string("not well-formed %s", layout))
+        .when(status == MISSING_COLUMN, F.concat(F.lit("lacks "), F.array_join(absent, ", ")))
+        .when(status == NESTED_VALUE, "a field holds an object or an array")
+    )
+    records = F.when(status == OK, parsed["records"])
+    return files.withColumn("status", verdict).select(
+        *(name for name in files.columns if name not in ("content", "text", "expected", "parsed")),
+        "status",
+        reason.alias("reason"),
+        F.when(status != OK, F.col("content")).alias("content"),
+        parsed["names"].alias("names"),
+        records.alias("records"),
+        F.array_size(records).cast("bigint").alias("n_records"),
+    )
+
+
 def _expected(formats: Sequence[ExportFormat]) -> Column:
     """The fields to read from a file and those it must have; null if its layout is not allowed."""
     cases = (

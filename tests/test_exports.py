@@ -28,6 +28,19 @@ def test_every_json_layout_gives_the_same_roster(spark, tmp_path, folder, layout
     assert bag(exports.read_roster(spark, folder, layout)) == bag(school.ROSTER)
 
 
+def test_files_of_mixed_layouts_are_read_without_naming_any(spark, tmp_path, folder):
+    for at, layout in enumerate(formats.JSON_LAYOUTS):
+        (tmp_path / f"50% of [{layout}] ü.json").write_text(as_json(RECORDS[at::3], layout))
+    (tmp_path / "no records.json").write_text("[]")
+    (tmp_path / "no columns.json").write_text("{}")
+    assert bag(exports.read_roster(spark, folder)) == bag(school.ROSTER)
+
+
+def test_an_empty_table_that_was_exported_here_has_no_records(spark, folder):
+    exports.write_export(frame(spark, "roster", []), formats.ROSTER, folder)
+    assert exports.read_roster(spark, folder).isEmpty()
+
+
 @pytest.mark.parametrize("layout", formats.JSON_LAYOUTS)
 def test_an_absent_json_field_fails_but_a_null_one_does_not(spark, tmp_path, layout):
     (tmp_path / "null").write_text(as_json([{"user": "a", "OU": None, "region": 7}], layout))

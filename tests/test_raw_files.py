@@ -33,6 +33,7 @@ VERDICTS = [
     ("json_array", f"[[{GRANT}]]", "malformed", None),
     ("json_array", f"[{GRANT}] done", "malformed", None),
     ("json_array", f"[{GRANT}]]}}", "malformed", None),
+    ("json_array", f'[{GRANT}],null],"is_sealed":true,"seal":""}} junk', "malformed", None),
     ("json_array", f"[{GRANT}],[{GRANT}]", "malformed", None),
     ("json_array", f"[{GRANT}]".replace('"', "'"), "malformed", None),
     ("json_array", f"[{GRANT}]".replace('"N"', "NaN"), "malformed", None),
@@ -162,3 +163,33 @@ def test_a_plan_depends_only_on_accepted_records(spark, data_dir, folder, from_f
     expected = bag(QUERIES[from_tables](spark, folder))
     assert expected
     assert bag(QUERIES[from_files](spark, data_dir)) == expected
+
+
+def test_a_layout_is_told_from_the_content_and_nested_values_are_refused(spark):
+    keyed = '{"user": {"0": "a"}, "OU": {"0": "/"}, "region": {"0": "N"}}'
+    cases = [
+        (f"\ufeff [{GRANT}]", "json_array", "ok"),
+        (keyed, "json_columns", "ok"),
+        (GRANT, "json_lines", "ok"),
+        (GRANT.replace('"N"', '"[N]", "extra": {"a": []}'), "json_lines", "ok"),
+        (GRANT.replace('"N"', '["N"]'), "json_lines", "nested_value"),
+        (f"[{GRANT}]".replace('"N"', "{}"), "json_array", "nested_value"),
+        (keyed.replace('"N"', "[]"), "json_columns", "nested_value"),
+        (f"{keyed}\n{keyed}", "json_lines", "nested_value"),
+        ('[{"user": "a"}]', "json_array", "missing_column"),
+        (f"[{GRANT}]\n[{GRANT}]", None, "malformed"),
+        (None, None, "empty"),
+    ]
+    rows = [(at, "wanted_grants", "csv", None, case[0]) for at, case in enumerate(cases)]
+    files = frame(spark, "export_files", rows)
+    checked = raw_files.check_unlabelled_files(files, [formats.WANTED_GRANTS]).sort("file_id")
+    assert [(row.layout, row.status) for row in checked.collect()] == [case[1:] for case in cases]
+
+
+def test_unlabelled_files_give_the_records_of_the_labelled_ones(spark, sample_tables):
+    found = QUERIES["load_unlabelled_exports"](spark, sample_tables).drop("detected_layout")
+    users, grants = (found.where(found.source == name) for name in ("roster", "wanted_grants"))
+    assert bag(users.drop("source")) == bag(QUERIES["read_roster_exports"](spark, sample_tables))
+    assert bag(grants.select("file_id", "email", "org", "region")) == bag(
+        QUERIES["read_wanted_grant_exports"](spark, sample_tables)
+    )
