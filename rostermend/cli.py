@@ -23,9 +23,14 @@ from rostermend.models.account_links import score_account_links
 from rostermend.models.apply_failures import score_commands
 from rostermend.plans.actions import ADMIN_CREATE, USER_CREATE, USER_UPDATE
 from rostermend.session import configured, get_session
-from rostermend.sources.change_sets import PlanError, pending_files, required_plan
+from rostermend.sources.change_sets import (
+    PlanError,
+    plans_in_force,
+    required_plan,
+    retire_change_set,
+)
 from rostermend.sources.exports import ExportError
-from rostermend.sources.formats import JSON_LAYOUTS, JSON_LINES
+from rostermend.sources.formats import JSON_LAYOUTS
 from rostermend.storage.scratch import scratch_scope
 from rostermend.storage.stored_table import StoredTable, UnmergedTableError
 from rostermend.storage.versions import VersionedFolder
@@ -49,7 +54,7 @@ _SHARED_OPTIONS = {
     "--domain": {"help": "the pupils' domain"},
     "--role": {"help": "the managed admin role"},
     "--root-unit": {"help": "the unit above the regions"},
-    "--layout": {"default": JSON_LINES, "choices": JSON_LAYOUTS, "help": "of the JSON export"},
+    "--layout": {"choices": JSON_LAYOUTS, "help": "refuse a JSON export of any other layout"},
     "--members": {"metavar": "PATH", "help": "a stored table; also synchronises the groups"},
     "--stop-after": {"type": int, "metavar": "N", "help": "apply only N change sets"},
     "--output": {"metavar": "PATH", "help": "a new folder for the result as Parquet"},
@@ -131,8 +136,16 @@ def _plan_grants(spark: SparkSession, options: Namespace) -> None:
 
 def _pending(spark: SparkSession, options: Namespace) -> None:
     """Print the action and the path of every CSV file to apply, in the order to apply them."""
-    for action, file in pending_files(spark, options.changes):
-        print(action, file, sep="\t")
+    for plan in plans_in_force(spark, options.changes):
+        for change_set, file in plan.pending_files():
+            print(change_set.action, file, sep="\t")
+
+
+def _retire(spark: SparkSession, options: Namespace) -> None:
+    """Record that another tool has applied one change set, and print its spent folder."""
+    applied = options.action, options.region, options.version
+    for folder in retire_change_set(spark, options.changes, *applied):
+        print(folder)
 
 
 def _init_table(spark: SparkSession, options: Namespace) -> None:
@@ -287,6 +300,10 @@ def _add_upkeep(command: Callable[..., ArgumentParser]) -> None:
     result.add_argument("job", choices=STREAMS)
     _add_shared(result, "--output")
     command("pending", _pending, changes=_CHANGES)
+    retire = command("retire", _retire, changes=_CHANGES)
+    retire.add_argument("action", help="such as user_create")
+    retire.add_argument("region", help="in any case")
+    retire.add_argument("--version", type=int, help="the number in the paths that were handed over")
     command("superseded", _superseded, folder="a folder of numbered versions")
 
 

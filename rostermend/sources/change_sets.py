@@ -5,10 +5,12 @@ A plan is a version of its output folder, so it replaces the plan before it as a
     <output>/<version>/<action>/region_key=<lower-cased region>/part-*.csv
 """
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from itertools import groupby
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -18,15 +20,20 @@ from pyspark.sql.types import StructType
 
 from rostermend.concurrency import run_together
 from rostermend.functions.text import is_filled, region_key
+from rostermend.operators.joins import lookup
 from rostermend.operators.rows import COPIES, copies_of, expand_copies, stacked
+from rostermend.plans.actions import GROUP
 from rostermend.sources.formats import CSV_READING, CSV_WRITING
+from rostermend.storage.filesystem import FileSystem, literal
 from rostermend.storage.stored_table import StoredTable, no_rows
 from rostermend.storage.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
-# Escaping can triple a name, and file systems allow 255 bytes.
-_LONGEST_FOLDER_KEY = 80
+_FOLDER_PREFIX = "region_key="
+# File systems allow names of 255 bytes, and Spark writes three for each of these characters.
+_LONGEST_FOLDER_KEY = 255 - len(_FOLDER_PREFIX)
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
 
 class PlanError(ValueError):
@@ -48,6 +55,7 @@ class ChangePlan:
         self._spark = spark
         self.version = version
         self.id: str = version.notes["id"]
+        self._files = FileSystem(spark, version.path)
         self._progress = VersionedFolder(spark, f"{version.path}/progress")
         counted = [ChangeSet(*counts) for counts in version.notes["counts"]]
         self.written = [found for found in counted if found.region_key is not None]
@@ -69,6 +77,21 @@ class ChangePlan:
             for action in actions or self.actions
         )
 
+    def read_pending(self, action: str, region: str | None = None) -> DataFrame:
+        """The rows that still wait, in one region or in all. No other files are opened."""
+        waiting = self.pending(action)
+        if region is not None:
+            waiting = [found for found in waiting if found.region_key == region.lower()]
+        return _read_folders(self._spark, list(self.folders(waiting)), self.schema(action))
+
+    def progress(self) -> DataFrame:
+        """Each change set with the lines written, ``n_planned``, and still there to fetch."""
+        waiting = {action: self.read_pending(action) for action in self.actions}
+        waiting = count_changes(waiting, self.version.notes["by"])
+        written = self.read_all().groupBy("action", "region_key").agg(F.count("*").alias("n_planned"))
+        both = lookup(written, waiting, "action", "region_key")
+        return both.withColumnRenamed("n_rows", "n_pending").fillna(0)
+
     def schema(self, action: str) -> StructType:
         return StructType.fromJson(self.version.notes["schemas"][action])
 
@@ -85,6 +108,37 @@ class ChangePlan:
         """Records that the effect of these change sets is stored. They are not handed out again."""
         self._progress.publish_notes(retired=[*self._retired(), *change_sets], finished=False)
 
+    def retire_region(self, action: str, region: str) -> list[ChangeSet]:
+        """Retires, and returns, the set that an outside tool has applied for this region.
+
+        The region counts in any case. Nothing changes if there is no such set, if it is retired
+        already, or if it lists groups, which are synchronised again and again.
+        """
+        waiting = [] if action == GROUP else self.pending(action)
+        if applied := [found for found in waiting if found.region_key == region.lower()]:
+            self.retire(applied)
+        return applied
+
+    def folders(self, change_sets: Iterable[ChangeSet]) -> Iterator[str]:
+        """Where each of these change sets lies, from one listing per action."""
+        for action, own in groupby(change_sets, lambda found: found.action):
+            names = self._files.names_descending(f"{literal(self.folder(action))}/{_FOLDER_PREFIX}*")
+            by_key = {unquote(name.removeprefix(_FOLDER_PREFIX)): name for name in names}
+            for found in own:
+                digest = hashlib.sha256(found.region_key.encode()).hexdigest().upper()
+                yield f"{self.folder(action)}/{by_key.get(found.region_key) or by_key[digest]}"
+
+    def pending_files(self) -> Iterator[tuple[ChangeSet, str]]:
+        """Every CSV file that waits to be applied, in order. None of them is opened.
+
+        This is what a tool outside Spark needs, so a local path comes without its scheme.
+        """
+        waiting = self.pending(*self.actions)
+        for found, folder in zip(waiting, self.folders(waiting), strict=True):
+            place = self._files.absolute(folder).removeprefix("file:")
+            for name in sorted(self._files.names_descending(f"{literal(folder)}/*.csv")):
+                yield found, f"{place}/{name}"
+
     def finish(self) -> None:
         """Records that the run is over, so that the next one plans afresh."""
         self._progress.publish_notes(retired=self._retired(), finished=True)
@@ -196,35 +250,42 @@ def read_changes(
     Only the files of those regions are opened. No such plan, action or region means no rows.
     """
     plan = current_plan(spark, output)
-    waiting = [found.region_key for found in plan.pending(action)] if plan else []
-    keys = [key for key in waiting if region is None or key == region.lower()]
-    if not keys:
+    if plan is None or action not in plan.actions:
         return no_rows(spark, schema)
-    folders = [_folder_key(F.lit(key)) for key in keys]
-    # Declaring the folder column keeps a region such as 007 from being read as a number.
-    with_folder = StructType(list(schema)).add("region_key", "string")
-    rows = spark.read.options(**CSV_READING).schema(with_folder).csv(plan.folder(action))
-    return rows.where(F.col("region_key").isin(*folders)).drop("region_key")
+    return plan.read_pending(action, region).to(schema)
+
+
+def plans_in_force(spark: SparkSession, output: str) -> list[ChangePlan]:
+    """The one plan in ``output`` or, where a stream adds one per batch, all of them, oldest first."""
+    plan = current_plan(spark, output)
+    if plan is None or not plan.version.notes.get("adds"):
+        return [required_plan(spark, output)]
+    return [ChangePlan(spark, batch) for batch in VersionedFolder(spark, output).published()][::-1]
 
 
-def pending_files(spark: SparkSession, output: str) -> Iterator[tuple[str, str]]:
-    """The action and path of every CSV file that waits to be applied, in the order of the actions.
+def retire_change_set(
+    spark: SparkSession, output: str, action: str, region: str, version: int | None = None
+) -> list[str]:
+    """Records that an outside tool has applied one action in one region; see ``retire_region``.
 
-    This is what a tool outside Spark needs, so a local path comes without its scheme.
+    ``version`` names the plan that was handed over, and is needed for a stream's batches. Returns
+    the folders that are now spent, for a retention job to remove.
     """
-    plan = required_plan(spark, output)
-    for action in plan.actions:
-        rows = read_changes(spark, output, action, plan.schema(action))
-        for (address,) in sorted(rows.select(F.input_file_name()).distinct().collect()):
-            yield action, unquote(address).removeprefix("file://")
+    if version is None:
+        plan = required_plan(spark, output)
+    elif named := VersionedFolder(spark, output).get(version):
+        plan = ChangePlan(spark, named)
+    else:
+        raise PlanError(f"{output} has no plan of version {version}")
+    return list(plan.folders(plan.retire_region(action, region)))
 
 
 def read_appended_changes(
     spark: SparkSession, output: str, action: str, schema: StructType
 ) -> DataFrame:
     """An action's rows from every plan in ``output``, where a stream adds one plan per batch."""
-    versions = VersionedFolder(spark, output).published()
-    return _read_folders(spark, [f"{version.path}/{action}" for version in versions], schema)
+    batches = VersionedFolder(spark, output).published_paths()
+    return _read_folders(spark, [f"{batch}/{action}" for batch in batches], schema)
 
 
 def _write_action(rows: DataFrame, by: str, folder: str) -> None:
@@ -234,10 +295,12 @@ def _write_action(rows: DataFrame, by: str, folder: str) -> None:
 def _read_folders(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
     if not folders:
         return no_rows(spark, schema)
-    return spark.read.options(**CSV_READING).csv(folders, schema, recursiveFileLookup=True)
+    paths = [literal(folder) for folder in folders]
+    return spark.read.options(**CSV_READING).csv(paths, schema, recursiveFileLookup=True)
 
 
 def _folder_key(key: Column) -> Column:
     """The region key itself, or its digest if no file system would take it as a name."""
-    is_usable = (F.octet_length(key) <= _LONGEST_FOLDER_KEY) & ~key.contains("\0")
+    stored_size = F.octet_length(key) + 2 * F.regexp_count(key, F.lit(_ESCAPED))
+    is_usable = (stored_size <= _LONGEST_FOLDER_KEY) & ~key.contains("\0")
     return F.when(is_usable, key).otherwise(F.upper(F.sha2(key, 256)))

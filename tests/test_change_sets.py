@@ -63,6 +63,15 @@ def test_each_region_has_its_own_folder_inside_the_output(spark, tmp_path):
         assert waiting(spark, output, region) == [region]
 
 
+def test_a_region_keeps_its_name_as_long_as_a_folder_can_have_it(spark, tmp_path):
+    named, too_long = ["r" * 100, "é" * 122, "/" * 81], ["r" * 245, "/" * 82]
+    plan = write(spark, str(tmp_path / "w[1]"), [("note", region) for region in named + too_long])
+    keys = {found.region_key: Path(file).parent.name[11:] for found, file in plan.pending_files()}
+    assert [keys[region] for region in named] == ["r" * 100, "é" * 122, "%2F" * 81]
+    assert [len(keys[region]) for region in too_long] == [64, 64]
+    assert plan.read("notes").count() == plan.read_pending("notes").count() == 5
+
+
 def test_reading_one_region_opens_no_other_files(spark, tmp_path, folder):
     write(spark, folder, [("n", "North"), ("s", "South")])
     (south,) = tmp_path.rglob("region_key=south/*.csv")

@@ -61,10 +61,37 @@ def test_another_kind_of_plan_is_refused_and_left_unfinished(spark, folder, caps
     assert run("superseded", folder=folder) == 0
     assert capsys.readouterr().out.split() == [plan.version.path]
     write_changes(grants, folder, adds=True)
-    assert run("pending", changes=folder) == 1
+    assert run("apply-grants", changes=folder, grants=f"{folder}/grants") == 1
     assert "one plan per batch" in capsys.readouterr().err
 
 
+def pending_folders(folder, capsys):
+    assert run("pending", changes=folder) == 0
+    files = (Path(line.split("\t")[1]) for line in capsys.readouterr().out.splitlines())
+    return ["/".join(file.parts[-4:-1]).replace("region_key=", "")[8:] for file in files]
+
+
+def test_one_action_and_region_is_retired_and_groups_never(spark, folder, capsys):
+    rows = frame(spark, "region string", [("North",), ("North ",)])
+    write_changes({"user_create": rows, "group": rows.where("region = 'North'")}, folder)
+    reports = [("user_create", "NORTH"), ("user_create", "North"), ("group", "North"), ("x", "y")]
+    assert [run("retire", *report, changes=folder) for report in reports] == [0] * 4
+    assert capsys.readouterr().out == f"{folder}/v00000001/user_create/region_key=north\n"
+    assert pending_folders(folder, capsys) == ["1/user_create/north ", "1/group/north"]
+
+
+def test_the_batches_of_a_stream_are_listed_unopened_and_retired_singly(spark, folder, capsys):
+    for _ in range(3):
+        write_changes({"user_create": frame(spark, "region string", [("N",)])}, folder, adds=True)
+    for file in Path(folder).rglob("*.csv"):
+        # Made-up damage that would fail any read of this file.
+        file.write_text("wrong,header,altogether\n")
+    assert run("retire", "user_create", "N", changes=folder) == 1
+    assert run("retire", "user_create", "N", "--version=2", changes=folder) == 0
+    capsys.readouterr()
+    assert pending_folders(folder, capsys) == ["1/user_create/n", "3/user_create/n"]
+
+
 def test_a_faulty_export_is_reported_without_a_traceback(spark, folder, capsys):
     roster = write_export(frame(spark, "roster", school.ROSTER), formats.ROSTER, f"{folder}/roster")
     accounts = Path(folder, "accounts.csv")
@@ -82,7 +109,7 @@ def test_an_absent_or_cut_off_export_is_reported_without_a_traceback(spark, fold
     # A made-up export that breaks off.
     wanted.write_text('[{"user": ')
     assert run("plan-grants", "--layout=json_array", **paths) == 1
-    assert re.search(r"rostermend: \[FAILED_READ_FILE.*wanted\.json", capsys.readouterr().err)
+    assert re.search(r"rostermend: .*wanted\.json is not well-formed", capsys.readouterr().err)
 
 
 def test_stored_tables_are_started_and_synchronised(spark, folder):
