@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rostermend.concurrency import run_together
 from rostermend.functions.text import is_filled, region_key
 from rostermend.operators.joins import missing, present
-from rostermend.operators.rows import counted_columns
+from rostermend.operators.rows import COPIES
 from rostermend.plans.actions import USER_UPDATE
 from rostermend.plans.decisions import decide
 from rostermend.plans.rules import TEXT_FIELDS
@@ -50,12 +50,11 @@ def guard_updates(
     texts = (F.when(is_update, F.col(name)).alias(name) for name in TEXT_FIELDS)
     with scratch_scope(spark):
         decided = decide(roster.where(is_filled("region")), accounts)
-        repeats = counted_columns(decided)
-        needed = ("email", *texts, "suspended", "region", "action", is_active, *repeats)
+        needed = ("email", *texts, "suspended", "region", "action", is_active, COPIES)
         decided = materialize(decided.select(*needed), "guarded-users")
         shares = suspension_shares(decided.where("is_active"), largest_share)
         verdicts = StoredTable(spark, f"{folder}/verdicts").replace(shares)
-        updates = update_payload(decided.where(is_update), *repeats)
+        updates = update_payload(decided.where(is_update), COPIES)
         held_regions, by_region = verdicts.where("is_held"), (region_key(), "region_key")
         passed = {USER_UPDATE: missing(updates, held_regions, by_region)}
         held = {USER_UPDATE: present(updates, held_regions, by_region)}

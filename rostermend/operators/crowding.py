@@ -8,10 +8,11 @@ which would double the cost if every key had to go through them.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermend.operators.joins import missing, present
+from rostermend.operators.joins import missing, paired, present
+from rostermend.operators.rows import collapse_copies, expand_copies, stacked
 from rostermend.storage.scratch import materialize
 
 MOST_ORDINARY_ROWS = 8
@@ -22,15 +23,21 @@ Join = Callable[[DataFrame, DataFrame], DataFrame]
 class CrowdedKeys:
     """The values of ``key`` that ``observed`` holds more than ``most_rows`` times.
 
-    Finding them takes one pass over the key column. They stay in a table, however many there are.
+    Finding them takes one pass over the key column, and shuffles only short hashes. A key that
+    shares its hash with a crowded one goes the careful way too, to the same result. The hashes stay
+    in a table, however many there are.
     """
 
     def __init__(self, observed: DataFrame, key: str, most_rows: int = MOST_ORDINARY_ROWS):
-        counted = observed.groupBy(key).count()
-        crowded = counted.where(F.col("count") > most_rows).select(key)
+        counted = observed.groupBy(_short_hash(key).alias("hash")).count()
+        crowded = counted.where(F.col("count") > most_rows).select("hash")
         self._key = key
         self._table = None if crowded.isEmpty() else materialize(crowded, "crowded-keys")
 
+    @property
+    def exist(self) -> bool:
+        return self._table is not None
+
     def join(
         self, desired: DataFrame, observed: DataFrame, on: str, ordinary: Join, crowded: Join
     ) -> list[DataFrame]:
@@ -40,9 +47,33 @@ class CrowdedKeys:
         """
         if self._table is None:
             return [ordinary(desired, observed)]
-        # Spark splits no join whose partitions the next one reuses. Wrapped keys prevent that.
-        ours, theirs = ((F.array(key), F.array(self._key)) for key in (on, self._key))
+        ours, theirs = ((_short_hash(key), "hash") for key in (on, self._key))
         return [
             way(keep(desired, self._table, ours), keep(observed, self._table, theirs))
             for way, keep in ((ordinary, missing), (crowded, present))
         ]
+
+
+def changed(
+    desired: DataFrame, observed: DataFrame, on: str | tuple[str, str], where: Column
+) -> DataFrame:
+    """The pairs of one key for which ``where`` holds. Repeats multiply.
+
+    Each side is shuffled once. Only the copies of a crowded key are collapsed and compared once.
+    """
+
+    def one_by_one(desired: DataFrame, observed: DataFrame) -> DataFrame:
+        return paired(desired, observed, on).where(where)
+
+    def by_version(desired: DataFrame, observed: DataFrame) -> DataFrame:
+        return expand_copies(one_by_one(desired, collapse_copies(observed)))
+
+    ours, theirs = (on, on) if isinstance(on, str) else on
+    return stacked(
+        CrowdedKeys(observed, theirs).join(desired, observed, ours, one_by_one, by_version)
+    )
+
+
+def _short_hash(key: str) -> Column:
+    """Forty bits, which keep a hundred billion keys well apart."""
+    return F.shiftrightunsigned(F.xxhash64(key), 24)

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermend.functions import ColumnOrName, as_column
-from rostermend.operators.rows import collapse_copies, expand_copies
 
 Key = str | tuple[ColumnOrName, ColumnOrName]
 
@@ -59,11 +58,6 @@ def matched(desired: DataFrame, observed: DataFrame, *on: Key) -> DataFrame:
     return paired(desired, observed, *on).unionByName(unmatched, allowMissingColumns=True)
 
 
-def changed(desired: DataFrame, observed: DataFrame, *on: Key, where: Column) -> DataFrame:
-    """The pairs for which ``where`` holds. Repeats multiply, but copies are compared only once."""
-    return expand_copies(paired(desired, collapse_copies(observed), *on).where(where))
-
-
 def _filter_by_keys(rows: DataFrame, others: DataFrame, on: Sequence[Key], how: str) -> DataFrame:
     keys, condition = _join_keys(on)
     return rows.join(others.withColumns(keys).select(*keys).distinct(), condition, how)

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from rostermend.session import task_count
 
@@ -34,11 +34,6 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def counted_columns(rows: DataFrame) -> list[str]:
-    """``[COPIES]`` if the rows are counted and else nothing, for a projection to carry along."""
-    return [COPIES] if COPIES in rows.columns else []
-
-
 def copies_of(rows: DataFrame) -> Column:
     """How many rows each row stands for: its ``COPIES``, or one if the rows are not counted."""
     return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
@@ -66,8 +61,9 @@ def stacked(tables: Iterable[DataFrame]) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows of figures as a table. Unlike ``createDataFrame`` it starts no Python worker."""
-    records = (F.struct(*map(F.lit, row)).cast(StructType.fromDDL(schema)) for row in rows)
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*records)))
+    kind = StructType.fromDDL(schema)
+    records = F.array(*(F.struct(*map(F.lit, row)).cast(kind) for row in rows))
+    return spark.range(0, 1, 1, 1).select(F.inline(records.cast(ArrayType(kind))))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ domain's export.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermend.functions.text import region_key
 from rostermend.operators.crowding import CrowdedKeys
 from rostermend.operators.joins import lookup
-from rostermend.operators.rows import COPIES, counted_columns, distinct_keys, stacked
+from rostermend.operators.rows import COPIES, distinct_keys, stacked
 from rostermend.plans import rules
 from rostermend.plans.actions import COLUMNS, GROUP, USER_CREATE, USER_UPDATE
 from rostermend.plans.rules import TEXT_FIELDS, account_state, user_state
@@ -28,38 +29,58 @@ def decide(roster: DataFrame, accounts: DataFrame, crowds: CrowdedKeys | None =
     """The roster's columns for every match, with its ``action``: a create, an update or null.
 
     ``account_exists``, ``account_suspended`` and ``is_live`` describe the match and are never null.
-    Matches of a crowded address are counted instead of listed. If there are any, the result has a
-    column ``COPIES`` that tells how many matches a row stands for. Pass ``crowds`` when judging
-    several rosters against the same accounts.
+    Matches of a crowded address are counted instead of listed. The column ``COPIES`` tells how
+    many matches a row stands for. Pass ``crowds`` when judging several rosters against the same
+    accounts.
     """
     crowds = crowds or crowded_addresses(accounts)
     parts = crowds.join(roster, addressed_accounts(accounts), "email", _listed, _counted)
-    matches = stacked(parts).fillna(1, COPIES) if len(parts) > 1 else parts[0]
     is_new = ~F.col("account_exists") & rules.may_create(user_state())
     action = F.when(is_new, USER_CREATE).when(F.col("is_outdated"), USER_UPDATE)
     is_live = ~(rules.want_suspended(user_state()) & F.col("account_suspended"))
-    return matches.withColumns({"action": action, "is_live": is_live}).drop("is_outdated")
+    return stacked(parts).withColumns({"action": action, "is_live": is_live}).drop("is_outdated")
 
 
 def user_plans(roster: DataFrame, accounts: DataFrame) -> dict[str, DataFrame]:
     """Creates, updates and group targets, from decisions that are computed and stored once."""
     decided = decide(roster, accounts)
-    repeats = counted_columns(decided)
     # A row that needs no change keeps only its group and region, which compress to almost nothing.
     personal = (
         F.when(F.col("action").isNotNull(), F.col(name)).alias(name)
         for name in COLUMNS[USER_CREATE]
         if name != "region"
     )
-    live = decided.where("is_live").select("action", *COLUMNS[GROUP], *personal, *repeats)
+    live = decided.where("is_live").select("action", *COLUMNS[GROUP], *personal, COPIES)
     live = materialize(live, "user-decisions")
     return {
         USER_CREATE: create_payload(live.where(F.col("action") == USER_CREATE)),
-        USER_UPDATE: update_payload(live.where(F.col("action") == USER_UPDATE), *repeats),
+        USER_UPDATE: update_payload(live.where(F.col("action") == USER_UPDATE), COPIES),
         GROUP: distinct_keys(live, *COLUMNS[GROUP]),
     }
 
 
+def count_user_plans(roster: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The ``n_rows`` that ``user_plans`` has for each ``action`` and ``region_key``.
+
+    Nothing is stored and no password is read.
+    """
+    sizes = [
+        F.struct(
+            F.lit(action).alias("action"),
+            F.sum(F.when(F.col("action") == action, F.col(COPIES))).alias("n_rows"),
+        )
+        for action in (USER_CREATE, USER_UPDATE)
+    ]
+    one_target = F.struct(F.lit(GROUP).alias("action"), F.lit(1).alias("n_rows"))
+    targets = decide(roster.drop("password"), accounts).where("is_live").groupBy(*COLUMNS[GROUP])
+    return (
+        targets.agg(F.inline(F.array(*sizes, one_target)))
+        .dropna(subset="n_rows")
+        .groupBy("action", region_key().alias("region_key"))
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
+
+
 def _listed(roster: DataFrame, accounts: DataFrame) -> DataFrame:
     exists = F.col("primary_email").isNotNull()
     return roster.join(accounts, F.col("email") == F.col("primary_email"), "left").select(
@@ -67,6 +88,7 @@ def _listed(roster: DataFrame, accounts: DataFrame) -> DataFrame:
         exists.alias("account_exists"),
         F.col("is_suspended").eqNullSafe(True).alias("account_suspended"),
         (exists & rules.needs_update(user_state(), account_state())).alias("is_outdated"),
+        F.lit(1).cast("long").alias(COPIES),
     )
 
 

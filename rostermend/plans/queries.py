@@ -109,8 +109,8 @@ def change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     would reach no file.
     """
     tables = Tables(spark, data_dir)
-    plans = decisions.user_plans(tables["roster"], tables.pupil_accounts())
-    return count_changes({**plans, ADMIN_CREATE: grant_creates(spark, data_dir)})
+    of_users = decisions.count_user_plans(tables["roster"], tables.pupil_accounts())
+    return of_users.unionByName(count_changes({ADMIN_CREATE: grant_creates(spark, data_dir)}))
 
 
 def missing_org_units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ not name are never touched.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermend.operators.joins import changed, matched, missing
+from rostermend.operators.crowding import changed
+from rostermend.operators.joins import matched, missing
 from rostermend.operators.rows import distinct_keys
 from rostermend.plans import rules
 from rostermend.plans.actions import COLUMNS, GROUP, USER_CREATE, USER_UPDATE

@@ -50,7 +50,8 @@ class UserChanges(StreamJob):
                 return
             # While the batch is small, this scans the accounts without shuffling them.
             named = present(self.accounts, edits, ("primary_email", "email"))
-            named = materialize(named, "named-accounts")
+            if self._crowds.exist:
+                named = materialize(named, "named-accounts")
             due = decide(edits, named, self._crowds).dropna(subset="action")
             once = due.select(*edits.columns, "action").dropDuplicates(["change_id"])
             decided = materialize(once, "decided-edits")
