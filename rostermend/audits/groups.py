@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from rostermend.audits.inputs import suspension_by_address
 from rostermend.functions.org_paths import region_unit, with_covering_units
 from rostermend.functions.text import in_domain, is_filled
-from rostermend.operators.graphs import ring_components, shortest_paths
-from rostermend.operators.joins import lookup, missing, paired, present
-from rostermend.operators.rows import distinct_keys, stacked
+from rostermend.operators.graphs import reached_items, ring_components
+from rostermend.operators.joins import lookup, missing, present
+from rostermend.operators.rows import distinct_keys
 from rostermend.plans import rules
 from rostermend.plans.groups import lowered_members, subtree_accounts, usable_targets
 from rostermend.storage.scratch import materialize
@@ -65,20 +65,10 @@ def stale_members(members: DataFrame, accounts: DataFrame, domain: str) -> DataF
 
 
 def nested_group_members(members: DataFrame) -> DataFrame:
-    """Everyone that a group reaches, directly or through other groups, at the least ``depth``.
-
-    Only the links between groups are followed step by step. People, who are nearly all of the
-    rows, are joined in once at the end.
-    """
+    """Everyone that a group reaches, directly or through other groups, at the least ``depth``."""
     nestings, people = _nestings_and_people(members)
-    inherited = paired(people, shortest_paths(nestings), ("group_email", "target")).select(
-        F.col("source").alias("group_email"), "member_email", (F.col("length") + 1).alias("depth")
-    )
-    return (
-        stacked([people.withColumn("depth", F.lit(1)), inherited])
-        .groupBy("group_email", "member_email")
-        .agg(F.min("depth").alias("depth"))
-    )
+    direct = people.toDF("node", "item").withColumn("depth", F.lit(1))
+    return reached_items(nestings, direct).toDF("group_email", "member_email", "depth")
 
 
 def group_rings(members: DataFrame) -> DataFrame:

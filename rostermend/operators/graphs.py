@@ -4,30 +4,53 @@ Chains are crossed in leaps, so a long one takes few steps. Every step is stored
 scratch space, so a lost executor costs one step at most.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermend.operators.joins import lookup, paired
+from rostermend.operators.joins import lookup, paired, present
 from rostermend.operators.rows import stacked
 from rostermend.storage.scratch import materialize
 
+# Leaps do not pay in a shallow graph, and on a ring they would grow without end.
+_ROUNDS_BEFORE_LEAPS = 10
+_LONGEST_LEAP = 2**24
+_MOST_UNMERGED_ROUNDS = 16
+
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """The ``length`` of the shortest path from each ``source`` to each ``target`` it reaches.
+def reached_items(edges: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``item`` that it holds or reaches, at the least ``depth``.
 
-    A node on a ring reaches itself. Once all paths up to some length are known, every path up to
-    twice as long is one of exactly that length followed by a known one (Ioannidis, "On the
-    Computation of the Transitive Closure of Relational Operators", 1986).
+    Every round offers the rows that are new to the nodes one edge further up, and keeps the offers
+    that are new or nearer. So all that is stored are rows of the result, never pairs of nodes. Each
+    node also has one leap, to an ancestor twice as far up every round, which crosses long chains.
     """
-    known = materialize(edges.distinct().withColumn("length", F.lit(1)), "paths")
-    reach = 1
-    while not (longest := known.where(F.col("length") == reach)).isEmpty():
-        heads = longest.select(F.col("source").alias("start"), F.col("target").alias("source"))
-        longer = paired(heads, known, "source").select("start", "target", F.col("length") + reach)
-        by_ends = known.union(longer).groupBy("source", "target")
-        known = materialize(by_ends.agg(F.min("length").alias("length")), "paths")
-        reach *= 2
-    return known
+    steps = edges.select(F.col("target").alias("node"), "source", F.lit(1).alias("length"))
+    steps = materialize(steps.distinct(), "steps")
+    leaps = steps.groupBy("node", "length").agg(F.min("source").alias("source"))
+    ends = steps.select(F.posexplode(F.array("node", "source")).alias("end", "node"))
+    roles = ends.groupBy("node").agg(
+        (F.min("end") == 0).alias("is_nested"), (F.max("end") == 1).alias("nests")
+    )
+    items = materialize(lookup(items, roles, "node"), "items")
+    # Only the items of a nested node move, and only those of a nesting node can be offered again.
+    moving, own = items.where("is_nested"), items.where("nests")
+    new, found = moving, []
+    for round_no in count():
+        offers = [_moved(new, steps)]
+        if round_no >= _ROUNDS_BEFORE_LEAPS:
+            leaps = materialize(_doubled(leaps), "leaps")
+            offers.append(_moved(stacked([moving, *found]), leaps))
+        known = stacked([own, *found]).withColumnRenamed("depth", "known")
+        nearest = stacked([*offers, known]).groupBy("node", "item")
+        nearest = nearest.agg(F.min("depth").alias("depth"), F.min("known").alias("known"))
+        new = materialize(nearest.where("known IS NULL OR depth < known").drop("known"), "reached")
+        if new.isEmpty():
+            return _nearest(stacked([items, *found]))
+        found.append(new)
+        if len(found) > _MOST_UNMERGED_ROUNDS:
+            found = [materialize(_nearest(stacked(found)), "reached")]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -73,6 +96,21 @@ def ring_components(edges: DataFrame) -> DataFrame:
             return stacked(found).distinct()
 
 
+def _moved(rows: DataFrame, links: DataFrame) -> DataFrame:
+    depth = (F.col("depth") + F.col("length")).alias("depth")
+    return paired(rows, links, "node").select(F.col("source").alias("node"), "item", depth)
+
+
+def _doubled(leaps: DataFrame) -> DataFrame:
+    firsts = leaps.where(F.col("length") < _LONGEST_LEAP).select("node", "source")
+    both = lookup(firsts.toDF("start", "node"), leaps, "node", how="inner")
+    return both.select("start", "source", F.col("length") * 2).toDF("node", "source", "length")
+
+
+def _nearest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("node", "item").agg(F.min("depth").alias("depth"))
+
+
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
     """Peels off the nodes with no way in or no way out, while that removes a tenth of the edges.
 

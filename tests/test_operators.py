@@ -5,12 +5,13 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from rostermend.operators import joins
+from rostermend.operators import graphs, joins
 from rostermend.operators.as_of import with_next_event
-from rostermend.operators.crowding import MOST_ORDINARY_ROWS, CrowdedKeys
-from rostermend.operators.graphs import connected_components, ring_components, shortest_paths
+from rostermend.operators.crowding import MOST_ORDINARY_ROWS, CrowdedKeys, changed
+from rostermend.operators.graphs import connected_components, reached_items, ring_components
 from rostermend.operators.rows import collapse_copies, expand_copies, latest_per_key, spread
 from rostermend.operators.similarity import similar_texts
+from rostermend.storage.scratch import materialize
 from tests.by_hand import edit_distance
 from tests.support import bag, frame
 
@@ -41,7 +42,7 @@ def test_joins_agree_with_nested_loops(spark):
     assert bag(joins.missing(desired, observed, "key")) == bag(alone)
     assert bag(joins.present(desired, observed, "key")) == bag(left) - bag(alone)
     assert bag(joins.matched(desired, observed, "key")) == bag(pairs + [(*r, None) for r in alone])
-    unequal = joins.changed(desired, observed, "key", where=F.col("wanted") != F.col("found"))
+    unequal = changed(desired, observed, "key", where=F.col("wanted") != F.col("found"))
     assert bag(unequal) == bag([pair for pair in pairs if pair[1] != pair[2]])
 
 
@@ -98,18 +99,38 @@ def test_the_next_event_is_found_in_the_same_slot_or_any_later_one(spark, happen
     assert bag(with_next_event(*tables, "key", "at", "next_at")) == bag(expected)
 
 
-def test_shortest_paths_follow_long_chains_rings_and_short_cuts(spark):
-    edges = [(f"n{at}", f"n{at + 1}") for at in range(20)]
+def items_of(spark, nodes):
+    return frame(spark, "node string, item string, depth int", [(node, node, 0) for node in nodes])
+
+
+def test_items_are_reached_through_long_chains_rings_and_short_cuts(spark):
+    edges = [(f"n{at}", f"n{at + 1}") for at in range(300)]
+    edges += [(f"r{at}", f"r{(at + 1) % 200}") for at in range(200)]
     edges += [("n20", "n15"), ("n2", "n5"), ("loop", "loop"), ("n0", "n1")]
-    neighbours = defaultdict(set)
+    neighbours, holders = defaultdict(set), {"n300", "n17", "r0", "r77", "loop", "alone"}
     for source, target in edges:
         neighbours[source].add(target)
     expected = [
         (source, *reached)
-        for source in list(neighbours)
-        for reached in distances_from(source, neighbours).items()
+        for source in neighbours.keys() | holders
+        for reached in (distances_from(source, neighbours) | {source: 0}).items()
+        if reached[0] in holders
     ]
-    assert bag(shortest_paths(frame(spark, EDGES, edges))) == bag(expected)
+    assert bag(reached_items(frame(spark, EDGES, edges), items_of(spark, holders))) == bag(expected)
+
+
+def test_a_hub_between_many_nodes_is_crossed_without_storing_their_pairs(spark, monkeypatch):
+    stored = []
+
+    def counting(rows, label):
+        stored.append(materialize(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(graphs, "materialize", counting)
+    edges = [edge for at in range(1000) for edge in ((f"up{at}", "hub"), ("hub", f"down{at}"))]
+    items = items_of(spark, [f"down{at}" for at in range(1000)]).withColumn("item", F.lit("one"))
+    assert reached_items(frame(spark, EDGES, edges), items).count() == 2001
+    assert sum(rows.count() for rows in stored) == 1001
 
 
 def test_components_join_chains_hubs_rings_and_loops(spark):
