@@ -1,7 +1,8 @@
 """Applying a written plan to the stored tables, which stand for the directory.
 
 A change set is retired only after its effect is stored, and applying one twice is harmless. So a
-run that was stopped at any point is finished by applying the same plan again.
+run that was stopped at any point is finished by applying the same plan again. A stage that changes
+nothing rewrites nothing.
 """
 
 import logging
@@ -13,7 +14,13 @@ from rostermend.defaults import ROOT_UNIT
 from rostermend.functions.text import empties_to_null
 from rostermend.operators.rows import stacked
 from rostermend.plans import groups
-from rostermend.plans.accounts import CONFLICT, apply_resolved, as_requests, resolve_requests
+from rostermend.plans.accounts import (
+    CONFLICT,
+    apply_resolved,
+    as_requests,
+    changes_nothing,
+    resolve_requests,
+)
 from rostermend.plans.actions import ADMIN_CREATE, GROUP, USER_CREATE, USER_UPDATE, schema_of
 from rostermend.plans.grants import new_grants
 from rostermend.sources.change_sets import ChangePlan, ChangeSet
@@ -60,7 +67,9 @@ def apply_groups(
     with scratch_scope(members.spark):
         changes = groups.membership_changes(plan.read(GROUP), placed, listed, root_unit)
         changes = plan.report("membership_changes").replace(changes)
-    members.replace(groups.next_members(listed, changes))
+    # The first rewrite also lowers the addresses and drops repeats.
+    if not (members.note("is_tidy") and changes.isEmpty()):
+        members.replace(groups.next_members(listed, changes), is_tidy=True)
 
 
 def apply_grant_plan(plan: ChangePlan, grants: StoredTable) -> None:
@@ -79,8 +88,9 @@ def apply_user_changes(
 ) -> DataFrame:
     """Upserts requests that were never written to files, and reports each address's outcome."""
     before = accounts.read()
-    resolved = report.replace(resolve_requests(requests, before))
-    accounts.replace(apply_resolved(before, resolved))
+    with scratch_scope(accounts.spark):
+        resolved = report.replace(resolve_requests(requests, before))
+    _upsert(accounts, before, resolved)
     return resolved.select("action", "address", "n_rows", "outcome")
 
 
@@ -94,9 +104,9 @@ def _store_user_changes(plan: ChangePlan, due: list[ChangeSet], accounts: Stored
         for action in (USER_CREATE, USER_UPDATE)
     )
     before = empties_to_null(accounts.read())
-    resolved = resolve_requests(as_requests(creates, updates), before)
     outcomes = plan.report("outcomes")
     with scratch_scope(accounts.spark):
+        resolved = resolve_requests(as_requests(creates, updates), before)
         # The first verdicts are the ones to keep: later, what this run created already exists.
         if outcomes.exists():
             resolved = materialize(resolved, "outcomes")
@@ -105,10 +115,15 @@ def _store_user_changes(plan: ChangePlan, due: list[ChangeSet], accounts: Stored
             _warn_of_conflicts(outcomes)
         names = [f"{found.action}/{found.region_key}" for found in due]
         is_due = F.concat_ws("/", "action", "region_key").isin(names)
-        accounts.replace(apply_resolved(before, resolved.where(is_due)))
+        _upsert(accounts, before, resolved.where(is_due))
     log.info("applied %d change sets", len(due))
 
 
+def _upsert(accounts: StoredTable, before: DataFrame, resolved: DataFrame) -> None:
+    if not changes_nothing(before, resolved):
+        accounts.replace(apply_resolved(before, resolved))
+
+
 def _warn_of_conflicts(outcomes: StoredTable) -> None:
     if n_conflicts := outcomes.read().where(F.col("outcome") == CONFLICT).count():
         log.warning("the requests for %d addresses disagree; see %s", n_conflicts, outcomes.root)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermend.functions.text import empties_to_null, region_key
-from rostermend.operators.joins import lookup
+from rostermend.operators.joins import lookup, present
 from rostermend.operators.rows import copies_of, stacked
 from rostermend.plans import rules
 from rostermend.plans.actions import USER_CREATE, USER_UPDATE
@@ -28,8 +28,8 @@ def resolve_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     Requests without a region reach nobody and are left out. An account is created under the
     lower-cased address, unless that is taken in any spelling. Requests for one address that
     disagree are all refused, also across regions, so that no result depends on their order.
-    ``region_key`` is the first of the address's regions. Requests and taken addresses meet in a
-    single aggregate, which combines the rows of a hot address before they are shuffled.
+    ``region_key`` is the first of the address's regions. The requests are combined and stored
+    first, so that all the accounts have to do is answer which of the new addresses they hold.
     """
     is_create = F.col("action") == USER_CREATE
     asked = (
@@ -43,26 +43,35 @@ def resolve_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
             copies_of(requests).alias("n_rows"),
         )
     )
-    taken = accounts.select(
-        F.lit(USER_CREATE).alias("action"), F.lower("primary_email").alias("address")
+    combined = asked.groupBy("address", "action").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.min("region_key").alias("region_key"),
+        F.min("user").alias("user"),
+        (F.min("user") != F.max("user")).alias("is_disputed"),
+    )
+    combined = materialize(combined, "combined-requests")
+    addresses = accounts.select(F.lower("primary_email").alias("address"))
+    taken = present(addresses, combined.where(is_create), "address").distinct()
+    creates = lookup(
+        combined.where(is_create), taken.withColumn("is_taken", F.lit(True)), "address"
     )
     outcome = (
         F.when(F.col("address").isNull(), NO_ADDRESS)
-        .when(F.bool_or(F.col("n_rows").isNull()), EXISTS)
-        .when(F.min("user") != F.max("user"), CONFLICT)
+        .when(F.col("is_taken"), EXISTS)
+        .when(F.col("is_disputed"), CONFLICT)
         .otherwise(APPLIED)
     )
-    return (
-        stacked([asked, taken])
-        .groupBy("address", "action")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.min("region_key").alias("region_key"),
-            F.min("user").alias("user"),
-            outcome.alias("outcome"),
-        )
-        .dropna(subset="n_rows")
-    )
+    resolved = stacked([creates, combined.where(~is_create)])
+    return resolved.withColumn("outcome", outcome).drop("is_disputed", "is_taken")
+
+
+def changes_nothing(accounts: DataFrame, resolved: DataFrame) -> bool:
+    """Whether ``apply_resolved`` would leave every row as it is and add none."""
+    if not _applied(resolved, USER_CREATE).isEmpty():
+        return False
+    updates, state = _applied(resolved, USER_UPDATE), rules.account_state()
+    updated = lookup(accounts, updates, ("primary_email", "address"), how="inner")
+    return updated.where(rules.updated_state(F.col("user"), state) != state).isEmpty()
 
 
 def apply_creates(accounts: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import json
 from functools import partial
 from itertools import count, product
 from pathlib import Path
@@ -11,7 +12,7 @@ from rostermend.jobs.user_sync import UserSync
 from rostermend.plans import decisions
 from rostermend.plans.actions import ADMIN_CREATE, GROUP, USER_CREATE, USER_UPDATE, schema_of
 from rostermend.sources import formats
-from rostermend.sources.change_sets import current_plan, read_changes
+from rostermend.sources.change_sets import current_plan, read_changes, write_changes
 from rostermend.sources.exports import ExportError, write_export
 from rostermend.storage.filesystem import FileSystem
 from rostermend.storage.stored_table import StoredTable
@@ -83,6 +84,55 @@ def test_a_faulty_export_leaves_the_earlier_plan_in_force(spark, folder, roster_
     assert current_plan(spark, output).id == plan.id
 
 
+def faulty_exports(export, rows):
+    """Made-up damage that a lenient reader takes for fewer rows, or for null values."""
+    records = [dict(zip(export.columns, row)) for row in rows]
+    first, second = map(json.dumps, records[:2])
+    keyed = json.dumps({name: {"0": value} for name, value in records[0].items()})
+    return [
+        [first, json.dumps(dict(list(records[1].items())[:-1]))],
+        [f"[{first}]\n[{second}]"],
+        [f"{first} {second}"],
+        [f"{first}\n{keyed}"],
+        [""],
+        [first, " \n"],
+    ]
+
+
+@pytest.mark.parametrize("case", range(6))
+def test_a_faulty_json_export_changes_no_plan_and_no_table(spark, tmp_path, folder, case):
+    sync, grants = new_sync(spark, folder), stored(spark, folder, "held_grants", school.HELD_GRANTS)
+    outputs = sync.plan_folder, f"{folder}/grant_changes"
+    earlier = [write_changes({GROUP: frame(spark, "roster", ROSTER)}, output) for output in outputs]
+    for plan in earlier:
+        plan.finish()
+    for export, rows in [(formats.ROSTER, ROSTER), (formats.WANTED_GRANTS, school.WANTED_GRANTS)]:
+        (tmp_path / export.source).mkdir()
+        for number, text in enumerate(faulty_exports(export, rows)[case]):
+            (tmp_path / export.source / f"{number}.json").write_text(text)
+    with pytest.raises(ExportError):
+        sync.run(f"{folder}/roster")
+    with pytest.raises(ExportError):
+        grant_sync.sync_grants(f"{folder}/wanted_grants", grants, folder, ROLE)
+    assert [current_plan(spark, output).id for output in outputs] == [plan.id for plan in earlier]
+    assert sync.accounts.version().number == grants.version().number == 1
+
+
+def test_lines_and_counts_follow_one_rule_however_many_rows_an_address_has(spark, folder):
+    sizes = {"eight": 8, "nine": 9}
+    rows = [
+        (f"{name}@{DOMAIN}", "Old", "B", NORTH, False) for name in sizes for _ in range(sizes[name])
+    ]
+    roster = frame(
+        spark, "roster", [user(name, "A", "B", NORTH, "off", "North", "g") for name in sizes]
+    )
+    sync = UserSync(DOMAIN, stored(spark, folder, "accounts", rows), folder)
+    plan = sync.run(write_export(roster, formats.ROSTER, f"{folder}/roster"))
+    expected = bag((f"{name}@{DOMAIN}", size) for name, size in sizes.items())
+    assert bag(plan.read(USER_UPDATE).groupBy("primary_email").count()) == expected
+    assert bag(plan.report("outcomes").read().select("address", "n_rows")) == expected
+
+
 def test_a_sync_retires_changes_keeps_groups_and_reports_conflicts(spark, folder, roster_export):
     sync = new_sync(spark, folder, with_groups=True)
     plan = sync.run(roster_export)
@@ -98,6 +148,8 @@ def test_a_sync_retires_changes_keeps_groups_and_reports_conflicts(spark, folder
     assert bag(sync.members.read()) == members
     assert sync.resume() is None
     assert sync.run(roster_export).id != plan.id
+    # Neither the repeated stage nor the second night changed anything, so neither rewrote a table.
+    assert sync.accounts.version().number == sync.members.version().number == 2
 
 
 def test_a_sync_in_stages_applies_creates_first_and_ends_the_same(spark, folder, roster_export):
