@@ -3,78 +3,159 @@
 Addresses do not affect each other, so the days need not be run one after another over the whole
 table. Each address goes through its own edits, at most one per day, and a span of days costs one
 pass over the accounts however long it is.
+
+A journal keeps what each finished day changed, with a fingerprint of the edits that decided it. A
+run goes on from the first day that is not finished or that a late edit has changed since.
 """
 
 from datetime import date
+from functools import partial
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rostermend.functions.text import empties_to_null, in_domain
 from rostermend.functions.times import utc_date
 from rostermend.history.roster_edits import deciding_edits, surviving
 from rostermend.operators.joins import missing, present
-from rostermend.operators.rows import stacked
+from rostermend.operators.rows import literal_rows, stacked
 from rostermend.plans import rules
 from rostermend.plans.accounts import apply_updates
+from rostermend.storage.filesystem import literal
 from rostermend.storage.scratch import materialize, scratch_scope
-from rostermend.storage.stored_table import StoredTable
-
-DAYS_PER_STEP = 31
+from rostermend.storage.stored_table import KeyedTable, StoredTable
+from rostermend.storage.versions import VersionedFolder
 
 _COUNTS = ("n_created", "n_changed", "n_accounts", "n_suspended")
 _REPORT = ", ".join(["sync_date date", *(f"{name} bigint" for name in _COUNTS)])
+_USER = "struct<firstname: string, lastname: string, org: string, suspended: string>"
+_DELTAS = f"day date, address string, user {_USER}, is_create boolean"
 # What is carried from one day of an address to the next.
-_PROGRESS = """struct<
+_PROGRESS = f"""struct<
     states: array<struct<
         given_name: string, family_name: string, org_unit_path: string, is_suspended: boolean>>,
     n_suspended: bigint,
-    user: struct<firstname: string, lastname: string, org: string, suspended: string>,
-    effects: array<struct<day: date, n_changed: int, n_suspended: bigint>>>"""
+    effects: array<struct<day: date, user: {_USER}, n_changed: int, n_suspended: bigint>>>"""
+
+
+class FinishedDay(NamedTuple):
+    """``deltas`` names the folder with the day's changes; None once they are part of the base."""
+
+    day: str
+    fingerprint: str
+    counts: list[int]
+    deltas: str | None
+
+
+class Journal:
+    """The finished ``days``, one commit each, and the version of the accounts that they build on.
+
+    If another job has changed the accounts since, its version becomes the base, so that nothing it
+    did is undone.
+    """
+
+    def __init__(self, accounts: StoredTable, folder: str):
+        self._accounts = accounts
+        self._commits = VersionedFolder(accounts.spark, f"{folder}/days")
+        self._deltas = VersionedFolder(accounts.spark, f"{folder}/deltas")
+        last, self._base = self._commits.current(), accounts.version()
+        self.days = [FinishedDay(*day) for day in last.notes["days"]] if last else []
+        if last and last.notes["base"] in (self._base.number, self._base.notes.get("replayed_on")):
+            self._base = accounts.version(last.notes["base"])
+        else:
+            stored = last.notes["n_stored"] if last else 0
+            self.days = [day._replace(deltas=None) for day in self.days[:stored]]
+
+    def reached(self) -> DataFrame:
+        """The accounts at the end of the last finished day."""
+        before = empties_to_null(self._accounts.read_as_of(self._base))
+        names = sorted({day.deltas for day in self.days if day.deltas})
+        return _with_deltas(before, stacked(map(self._read_deltas, names))) if names else before
+
+    def store_deltas(self, deltas: DataFrame) -> str:
+        with self._deltas.publishing() as version:
+            deltas.write.parquet(version.path)
+        return version.name
+
+    def finish(self, day: FinishedDay) -> None:
+        self.days.append(day)
+        self._commit(n_stored=sum(day.deltas is None for day in self.days))
+
+    def store_accounts(self) -> None:
+        """Brings the accounts table up to the last finished day, unless it is there."""
+        if self.days and self._commits.current().notes["n_stored"] < len(self.days):
+            needed = [self._base.name, *(name for name, _ in self._base.notes["parts"])]
+            self._accounts.replace(self.reached(), replayed_on=self._base.number, keeps=needed)
+            self._commit(n_stored=len(self.days))
+
+    def _commit(self, n_stored: int) -> None:
+        self._commits.publish_notes(base=self._base.number, days=self.days, n_stored=n_stored)
+
+    def _read_deltas(self, name: str) -> DataFrame:
+        """A folder may also hold days that were never finished, or were replayed since."""
+        days = [date.fromisoformat(day.day) for day in self.days if day.deltas == name]
+        reader = self._accounts.spark.read.schema(_DELTAS)
+        return reader.parquet(literal(f"{self._deltas.root}/{name}")).where(F.col("day").isin(days))
 
 
 def replay_daily_syncs(
-    changes: DataFrame,
-    accounts: StoredTable,
-    report: StoredTable,
-    domain: str,
-    days_per_step: int = DAYS_PER_STEP,
+    changes: DataFrame, accounts: StoredTable, folder: str, domain: str
 ) -> DataFrame:
-    """Applies the days that ``accounts`` has not seen yet and returns one row per day so far.
+    """Applies the edits to ``accounts`` and returns one row per day, of this run and earlier ones.
 
-    The accounts are stored after every ``days_per_step`` days, in one step with the last finished
-    day, from which a restart goes on.
+    ``folder`` keeps the journal and the deciding edits. So ``changes`` may be the whole feed or
+    only what has arrived since the last run, and the outcome is that of one run over everything.
     """
     spark = changes.sparkSession
-    report.start_empty(StructType.fromDDL(_REPORT))
+    columns = ("op", *rules.USER_FIELDS, "region")
+    decided = partial(deciding_edits, columns=columns, per=["sync_date"])
+    known = KeyedTable(spark, f"{folder}/edits", merge=decided)
     dated = changes.withColumn("sync_date", utc_date("changed_at"))
-    if finished := accounts.note("replayed_through"):
-        dated = dated.where(F.col("sync_date") > date.fromisoformat(finished))
-    with scratch_scope(spark):
-        columns = ("op", *rules.USER_FIELDS, "region")
-        edits = materialize(deciding_edits(dated, columns, per=["sync_date"]), "daily-edits")
-        days = sorted(row.sync_date for row in edits.select("sync_date").distinct().collect())
-        rosters = empties_to_null(surviving(edits)).dropna(subset="region")
-        for start in range(0, len(days), days_per_step):
-            span = days[start : start + days_per_step]
-            in_span = F.col("sync_date").between(span[0], span[-1])
-            _replay(rosters.where(in_span), span, accounts, report, domain)
-    return report.read()
-
-
-def _replay(
-    rosters: DataFrame, days: list[date], accounts: StoredTable, report: StoredTable, domain: str
-) -> None:
-    before = empties_to_null(accounts.read())
-    rows = stacked([before, materialize(_first_creates(rosters, before), "first-creates")])
-    updates = _net_updates(rosters.where(in_domain("email", domain)), rows)
-    updates = materialize(updates, "net-updates")
-    # The report goes first. If the run stops here, the restart writes these days again.
-    earlier = report.read().where(F.col("sync_date") < days[0])
-    report.replace(earlier.unionByName(_daily_counts(rows, updates, days)))
-    reached = apply_updates(rows, updates).drop("created_on")
-    accounts.replace(reached, replayed_through=days[-1].isoformat())
+    edits = known.replace(stacked([dated, known.read_unmerged()]) if known.exists() else dated)
+
+    journal, fingerprints = Journal(accounts, folder), _fingerprints(edits)
+    pairs = zip(journal.days, fingerprints, strict=False)
+    journal.days = [day for day, _ in takewhile(lambda pair: pair[0][:2] == pair[1], pairs)]
+    if due := dict(fingerprints[len(journal.days) :]):
+        with scratch_scope(spark):
+            _replay(edits, due, journal, domain)
+    journal.store_accounts()
+    return literal_rows(spark, [(day.day, *day.counts) for day in journal.days], _REPORT)
+
+
+def _fingerprints(edits: DataFrame) -> list[tuple[str, str]]:
+    """Each day, in order, with the sum of its edits' hashes."""
+    total = F.sum(F.xxhash64(*edits.columns).cast("decimal(38, 0)"))
+    days = edits.groupBy(F.col("sync_date").cast("string")).agg(total.cast("string"))
+    return sorted(map(tuple, days.collect()))
+
+
+def _replay(edits: DataFrame, due: dict[str, str], journal: Journal, domain: str) -> None:
+    days = [date.fromisoformat(day) for day in due]
+    rosters = empties_to_null(surviving(edits.where(F.col("sync_date") >= days[0])))
+    rosters = rosters.dropna(subset="region")
+    before = materialize(journal.reached(), "accounts") if journal.days else journal.reached()
+    creates = materialize(_first_creates(rosters, before), "first-creates")
+    rows = stacked([before, _created(creates, F.col("day").alias("created_on"))])
+    updates = materialize(_updates(rosters.where(in_domain("email", domain)), rows), "updates")
+    deltas = journal.store_deltas(stacked([creates, updates.select("day", "address", "user")]))
+    for day, *counts in sorted(_daily_counts(rows, updates, days).collect()):
+        journal.finish(FinishedDay(day.isoformat(), due[day.isoformat()], counts, deltas))
+
+
+def _with_deltas(accounts: DataFrame, deltas: DataFrame) -> DataFrame:
+    """The last update of an address counts, with the last flag that the directory could read."""
+    flag_day = F.when(rules.flag_as_read(F.col("user")).isNotNull(), F.col("day"))
+    user = F.max_by("user", "day").withField("suspended", F.max_by("user.suspended", flag_day))
+    updates = deltas.where(F.isnull("is_create")).groupBy("address").agg(user.alias("user"))
+    return apply_updates(stacked([accounts, _created(deltas.where("is_create"))]), updates)
+
+
+def _created(creates: DataFrame, *extra: Column) -> DataFrame:
+    states = creates.withColumn("state", rules.created_state(F.col("user")))
+    return states.select(F.col("address").alias("primary_email"), "state.*", *extra)
 
 
 def _first_creates(rosters: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -88,17 +169,13 @@ def _first_creates(rosters: DataFrame, accounts: DataFrame) -> DataFrame:
         .agg(F.min(user).alias("user"), F.max(user).alias("rival"))
         .where(F.col("user") == F.col("rival"))
     )
-    first = agreed.groupBy("address").agg(F.min(F.struct("sync_date", "user")).alias("first"))
-    created = first.select(
-        F.col("address").alias("primary_email"),
-        rules.created_state(F.col("first.user")).alias("state"),
-        F.col("first.sync_date").alias("created_on"),
-    )
-    return created.select("primary_email", "state.*", "created_on")
+    first = F.min(F.struct(F.col("sync_date").alias("day"), "user")).alias("first")
+    creates = agreed.groupBy("address").agg(first)
+    return creates.select("address", "first.*", F.lit(True).alias("is_create"))
 
 
-def _net_updates(rosters: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each updated ``address``, the one ``user`` that its updates add up to, and their ``effects``.
+def _updates(rosters: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row for each ``address`` and ``day`` with an update, with its ``user`` and its effect.
 
     An edit is an update if it finds some row of the address out of date on its day. Its effect
     tells whether any row changed and how many more are suspended.
@@ -110,28 +187,23 @@ def _net_updates(rosters: DataFrame, rows: DataFrame) -> DataFrame:
         is_due = exists & F.exists(states, lambda state: rules.needs_update(user, state))
         changes = F.exists(states, lambda state: state != rules.updated_state(user, state))
         n_suspended = F.coalesce(flag.cast("int") * F.col("n_rows"), so_far["n_suspended"])
-        last_flag = F.when(flag.isNull(), so_far["user"]["suspended"]).otherwise(user["suspended"])
         effect = F.struct(
             edit["sync_date"].alias("day"),
+            user.alias("user"),
             changes.cast("int").alias("n_changed"),
             (n_suspended - so_far["n_suspended"]).alias("n_suspended"),
         )
         updated = F.struct(
             F.transform(states, lambda state: rules.updated_state(user, state)).alias("states"),
             n_suspended.alias("n_suspended"),
-            user.withField("suspended", last_flag).alias("user"),
             F.array_append(so_far["effects"], effect).alias("effects"),
         )
         return F.when(is_due, updated).otherwise(so_far)
 
-    start = F.struct("states", "n_suspended", F.lit(None), F.array()).cast(_PROGRESS)
-    end = F.aggregate("edits", start, next_day, lambda so_far: so_far.dropFields("states"))
-    return (
-        _edited_addresses(rosters, rows)
-        .select(F.col("primary_email").alias("address"), F.inline_outer(F.array(end)))
-        .where(F.size("effects") > 0)
-        .select("address", "user", "effects")
-    )
+    start = F.struct("states", "n_suspended", F.array()).cast(_PROGRESS)
+    effects = F.aggregate("edits", start, next_day, lambda so_far: so_far["effects"])
+    addresses = _edited_addresses(rosters, rows)
+    return addresses.select(F.col("primary_email").alias("address"), F.inline(effects))
 
 
 def _edited_addresses(rosters: DataFrame, rows: DataFrame) -> DataFrame:
@@ -170,7 +242,7 @@ def _daily_counts(rows: DataFrame, updates: DataFrame, days: list[date]) -> Data
     )
     every_day = rows.sparkSession.range(1).select(F.lit(days[0]).alias("day"))
     added = (
-        stacked([arrivals, updates.select(F.inline("effects")), every_day])
+        stacked([arrivals, updates.drop("address", "user"), every_day])
         .fillna(0)
         .groupBy("day")
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -5,9 +5,10 @@ that it keeps there starts as the input table of that name, which is never chang
 in the same folder goes on from it. Where a job reads an export, the table is exported first.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,32 @@ from rostermend.concurrency import run_together
 from rostermend.jobs import applying, backlog, convergence, grant_sync, planning
 from rostermend.jobs.suspension_guard import guard_updates
 from rostermend.jobs.user_sync import UserSync
+from rostermend.operators.rows import stacked
 from rostermend.plans import decisions, users
-from rostermend.plans.actions import USER_CREATE, USER_UPDATE, schema_of
+from rostermend.plans.actions import ADMIN_CREATE, GROUP, USER_CREATE, USER_UPDATE, schema_of
 from rostermend.sources import exports, formats
-from rostermend.sources.change_sets import ChangePlan, read_changes, write_changes
+from rostermend.sources.change_sets import (
+    ChangePlan,
+    read_changes,
+    retire_change_set,
+    write_changes,
+)
 from rostermend.storage.scratch import materialize, scratch_folder, scratch_scope
 from rostermend.storage.stored_table import StoredTable
 from rostermend.tables import Tables
 
+# What a tool might report in a hand-over drill: regions in any case, unknown ones, and one twice.
+DRILL_REPORTS = (
+    (USER_CREATE, "North"),
+    (USER_CREATE, "007"),
+    (USER_UPDATE, "NORTH"),
+    (USER_UPDATE, "../x"),
+    (GROUP, "North"),
+    (ADMIN_CREATE, "South"),
+    (ADMIN_CREATE, "Nowhere"),
+    (USER_CREATE, "North"),
+)
+
 
 def export_domain_accounts(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """The CSV snapshot of the pupils' accounts that planning reads.
@@ -108,6 +127,30 @@ def read_region_changes(
     return read_changes(spark, output, USER_CREATE, schema_of(USER_CREATE), region)
 
 
+def hand_over_change_sets(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str = "",
+    reports: Sequence[tuple[str, str]] = DRILL_REPORTS,
+) -> DataFrame:
+    """What is left of each change set once an outside admin tool has reported on its work.
+
+    Both plans are written, and each report of an action and a region retires that set. One row per
+    set, with the lines written and those that a fetch still gives. Group sets are never retired.
+    """
+    tables, work = Tables(spark, data_dir), work_dir or scratch_folder(spark, "hand-over")
+    of_users = tables["roster"], tables["accounts"], f"{work}/user_changes", tables.domain
+    of_grants = tables["wanted_grants"], tables["held_grants"], f"{work}/grant_changes", tables.role
+    plans = run_together(
+        spark,
+        partial(planning.write_user_plan, *of_users),
+        partial(planning.write_grant_plan, *of_grants),
+    )
+    for plan, (action, region) in product(plans, reports):
+        retire_change_set(spark, plan.version.root, action, region)
+    return stacked(plan.progress() for plan in plans)
+
+
 def mass_suspension_guard(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Which regions' updates are held back because they would suspend too many pupils.
 
@@ -215,11 +258,12 @@ def replay_daily_syncs(spark: SparkSession, data_dir: str, work_dir: str = "") -
     """What each day's sync does when the backlog of roster edits is worked off after an outage.
 
     One row per UTC day with edits: the addresses created and changed, and the size of the stored
-    ``accounts`` afterwards. A later run goes on after the last finished day.
+    ``accounts`` afterwards. A later run goes on after the last finished day, or from the earliest
+    day that a late edit has changed.
     """
     tables, work = Tables(spark, data_dir), work_dir or scratch_folder(spark, "backlog")
-    accounts, report = tables.stored("accounts", work), StoredTable(spark, f"{work}/days")
-    return backlog.replay_daily_syncs(tables["roster_changes"], accounts, report, tables.domain)
+    accounts = tables.stored("accounts", work)
+    return backlog.replay_daily_syncs(tables["roster_changes"], accounts, work, tables.domain)
 
 
 @contextmanager

@@ -79,3 +79,13 @@ SELECT *, true FROM (
     WHERE admin_email <> '' AND org_unit <> '' AND region <> ''
     EXCEPT SELECT lower(assignee), scope_unit, role FROM held_grants)
 """
+
+HAND_OVER_CHANGE_SETS = f"""
+SELECT action, region_key, count(*) AS n_planned,
+       count(*) FILTER (action || ' ' || region_key NOT IN (
+           'user_create north', 'user_create 007', 'user_update north', 'user_update ../x',
+           'admin_create south')) AS n_pending
+FROM (SELECT action, region_key FROM ({PLAN_USER_CHANGES})
+      UNION ALL SELECT action, region_key FROM ({PLAN_ADMIN_GRANTS}))
+GROUP BY ALL
+"""

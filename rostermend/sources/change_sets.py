@@ -88,7 +88,9 @@ class ChangePlan:
         """Each change set with the lines written, ``n_planned``, and still there to fetch."""
         waiting = {action: self.read_pending(action) for action in self.actions}
         waiting = count_changes(waiting, self.version.notes["by"])
-        written = self.read_all().groupBy("action", "region_key").agg(F.count("*").alias("n_planned"))
+        written = self.read_all().groupBy("action", "region_key").agg(
+            F.count("*").alias("n_planned")
+        )
         both = lookup(written, waiting, "action", "region_key")
         return both.withColumnRenamed("n_rows", "n_pending").fillna(0)
 
@@ -122,7 +124,9 @@ class ChangePlan:
     def folders(self, change_sets: Iterable[ChangeSet]) -> Iterator[str]:
         """Where each of these change sets lies, from one listing per action."""
         for action, own in groupby(change_sets, lambda found: found.action):
-            names = self._files.names_descending(f"{literal(self.folder(action))}/{_FOLDER_PREFIX}*")
+            names = self._files.names_descending(
+                f"{literal(self.folder(action))}/{_FOLDER_PREFIX}*"
+            )
             by_key = {unquote(name.removeprefix(_FOLDER_PREFIX)): name for name in names}
             for found in own:
                 digest = hashlib.sha256(found.region_key.encode()).hexdigest().upper()
@@ -256,7 +260,7 @@ def read_changes(
 
 
 def plans_in_force(spark: SparkSession, output: str) -> list[ChangePlan]:
-    """The one plan in ``output`` or, where a stream adds one per batch, all of them, oldest first."""
+    """The one plan in ``output``, or those of all a stream's batches, oldest first."""
     plan = current_plan(spark, output)
     if plan is None or not plan.version.notes.get("adds"):
         return [required_plan(spark, output)]

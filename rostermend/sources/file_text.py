@@ -65,7 +65,9 @@ def json_columns_records(text: Column, fields: Column, kind: str = "string") ->
 
 def any_json_records(text: Column, fields: Column, kind: str = "string") -> Column:
     """The first layout that the whole text fits: an array, column-keyed, or lines."""
-    as_object = (layout(text, fields, kind) for layout in (json_columns_records, json_lines_records))
+    as_object = (
+        layout(text, fields, kind) for layout in (json_columns_records, json_lines_records)
+    )
     as_array = json_array_records(text, fields, kind)
     return F.when(text.rlike(r"\A\s*+\["), as_array).otherwise(F.coalesce(*as_object))
 

@@ -97,7 +97,9 @@ def _from_whole_files(spark: SparkSession, paths: Sequence[str], export: ExportF
     elements = F.transform(json_value(text, "array<string>"), lambda one: F.struct(F.lit(""), one))
     entries = F.map_entries(json_value(text, _OBJECT))
     pieces = F.when(is_array, elements.cast("array<struct<key:string,value:string>>"))
-    cut = files.select("path", without_byte_order_mark(F.col("content").cast("string")).alias("text"))
+    cut = files.select(
+        "path", without_byte_order_mark(F.col("content").cast("string")).alias("text")
+    )
     cut = cut.select(
         "path",
         F.when(is_array, JSON_ARRAY).otherwise(JSON_COLUMNS).alias("layout"),

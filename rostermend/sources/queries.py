@@ -61,7 +61,9 @@ def load_unlabelled_exports(spark: SparkSession, data_dir: str, work_dir: str =
     One row per record, with its file's ``source`` and ``detected_layout``. A grant fills ``email``,
     ``org`` and ``region``. Files that fit no layout, or lack or nest a field, go to ``quarantine``.
     """
-    files, desired = Tables(spark, data_dir)["export_files"], (formats.ROSTER, formats.WANTED_GRANTS)
+    files, desired = Tables(spark, data_dir)["export_files"], (
+        formats.ROSTER, formats.WANTED_GRANTS
+    )
     quarantine = _quarantine(spark, work_dir)
     checked = screen_files(files, quarantine, *desired, check=check_unlabelled_files)
     users, grants = (accepted_records(checked, export, "source", "layout") for export in desired)

@@ -117,7 +117,9 @@ def judge_files(files: DataFrame, quarantine: StoredTable) -> DataFrame:
 
 def _parsed(files: DataFrame, formats: Sequence[ExportFormat], records: Column) -> DataFrame:
     prepared = {"text": without_byte_order_mark(F.col("content")), "expected": _expected(formats)}
-    return files.withColumns(prepared).withColumn("parsed", F.when(F.isnotnull("expected"), records))
+    return files.withColumns(prepared).withColumn(
+        "parsed", F.when(F.isnotnull("expected"), records)
+    )
 
 
 def _judged(files: DataFrame, is_nested: Column) -> DataFrame:

@@ -1,15 +1,17 @@
 """The jobs that take a short cut through many syncs, against really running each sync."""
 
+from functools import partial
+
 import pytest
 
 from rostermend.jobs import queries
-from rostermend.jobs.backlog import replay_daily_syncs
+from rostermend.jobs.backlog import Journal, replay_daily_syncs
 from rostermend.jobs.convergence import sync_until_stable
-from rostermend.storage.stored_table import StoredTable
 from rostermend.tables import Tables
 from tests import by_hand
 from tests.school import DOMAIN, NORTH, user
-from tests.support import Stop, bag, frame, read_rows
+from tests.support import bag, frame, read_rows
+from tests.test_syncs import run_until_commit
 
 ANN = ("ann@s.example", "Ann", "Ash", NORTH, False)
 
@@ -55,26 +57,48 @@ def test_one_pass_over_the_backlog_equals_one_sync_per_day(spark, data_dir):
     assert bag(queries.replay_daily_syncs(spark, data_dir)) == bag(days)
 
 
-def test_a_stopped_backlog_goes_on_from_the_last_finished_day(
-    spark, awkward_tables, folder, monkeypatch
-):
-    tables = Tables(spark, awkward_tables)
-    accounts, report = tables.stored("accounts", folder), StoredTable(spark, f"{folder}/days")
-    days, reached = by_hand.replay_daily_syncs(
-        read_rows(awkward_tables, "roster_changes"), read_rows(awkward_tables, "accounts")
-    )
+@pytest.fixture
+def backlog(spark, awkward_tables, folder):
+    """The feed, the stored accounts, and the report and the accounts that must come of them."""
+    feed = read_rows(awkward_tables, "roster_changes")
+    accounts = Tables(spark, awkward_tables).stored("accounts", folder)
+    return feed, accounts, *by_hand.replay_daily_syncs(feed, read_rows(awkward_tables, "accounts"))
 
-    def replace_once(rows, **notes):
-        if accounts.note("replayed_through"):
-            raise Stop
-        StoredTable.replace(accounts, rows, **notes)
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(accounts, "replace", replace_once)
-        replay_daily_syncs(tables["roster_changes"], accounts, report, DOMAIN, days_per_step=3)
-    assert accounts.note("replayed_through") == days[2][0].isoformat()
+def test_a_stopped_backlog_goes_on_from_the_last_finished_day(spark, backlog, folder, monkeypatch):
+    feed, accounts, days, reached = backlog
+    replay = partial(
+        replay_daily_syncs, frame(spark, "roster_changes", feed), accounts, folder, DOMAIN
+    )
+    assert not run_until_commit(monkeypatch, 5, replay)
+    finished = Journal(accounts, folder).days
+    assert [day.day for day in finished] == [day[0].isoformat() for day in days[:3]]
 
     for _ in range(2):
-        replayed = replay_daily_syncs(tables["roster_changes"], accounts, report, DOMAIN)
-        assert bag(replayed) == bag(days)
+        assert bag(replay()) == bag(days)
         assert bag(accounts.read()) == bag(reached)
+    assert Journal(accounts, folder).days[:3] == finished
+    assert accounts.version().number == 2
+
+
+@pytest.mark.parametrize("repeats_the_first_part", [True, False])
+def test_a_feed_in_two_deliveries_ends_like_one(spark, backlog, folder, repeats_the_first_part):
+    feed, accounts, days, reached = backlog
+    feed.sort(key=lambda edit: (edit["changed_at"].date() > days[1][0], edit["received_at"]))
+    cut = len(feed) * 2 // 3
+    for part in (feed[:cut], feed if repeats_the_first_part else feed[cut:]):
+        report = replay_daily_syncs(frame(spark, "roster_changes", part), accounts, folder, DOMAIN)
+    assert bag(report) == bag(days)
+    assert bag(accounts.read()) == bag(reached)
+
+
+def test_a_replay_does_not_undo_what_another_job_did_meanwhile(spark, backlog, folder):
+    feed, accounts, days, reached = backlog
+    early = [edit for edit in feed if edit["changed_at"].date() <= days[1][0]]
+    assert replay_daily_syncs(
+        frame(spark, "roster_changes", []), accounts, folder, DOMAIN
+    ).isEmpty()
+    replay_daily_syncs(frame(spark, "roster_changes", early), accounts, folder, DOMAIN)
+    accounts.append(frame(spark, "accounts", [ANN]))
+    replay_daily_syncs(frame(spark, "roster_changes", feed), accounts, folder, DOMAIN)
+    assert bag(accounts.read()) == bag([*reached, ANN])
