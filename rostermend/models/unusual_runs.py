@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rostermend.functions.text import empty_to_null
 from rostermend.functions.times import utc_date
 from rostermend.history.commands import distinct_entries, has_failed, is_ok
-from rostermend.operators.joins import lookup, paired
+from rostermend.operators.joins import lookup
 from rostermend.plans.actions import USER_CREATE
 from rostermend.storage.scratch import materialize
 
@@ -42,7 +42,8 @@ _CELL = ("run_id", "run_date", "region_key")
 def detect_unusual_runs(log: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per run and region, with its counts, its ``score`` and the ``reasons`` for alarm.
 
-    The score is the largest departure in standard deviations.
+    The score is the largest departure in standard deviations. A night without any run has rows with
+    a null ``run_id`` and the reason ``no_run``, and plays no part in what counts as usual.
     """
     cells = _with_weekday_load(_with_silent_regions(_counts(log)))
     # Volume is measured against the weekday's load, and the other counts against the volume.
@@ -64,13 +65,19 @@ def detect_unusual_runs(log: DataFrame, threshold: float = THRESHOLD) -> DataFra
         .groupBy(*_CELL, *SIGNALS)
         .agg(
             F.max(F.when(F.col("signal") == "n_commands", F.col("expected"))).alias("n_expected"),
-            F.max(F.when(meaning.isNotNull(), F.abs(departure))).alias("score"),
-            empty_to_null(F.array_join(reasons, ",")).alias("reasons"),
+            F.max(F.when(meaning.isNotNull(), F.abs(departure)).otherwise(0)).alias("score"),
+            F.when(_ran(), empty_to_null(F.array_join(reasons, ",")))
+            .otherwise("no_run")
+            .alias("reasons"),
         )
         .withColumn("is_unusual", F.col("reasons").isNotNull())
     )
 
 
+def _ran() -> Column:
+    return F.isnotnull("run_id")
+
+
 def _counts(log: DataFrame) -> DataFrame:
     day = utc_date("logged_at").alias("day")
     counts = (
@@ -89,7 +96,7 @@ def _counts(log: DataFrame) -> DataFrame:
 
 
 def _with_silent_regions(counts: DataFrame) -> DataFrame:
-    """Adds zeros for each run that sent a region nothing, from the region's first run on."""
+    """Adds zeros for each night on which a region was sent nothing, from its first run on."""
     runs = counts.groupBy("run_id").agg(F.min("day").alias("run_date"))
     last_date = F.lit(runs.agg(F.max("run_date")).first()[0]).cast("date")
     nights = (
@@ -97,7 +104,7 @@ def _with_silent_regions(counts: DataFrame) -> DataFrame:
         .groupBy("region_key")
         .agg(F.explode(F.sequence(F.min("run_date"), last_date)).alias("run_date"))
     )
-    due = paired(nights, runs, "run_date")
+    due = nights.join(runs, "run_date", "left")
     return lookup(due, counts.drop("day"), "run_id", "region_key").fillna(0, list(SIGNALS))
 
 
@@ -105,7 +112,8 @@ def _with_weekday_load(cells: DataFrame) -> DataFrame:
     """``load`` is the median size of a whole run on that day of the week: weekends are quiet."""
     weekday = F.dayofweek("run_date")
     loads = (
-        cells.groupBy("run_id", weekday.alias("weekday"))
+        cells.where(_ran())
+        .groupBy("run_id", weekday.alias("weekday"))
         .agg(F.sum("n_commands").alias("size"))
         .groupBy("weekday")
         .agg(F.median("size").alias("load"))
@@ -115,7 +123,7 @@ def _with_weekday_load(cells: DataFrame) -> DataFrame:
 
 def _with_departures(signals: DataFrame) -> DataFrame:
     def usual(value: Column) -> Column:
-        return F.median(value).over(Window.partitionBy("region_key", "signal"))
+        return F.median(F.when(_ran(), value)).over(Window.partitionBy("region_key", "signal"))
 
     def steadied(count: str) -> Column:
         return 2 * F.sqrt(F.col(count) + 3 / 8)
@@ -124,7 +132,8 @@ def _with_departures(signals: DataFrame) -> DataFrame:
     expected = signals.withColumn("expected", usual_rate * F.col("exposure"))
     residuals = expected.withColumn("residual", steadied("observed") - steadied("expected"))
     residuals, size = materialize(residuals, "residuals"), F.abs("residual")
-    pooled = residuals.groupBy("signal").agg(F.percentile(size, 0.9).alias("ninth_decile"))
+    pooled = residuals.where(_ran()).groupBy("signal")
+    pooled = pooled.agg(F.percentile(size, 0.9).alias("ninth_decile"))
     spread = F.greatest(
         _MAD_TO_DEVIATION * usual(size), _DECILE_TO_DEVIATION * F.col("ninth_decile"), F.lit(1.0)
     )

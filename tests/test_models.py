@@ -121,6 +121,12 @@ def test_planted_incidents_are_flagged_and_quiet_weekends_are_not(spark):
     flagged = {(row.run_id, row.region_key): row.reasons for row in found if row.is_unusual}
     assert flagged == incidents
 
+    gapped = [entry for entry in log if entry[1] not in (1, 12)]
+    found = detect_unusual_runs(frame(spark, "apply_log", gapped)).where("is_unusual").collect()
+    silent = Counter((row.run_date.day, row.reasons) for row in found if row.run_id is None)
+    assert silent == {(2, "no_run"): 4, (13, "no_run"): 4}
+    assert {(row.run_id, row.region_key): row.reasons for row in found if row.run_id} == incidents
+
 
 def test_unusual_runs_account_for_every_entry_once(spark, data_dir):
     found = queries.detect_unusual_runs(spark, data_dir).collect()
