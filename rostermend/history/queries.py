@@ -6,7 +6,7 @@ Two of them keep a table, in ``work_dir`` or else in a new folder of the shared
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostermend.history import commands, periods, roster_edits, snapshots
+from rostermend.history import command_audits, commands, periods, roster_edits, snapshots
 from rostermend.history.timelines import last_export
 from rostermend.plans.queries import change_summary
 from rostermend.storage.scratch import scratch_folder
@@ -127,6 +127,29 @@ def approx_apply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return commands.command_latency(Tables(spark, data_dir)["apply_log"])
 
 
+def verify_applied_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each address's last accepted command shows in the directory's next export.
+
+    The ``verdict`` is ``confirmed``, ``no_account``, ``overtaken`` by an unanswered command,
+    ``not_applied`` or ``elsewhere``. An address that changed without a command has ``appeared``,
+    ``vanished`` or ``moved``, which means that someone worked by hand.
+    """
+    tables = Tables(spark, data_dir)
+    exports = tables["accounts"], tables["accounts_after_runs"]
+    return command_audits.verify_applied_commands(tables["apply_log"], *exports)
+
+
+def trace_accepted_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each accepted command did what was wanted when it ran.
+
+    The ``verdict`` on its unit is ``current``, ``outdated`` (a stale retry), ``deleted`` or
+    ``unexplained``. ``change_id`` is the latest edit of the address that had arrived by then.
+    """
+    tables = Tables(spark, data_dir)
+    wishes = tables["roster"], tables["roster_changes"], tables["wanted_grants"]
+    return command_audits.trace_accepted_commands(tables["apply_log"], *wishes)
+
+
 def forecast_apply_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long tonight's change sets will keep the directory busy, and how many commands will fail.
 

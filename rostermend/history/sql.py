@@ -160,3 +160,58 @@ FROM planned
 LEFT JOIN (SELECT *, if(status = 'failed', 1, 0) AS failed FROM entries) entries USING (action)
 WHERE action <> 'group' AND planned.region_key IS NOT NULL GROUP BY 1, 2, 3
 """
+
+VERIFY_APPLIED_COMMANDS = """
+WITH old AS (SELECT DISTINCT lower(primary_email) AS address, [org_unit_path] AS unit FROM accounts
+), new AS (
+    SELECT DISTINCT lower(primary_email) AS address, [org_unit_path] AS unit
+    FROM accounts_after_runs
+), sent AS (
+    SELECT lower(target_email) AS address, [org_unit] AS unit, status, entry_id,
+           (logged_at, entry_id) AS turn
+    FROM apply_log WHERE action IN ('user_create', 'user_update') AND target_email <> ''
+), last AS (
+    SELECT DISTINCT ON (address) * FROM sent WHERE status = 'ok' ORDER BY turn DESC
+)
+SELECT address, entry_id, unit[1] AS org_unit, CASE
+    WHEN address NOT IN (SELECT address FROM new) THEN 'no_account'
+    WHEN EXISTS (FROM new WHERE address = last.address AND unit = last.unit) THEN 'confirmed'
+    WHEN EXISTS (FROM new JOIN sent USING (address, unit)
+                 WHERE address = last.address AND status IS NULL AND turn > last.turn)
+        THEN 'overtaken'
+    WHEN address IN (SELECT address FROM new JOIN old USING (address, unit) UNION
+                     SELECT address FROM new JOIN sent USING (address, unit) WHERE status = 'ok')
+        THEN 'not_applied'
+    ELSE 'elsewhere' END AS verdict
+FROM last
+UNION ALL
+SELECT DISTINCT address, NULL, NULL, CASE
+    WHEN address NOT IN (SELECT address FROM old) THEN 'appeared'
+    WHEN address NOT IN (SELECT address FROM new) THEN 'vanished' ELSE 'moved' END
+FROM ((FROM old EXCEPT FROM new) UNION (FROM new EXCEPT FROM old)) ANTI JOIN last USING (address)
+"""
+
+TRACE_ACCEPTED_COMMANDS = """
+WITH accepted AS (SELECT DISTINCT * FROM apply_log WHERE status = 'ok'
+), known AS (
+    SELECT entry_id,
+           arg_max({'id': change_id, 'op': op, 'org': org}, (changed_at, change_id)) AS edit,
+           bool_or(op = 'upsert' AND org IS NOT DISTINCT FROM org_unit) AS was_wanted
+    FROM accepted JOIN roster_changes
+      ON lower(email) = lower(target_email) AND email <> '' AND received_at <= logged_at
+    WHERE action <> 'admin_create' GROUP BY entry_id
+), listed AS (
+    SELECT *, EXISTS (
+        FROM (SELECT email, org, false AS is_grant FROM roster
+              UNION SELECT admin_email, org_unit, true FROM wanted_grants)
+        WHERE lower(email) = lower(target_email) AND email <> ''
+          AND org IS NOT DISTINCT FROM org_unit AND is_grant = (action = 'admin_create')
+    ) AS is_listed
+    FROM accepted
+)
+SELECT entry_id, action, target_email, edit.id AS change_id, CASE
+    WHEN edit.op = 'delete' THEN 'deleted'
+    WHEN if(edit IS NULL, is_listed, edit.org IS NOT DISTINCT FROM org_unit) THEN 'current'
+    WHEN is_listed OR was_wanted THEN 'outdated' ELSE 'unexplained' END AS verdict
+FROM listed LEFT JOIN known USING (entry_id)
+"""

@@ -20,28 +20,36 @@ def with_next_event(rows: DataFrame, events: DataFrame, key: str, at: str, name:
 
     Both tables have the columns ``key`` and ``at``, without nulls.
     """
+    return with_least_to_come(rows, events.select(key, at, F.col(at).alias(name)), key, at, name)
+
+
+def with_least_to_come(
+    rows: DataFrame, events: DataFrame, key: str, at: str, value: str
+) -> DataFrame:
+    """Adds the least ``value`` among the events of the row's ``key`` at or after its time."""
 
     def from_lists(rows: DataFrame, events: DataFrame) -> DataFrame:
-        lists = events.groupBy(key).agg(F.collect_list(at).alias(name))
-        first = F.array_min(F.filter(name, lambda time: time >= F.col(at)))
-        return lookup(rows, lists, key).withColumn(name, first)
+        lists = events.groupBy(key).agg(F.collect_list(F.struct(at, value)).alias(value))
+        to_come = F.filter(value, lambda event: event[at] >= F.col(at))
+        return lookup(rows, lists, key).withColumn(value, F.array_min(to_come[value]))
 
     def by_sorting(rows: DataFrame, events: DataFrame) -> DataFrame:
-        instants = (distinct_keys(side, key, at).toDF("key", "at") for side in (rows, events))
-        return lookup(rows, _next_events(*instants).toDF(key, at, name), key, at)
+        asked = distinct_keys(rows, key, at).toDF("key", "at")
+        happened = events.groupBy(key, at).agg(F.min(value)).toDF("key", "at", "next")
+        return lookup(rows, _next_events(asked, happened).toDF(key, at, value), key, at)
 
     crowds = CrowdedKeys(events, key, MOST_LISTED_EVENTS)
     return stacked(crowds.join(rows, events, key, from_lists, by_sorting))
 
 
 def _next_events(asked: DataFrame, happened: DataFrame) -> DataFrame:
-    """The ``next`` event for each distinct ``key`` and instant ``at`` that is asked about.
+    """The least ``next`` to come for each distinct ``key`` and instant ``at`` that is asked about.
 
     Questions and events are sorted together within one key and one short slot of time, so a key
     spreads over all its slots. Each slot is first handed the earliest event of the later slots,
     which a window over one row per slot finds.
     """
-    sides = [asked.withColumn("asks", F.lit(True)), happened.withColumn("next", F.col("at"))]
+    sides = [asked.withColumn("asks", F.lit(True)), happened]
     instants = stacked(sides).withColumn("slot", time_slot("at", SLOT))
     slots = instants.groupBy("key", "slot").agg(F.min("next").alias("next"))
     # Both windows run backwards in time, because only a growing frame is computed incrementally.

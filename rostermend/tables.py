@@ -15,6 +15,7 @@ _ACCOUNT = "given_name string, family_name string, org_unit_path string, is_susp
 SCHEMAS = {
     "roster": f"email string, {_USER}",
     "accounts": f"primary_email string, {_ACCOUNT}",
+    "accounts_after_runs": f"primary_email string, {_ACCOUNT}",
     "wanted_grants": "admin_email string, org_unit string, region string",
     "held_grants": "assignee string, scope_unit string, role string",
     "members": "group_email string, member_email string, role string",

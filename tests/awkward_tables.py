@@ -97,6 +97,8 @@ def write_crowded_tables(folder, seed):
     for number in range(1000, 1100):
         command = ("user_update", "North", CROWDED_ADDRESSES[0], "/", "ok", None, 1)
         tables["apply_log"].append((number, 0, dice.instant(), *command))
+        edit = (dice.mostly(["upsert"], ["delete"]), dice.instant(), dice.instant(), command[2])
+        tables["roster_changes"].append((number, *edit, None, *dice.user()))
     # Plain copies: of an account in sync, of one to rename and of one that is left alone.
     for name, given, flag in [("same", "Ann", "off"), ("old", "An", "off"), ("gone", "An", "on")]:
         address, unit = f"{name}@s.example", "/Students/North"
@@ -200,6 +202,7 @@ def awkward_rows(dice):
             (number, dice.instant(), account_address(), account_address(), verdict())
             for number in range(80)
         ],
+        "accounts_after_runs": some(130, lambda _: (account_address(), *dice.account())),
     }
 
 
