@@ -80,7 +80,7 @@ class SuffixAutomaton:
         self._edges = dict(zip(keys.tolist(), (sources + arrays["leaps"]).tolist(), strict=True))
         self._documents = list(map(tuple, arrays["documents"].tolist()))
         self._links = arrays["links"].tolist()
-        self._lengths = arrays["lengths"].tolist()
+        self._lengths = arrays["lengths"].cumsum().tolist()
         self._first_ends = arrays["first_ends"].cumsum().tolist()
 
     def matching_statistics(self, passage: Passage) -> Iterator[int]:
