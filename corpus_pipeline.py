@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the ``COLUMNS`` of a document and drop any others. An empty table stays empty throughout.
+last return the ``COLUMNS`` of a document and drop any others. An empty table stays empty
+throughout.
 """
 
 from functools import partial
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermend.llm import bpe
-from rostermend.llm.corpus import WORD
+from rostermend.llm.corpus import WORD, utf8
 from rostermend.llm.jaccard_join import JaccardJoin
 from rostermend.llm.line_dedup import dedup_lines
 from rostermend.llm.mixing import cyclic_weights, mix_documents
@@ -36,7 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the earliest of each group of similar documents, once. Wordless texts are in no group."""
+    """Keeps the earliest of each group of similar documents, once. Wordless texts all stay."""
     return JaccardJoin().keep_first(docs.select(*COLUMNS))
 
 
@@ -47,10 +48,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of ``token_ids`` for each row of the mix. A null text has no tokens."""
-    encoded = bpe.encode(docs.select(*COLUMNS), bpe.read_ranks())
-    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids")
+    """One row of ``token_ids`` for each row of the mix. A null text has no tokens.
+
+    ``round_trips`` tells whether the tokens decode to the text, as they do if it is valid UTF-8.
+    """
+    ranks = bpe.read_ranks()
+    return bpe.decode(bpe.encode(docs.select(*COLUMNS), ranks), ranks).select(
+        "doc_id",
+        "lang",
+        "source",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (utf8("decoded") == utf8("text")).alias("round_trips"),
+    )
 
 
 STAGES = [
