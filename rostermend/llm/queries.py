@@ -15,6 +15,7 @@ from rostermend.llm.sharding import assign_shards
 from rostermend.llm.substring_dedup import remove_repeated_spans
 from rostermend.llm.text_counts import count_texts
 from rostermend.llm.url_filters import ALLOW, BLOCK, ListRule, apply_list, judge_urls, mine_rules
+from rostermend.operators.rows import spread
 from rostermend.storage.scratch import materialize
 
 N_SHARDS = 16
@@ -31,7 +32,7 @@ URL_LIST = (
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are within one edit of an earlier line."""
-    docs = dedup_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = dedup_lines(_texts(spark, data_dir))
     n_removed = F.size("removed_lines").alias("n_removed")
     return docs.select("doc_id", "n_lines", n_removed, "removed_lines", "text")
 
@@ -47,7 +48,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license phrases and the full license notices in every document."""
-    docs = scan_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = scan_licenses(spread(_texts(spark, data_dir)))
     phrase_labels = [phrase.label for phrase in PHRASES]
     phrases = F.filter("matches", lambda match: match["label"].isin(phrase_labels))
     return docs.select(
@@ -64,7 +65,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every document is usual prose for its language and source, and if not, why."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text", *quality.GROUP)
+    docs = spread(_texts(spark, data_dir, *quality.GROUP))
     counted = materialize(count_texts(docs).drop("text"), "counts")
     judged = quality.judge(counted, quality.fit_thresholds(quality.sketch_signals(counted)))
     return judged.select(
@@ -82,7 +83,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the runs of 20 words that the corpus had before."""
-    docs = remove_repeated_spans(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = remove_repeated_spans(_texts(spark, data_dir))
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     kept_sha256 = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
     return docs.select("doc_id", "n_words", "n_removed", kept_sha256)
@@ -90,7 +91,7 @@ def deduplicated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, and the number of documents that it resembles."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _texts(spark, data_dir)
     return JaccardJoin().classes(docs).select("doc_id", "class_id", "n_links")
 
 
@@ -124,7 +125,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of the tokens and of their decoded text."""
-    docs, ranks = _table(spark, data_dir, "documents").select("doc_id", "text"), bpe.read_ranks()
+    docs, ranks = spread(_texts(spark, data_dir)), bpe.read_ranks()
     listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return bpe.decode(bpe.encode(docs, ranks), ranks).select(
         "doc_id",
@@ -134,5 +135,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
+    return _table(spark, data_dir, "documents").select("doc_id", "text", *others)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
