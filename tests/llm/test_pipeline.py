@@ -30,6 +30,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     decode = library_encoding(bpe.read_ranks()).decode
     expected = clean | {0: f"{clean[0]}\n{footer}", 102: prose("rare", 20)}
     assert all(decode(row.token_ids) == expected[row.doc_id] for row in mix)
+    assert all(row.round_trips for row in mix)
     copies = Counter(row.doc_id for row in mix)
     assert copies.pop(102) == 3
     assert len(copies) >= len(clean) - 3

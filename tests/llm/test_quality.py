@@ -60,13 +60,17 @@ def test_what_is_junk_in_one_source_is_usual_in_another(spark):
         (1002, with_symbols(2), "en", "too small for limits of its own"),
         (1003, with_symbols(3), None, "too small for limits of its own"),
         (1004, prose(4, 60).upper(), "a rare language", "news"),
+        (1005, prose(5, 60).replace(" ", "...!!! "), "en", "news"),
+        (1006, " ".join(f"{word} {word}" for word in words_of(prose(6, 30))), "en", "news"),
     ]
     rejected = {r["doc_id"]: r["outliers"] for r in judged(documents(spark, rows)) if not r["kept"]}
     assert rejected == {
-        1000: ["letters", "symbols"],
+        1000: ["symbols"],
         1001: ["capitals"],
-        1002: ["letters", "symbols"],
+        1002: ["symbols"],
         1004: ["capitals"],
+        1005: ["word_length", "letters"],
+        1006: ["stutters"],
     }
 
 
