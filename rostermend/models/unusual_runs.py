@@ -22,7 +22,8 @@ from rostermend.operators.joins import lookup
 from rostermend.plans.actions import USER_CREATE
 from rostermend.storage.scratch import materialize
 
-THRESHOLD = 4.0
+# A month holds thousands of counts, so chance alone would often pass four standard deviations.
+THRESHOLD = 4.5
 
 # What it means if a count is far too high, or far too low. Few failures are no cause for alarm.
 SIGNALS = {
@@ -36,6 +37,9 @@ SIGNALS = {
 # From the median and the ninth decile of absolute normal errors to their standard deviation.
 _MAD_TO_DEVIATION = 1.4826
 _DECILE_TO_DEVIATION = 0.608
+_NIGHTS_AROUND = 3
+# A median of a few weeks is itself off by about this share, however large the region.
+_BASELINE_ERROR = 0.08
 _CELL = ("run_id", "run_date", "region_key")
 
 
@@ -45,7 +49,7 @@ def detect_unusual_runs(log: DataFrame, threshold: float = THRESHOLD) -> DataFra
     The score is the largest departure in standard deviations. A night without any run has rows with
     a null ``run_id`` and the reason ``no_run``, and plays no part in what counts as usual.
     """
-    cells = _with_weekday_load(_with_silent_regions(_counts(log)))
+    cells = _with_load(_with_silent_regions(_counts(log)))
     # Volume is measured against the weekday's load, and the other counts against the volume.
     signals = (
         F.struct(
@@ -108,17 +112,25 @@ def _with_silent_regions(counts: DataFrame) -> DataFrame:
     return lookup(due, counts.drop("day"), "run_id", "region_key").fillna(0, list(SIGNALS))
 
 
-def _with_weekday_load(cells: DataFrame) -> DataFrame:
-    """``load`` is the median size of a whole run on that day of the week: weekends are quiet."""
-    weekday = F.dayofweek("run_date")
-    loads = (
-        cells.where(_ran())
-        .groupBy("run_id", weekday.alias("weekday"))
-        .agg(F.sum("n_commands").alias("size"))
-        .groupBy("weekday")
-        .agg(F.median("size").alias("load"))
+def _with_load(cells: DataFrame) -> DataFrame:
+    """``load`` is the size to expect of a whole run. Weekends are quiet, and terms build up.
+
+    It is the median size on that day of the week, times the median level of the nights around.
+    """
+    weekday = F.dayofweek("run_date").alias("weekday")
+    runs = cells.where(_ran()).groupBy("run_id", "run_date").agg(F.sum("n_commands").alias("size"))
+    runs = materialize(runs.select("*", weekday), "run-sizes")
+    usual = runs.groupBy("weekday").agg(F.median("size").alias("usual"))
+    nearby = F.sequence(*(F.date_add("run_date", side * _NIGHTS_AROUND) for side in (-1, 1)))
+    levels = (
+        lookup(runs, usual, "weekday")
+        .withColumn("run_date", F.explode(nearby))
+        .groupBy("run_date")
+        .agg(F.median(F.col("size") / F.col("usual")).alias("level"))
     )
-    return lookup(cells, loads, (weekday, "weekday"))
+    loads = lookup(levels.select("*", weekday), usual, "weekday")
+    load = (F.col("usual") * F.col("level")).alias("load")
+    return lookup(cells, loads.select("run_date", load), "run_date")
 
 
 def _with_departures(signals: DataFrame) -> DataFrame:
@@ -135,6 +147,8 @@ def _with_departures(signals: DataFrame) -> DataFrame:
     pooled = residuals.where(_ran()).groupBy("signal")
     pooled = pooled.agg(F.percentile(size, 0.9).alias("ninth_decile"))
     spread = F.greatest(
-        _MAD_TO_DEVIATION * usual(size), _DECILE_TO_DEVIATION * F.col("ninth_decile"), F.lit(1.0)
+        _MAD_TO_DEVIATION * usual(size),
+        _DECILE_TO_DEVIATION * F.col("ninth_decile"),
+        F.sqrt(1 + F.col("expected") * _BASELINE_ERROR**2),
     )
     return lookup(residuals, pooled, "signal").withColumn("departure", F.col("residual") / spread)
