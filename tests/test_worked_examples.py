@@ -339,13 +339,15 @@ example(
         *[*map(account, ["new", "moved", "SAME"]), account("moved", None)],
     ],
     apply_log=[
-        *(command(number, address, 2, unit=SOUTH) for number, address in enumerate([A, B, C, D, E])),
-        *[command(5, B, 2, unit=None), command(6, C, 3, None, ANNEX), command(7, E, 1, None, ANNEX)],
+        *(command(number, name, 2, unit=SOUTH) for number, name in enumerate([A, B, C, D, E])),
+        command(5, B, 2, unit=None),
+        *[command(6, C, 3, None, ANNEX), command(7, E, 1, None, ANNEX)],
         *[command(8, "same", 1, action="admin_create"), command(9, "new", 1, "failed")],
     ],
     expected=[
         *[(A, 0, SOUTH, "no_account"), (B, 5, None, "confirmed"), (C, 2, SOUTH, "overtaken")],
-        *[(D, 3, SOUTH, "not_applied"), (E, 4, SOUTH, "elsewhere"), ("new", None, None, "appeared")],
+        *[(D, 3, SOUTH, "not_applied"), (E, 4, SOUTH, "elsewhere")],
+        ("new", None, None, "appeared"),
         *[("gone", None, None, "vanished"), ("moved", None, None, "moved")],
     ],
 )
@@ -361,7 +363,8 @@ example(
     apply_log=[
         *[command(1, A, 1), command(2, A, 2), command(3, A, 3, unit=SOUTH), command(4, "", 1)] * 2,
         *[command(5, A, 4, unit=SOUTH), command(6, A, 5, unit=None), command(7, A, 6, unit=None)],
-        *(command(8 + n, A, 7, "ok", unit, action="admin_create") for n, unit in enumerate([SOUTH, NORTH])),
+        command(8, A, 7, unit=SOUTH, action="admin_create"),
+        command(9, A, 7, action="admin_create"),
         command(10, A, 1, "failed"),
     ],
     expected=[
