@@ -23,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_MOST_REMEMBERED_PIECES = 200_000
+_MOST_REMEMBERED_PIECES = 500_000
 _LONGEST_REMEMBERED_PIECE = 64
 
 

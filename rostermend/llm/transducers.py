@@ -9,8 +9,12 @@ from collections.abc import Iterable, Iterator, Mapping
 from os.path import commonprefix
 
 Tokens = tuple[int, ...]
+# A state maps each symbol met so far to the output and the next state. Under ``_END`` it has what to
+# put out if the input ends there, and the bytes that it stands for.
+State = dict
 
-_REPLACEMENT = "�".encode()
+_END = "end"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 # The second bytes that well-formed UTF-8 allows after these first bytes (Unicode, table 3-7).
 _CONTINUATIONS = range(0x80, 0xC0)
@@ -36,51 +40,43 @@ class BpeTransducer:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks, self._most_transitions = ranks, most_transitions
+        self._sizes = {rank: len(token) for token, rank in ranks.items()}
         self._unfinished = {token[:end] for token in ranks for end in range(len(token))}
-        self._start_afresh()
+        self._states: dict[bytes, State] = {}
+        self._start, self._n_transitions = self._state_of(b""), 0
 
-    def encode(self, piece: bytes) -> Tokens:
+    def encode(self, piece: bytes) -> list[int]:
         """A piece that is itself a token is that token, whether or not merges lead to it."""
         if (rank := self._ranks.get(piece)) is not None:
-            return (rank,)
-        tokens, state, moves = [], 0, self._moves
+            return [rank]
+        tokens, state = [], self._start
         for byte in piece:
-            if (move := moves.get(state + byte)) is None:
-                move, moves = self._determinise(state, byte), self._moves
-            state, emitted = move
-            tokens += emitted
-        return (*tokens, *self._flushed[state >> 8])
-
-    def _start_afresh(self) -> None:
-        # States are multiples of 256, so that adding a byte gives the key of a transition.
-        self._states = {b"": 0}
-        self._pending: list[bytes] = [b""]
-        self._flushed: list[Tokens] = [()]
-        self._moves: dict[int, tuple[int, Tokens]] = {}
-
-    def _determinise(self, state: int, byte: int) -> tuple[int, Tokens]:
-        pending = self._pending[state >> 8]
-        if len(self._moves) >= self._most_transitions:
-            self._start_afresh()
-            state = self._state_of(pending)
-        pending += bytes((byte,))
-        settled = []
+            emitted, state = state.get(byte) or self._determinise(state, byte)
+            if emitted:
+                tokens += emitted
+        tokens += state[_END][0]
+        return tokens
+
+    def _determinise(self, state: State, byte: int) -> tuple[Tokens, State]:
+        self._n_transitions += 1
+        if self._n_transitions % self._most_transitions == 0:
+            _forget_transitions(self._states)
+        pending, settled = state[_END][1] + bytes((byte,)), ()
         if pending not in self._unfinished:
             starts = [at for at in range(1, len(pending) + 1) if pending[at:] in self._unfinished]
-            settled = commonprefix([self._merged(pending[:start]) for start in starts])
-        emitted = tuple(self._ranks[token] for token in settled)
-        move = self._moves[state + byte] = self._state_of(pending[sum(map(len, settled)) :]), emitted
-        return move
-
-    def _state_of(self, pending: bytes) -> int:
-        if (state := self._states.get(pending)) is None:
-            state = self._states[pending] = len(self._pending) << 8
-            self._pending.append(pending)
-            self._flushed.append(tuple(self._ranks[token] for token in self._merged(pending)))
-        return state
-
-    def _merged(self, pending: bytes) -> list[bytes]:
+            settled = commonprefix([self._alone(pending[:start]) for start in starts])
+        state[byte] = settled, self._state_of(pending[sum(map(self._sizes.get, settled)) :])
+        return state[byte]
+
+    def _state_of(self, pending: bytes) -> State:
+        if pending not in self._states:
+            self._states[pending] = {_END: (self._alone(pending), pending)}
+        return self._states[pending]
+
+    def _alone(self, pending: bytes) -> Tokens:
         """Joins the leftmost neighbours of lowest rank until no two make a token."""
+        if known := self._states.get(pending):
+            return known[_END][0]
         parts = [pending[at : at + 1] for at in range(len(pending))]
         rank_of = self._ranks.get
         ranks = [rank_of(pending[at : at + 2], math.inf) for at in range(len(pending) - 1)]
@@ -92,7 +88,7 @@ class BpeTransducer:
                 ranks[at - 1] = rank_of(parts[at - 1] + parts[at], math.inf)
             if at < len(ranks):
                 ranks[at] = rank_of(parts[at] + parts[at + 1], math.inf)
-        return parts
+        return tuple(map(rank_of, parts))
 
 
 class StreamingDecoder:
@@ -105,27 +101,38 @@ class StreamingDecoder:
     def __init__(self, ranks: Mapping[bytes, int], most_transitions: int = 200_000):
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._most_transitions = most_transitions
-        self._moves: dict[int | tuple[bytes, int], tuple[str, bytes]] = {}
+        self._states: dict[bytes, State] = {b"": {_END: ("", b"")}}
+        self._n_transitions = 0
 
     def stream(self, tokens: Iterable[int]) -> Iterator[str]:
         """The text that each token completes, and at the end a mark for a character cut short."""
-        held, moves = b"", self._moves
+        state = self._states[b""]
         for token in tokens:
-            key = (held, token) if held else token
-            text, held = moves.get(key) or self._determinise(key, held, token)
+            text, state = state.get(token) or self._determinise(state, token)
             yield text
-        if held:
-            yield _REPLACEMENT.decode()
+        yield from state[_END][0]
 
-    def _determinise(self, key: int | tuple, held: bytes, token: int) -> tuple[str, bytes]:
-        if len(self._moves) >= self._most_transitions:
-            self._moves.clear()
-        text = b""
+    def _determinise(self, state: State, token: int) -> tuple[str, State]:
+        self._n_transitions += 1
+        if self._n_transitions % self._most_transitions == 0:
+            _forget_transitions(self._states)
+        text, held = b"", state[_END][1]
         for byte in self._bytes.get(token, _REPLACEMENT):
             finished, held = _utf8_step(held, byte)
             text += finished
-        self._moves[key] = text.decode(), held
-        return self._moves[key]
+        following = self._states.setdefault(held, {_END: (_REPLACEMENT.decode(), held)})
+        state[token] = text.decode(), following
+        return state[token]
+
+
+def _forget_transitions(states: dict[bytes, State]) -> None:
+    """Keeps only the start. A run that is in another state can still go on from there."""
+    for pending, state in list(states.items()):
+        ending = state[_END]
+        state.clear()
+        state[_END] = ending
+        if pending:
+            del states[pending]
 
 
 def _utf8_step(held: bytes, byte: int) -> tuple[bytes, bytes]:

@@ -42,7 +42,7 @@ def computed(function: Callable[..., Any], ddl: str, *arguments: Column | str) -
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_SLICE):
                 fields = batch.slice(start, _ROWS_PER_SLICE).flatten()
-                yield pa.array(list(map(function, *(field.to_pylist() for field in fields))), kind)
+                yield pa.array(list(map(function, *map(_as_python, fields))), kind)
 
     # Otherwise Spark repeats the call in every filter that reads its result.
     return F.arrow_udf(run, ddl).asNondeterministic()(F.struct(*arguments))
@@ -75,7 +75,7 @@ def values_of(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
     """Each row as a tuple of Python values."""
     for start in range(0, len(rows), _ROWS_PER_SLICE):
         columns = rows.slice(start, _ROWS_PER_SLICE).columns
-        yield from zip(*(column.to_pylist() for column in columns), strict=True)
+        yield from zip(*map(_as_python, columns), strict=True)
 
 
 def share(spark: SparkSession, value: Any) -> Broadcast:
@@ -93,6 +93,14 @@ class _WithItsClass:
         return pickle.loads, (self._pickled,)
 
 
+def _as_python(column: pa.Array | pa.ChunkedArray) -> list:
+    """Like ``to_pylist``, but lists of numbers go through NumPy, which is ten times as fast."""
+    is_numeric = isinstance(column, pa.ListArray) and pa.types.is_primitive(column.type.value_type)
+    if not is_numeric or column.null_count or column.flatten().null_count:
+        return column.to_pylist()
+    return [numbers.tolist() for numbers in column.to_numpy(zero_copy_only=False)]
+
+
 def _joined(blocks: list[tuple], sizes: list[int], schema: pa.Schema) -> pa.RecordBatch:
     owners = np.repeat(np.arange(len(blocks)), sizes)
     columns = [
