@@ -16,9 +16,9 @@ from rostermend.operators.rows import stacked
 from rostermend.plans import groups
 from rostermend.plans.accounts import (
     CONFLICT,
+    alters_any_row,
     apply_resolved,
     as_requests,
-    changes_nothing,
     resolve_requests,
 )
 from rostermend.plans.actions import ADMIN_CREATE, GROUP, USER_CREATE, USER_UPDATE, schema_of
@@ -95,7 +95,7 @@ def apply_user_changes(
 
 
 def _store_user_changes(plan: ChangePlan, due: list[ChangeSet], accounts: StoredTable) -> None:
-    """Stores the effect of the due change sets in one rewrite of the table.
+    """Stores the effect of the due change sets in one step.
 
     Conflicts are judged over the whole plan, or they would depend on where a run stopped.
     """
@@ -120,8 +120,11 @@ def _store_user_changes(plan: ChangePlan, due: list[ChangeSet], accounts: Stored
 
 
 def _upsert(accounts: StoredTable, before: DataFrame, resolved: DataFrame) -> None:
-    if not changes_nothing(before, resolved):
+    """Only an update rewrites the table. Creates alone are appended."""
+    if alters_any_row(before, resolved):
         accounts.replace(apply_resolved(before, resolved))
+    elif not (created := apply_resolved(before.limit(0), resolved)).isEmpty():
+        accounts.append(created)
 
 
 def _warn_of_conflicts(outcomes: StoredTable) -> None:

@@ -65,13 +65,11 @@ def resolve_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     return resolved.withColumn("outcome", outcome).drop("is_disputed", "is_taken")
 
 
-def changes_nothing(accounts: DataFrame, resolved: DataFrame) -> bool:
-    """Whether ``apply_resolved`` would leave every row as it is and add none."""
-    if not _applied(resolved, USER_CREATE).isEmpty():
-        return False
+def alters_any_row(accounts: DataFrame, resolved: DataFrame) -> bool:
+    """False if every applied update asks for what its rows hold already, as one with nulls does."""
     updates, state = _applied(resolved, USER_UPDATE), rules.account_state()
     updated = lookup(accounts, updates, ("primary_email", "address"), how="inner")
-    return updated.where(rules.updated_state(F.col("user"), state) != state).isEmpty()
+    return not updated.where(rules.updated_state(F.col("user"), state) != state).isEmpty()
 
 
 def apply_creates(accounts: DataFrame, resolved: DataFrame) -> DataFrame:

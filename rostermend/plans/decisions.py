@@ -8,7 +8,7 @@ domain's export.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermend.functions.text import region_key
+from rostermend.functions.text import differs, region_key
 from rostermend.operators.crowding import CrowdedKeys
 from rostermend.operators.joins import lookup
 from rostermend.operators.rows import COPIES, distinct_keys, stacked
@@ -82,12 +82,18 @@ def count_user_plans(roster: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _listed(roster: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Only a fingerprint of an account's names and unit is shuffled, as they are only compared."""
+    observed, desired = zip(*rules.compared_fields(user_state(), account_state()).values())
+    found = rules.fingerprint(observed).alias("found")
+    accounts = accounts.select("primary_email", "is_suspended", found)
     exists = F.col("primary_email").isNotNull()
+    is_live = rules.is_live(user_state(), F.struct("is_suspended"))
+    is_outdated = exists & is_live & differs(F.col("found"), rules.fingerprint(desired))
     return roster.join(accounts, F.col("email") == F.col("primary_email"), "left").select(
         *roster.columns,
         exists.alias("account_exists"),
         F.col("is_suspended").eqNullSafe(True).alias("account_suspended"),
-        (exists & rules.needs_update(user_state(), account_state())).alias("is_outdated"),
+        is_outdated.alias("is_outdated"),
         F.lit(1).cast("long").alias(COPIES),
     )
 

@@ -4,6 +4,10 @@
 work on joined rows, on aggregates and inside array functions alike. No predicate is ever null.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,6 +55,11 @@ def needs_update(user: Column, account: Column) -> Column:
     return is_live(user, account) & any_differs(compared_fields(user, account).values())
 
 
+def fingerprint(values: Sequence[Column]) -> Column:
+    """Eight bytes that stand in for the compared values of one side; null if any is unknown."""
+    return F.when(reduce(and_, map(F.isnotnull, values)), F.xxhash64(*values))
+
+
 def created_state(user: Column) -> Column:
     """A new account has the user's names and unit and is not suspended."""
     return _account_of(user, F.lit(False))
