@@ -75,7 +75,7 @@ class Journal:
         return _with_deltas(before, stacked(map(self._read_deltas, names))) if names else before
 
     def store_deltas(self, deltas: DataFrame) -> str:
-        with self._deltas.publishing() as version:
+        with self._deltas.publishing(adds=True) as version:
             deltas.write.parquet(version.path)
         return version.name
 

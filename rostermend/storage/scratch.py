@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared folder, ``spark.checkpoint.dir``."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -94,5 +96,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rostermend-"))
+    own_folder = tempfile.mkdtemp(prefix="rostermend-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
