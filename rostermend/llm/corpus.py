@@ -7,24 +7,41 @@ listed several times: none is earlier than another, and all get the same result.
 Any other columns pass through. One that has the name of an operator's output is replaced by it.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostermend.session import configured
+from rostermend.storage.scratch import materialize_steps
+
 KEY = ("doc", "tie")
-NULL_ID = 2**63 - 1
+_NULL_ID = 2**63 - 1
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_CORPUS_SIZED = {
+    # A Python worker keeps the memory that its largest batch needed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Both sides of these joins grow with the corpus, and their files understate them many times.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def key_columns(*also: str) -> list[Column]:
     """The two numbers, never null, that identify and order documents. ``KEY`` names them.
 
     ``also`` names further columns in which rows must agree to be one document.
     """
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID))
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))
     return [doc.alias("doc"), F.xxhash64("text", *also).alias("tie")]
 
 
+def as_doc_id(doc: Column) -> Column:
+    """The id behind a key. With ``nullif`` Spark would carry unused texts through the join."""
+    return F.when(doc != _NULL_ID, doc)
+
+
 def utf8(text: str = "text") -> Column:
     """The bytes of a text; none if it is null."""
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
@@ -63,6 +80,12 @@ def listed_once(docs: DataFrame, *also: str) -> DataFrame:
     return pack(docs, *key_columns(*also)).groupBy(*KEY).agg(F.min_by("row", content).alias("row"))
 
 
+def corpus_steps(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize_steps`` for comparing a whole corpus with itself, by one plan at every size."""
+    with configured(spark, _CORPUS_SIZED):
+        return materialize_steps(spark, label, steps)
+
+
 def beside(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The packed documents, each beside its row of ``findings`` or beside nulls.
 

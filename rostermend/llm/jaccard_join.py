@@ -18,12 +18,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermend.llm.corpus import KEY, NULL_ID, beside, digest, key_columns, pack, unpack, utf8
+from rostermend.llm.corpus import (
+    KEY,
+    as_doc_id,
+    beside,
+    corpus_steps,
+    digest,
+    key_columns,
+    listed_once,
+    unpack,
+    utf8,
+)
 from rostermend.llm.minhash import BYTES_PER_VALUE, MinHasher, shingles
 from rostermend.llm.workers import arrow_schema, computed
 from rostermend.operators.graphs import connected_components
 from rostermend.operators.joins import lookup
-from rostermend.storage.scratch import materialize, materialize_steps
+from rostermend.storage.scratch import materialize
 
 _TILE = ("band", "bucket", "low", "high")
 
@@ -63,12 +73,12 @@ class JaccardJoin:
             texts = self._distinct(self._signed(docs))
             links = self._verified(docs, texts, _as_pairs, "one long, other long, similarity double")
             return links.select(
-                F.nullif(F.least("one", "other"), F.lit(NULL_ID)).alias("doc_id"),
-                F.nullif(F.greatest("one", "other"), F.lit(NULL_ID)).alias("other_id"),
+                as_doc_id(F.least("one", "other")).alias("doc_id"),
+                as_doc_id(F.greatest("one", "other")).alias("other_id"),
                 "similarity",
             )
 
-        return materialize_steps(docs.sparkSession, "similar-pairs", steps)
+        return corpus_steps(docs.sparkSession, "similar-pairs", steps)
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """Adds ``class_id``, the least id that links lead to, and ``n_links`` to every row.
@@ -79,16 +89,14 @@ class JaccardJoin:
         """
         return unpack(
             beside(docs, self._linked(docs)),
-            class_id=F.nullif(F.coalesce("first.doc", "doc"), F.lit(NULL_ID)),
+            class_id=as_doc_id(F.coalesce("first.doc", "doc")),
             n_links=F.coalesce("n_links", F.lit(0)),
         )
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """The earliest document of every class, unchanged, and once even if it is listed again."""
         later = self._linked(docs).where(F.struct(*KEY) > F.col("first"))
-        content = F.xxhash64(F.col("row").cast("string"))
-        rows = pack(docs, *key_columns()).groupBy(*KEY).agg(F.min_by("row", content).alias("row"))
-        return unpack(rows.join(later, list(KEY), "left_anti"))
+        return unpack(listed_once(docs).join(later, list(KEY), "left_anti"))
 
     def _linked(self, docs: DataFrame) -> DataFrame:
         """The ``n_links`` of each document that has any, and the ``first`` one of its class."""
@@ -112,7 +120,7 @@ class JaccardJoin:
             members = signed.join(lookup(linked, firsts, "component"), "digest")
             return members.select(*KEY, "first", "n_links").distinct()
 
-        return materialize_steps(docs.sparkSession, "classes", steps)
+        return corpus_steps(docs.sparkSession, "classes", steps)
 
     def _signed(self, docs: DataFrame) -> DataFrame:
         signed = computed(self._hasher.sign, "n_words long, signature binary", utf8())
