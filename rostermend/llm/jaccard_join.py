@@ -5,19 +5,20 @@ candidates. A Bayesian test on the signatures drops the hopeless ones, and only
 left are fetched and compared exactly, so no link is ever false.
 
 A bucket is cut into blocks of bounded size, and a *tile* of two blocks is one unit of work. Pairs
-exist only inside a tile, and count only in the first band in which they meet. So a huge group of
-near copies is spread over many tasks, and is shuffled as rows of texts, not as pairs.
+exist only inside a tile, and count only in the first band in which they meet.
+
+A huge group of near copies crowds a bucket in every band. Small random blocks of such buckets are
+compared first, which joins the group into one *family* in linear time. The buckets then only have to
+compare outsiders. Pairs within a family are looked at once, and only if every link is asked for.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermend.llm import jaccard_tiles
 from rostermend.llm.corpus import (
     KEY,
     as_doc_id,
@@ -29,17 +30,18 @@ from rostermend.llm.corpus import (
     unpack,
     utf8,
 )
-from rostermend.llm.minhash import BYTES_PER_VALUE, MinHasher, shingles
+from rostermend.llm.jaccard_tiles import PAIRS, STARS, TILE, WITHIN_FAMILY, as_pairs, as_stars
+from rostermend.llm.minhash import BYTES_PER_VALUE, MinHasher
 from rostermend.llm.workers import arrow_schema, computed
 from rostermend.operators.graphs import connected_components
 from rostermend.operators.joins import lookup
+from rostermend.operators.rows import stacked
 from rostermend.storage.scratch import materialize
 
-_TILE = ("band", "bucket", "low", "high")
+_BUCKET = ("band", "bucket")
 
 _ROWS_PER_PRUNING_CALL = 1024
-_PAIRS_PER_CHUNK = 2**16
-_BYTES_PER_COMPARISON = 2**24
+_SMALL_BLOCKS_PER_BLOCK = 8
 
 
 class JaccardJoin:
@@ -71,7 +73,7 @@ class JaccardJoin:
 
         def steps() -> DataFrame:
             texts = self._distinct(self._signed(docs))
-            links = self._verified(docs, texts, _as_pairs, "one long, other long, similarity double")
+            links = self._links(docs, texts, as_pairs, PAIRS, needs_all=True)
             return links.select(
                 as_doc_id(F.least("one", "other")).alias("doc_id"),
                 as_doc_id(F.greatest("one", "other")).alias("other_id"),
@@ -88,28 +90,26 @@ class JaccardJoin:
         other columns are treated as ``llm.corpus`` describes.
         """
         return unpack(
-            beside(docs, self._linked(docs)),
+            beside(docs, self._linked(docs, needs_all=True)),
             class_id=as_doc_id(F.coalesce("first.doc", "doc")),
             n_links=F.coalesce("n_links", F.lit(0)),
         )
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """The earliest document of every class, unchanged, and once even if it is listed again."""
-        later = self._linked(docs).where(F.struct(*KEY) > F.col("first"))
+        later = self._linked(docs, needs_all=False).where(F.struct(*KEY) > F.col("first"))
         return unpack(listed_once(docs).join(later, list(KEY), "left_anti"))
 
-    def _linked(self, docs: DataFrame) -> DataFrame:
+    def _linked(self, docs: DataFrame, needs_all: bool) -> DataFrame:
         """The ``n_links`` of each document that has any, and the ``first`` one of its class."""
 
         def steps() -> DataFrame:
             signed = self._signed(docs)
             texts = self._distinct(signed)
-            ddl = "source binary, target binary, n_links long"
-            stars = materialize(self._verified(docs, texts, _as_stars, ddl), "stars")
+            stars = materialize(self._links(docs, texts, as_stars, STARS, needs_all), "stars")
             counts = stars.groupBy("source").agg(F.sum("n_links").alias("n_near"))
-            components = connected_components(stars.where("source != target").drop("n_links"))
             linked = lookup(texts.select("digest", *KEY, "n_rows"), counts, ("digest", "source"))
-            linked = lookup(linked, components, ("digest", "node")).select(
+            linked = lookup(linked, _components(stars), ("digest", "node")).select(
                 "digest",
                 F.struct(*KEY).alias("earliest"),
                 F.coalesce("component", "digest").alias("component"),
@@ -129,117 +129,124 @@ class JaccardJoin:
 
     @staticmethod
     def _distinct(signed: DataFrame) -> DataFrame:
-        texts = signed.groupBy("digest", "tie", "n_words", "signature")
-        return materialize(texts.agg(F.min("doc").alias("doc"), F.count("*").alias("n_rows")), "texts")
-
-    def _candidates(self, texts: DataFrame) -> DataFrame:
-        """One row for each text and tile in which a pair with that text survives the pruning."""
+        """Each text once, under its earliest document and in a ``family`` of its own."""
+        texts = signed.groupBy("digest", "tie", "n_words", "signature").agg(
+            F.min("doc").alias("doc"), F.count("*").alias("n_rows")
+        )
+        return materialize(texts, "texts").withColumn("family", F.xxhash64("digest"))
+
+    def _links(
+        self, docs: DataFrame, texts: DataFrame, report: Callable, ddl: str, needs_all: bool
+    ) -> DataFrame:
+        """What ``report`` makes of all links, or else of enough of them to give the same classes."""
+        members = self._bucket_members(texts)
+        crowded = members.where("n_blocks > 1")
+        tiles = [self._pruned(_lone_blocks(members.where("n_blocks = 1"), F.lit(1)), texts)]
+        texts = _with_text(texts, docs, stacked([crowded, *tiles]))
+        if crowded.isEmpty():
+            return self._verified(tiles[0], texts, report, ddl)
+
+        small = _lone_blocks(crowded, F.col("n_blocks") * _SMALL_BLOCKS_PER_BLOCK)
+        stars = self._verified(self._pruned(small, texts), texts, as_stars, STARS)
+        stars = materialize(stars, "stars")
+        kin = lookup(texts, _components(stars), ("digest", "node"), how="inner")
+        kin = materialize(kin.select(*KEY, "n_words", F.xxhash64("component").alias("kin")), "kin")
+        if needs_all:
+            kin = materialize(_close_families(kin, crowded), "kin")
+        texts = lookup(texts, kin.drop("n_words"), *KEY)
+        texts = texts.withColumn("family", F.coalesce("kin", "family"))
+
+        open_pairs = [_with_largest_family_settled(crowded, kin)]
+        if needs_all:
+            whole = {"band": F.lit(WITHIN_FAMILY), "is_settled": F.lit(False)}
+            open_pairs.append(kin.withColumnRenamed("kin", "bucket").withColumns(whole))
+        tiles.append(self._pruned(self._tiled(stacked(open_pairs)), texts))
+        links = self._verified(stacked(tiles), texts, report, ddl)
+        return links if needs_all else links.union(stars)
+
+    def _bucket_members(self, texts: DataFrame) -> DataFrame:
+        """Each text in each ``band`` and ``bucket`` that it shares, with that one's ``n_blocks``."""
         width = self._hasher.band_size * BYTES_PER_VALUE
         band = F.explode(F.sequence(F.lit(0), F.lit(self._hasher.n_bands - 1)))
         bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
         banded = texts.withColumn("band", band).withColumn("bucket", bucket)
-        fill = F.greatest(F.count("*") / self._block_texts, F.sum("n_words") / self._block_words)
-        buckets = banded.groupBy("bucket").agg(
-            F.count("*").alias("n_texts"), F.least(F.ceil(fill), F.count("*")).alias("n_blocks")
+        sizes = banded.groupBy("bucket").agg(
+            F.count("*").alias("n_texts"), self._n_blocks(F.lit(True)).alias("n_blocks")
         )
-        buckets = materialize(buckets.where("n_texts > 1"), "buckets")
-        (n_rows,) = buckets.agg(F.sum(F.col("n_texts") * F.col("n_blocks"))).first()
-
-        tiled = (
-            banded.select("band", "bucket", *KEY)
-            .join(buckets, "bucket")
-            .join(texts, list(KEY))
-            .withColumn("block", F.pmod(F.xxhash64("digest"), "n_blocks"))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-            .withColumn("low", F.least("block", "partner"))
-            .withColumn("high", F.greatest("block", "partner"))
-            .select(*_TILE, "block", *KEY, "digest", "n_rows", "signature")
+        shared = banded.join(materialize(sizes.where("n_texts > 1"), "buckets"), "bucket")
+        return materialize(shared.select(*_BUCKET, *KEY, "n_words", "n_blocks"), "members")
+
+    def _n_blocks(self, is_counted: Column) -> Column:
+        n_texts, n_words = F.count_if(is_counted), F.sum(F.when(is_counted, F.col("n_words")))
+        fill = F.greatest(n_texts / self._block_texts, n_words / self._block_words)
+        return F.least(F.ceil(fill), n_texts)
+
+    def _tiled(self, members: DataFrame) -> DataFrame:
+        """Each member in all tiles of its block. No tile joins two blocks that are both settled."""
+        members, is_settled = materialize(members, "members"), F.col("is_settled")
+        sizes = members.groupBy(*_BUCKET).agg(
+            self._n_blocks(~is_settled).alias("n_open"), self._n_blocks(is_settled).alias("n_done")
         )
+        lot, n_open, n_done = F.xxhash64(*KEY), F.col("n_open"), F.col("n_done")
+        block = F.when(is_settled, n_open + F.pmod(lot, n_done)).otherwise(F.pmod(lot, n_open))
+        n_partners = F.when(is_settled, n_open).otherwise(n_open + n_done)
+        rows = lookup(members, sizes.where(n_open > 0), *_BUCKET, how="inner")
+        rows = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        return _in_tiles(rows, block, F.col("partner"))
+
+    def _pruned(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members of tiles that are in some pair which survives the Bayesian test."""
+        hasher, rows = self._hasher, tiles.join(texts.select(*KEY, "signature", "family"), list(KEY))
         # Most tiles hold two texts, so many are pruned in one call.
-        n_calls = math.ceil((n_rows or 1) / self._hasher.n_bands / _ROWS_PER_PRUNING_CALL)
-        calls = tiled.withColumn("call", F.pmod(F.xxhash64(*_TILE), F.lit(n_calls)))
-        hasher = self._hasher
-
-        def prune(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by([(name, "ascending") for name in (*_TILE, "block")])
-            is_needed = np.zeros(len(rows), bool)
-            for pairs in _hopeful_pairs(hasher, rows):
-                is_needed[pairs] = True
-            return rows.filter(is_needed)
-
-        pruned = calls.groupBy("band", "call").applyInArrow(prune, calls.schema)
-        return materialize(pruned.drop("call"), "candidates")
-
-    def _verified(self, docs: DataFrame, texts: DataFrame, report: Callable, ddl: str) -> DataFrame:
-        """What ``report`` makes of the exact links of each tile."""
-        candidates = self._candidates(texts)
-        wanted = materialize(candidates.select(*KEY).distinct(), "wanted")
-        fetched = docs.select(*key_columns(), utf8().alias("text"))
-        fetched = fetched.join(wanted, list(KEY), "left_semi").distinct()
-        tiles = lookup(candidates, fetched, *KEY, how="inner").groupBy(*_TILE)
-        verify = partial(_verify, self._hasher, report, arrow_schema(ddl))
-        return tiles.applyInArrow(lambda tile: verify(tile), ddl)
-
-
-def _hopeful_pairs(hasher: MinHasher, rows: pa.Table) -> Iterator[np.ndarray]:
-    """Chunks of surviving pairs of row numbers. The rows are of one band, sorted by tile and block."""
-    bucket, low, high, block = (rows[name].to_numpy() for name in (*_TILE[1:], "block"))
-    # A row is paired with the rest of its own block, or with the other block of its tile.
-    firsts = np.where(low == high, np.arange(len(rows)) + 1, _run_ends(bucket, low, high, block))
-    counts = _run_ends(bucket, low, high) - firsts
-    signatures = hasher.stack(rows["signature"].to_pylist())
-    cuts = np.flatnonzero(np.diff(counts.cumsum() // _PAIRS_PER_CHUNK)) + 1
-    for chunk in np.split(np.arange(len(rows)), cuts):
-        sizes = counts[chunk]
-        others = (firsts[chunk] - sizes.cumsum() + sizes).repeat(sizes) + np.arange(sizes.sum())
-        pairs = np.column_stack((chunk.repeat(sizes), others))
-        pairs = hasher.first_met_in(signatures, pairs, rows["band"][0].as_py())
-        yield hasher.prune(signatures, pairs)
-
-
-def _run_ends(*columns: np.ndarray) -> np.ndarray:
-    """For each row, where the run of rows that equal it in all the columns ends."""
-    stacked = np.column_stack(columns)
-    ends = np.append(np.flatnonzero((stacked[1:] != stacked[:-1]).any(axis=1)) + 1, len(stacked))
-    return ends.repeat(np.diff(ends, prepend=0))
-
-
-def _verify(hasher: MinHasher, report: Callable, schema: pa.Schema, tile: pa.Table) -> pa.Table:
-    """Numbers the tile's shingles and intersects its texts as bit sets, so no hash is trusted."""
-    tile = tile.sort_by("block")
-    numbers: dict[tuple, int] = {}
-    members = [
-        [numbers.setdefault(shingle, len(numbers)) for shingle in shingles(text, hasher.shingle_words)]
-        for text in tile["text"].to_pylist()
-    ]
-    bits = np.zeros((len(tile), math.ceil(len(numbers) / 64)), np.uint64)
-    for row, own in zip(bits, members, strict=True):
-        flags = np.zeros(len(row) * 64, bool)
-        flags[own] = True
-        row[:] = np.packbits(flags).view(np.uint64)
-
-    pairs = np.concatenate(list(_hopeful_pairs(hasher, tile)))
-    chunks = np.array_split(pairs, len(pairs) * bits[0].nbytes // _BYTES_PER_COMPARISON + 1)
-    common = np.concatenate(
-        [np.bitwise_count(bits[chunk[:, 0]] & bits[chunk[:, 1]]).sum(axis=1) for chunk in chunks]
-    )
-    similarity = common / (np.array([len(own) for own in members])[pairs].sum(axis=1) - common)
-    is_link = similarity >= hasher.threshold
-    return pa.table(report(tile, pairs[is_link], similarity[is_link]), schema=schema)
-
-
-def _as_pairs(tile: pa.Table, links: np.ndarray, similarity: np.ndarray) -> list:
-    return [tile["doc"].take(links[:, 0]), tile["doc"].take(links[:, 1]), similarity]
-
-
-def _as_stars(tile: pa.Table, links: np.ndarray, _similarity: np.ndarray) -> list:
-    """One row per linked text: its digest, that of its component's root, and its partners' rows."""
-    ends, partners = links.ravel(), links[:, ::-1].ravel()
-    n_links = np.zeros(len(tile), np.int64)
-    np.add.at(n_links, ends, tile["n_rows"].to_numpy()[partners])
-    roots = np.arange(len(tile))
-    while (roots[ends] != roots[partners]).any():
-        np.minimum.at(roots, ends, roots[partners])
-        roots = roots[roots]
-    linked = np.flatnonzero(n_links)
-    return [tile["digest"].take(linked), tile["digest"].take(roots[linked]), n_links[linked]]
+        n_calls = max(1, math.ceil(tiles.count() / _ROWS_PER_PRUNING_CALL))
+        rows = rows.withColumn("call", F.pmod(F.xxhash64(*TILE), F.lit(n_calls)))
+        left = rows.groupBy("call").applyInArrow(
+            lambda some: jaccard_tiles.prune(hasher, some), rows.schema
+        )
+        return materialize(left.select(*tiles.columns), "candidates")
+
+    def _verified(
+        self, tiles: DataFrame, texts: DataFrame, report: Callable, ddl: str
+    ) -> DataFrame:
+        hasher, schema = self._hasher, arrow_schema(ddl)
+        filled = tiles.join(texts, list(KEY)).groupBy(*TILE)
+        return filled.applyInArrow(
+            lambda tile: jaccard_tiles.verify(hasher, report, schema, tile), ddl
+        )
+
+
+def _in_tiles(members: DataFrame, block: Column, partner: Column) -> DataFrame:
+    low, high = F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high")
+    return members.select(*_BUCKET, low, high, block.alias("block"), *KEY)
+
+
+def _lone_blocks(members: DataFrame, n_blocks: Column) -> DataFrame:
+    """Tiles of one block each, drawn anew in every band."""
+    block = F.pmod(F.xxhash64("band", *KEY), n_blocks)
+    return _in_tiles(members, block, block)
+
+
+def _with_text(texts: DataFrame, docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    texts = materialize(texts.join(wanted.select(*KEY).distinct(), list(KEY)), "wanted")
+    found = docs.select(*key_columns(), utf8().alias("text")).join(texts, list(KEY), "left_semi")
+    return materialize(lookup(texts, found.distinct(), *KEY), "wanted-texts")
+
+
+def _components(stars: DataFrame) -> DataFrame:
+    return connected_components(stars.where("source != target").drop("n_links"))
+
+
+def _close_families(kin: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Drops the families, such as long chains, that have more pairs than their buckets hold."""
+    parts = crowded.join(kin, list(KEY)).groupBy("kin", "bucket").count()
+    in_buckets = parts.groupBy("kin").agg(F.sum(F.pow("count", 2)).alias("n_pairs"))
+    sizes = kin.groupBy("kin").count().join(in_buckets, "kin")
+    return lookup(kin, sizes.where("pow(count, 2) <= n_pairs").select("kin"), "kin", how="inner")
+
+
+def _with_largest_family_settled(crowded: DataFrame, kin: DataFrame) -> DataFrame:
+    members = crowded.join(kin.drop("n_words"), list(KEY), "left")
+    parts = members.dropna(subset="kin").groupBy(*_BUCKET, "kin").count()
+    largest = parts.groupBy(*_BUCKET).agg(F.max(F.struct("count", "kin"))["kin"].alias("largest"))
+    is_settled = (F.col("kin") == F.col("largest")).eqNullSafe(True).alias("is_settled")
+    return lookup(members, largest, *_BUCKET).select(*_BUCKET, *KEY, "n_words", is_settled)

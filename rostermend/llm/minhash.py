@@ -74,13 +74,18 @@ class MinHasher:
             pairs, matches, compared = pairs[is_hopeful], matches[is_hopeful], seen
         return pairs
 
-    def first_met_in(self, signatures: np.ndarray, pairs: np.ndarray, band: int) -> np.ndarray:
-        """The pairs of rows that agree in no band before this one."""
-        bands = signatures.view(f"V{self.band_size * BYTES_PER_VALUE}")
-        for earlier in range(band):
-            if len(pairs):
-                pairs = pairs[bands[pairs[:, 0], earlier] != bands[pairs[:, 1], earlier]]
-        return pairs
+    def first_met_in(
+        self, signatures: np.ndarray, pairs: np.ndarray, bands: np.ndarray
+    ) -> np.ndarray:
+        """The pairs of rows that agree in no band before their own, which ``bands`` has by row."""
+        values, firsts = signatures.view(f"V{self.band_size * BYTES_PER_VALUE}"), []
+        for band in range(self.n_bands):
+            has_arrived = bands[pairs[:, 0]] <= band
+            firsts.append(pairs[has_arrived])
+            if not len(pairs := pairs[~has_arrived]):
+                break
+            pairs = pairs[values[pairs[:, 0], band] != values[pairs[:, 1], band]]
+        return np.concatenate(firsts)
 
 
 def posterior_of_reaching(threshold: float, matches: int, seen: int) -> float:

@@ -8,7 +8,7 @@ from rostermend.llm.jaccard_join import JaccardJoin
 from rostermend.llm.minhash import MinHasher, posterior_of_reaching
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, records_of, words_of
-from tests.support import bag
+from tests.support import bag, column
 
 
 def edited(rng, text, n_edits):
@@ -65,11 +65,26 @@ def test_classes_and_counts_follow_all_links_also_when_buckets_are_cut_into_tile
         n_links[one], n_links[other] = n_links[one] + 1, n_links[other] + 1
         low, high = sorted((classes[one], classes[other]))
         classes = [low if label == high else label for label in classes]
-    found = JaccardJoin(block_texts=16).classes(documents(spark, enumerate(texts)))
+    join, docs = JaccardJoin(block_texts=24), documents(spark, enumerate(texts))
+    assert column(join.keep_first(docs), "doc_id") == sorted(set(classes))
+    found = join.classes(docs)
     expected = zip(range(len(texts)), classes, n_links)
     assert bag(found.select("doc_id", "class_id", "n_links")) == bag(expected)
 
 
+def test_a_large_group_of_near_copies_is_thinned_without_tiling_it(spark, monkeypatch):
+    tiled, sizes = JaccardJoin._tiled, []
+
+    def measured(join, members):
+        sizes.append((tiles := tiled(join, members)).count())
+        return tiles
+
+    monkeypatch.setattr(JaccardJoin, "_tiled", measured)
+    docs = documents(spark, [(n, f"{prose('page', 100)} number {n}") for n in range(3000)])
+    assert column(JaccardJoin().keep_first(docs), "doc_id") == [0]
+    assert sizes == [0]
+
+
 def test_odd_rows_get_their_defined_results(spark):
     words = prose("edge", 9).split()
     rows = [
