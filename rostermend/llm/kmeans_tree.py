@@ -61,8 +61,9 @@ class KMeansTree:
             if isinstance(node, int):
                 yield node
                 continue
-            for nearness, child in zip((node.centres @ vector).tolist(), node.children, strict=True):
-                heapq.heappush(queue, (-nearness, n_seen, child))
+            scores = (node.centres @ vector).tolist()
+            for score, child in zip(scores, node.children, strict=True):
+                heapq.heappush(queue, (-score, n_seen, child))
                 n_seen += 1
 
 

@@ -18,9 +18,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     """Adds each ``text``'s ``n_words``, its ``matches``, their ``labels`` and a ``score``.
 
     A template matches where all its mandatory words stand exactly as written. A match has a
-    ``label``, a ``start`` and an exclusive ``end``, in words from 0, and matches come in that order.
-    Those of different templates may overlap. ``labels`` is distinct and sorted, and ``score`` is
-    the share of the words that lie in a match.
+    ``label``, a ``start`` and an exclusive ``end``, in words from 0, and matches come in that
+    order. Those of different templates may overlap. ``labels`` is distinct and sorted, and
+    ``score`` is the share of the words that lie in a match.
 
     A null or empty text has no words, no matches and score 0. Texts are read to the end. Each row
     is scanned on its own, so ids and repeats do not matter and an empty table stays empty. Columns

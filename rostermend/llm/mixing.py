@@ -68,8 +68,8 @@ def plan_mix(
 def mix_documents(docs: DataFrame, weights: DataFrame, **options: Any) -> DataFrame:
     """The mix itself: each document, unchanged, as often as ``plan_mix`` with these options says.
 
-    The plan is made on sizes alone, so words are counted once and texts are shuffled once. Rows that
-    agree in id, text and source come out as copies of one of them.
+    The plan is made on sizes alone, so words are counted once and texts are shuffled once. Rows
+    that agree in id, text and source come out as copies of one of them.
     """
 
     def copies() -> DataFrame:

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample, and every vector is filed under a leaf. A query walks the tree
-best bin first and is compared only with the leaves that it visits. How many those are is calibrated:
-the visits are widened until a sample of the queries finds enough of its true neighbours.
+The tree is fitted on a bounded sample, and every vector is filed under a leaf. A query walks the
+tree best bin first and is compared only with the leaves that it visits. How many those are is
+calibrated: the visits are widened until a sample of the queries finds enough of its true
+neighbours.
 
 The leaves are laid end to end and cut into *packs* of equal size, so a huge leaf spans several. A
 task compares one pack with one block of queries and returns only the best few for each query.
@@ -60,7 +61,8 @@ class VectorIndex:
 
         file = partial(_file_under_leaves, self._shared_tree, self._length)
         filed = vectors.mapInArrow(file, "vec_id long, vector array<double>, leaf int")
-        self._rows = materialize(filed.withColumn("serial", F.monotonically_increasing_id()), "index")
+        filed = filed.withColumn("serial", F.monotonically_increasing_id())
+        self._rows = materialize(filed, "index")
         self._leaf_sizes = np.zeros(self._tree.n_leaves, np.int64)
         for leaf, size in self._rows.groupBy("leaf").count().collect():
             self._leaf_sizes[leaf] = size
@@ -115,7 +117,9 @@ class VectorIndex:
             raise ValueError("k must be positive")
         n_blocks = max(1, math.ceil(queries.count() / _QUERIES_PER_BLOCK))
         sizes = self._leaf_sizes
-        layout = pa.table({"leaf": range(len(sizes)), "start": sizes.cumsum() - sizes, "size": sizes})
+        layout = pa.table(
+            {"leaf": range(len(sizes)), "start": sizes.cumsum() - sizes, "size": sizes}
+        )
         place = F.col("start") + F.pmod(F.xxhash64("serial"), "size")
         # The sample bounds the number of leaves, and so the layout.
         packs = self._rows.join(F.broadcast(self._spark.createDataFrame(layout)), "leaf").select(
@@ -134,7 +138,8 @@ class VectorIndex:
         compare = partial(_compare, self._length, k, arrow_schema(_FOUND))
         tasks = visits.groupBy("pack", "block").cogroup(packs.groupBy("pack", "block"))
         found = tasks.applyInArrow(lambda asking, pack: compare(asking, pack), _FOUND)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "leaf")
         return ranked.where(F.col("rank") <= k)
 
@@ -221,7 +226,7 @@ def _compare(length: int, k: int, schema: pa.Schema, asking: pa.Table, pack: pa.
 
 
 def _meetings(visited: pa.ListArray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each leaf of the sorted rows, the queries that visit it and a few of its rows at a time."""
+    """For each leaf of the sorted rows, its visitors and a few of its rows at a time."""
     wanted = visited.flatten().to_numpy()
     order = wanted.argsort(kind="stable")
     wanted, visitors = wanted[order], visited.value_parent_indices().to_numpy()[order]

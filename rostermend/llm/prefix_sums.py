@@ -44,7 +44,9 @@ def _sorted_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
     """The rows with their ``_range`` and a ``_turn`` that counts up by one within it."""
     content = F.xxhash64(F.struct(*rows.columns).cast("string"))
     # Sorted first, identical rows get the same serial numbers again if their task is repeated.
-    placed = rows.withColumn("_place", F.struct(*order, content)).sortWithinPartitions(*by, "_place")
+    placed = rows.withColumn(
+        "_place", F.struct(*order, content)
+    ).sortWithinPartitions(*by, "_place")
     placed = placed.withColumn("_serial", F.monotonically_increasing_id())
     cut = placed.repartitionByRange(*by, "_place", "_serial")
     numbered = cut.sortWithinPartitions(*by, "_place").select(

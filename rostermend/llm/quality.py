@@ -106,9 +106,9 @@ def judge(
     """Adds ``base_failed``, the ``outliers`` among the signals, and whether a document is ``kept``.
 
     ``base_failed`` marks what is no prose in any group: fewer than ``FEWEST_WORDS`` words, or more
-    than ``MOST_REPEATED_PERCENT`` of them in repeated windows. Null and empty texts fail it. A value
-    on a limit passes, and a group without thresholds has no outliers. Null is a language and a
-    source like any other. Repeated rows all count and get the same verdict. An empty table stays
+    than ``MOST_REPEATED_PERCENT`` of them in repeated windows. Null and empty texts fail it. A
+    value on a limit passes, and a group without thresholds has no outliers. Null is a language and
+    a source like any other. Repeated rows all count and get the same verdict. An empty table stays
     empty, and columns named like the added ones are replaced.
     """
     rows = lookup(pack(counted, *GROUP), thresholds, *GROUP)

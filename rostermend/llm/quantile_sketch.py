@@ -17,7 +17,7 @@ _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 
 
 def sketch(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """The ``n_values`` in each ``bucket`` of each group. Zero has the null bucket; nulls have none."""
+    """The ``n_values`` per group and ``bucket``. Zero has the null bucket; nulls are left out."""
     bucket = F.ceil(F.log(value) / math.log(_GROWTH)).cast("int")
     groups = rows.where(F.isnotnull(value)).groupBy(*by, bucket.alias("bucket"))
     return groups.agg(F.count("*").alias("n_values"))

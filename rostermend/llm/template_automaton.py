@@ -69,7 +69,7 @@ class TemplateAutomaton:
         return end
 
     def _sequence(self, parts: Iterator[str], ends: int, closers: tuple) -> tuple[int, str | None]:
-        """Appends markup, up to one of the closers, to the states ``ends``; returns the new ends."""
+        """Appends markup, up to a closer, to the states ``ends`` and returns the new ends."""
         while (part := next(parts, None)) not in closers:
             if part is None or part in ("]]", "|", "}}"):
                 raise ValueError("the brackets of a template do not pair up")

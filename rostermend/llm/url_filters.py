@@ -33,7 +33,7 @@ class ListRule(NamedTuple):
 
 
 def apply_list(pages: DataFrame, rules: Sequence[ListRule]) -> DataFrame:
-    """Adds each ``url``'s ``host`` and ``path``, the longest ``rule`` that fits and its ``verdict``.
+    """Adds each ``url``'s ``host``, ``path``, longest fitting ``rule`` and its ``verdict``.
 
     The host follows the first ``://`` and has A-Z lowered. A null URL, or one without ``://``, has
     an empty host and path. Where no rule fits, both columns are null. Among equally long rules the
@@ -106,9 +106,9 @@ def apply_mined_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Adds ``mined_rule``, ``mined_verdict`` and ``confidence`` of the best rule for each ``url``.
 
     Rules are indexed under their rarest token, so a URL meets only those that share it. The most
-    confident rule wins, then the best supported, then the shortest, then allow. A URL that satisfies
-    none, as a null one, gets nulls. Repeated URLs are matched once and get the same answer. Columns
-    named like the added ones are replaced.
+    confident rule wins, then the best supported, then the shortest, then allow. A URL that
+    satisfies none, as a null one, gets nulls. Repeated URLs are matched once and get the same
+    answer. Columns named like the added ones are replaced.
     """
     urls = pages.select("url").distinct().select("url", url_tokens().alias("own"))
     index = rules.withColumn("token", F.col("tokens")[0])
@@ -127,7 +127,7 @@ def apply_mined_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListRule], mined: DataFrame) -> DataFrame:
-    """Both kinds of rules at once. The ``verdict`` is the list's, else the mined one, else allow."""
+    """Applies both kinds. The ``verdict`` is the list's, else the mined one, else allow."""
     judged = apply_list(apply_mined_rules(pages, mined), listed)
     return judged.withColumn("verdict", F.coalesce("verdict", "mined_verdict", F.lit(ALLOW)))
 
@@ -141,7 +141,7 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def _frequent_tokens(tokens: DataFrame, least: float) -> DataFrame:
-    """Each frequent ``token``, its ``n_urls``, and its ``purity``: how far it leans to a verdict."""
+    """Each frequent ``token`` with ``n_urls`` and ``purity``: how far it leans to a verdict."""
     blocked = F.count_if(F.col("verdict") == BLOCK) / F.count("*")
     counted = tokens.groupBy("token").agg(
         F.count("*").alias("n_urls"), F.abs(blocked - 0.5).alias("purity")

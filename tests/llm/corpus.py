@@ -56,5 +56,5 @@ def records_of(rows):
 
 def in_corpus_order(docs):
     """The distinct ``(doc_id, text)``, earliest first."""
-    ordered = docs.select("doc_id", "text").distinct()
-    return [tuple(row) for row in ordered.sort(F.asc_nulls_last("doc_id"), F.xxhash64("text")).collect()]
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+    return [tuple(row) for row in docs.select("doc_id", "text").distinct().sort(*order).collect()]

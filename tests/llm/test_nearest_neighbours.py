@@ -22,7 +22,9 @@ def nearest_by_hand(vectors, query_ids, k):
     for query in query_ids:
         scores = (vectors * vectors[query]).sum(axis=1) / lengths / lengths[query]
         others = sorted(set(range(len(vectors))) - {query}, key=lambda row: (-scores[row], row))
-        yield from ((query, rank, row, float(scores[row])) for rank, row in enumerate(others[:k], 1))
+        yield from (
+            (query, rank, row, float(scores[row])) for rank, row in enumerate(others[:k], 1)
+        )
 
 
 @pytest.fixture(scope="module")

@@ -30,7 +30,9 @@ def counts_by_hand(text):
 
 def judged(docs):
     counted = count_texts(docs)
-    return records_of(quality.judge(counted, quality.fit_thresholds(quality.sketch_signals(counted))))
+    return records_of(
+        quality.judge(counted, quality.fit_thresholds(quality.sketch_signals(counted)))
+    )
 
 
 def test_sketches_of_parts_merge_into_the_sketch_of_the_whole_and_bound_the_error(spark):
@@ -84,7 +86,9 @@ def test_odd_rows_get_their_defined_results(spark):
         (5, "a a a a a a b\n \n \n#<>\r\n#<>\r\n#<>"),
         *corpus.odd_rows(100),
     ]
-    found = judged(corpus.with_clashing_columns(documents(spark, rows), "KEPT", "n_words", "limits"))
+    found = judged(
+        corpus.with_clashing_columns(documents(spark, rows), "KEPT", "n_words", "limits")
+    )
     corpus.assert_passed_through(found)
     assert len(found) == len(rows)
     for record in found:

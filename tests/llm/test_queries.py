@@ -69,7 +69,9 @@ def per_document(results, texts):
     return rows_of
 
 
-def test_empty_tables_give_empty_results_with_the_same_columns(spark, sample_tables, folder, results):
+def test_empty_tables_give_empty_results_with_the_same_columns(
+    spark, sample_tables, folder, results
+):
     for name in ("documents", "pages", "embeddings"):
         schema = pq.read_schema(f"{sample_tables}/{name}.parquet")
         pq.write_table(schema.empty_table(), f"{folder}/{name}.parquet")
@@ -129,7 +131,9 @@ def test_the_spans_left_are_those_of_the_sql(results, sample_tables):
 
 
 def test_equal_texts_share_a_class_and_some_different_ones_do(per_document):
-    classes = {(text, row["class_id"]) for row, text in per_document(queries.near_duplicate_classes)}
+    classes = {
+        (text, row["class_id"]) for row, text in per_document(queries.near_duplicate_classes)
+    }
     assert len(classes) == len(dict(classes)) > len(set(dict(classes).values()))
 
 
@@ -137,7 +141,9 @@ def test_the_shards_are_even(per_document):
     rows = per_document(queries.document_shards)
     assert_even_and_gapless([row for row, _ in rows], queries.N_SHARDS)
     for row, text in rows:
-        assert (row["size"], row["text_crc32"]) == (len(text.encode()) + 1, zlib.crc32(text.encode()))
+        assert (row["size"], row["text_crc32"]) == (
+            len(text.encode()) + 1, zlib.crc32(text.encode())
+        )
 
 
 def test_every_page_gets_a_verdict(results, sample_tables):

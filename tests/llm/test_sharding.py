@@ -69,7 +69,9 @@ def test_odd_rows_get_their_defined_results_and_are_written_in_order(spark, tmp_
     assert slots == list(range(sum(r["shard"] == 2 for r in found)))
 
 
-@pytest.mark.parametrize("options", [{"n_shards": 0}, {"n_shards": 10**6}, {"n_shards": 2, "slack": -1}])
+@pytest.mark.parametrize(
+    "options", [{"n_shards": 0}, {"n_shards": 10**6}, {"n_shards": 2, "slack": -1}]
+)
 def test_an_impossible_ring_is_refused(spark, options):
     with pytest.raises(ValueError):
         assign_shards(numbered(spark), **options)

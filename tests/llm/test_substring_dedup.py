@@ -26,7 +26,9 @@ def kept_by_hand(ordered, width):
 
 def assert_like_by_hand(docs, rows, found, width):
     expected = kept_by_hand(corpus.in_corpus_order(docs), width)
-    results = [(r["doc_id"], r["n_words"], r["n_removed"], tuple(words_of(r["text"]))) for r in found]
+    results = [
+        (r["doc_id"], r["n_words"], r["n_removed"], tuple(words_of(r["text"]))) for r in found
+    ]
     assert bag(results) == bag([expected[row] for row in rows])
 
 
@@ -61,7 +63,9 @@ def test_the_automata_remove_what_remembering_every_window_removes(spark, width,
     rows += [(n, f"{prose(n, 9)} {' '.join(stock[1])} {prose(n % 40, 9)}") for n in range(200, 300)]
     rows += [(400, "la " * 100), (401, "tick tock " * 50)]
     docs = documents(spark, rows)
-    assert_like_by_hand(docs, rows, records_of(remove_repeated_spans(docs, width, **options)), width)
+    assert_like_by_hand(
+        docs, rows, records_of(remove_repeated_spans(docs, width, **options)), width
+    )
 
 
 def test_odd_rows_get_their_defined_results(spark):

@@ -42,13 +42,17 @@ def test_the_rules_are_those_of_counting_every_combination(rules):
         for premise in (part for size in (1, 2, 3) for part in combinations(tokens, size)):
             fitting.update([premise, (premise, verdict)])
     confidence = {
-        rule: n / fitting[rule[0]] for rule, n in fitting.items() if type(rule[0]) is tuple and n >= 10
+        rule: n / fitting[
+            rule[0]
+        ] for rule, n in fitting.items() if type(rule[0]) is tuple and n >= 10
     }
     expected = [
         (premise, verdict, own)
         for (premise, verdict), own in confidence.items()
         if own >= 0.9
-        and all(confidence.get((p, verdict), 0) < own for p in combinations(premise, len(premise) - 1))
+        and all(
+            confidence.get((p, verdict), 0) < own for p in combinations(premise, len(premise) - 1)
+        )
     ]
     found = [(tuple(sorted(row.tokens)), row.verdict, row.confidence) for row in rules.collect()]
     assert bag(found) == bag(expected)
@@ -63,7 +67,7 @@ def test_held_out_urls_are_judged_as_well_as_their_labels_allow(spark, rules):
 
 def test_the_longest_listed_rule_wins_on_whole_host_labels(spark):
     cases = [
-        ("HTTP://M.Example.NET/en/A?x=/de/#y", "m.example.net", "/en/A", "example.net/en/", "allow"),
+        ("HTTP://M.Example.NET/en/A?/de/#y", "m.example.net", "/en/A", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
         ("http://net/", "net", "/", "net/", "block"),
