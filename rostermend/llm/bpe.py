@@ -14,7 +14,7 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from rostermend.llm.corpus import utf8
+from rostermend.llm.corpus import pack, unpack, utf8
 from rostermend.llm.transducers import BpeTransducer, StreamingDecoder
 from rostermend.llm.workers import computed, share
 
@@ -23,7 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_MOST_REMEMBERED_PIECES = 500_000
+_MOST_REMEMBERED_PIECES = 340_000
 _LONGEST_REMEMBERED_PIECE = 64
 
 
@@ -60,6 +60,21 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     return rows.withColumn("decoded", decoded)
 
 
+def round_trip(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """``decode`` of ``encode``, with one Python worker to a task instead of two."""
+    machines = share(docs.sparkSession, (_TextEncoder(ranks, pattern), StreamingDecoder(ranks)))
+
+    def there_and_back(text: bytes) -> tuple:
+        encoder, decoder = machines.value
+        token_ids = encoder.encode(text)
+        return token_ids, "".join(decoder.stream(token_ids.tolist()))
+
+    both = computed(there_and_back, "token_ids array<int>, decoded string", utf8()).alias("both")
+    return unpack(pack(docs, both).select("row", "both.*"), "token_ids", "decoded")
+
+
 class _TextEncoder(dict):
     """Remembers the packed tokens of recent pieces, since most words come again and again."""
 

@@ -127,7 +127,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of the tokens and of their decoded text."""
     docs, ranks = spread(_texts(spark, data_dir)), bpe.read_ranks()
     listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.round_trip(docs, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(listed_ids, 256).alias("ids_sha256"),

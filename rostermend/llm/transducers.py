@@ -26,7 +26,33 @@ _SECOND_BYTES = {
 }
 
 
-class BpeTransducer:
+class _LazyMachine:
+    """The states met so far, by the bytes that they stand for."""
+
+    def __init__(self, no_output: Tokens | str, most_transitions: int):
+        self._start: State = {_END: (no_output, b"")}
+        self._states = {b"": self._start}
+        self._most_transitions, self._n_transitions = most_transitions, 0
+
+    def __del__(self) -> None:
+        # States point at each other, so a worker would otherwise keep them long after their job.
+        self._forget_transitions()
+
+    def _make_room(self) -> None:
+        self._n_transitions += 1
+        if self._n_transitions % self._most_transitions == 0:
+            self._forget_transitions()
+
+    def _forget_transitions(self) -> None:
+        """Keeps only the start. A run that is in another state can still go on from there."""
+        for state in self._states.values():
+            ending = state[_END]
+            state.clear()
+            state[_END] = ending
+        self._states = {b"": self._start}
+
+
+class BpeTransducer(_LazyMachine):
     """Reads the bytes of a piece and emits each token as soon as no later byte can change it.
 
     A state stands for the bytes that are read but not yet emitted. No merge crosses a boundary of
@@ -37,13 +63,12 @@ class BpeTransducer:
     """
 
     def __init__(self, ranks: Mapping[bytes, int], most_transitions: int = 400_000):
+        super().__init__((), most_transitions)
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks, self._most_transitions = ranks, most_transitions
+        self._ranks = ranks
         self._sizes = {rank: len(token) for token, rank in ranks.items()}
         self._unfinished = {token[:end] for token in ranks for end in range(len(token))}
-        self._states: dict[bytes, State] = {}
-        self._start, self._n_transitions = self._state_of(b""), 0
 
     def encode(self, piece: bytes) -> list[int]:
         """A piece that is itself a token is that token, whether or not merges lead to it."""
@@ -58,9 +83,7 @@ class BpeTransducer:
         return tokens
 
     def _determinise(self, state: State, byte: int) -> tuple[Tokens, State]:
-        self._n_transitions += 1
-        if self._n_transitions % self._most_transitions == 0:
-            _forget_transitions(self._states)
+        self._make_room()
         pending, settled = state[_END][1] + bytes((byte,)), ()
         if pending not in self._unfinished:
             starts = [at for at in range(1, len(pending) + 1) if pending[at:] in self._unfinished]
@@ -91,7 +114,7 @@ class BpeTransducer:
         return tuple(map(rank_of, parts))
 
 
-class StreamingDecoder:
+class StreamingDecoder(_LazyMachine):
     """Turns tokens into text one by one, holding back a character until its last byte arrives.
 
     A state is the unfinished character. Each maximal ill-formed run of bytes, and each token that
@@ -99,10 +122,8 @@ class StreamingDecoder:
     """
 
     def __init__(self, ranks: Mapping[bytes, int], most_transitions: int = 200_000):
+        super().__init__("", most_transitions)
         self._bytes = {rank: token for token, rank in ranks.items()}
-        self._most_transitions = most_transitions
-        self._states: dict[bytes, State] = {b"": {_END: ("", b"")}}
-        self._n_transitions = 0
 
     def stream(self, tokens: Iterable[int]) -> Iterator[str]:
         """The text that each token completes, and at the end a mark for a character cut short."""
@@ -113,9 +134,7 @@ class StreamingDecoder:
         yield from state[_END][0]
 
     def _determinise(self, state: State, token: int) -> tuple[str, State]:
-        self._n_transitions += 1
-        if self._n_transitions % self._most_transitions == 0:
-            _forget_transitions(self._states)
+        self._make_room()
         text, held = b"", state[_END][1]
         for byte in self._bytes.get(token, _REPLACEMENT):
             finished, held = _utf8_step(held, byte)
@@ -125,16 +144,6 @@ class StreamingDecoder:
         return state[token]
 
 
-def _forget_transitions(states: dict[bytes, State]) -> None:
-    """Keeps only the start. A run that is in another state can still go on from there."""
-    for pending, state in list(states.items()):
-        ending = state[_END]
-        state.clear()
-        state[_END] = ending
-        if pending:
-            del states[pending]
-
-
 def _utf8_step(held: bytes, byte: int) -> tuple[bytes, bytes]:
     """The well-formed bytes that one more byte releases, and those that stay held."""
     if not held:

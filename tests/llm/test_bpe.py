@@ -55,6 +55,7 @@ def test_odd_rows_are_encoded_as_by_the_library_and_decoded_exactly(spark, ranks
     docs = corpus.with_clashing_columns(documents(spark, rows), "Token_Ids", "decoded")
     found = records_of(bpe.decode(bpe.encode(docs, ranks), ranks))
     corpus.assert_passed_through(found)
+    assert records_of(bpe.round_trip(docs, ranks)) == found
     assert len(found) == len(rows)
     encoding = library_encoding(ranks)
     for record in found:
