@@ -52,8 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trips`` tells whether the tokens decode to the text, as they do if it is valid UTF-8.
     """
-    ranks = bpe.read_ranks()
-    return bpe.decode(bpe.encode(docs.select(*COLUMNS), ranks), ranks).select(
+    return bpe.round_trip(docs.select(*COLUMNS), bpe.read_ranks()).select(
         "doc_id",
         "lang",
         "source",
