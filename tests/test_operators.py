@@ -130,7 +130,8 @@ def test_a_hub_between_many_nodes_is_crossed_without_storing_their_pairs(spark,
     edges = [edge for at in range(1000) for edge in ((f"up{at}", "hub"), ("hub", f"down{at}"))]
     items = items_of(spark, [f"down{at}" for at in range(1000)]).withColumn("item", F.lit("one"))
     assert reached_items(frame(spark, EDGES, edges), items).count() == 2001
-    assert sum(rows.count() for rows in stored) == 1001
+    # The input is stored once, and so is each new row of the result.
+    assert sum(rows.count() for rows in stored) == len(edges) + items.count() + 1001
 
 
 def test_components_join_chains_hubs_rings_and_loops(spark):
