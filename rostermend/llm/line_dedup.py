@@ -18,9 +18,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostermend.llm.corpus import KEY, WORD, beside, digest, key_columns, unpack
+from rostermend.llm.corpus import KEY, WORD, beside, corpus_steps, digest, key_columns, unpack
 from rostermend.llm.fingerprints import Fingerprints
-from rostermend.llm.workers import computed, flat_map, in_small_batches
+from rostermend.llm.workers import computed, flat_map
 from rostermend.operators.rows import stacked
 from rostermend.session import task_count
 from rostermend.storage.scratch import materialize
@@ -43,7 +43,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> Data
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     find = partial(_repeated_lines, docs, max_edits, min_chars)
-    rows = beside(docs, in_small_batches(docs.sparkSession, "repeated-lines", find)).withColumns(
+    rows = beside(docs, corpus_steps(docs.sparkSession, "repeated-lines", find)).withColumns(
         {
             "lines": F.split("row.text", "\n"),
             "removed_lines": F.coalesce("removed_lines", F.array().cast("array<int>")),
