@@ -43,18 +43,21 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> Data
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     find = partial(_repeated_lines, docs, max_edits, min_chars)
-    rows = beside(docs, corpus_steps(docs.sparkSession, "repeated-lines", find)).withColumns(
-        {
-            "lines": F.split("row.text", "\n"),
-            "removed_lines": F.coalesce("removed_lines", F.array().cast("array<int>")),
-        }
-    )
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed_lines")
+    rows = beside(docs, corpus_steps(docs.sparkSession, "repeated-lines", find))
+    removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
+
+    def rewritten(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
+
+    # Bound to a variable, a text is split once even where Spark copies this into a later filter.
+    lines = F.split("row.text", "\n")
+    text = F.when(F.size(removed) > 0, F.transform(F.array(lines), rewritten)[0])
     return unpack(
         rows,
-        "removed_lines",
-        text=F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n"),
-        n_lines=F.coalesce(F.array_size("lines"), F.lit(0)),
+        text=text.otherwise(F.col("row.text")),
+        n_lines=F.coalesce(F.array_size(lines), F.lit(0)),
+        removed_lines=removed,
     )
 
 
