@@ -15,8 +15,10 @@ from rostermend.functions.text import empties_to_null
 from rostermend.operators.rows import stacked
 from rostermend.plans import groups
 from rostermend.plans.accounts import (
+    APPLIED,
     CONFLICT,
     alters_any_row,
+    apply_creates,
     apply_resolved,
     as_requests,
     resolve_requests,
@@ -120,11 +122,13 @@ def _store_user_changes(plan: ChangePlan, due: list[ChangeSet], accounts: Stored
 
 
 def _upsert(accounts: StoredTable, before: DataFrame, resolved: DataFrame) -> None:
-    """Only an update rewrites the table. Creates alone are appended."""
-    if alters_any_row(before, resolved):
+    """Creates alone are appended, and updates alone rewrite the table only if they alter it."""
+    applied = resolved.where(F.col("outcome") == APPLIED).select("action").distinct()
+    actions = {row.action for row in applied.collect()}
+    if actions == {USER_CREATE}:
+        accounts.append(apply_creates(before.limit(0), resolved))
+    elif USER_CREATE in actions or (actions and alters_any_row(before, resolved)):
         accounts.replace(apply_resolved(before, resolved))
-    elif not (created := apply_resolved(before.limit(0), resolved)).isEmpty():
-        accounts.append(created)
 
 
 def _warn_of_conflicts(outcomes: StoredTable) -> None:
