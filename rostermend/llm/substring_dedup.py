@@ -20,13 +20,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermend.llm.corpus import KEY, beside, key_columns, unpack, utf8
+from rostermend.llm.corpus import KEY, beside, corpus_steps, key_columns, unpack, utf8
 from rostermend.llm.fingerprints import Fingerprints
 from rostermend.llm.suffix_automaton import Passage, SuffixAutomaton, build_automaton
-from rostermend.llm.workers import arrow_schema, computed, flat_map, in_small_batches, values_of
+from rostermend.llm.workers import arrow_schema, computed, flat_map, values_of
 from rostermend.operators.joins import lookup
 from rostermend.storage.scratch import materialize, materialize_steps
 
@@ -75,7 +75,7 @@ def remove_repeated_spans(
         )
         return spans.groupBy(*KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
 
-    rows = beside(docs, in_small_batches(docs.sparkSession, "repeated-spans", steps))
+    rows = beside(docs, corpus_steps(docs.sparkSession, "repeated-spans", steps))
     ddl = "kept binary, n_words long, n_removed long, spans array<struct<start: int, end: int>>"
     return unpack(
         rows.select("row", computed(_cut, ddl, utf8("row.text"), "spans").alias("cut")),
@@ -129,29 +129,38 @@ def _routes(pieces: DataFrame, min_words: int, shard_words: int) -> tuple[DataFr
     shard, and is scattered besides: window by window, to meet the other wordings.
     """
     pieces = pieces.withColumn("place", F.struct(*KEY, "start"))
-    wordings = pieces.groupBy("anchor", "wording", "size").agg(F.min("place").alias("first"))
+    wordings = pieces.groupBy("anchor", "wording", "size").agg(
+        F.min("place").alias("first"), (F.count("*") > 1).alias("is_copied")
+    )
     wordings = materialize(wordings, "wordings")
     anchors = wordings.groupBy("anchor").agg(
         F.min("first").alias("opening"),
+        F.max("first").alias("closing"),
         (F.count("*") > _MOST_WORDINGS_PER_ANCHOR).alias("is_crowded"),
     )
-    home = F.when(F.col("is_crowded"), F.col("first")).otherwise(F.col("opening"))
+    first, is_crowded = F.col("first"), F.col("is_crowded")
+    home = F.when(is_crowded, first).otherwise(F.col("opening"))
+    is_needed_later = F.col("is_copied") | (~is_crowded & (first < F.col("closing")))
+    plays = {_STREAMED: first > home, _REFERENCE: is_needed_later, _SCATTERED: is_crowded}
     wordings = lookup(wordings, anchors, "anchor").select(
-        *wordings.columns,
-        "is_crowded",
-        (F.col("first") > home).alias("has_forerunner"),
-        F.xxhash64(home["doc"], home["tie"], F.floor(home["start"] / _WORDS_PER_HOME)).alias("home"),
+        "anchor",
+        "wording",
+        "size",
+        "first",
+        sum(does.cast("int") * role for role, does in plays.items()).alias("roles"),
+        F.xxhash64(home.withField("start", F.floor(home["start"] / _WORDS_PER_HOME))).alias("home"),
     )
     wordings = materialize(wordings, "homes")
 
-    is_crowded = F.col("is_crowded").cast("long")
-    scattered_words = is_crowded * (F.col("size") - min_words + 1) * min_words
-    (most_words,) = wordings.agg(F.sum(F.col("size") + scattered_words)).first()
+    def words_as(role: int, n_words: Column) -> Column:
+        return F.sum(F.when(F.col("roles").bitwiseAND(role) > 0, n_words).otherwise(0))
+
+    in_windows = (F.col("size") - min_words + 1) * min_words
+    in_references = words_as(_REFERENCE, F.col("size")) + words_as(_SCATTERED, in_windows)
+    (most_words,) = wordings.agg(in_references).first()
     n_shards = math.ceil((most_words or 1) / shard_words)
 
-    roles = F.when(F.col("place") > F.col("first"), _STREAMED).otherwise(
-        _REFERENCE + F.col("has_forerunner").cast("long") * _STREAMED + is_crowded * _SCATTERED
-    )
+    roles = F.when(F.col("place") > first, _STREAMED).otherwise(F.col("roles"))
     route = F.array("start", "size", F.pmod("home", F.lit(n_shards)), roles)
     routed = pieces.join(wordings, ["anchor", "wording", "size"]).groupBy(*KEY)
     return routed.agg(F.flatten(F.collect_set(route)).alias("routes")), n_shards

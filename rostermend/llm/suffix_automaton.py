@@ -6,6 +6,7 @@ It recognises every stretch of the passages, and knows where in the corpus each
 import io
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import zstandard
@@ -24,19 +25,16 @@ def build_automaton(passages: Iterable[Passage]) -> bytes:
     edges: list[dict[int, int]] = [{}]
     links, lengths, first_ends = [-1], [0], [-1]
 
-    def add_state(own_edges: dict[int, int], link: int, length: int, first_end: int) -> int:
-        edges.append(own_edges)
-        links.append(link)
-        lengths.append(length)
-        first_ends.append(first_end)
-        return len(edges) - 1
-
     last = 0
     for doc, tie, start, text in passages:
         words = [*text.split(), _BETWEEN_PASSAGES]
         for place, word in enumerate(words, _origin(documents, doc, tie) + start):
             symbol = symbols.setdefault(word, len(symbols))
-            state, last = last, add_state({}, 0, lengths[last] + 1, place)
+            state, last = last, len(edges)
+            edges.append({})
+            links.append(0)
+            lengths.append(lengths[state] + 1)
+            first_ends.append(place)
             while state >= 0 and (known := edges[state].setdefault(symbol, last)) == last:
                 state = links[state]
             if state < 0:
@@ -44,14 +42,19 @@ def build_automaton(passages: Iterable[Passage]) -> bytes:
             if lengths[known] == lengths[state] + 1:
                 links[last] = known
                 continue
-            clone = add_state({**edges[known]}, links[known], lengths[state] + 1, first_ends[known])
+            clone = len(edges)
+            edges.append(edges[known].copy())
+            links.append(links[known])
+            lengths.append(lengths[state] + 1)
+            first_ends.append(first_ends[known])
             links[known] = links[last] = clone
             while state >= 0 and edges[state][symbol] == known:
                 edges[state][symbol] = clone
                 state = links[state]
 
+    degrees = np.fromiter(map(len, edges), np.int32)
+    targets = np.fromiter(chain.from_iterable(map(dict.values, edges)), np.int32)
     # Most states follow on from the one before, so differences compress to almost nothing.
-    leaps = [target - state for state, own in enumerate(edges) for target in own.values()]
     np.savez(
         flat := io.BytesIO(),
         words=np.frombuffer(b" ".join(symbols), np.uint8),
@@ -59,9 +62,9 @@ def build_automaton(passages: Iterable[Passage]) -> bytes:
         links=np.array(links, np.int32),
         lengths=np.diff(lengths, prepend=0).astype(np.int32),
         first_ends=np.diff(first_ends, prepend=0),
-        degrees=np.array([len(own) for own in edges], np.int32),
-        symbols=np.array([symbol for own in edges for symbol in own], np.int32),
-        leaps=np.array(leaps, np.int32),
+        degrees=degrees,
+        symbols=np.fromiter(chain.from_iterable(edges), np.int32),
+        leaps=targets - np.arange(len(edges), dtype=np.int32).repeat(degrees),
     )
     return zstandard.compress(flat.getvalue())
 

@@ -13,23 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from rostermend import llm
-from rostermend.session import configured
-from rostermend.storage.scratch import materialize_steps
 
 _ROWS_PER_SLICE = 256
 _ROWS_PER_OUTPUT = 65_536
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 # Task code travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(llm)
 
 
-def in_small_batches(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
-    """``materialize_steps`` with little text in flight, as workers never give memory back."""
-    with configured(spark, _SMALL_BATCHES):
-        return materialize_steps(spark, label, steps)
-
-
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(DataType.fromDDL(ddl))
 
