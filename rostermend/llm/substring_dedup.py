@@ -6,9 +6,10 @@ through them for matching statistics. Every maximal match of at least the thresh
 
 Streaming every document through every shard would be quadratic, so the text is routed first. Each
 window of the threshold's length has an *anchor*: the least hash among its stretches of half that
-length (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Neighbouring windows with one anchor form
-a *piece*. Equal windows have equal anchors, so it is enough that pieces with one anchor meet in one
-shard, and a piece whose anchor is unique goes nowhere. Hashes only route; the automata compare words.
+length (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Neighbouring windows with one anchor
+form a *piece*. Equal windows have equal anchors, so it is enough that pieces with one anchor meet
+in one shard, and a piece whose anchor is unique goes nowhere. Hashes only route; the automata
+compare words.
 """
 
 import math
@@ -40,6 +41,7 @@ _MOST_WORDINGS_PER_ANCHOR = 32
 
 _STREAMED_BYTES_PER_TASK = 8 * 2**20
 
+# The roles of a piece, as bits.
 _STREAMED, _REFERENCE, _SCATTERED = 1, 2, 4
 
 
@@ -117,7 +119,8 @@ def _pieces(min_words: int, doc: int, tie: int, text: bytes) -> Iterator[tuple]:
     chosen = np.ndarray(shape, np.int64, halves, strides=strides).argmin(1) + np.arange(n_windows)
     bounds = np.concatenate(([0], np.flatnonzero(chosen[1:] != chosen[:-1]) + 1, [n_windows]))
     starts, ends = bounds[:-1], bounds[1:] + (min_words - 1)
-    yield doc, tie, starts, ends - starts, halves[chosen[starts]], fingerprints.between(starts, ends)
+    anchors, wordings = halves[chosen[starts]], fingerprints.between(starts, ends)
+    yield doc, tie, starts, ends - starts, anchors, wordings
 
 
 def _routes(pieces: DataFrame, min_words: int, shard_words: int) -> tuple[DataFrame, int]:

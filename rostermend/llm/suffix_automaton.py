@@ -18,7 +18,7 @@ _BETWEEN_PASSAGES = b""
 
 
 def build_automaton(passages: Iterable[Passage]) -> bytes:
-    """The automaton of passages that do not overlap, as compressed arrays for ``SuffixAutomaton``."""
+    """The automaton of passages that do not overlap, packed for ``SuffixAutomaton``."""
     passages = sorted(passages)
     documents = sorted({passage[:2] for passage in passages})
     symbols = {_BETWEEN_PASSAGES: 0}

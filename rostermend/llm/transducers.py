@@ -1,7 +1,8 @@
 """The two state machines of byte-level BPE: from bytes to tokens, and from tokens to text.
 
-Both are determinised lazily. A transition is worked out when it is first taken and is a table lookup
-from then on. The tables start afresh when they are full, which bounds memory and changes no result.
+Both are determinised lazily. A transition is worked out when it is first taken and is a table
+lookup from then on. The tables start afresh when they are full, which bounds memory and changes no
+result.
 """
 
 import math
@@ -9,8 +10,8 @@ from collections.abc import Iterable, Iterator, Mapping
 from os.path import commonprefix
 
 Tokens = tuple[int, ...]
-# A state maps each symbol met so far to the output and the next state. Under ``_END`` it has what to
-# put out if the input ends there, and the bytes that it stands for.
+# A state maps each symbol met so far to the output and the next state. Under ``_END`` it has what
+# to put out if the input ends there, and the bytes that it stands for.
 State = dict
 
 _END = "end"

@@ -33,13 +33,17 @@ def test_the_transducer_equals_merging_for_any_vocabulary_and_table_size(tokens,
     vocabulary = SINGLE_BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     expected = library_encoding(vocabulary, ".+").encode_ordinary
     for transducer in (BpeTransducer(vocabulary), BpeTransducer(vocabulary, most_transitions=3)):
-        assert [list(transducer.encode(piece.encode())) for piece in pieces] == [*map(expected, pieces)]
+        assert [
+            list(transducer.encode(piece.encode())) for piece in pieces
+        ] == [*map(expected, pieces)]
 
 
 @settings(max_examples=1000)
 @given(st.lists(st.sampled_from(AWKWARD_BYTES), max_size=8))
 def test_the_decoder_replaces_ill_formed_bytes_as_python_does(ids):
-    assert "".join(StreamingDecoder(SINGLE_BYTES).stream(ids)) == bytes(ids).decode(errors="replace")
+    assert "".join(
+        StreamingDecoder(SINGLE_BYTES).stream(ids)
+    ) == bytes(ids).decode(errors="replace")
 
 
 def test_a_character_is_held_back_until_its_last_byte():
@@ -50,7 +54,9 @@ def test_odd_rows_are_encoded_as_by_the_library_and_decoded_exactly(spark, ranks
     rng = random.Random(1)
     letters = " \n\t\r'sdtle9٣éßЖ字😀\u200d\u0301\u2028\x85\x1f!-"
     texts = ["".join(rng.choices(letters, k=200)) for _ in range(100)]
-    texts += ["<|endoftext|> It's   we'll \n\n x ", " " * 5000, "".join(rng.choices("tahe", k=9000))]
+    texts += [
+        "<|endoftext|> It's   we'll \n\n x ", " " * 5000, "".join(rng.choices("tahe", k=9000))
+    ]
     rows = [*enumerate(texts), *corpus.odd_rows(1000)]
     docs = corpus.with_clashing_columns(documents(spark, rows), "Token_Ids", "decoded")
     found = records_of(bpe.decode(bpe.encode(docs, ranks), ranks))
