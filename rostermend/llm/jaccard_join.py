@@ -42,6 +42,8 @@ _BUCKET = ("band", "bucket")
 
 _ROWS_PER_PRUNING_CALL = 1024
 _SMALL_BLOCKS_PER_BLOCK = 8
+# Up to here, copying each signature once per block costs less than the steps that find families.
+_MOST_BLOCKS_TILED_OUTRIGHT = 8
 
 
 class JaccardJoin:
@@ -140,14 +142,14 @@ class JaccardJoin:
     ) -> DataFrame:
         """What ``report`` makes of all links, or else of enough of them to give the same classes."""
         members = self._bucket_members(texts)
-        crowded = members.where("n_blocks > 1")
-        tiles = [self._pruned(_lone_blocks(members.where("n_blocks = 1"), F.lit(1)), texts)]
+        is_crowded = F.col("n_blocks") > _MOST_BLOCKS_TILED_OUTRIGHT
+        crowded = members.where(is_crowded)
+        tiles = [self._pruned(_all_tiles(members.where(~is_crowded)), texts)]
         texts = _with_text(texts, docs, stacked([crowded, *tiles]))
         if crowded.isEmpty():
             return self._verified(tiles[0], texts, report, ddl)
 
-        small = _lone_blocks(crowded, F.col("n_blocks") * _SMALL_BLOCKS_PER_BLOCK)
-        stars = self._verified(self._pruned(small, texts), texts, as_stars, STARS)
+        stars = self._verified(self._pruned(_small_blocks(crowded), texts), texts, as_stars, STARS)
         stars = materialize(stars, "stars")
         kin = lookup(texts, _components(stars), ("digest", "node"), how="inner")
         kin = materialize(kin.select(*KEY, "n_words", F.xxhash64("component").alias("kin")), "kin")
@@ -220,9 +222,14 @@ def _in_tiles(members: DataFrame, block: Column, partner: Column) -> DataFrame:
     return members.select(*_BUCKET, low, high, block.alias("block"), *KEY)
 
 
-def _lone_blocks(members: DataFrame, n_blocks: Column) -> DataFrame:
-    """Tiles of one block each, drawn anew in every band."""
-    block = F.pmod(F.xxhash64("band", *KEY), n_blocks)
+def _all_tiles(members: DataFrame) -> DataFrame:
+    rows = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return _in_tiles(rows, F.pmod(F.xxhash64(*KEY), "n_blocks"), F.col("partner"))
+
+
+def _small_blocks(members: DataFrame) -> DataFrame:
+    """Tiles of one small block each, drawn anew in every band."""
+    block = F.pmod(F.xxhash64("band", *KEY), F.col("n_blocks") * _SMALL_BLOCKS_PER_BLOCK)
     return _in_tiles(members, block, block)
 
 

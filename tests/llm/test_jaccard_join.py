@@ -22,7 +22,7 @@ def families():
     """Groups of texts with similarities on both sides of every threshold, and one long chain."""
     rng = random.Random(1)
     texts = [edited(rng, prose(n % 12, 120), rng.randint(0, 5)) for n in range(100)]
-    texts += [edited(rng, prose("hot", 150), rng.randint(0, 3)) for _ in range(80)]
+    texts += [edited(rng, prose("hot", 150), rng.randint(0, 3)) for _ in range(500)]
     chain = prose("chain", 400).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
     rng.shuffle(texts)
@@ -65,7 +65,7 @@ def test_classes_and_counts_follow_all_links_also_when_buckets_are_cut_into_tile
         n_links[one], n_links[other] = n_links[one] + 1, n_links[other] + 1
         low, high = sorted((classes[one], classes[other]))
         classes = [low if label == high else label for label in classes]
-    join, docs = JaccardJoin(block_texts=24), documents(spark, enumerate(texts))
+    join, docs = JaccardJoin(block_texts=20), documents(spark, enumerate(texts))
     assert column(join.keep_first(docs), "doc_id") == sorted(set(classes))
     found = join.classes(docs)
     expected = zip(range(len(texts)), classes, n_links)
@@ -81,7 +81,7 @@ def test_a_large_group_of_near_copies_is_thinned_without_tiling_it(spark, monkey
 
     monkeypatch.setattr(JaccardJoin, "_tiled", measured)
     docs = documents(spark, [(n, f"{prose('page', 100)} number {n}") for n in range(3000)])
-    assert column(JaccardJoin().keep_first(docs), "doc_id") == [0]
+    assert column(JaccardJoin(block_texts=200).keep_first(docs), "doc_id") == [0]
     assert sizes == [0]
 
 
