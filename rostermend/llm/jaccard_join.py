@@ -1,15 +1,15 @@
 """Joining documents whose sets of word shingles have a high Jaccard similarity.
 
-Equal texts are reduced to one. Texts whose MinHash signatures agree in a band share a bucket and are
-candidates. A Bayesian test on the signatures drops the hopeless ones, and only the texts that are
-left are fetched and compared exactly, so no link is ever false.
+Equal texts are reduced to one. Texts whose MinHash signatures agree in a band share a bucket and
+are candidates. A Bayesian test on the signatures drops the hopeless ones, and only the texts that
+are left are fetched and compared exactly, so no link is ever false.
 
 A bucket is cut into blocks of bounded size, and a *tile* of two blocks is one unit of work. Pairs
 exist only inside a tile, and count only in the first band in which they meet.
 
 A huge group of near copies crowds a bucket in every band. Small random blocks of such buckets are
-compared first, which joins the group into one *family* in linear time. The buckets then only have to
-compare outsiders. Pairs within a family are looked at once, and only if every link is asked for.
+compared first, which joins the group into one *family* in linear time. The buckets then only have
+to compare outsiders. Pairs within a family are looked at once, and only if every link is asked for.
 """
 
 import math
@@ -51,8 +51,9 @@ class JaccardJoin:
 
     Words are runs of anything but ASCII white space, and case counts. A text with fewer words than
     a shingle is one shingle. Null, empty and blank texts are linked to nothing. A link right at the
-    threshold is missed with a chance of about ``tolerance``, and a closer one far more rarely. Blocks
-    aim at ``block_texts`` texts and ``block_words`` words at most, which does not change the result.
+    threshold is missed with a chance of about ``tolerance``, and a closer one far more rarely.
+    Blocks aim at ``block_texts`` texts and ``block_words`` words at most, which does not change the
+    result.
     """
 
     def __init__(
@@ -103,7 +104,10 @@ class JaccardJoin:
         return unpack(listed_once(docs).join(later, list(KEY), "left_anti"))
 
     def _linked(self, docs: DataFrame, needs_all: bool) -> DataFrame:
-        """The ``n_links`` of each document that has any, and the ``first`` one of its class."""
+        """The ``n_links`` of each document that has any, and the ``first`` one of its class.
+
+        Without ``needs_all`` the classes are the same, but not the counts.
+        """
 
         def steps() -> DataFrame:
             signed = self._signed(docs)
@@ -140,7 +144,7 @@ class JaccardJoin:
     def _links(
         self, docs: DataFrame, texts: DataFrame, report: Callable, ddl: str, needs_all: bool
     ) -> DataFrame:
-        """What ``report`` makes of all links, or else of enough of them to give the same classes."""
+        """What ``report`` makes of all links, or of enough to give the same classes."""
         members = self._bucket_members(texts)
         is_crowded = F.col("n_blocks") > _MOST_BLOCKS_TILED_OUTRIGHT
         crowded = members.where(is_crowded)
@@ -167,7 +171,7 @@ class JaccardJoin:
         return links if needs_all else links.union(stars)
 
     def _bucket_members(self, texts: DataFrame) -> DataFrame:
-        """Each text in each ``band`` and ``bucket`` that it shares, with that one's ``n_blocks``."""
+        """Each text in each ``band`` and ``bucket`` that it shares, with its ``n_blocks``."""
         width = self._hasher.band_size * BYTES_PER_VALUE
         band = F.explode(F.sequence(F.lit(0), F.lit(self._hasher.n_bands - 1)))
         bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
@@ -198,7 +202,8 @@ class JaccardJoin:
 
     def _pruned(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """The members of tiles that are in some pair which survives the Bayesian test."""
-        hasher, rows = self._hasher, tiles.join(texts.select(*KEY, "signature", "family"), list(KEY))
+        hasher = self._hasher
+        rows = tiles.join(texts.select(*KEY, "signature", "family"), list(KEY))
         # Most tiles hold two texts, so many are pruned in one call.
         n_calls = max(1, math.ceil(tiles.count() / _ROWS_PER_PRUNING_CALL))
         rows = rows.withColumn("call", F.pmod(F.xxhash64(*TILE), F.lit(n_calls)))

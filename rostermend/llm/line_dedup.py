@@ -29,7 +29,7 @@ _PLACE = (*KEY, "line_no")
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> DataFrame:
-    """Rewrites each ``text`` without its repeated lines, and adds ``n_lines`` and ``removed_lines``.
+    """Rewrites each ``text`` without its repeated lines; adds ``n_lines`` and ``removed_lines``.
 
     A line goes if an earlier one, in any document or its own, is within ``max_edits`` insertions,
     deletions or replacements of code points. Lines are judged on the input, so a line that goes

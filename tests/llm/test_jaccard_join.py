@@ -46,7 +46,9 @@ def test_the_posterior_is_the_tail_of_a_beta_distribution():
 def test_pruning_drops_distant_pairs_and_keeps_those_at_the_threshold():
     hasher, pairs = MinHasher(0.8, 5, 1e-7), np.arange(400).reshape(-1, 2)
     for shift, n_left in ((10, 200), (50, 0)):
-        texts = [prose(n, 200).split()[start : start + 94] for n in range(200) for start in (0, shift)]
+        texts = [
+            prose(n, 200).split()[start : start + 94] for n in range(200) for start in (0, shift)
+        ]
         signatures = hasher.stack([hasher.sign(" ".join(text).encode())[1] for text in texts])
         assert len(hasher.prune(signatures, pairs)) == n_left
 
@@ -54,7 +56,9 @@ def test_pruning_drops_distant_pairs_and_keeps_those_at_the_threshold():
 @pytest.mark.parametrize(("threshold", "block_texts"), [(0.8, 512), (0.6, 16)])
 def test_the_pairs_are_those_of_comparing_all_texts(spark, threshold, block_texts):
     texts = list(dict.fromkeys(families()))
-    found = JaccardJoin(threshold, block_texts=block_texts).pairs(documents(spark, enumerate(texts)))
+    found = JaccardJoin(
+        threshold, block_texts=block_texts
+    ).pairs(documents(spark, enumerate(texts)))
     assert bag(found) == bag(links_by_hand(texts, threshold))
 
 
