@@ -6,6 +6,7 @@ it meets new text, and keeps it from task to task.
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Mapping
 from pathlib import Path
@@ -23,6 +24,24 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# The letters and digits assigned after Unicode 16.0, the version by which tiktoken splits text.
+_NEWER_CHARACTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD"
+    r"\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
+    r"\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    r"\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
+    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
+    r"\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2"
+    r"\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF"
+    r"\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+# The first class spares the common alphabets the long list.
+_NEWER_CHARACTER = re.compile(rf"[^\x00-\u0557](?<=[{_NEWER_CHARACTERS}])")
+_UNASSIGNED = "\uffff"
+
 _MOST_REMEMBERED_PIECES = 340_000
 _LONGEST_REMEMBERED_PIECE = 64
 
@@ -43,7 +62,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     There are no special tokens. A null or empty text has no tokens, and bytes that are not UTF-8
     are read as U+FFFD. The time is linear in the text, even if it is one endless word. Each row is
     encoded on its own, so ids and repeats do not matter and an empty table stays empty. A column
-    named like the added one is replaced.
+    named like the added one is replaced. The pattern's letters and digits are Unicode 16.0's.
     """
     encoder = share(docs.sparkSession, _TextEncoder(ranks, pattern))
     token_ids = computed(lambda text: encoder.value.encode(text), "array<int>", utf8())
@@ -86,9 +105,15 @@ class _TextEncoder(dict):
             raise ValueError("the split pattern must not have capturing groups")
 
     def encode(self, text: bytes) -> np.ndarray:
-        pieces = self._splitter.findall(text.decode(errors="replace"), concurrent=False)
+        pieces = self._split(text.decode(errors="replace"))
         return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _NEWER_CHARACTER.search(text):
+            return self._splitter.findall(text, concurrent=False)
+        matches = self._splitter.finditer(_NEWER_CHARACTER.sub(_UNASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def __missing__(self, piece: str) -> bytes:
         packed = array("i", self._transducer.encode(piece.encode())).tobytes()
         if len(self) >= _MOST_REMEMBERED_PIECES:

@@ -1,6 +1,8 @@
 import random
+import sys
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,17 +35,15 @@ def test_the_transducer_equals_merging_for_any_vocabulary_and_table_size(tokens,
     vocabulary = SINGLE_BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     expected = library_encoding(vocabulary, ".+").encode_ordinary
     for transducer in (BpeTransducer(vocabulary), BpeTransducer(vocabulary, most_transitions=3)):
-        assert [
-            list(transducer.encode(piece.encode())) for piece in pieces
-        ] == [*map(expected, pieces)]
+        found = [list(transducer.encode(piece.encode())) for piece in pieces]
+        assert found == [*map(expected, pieces)]
 
 
 @settings(max_examples=1000)
 @given(st.lists(st.sampled_from(AWKWARD_BYTES), max_size=8))
 def test_the_decoder_replaces_ill_formed_bytes_as_python_does(ids):
-    assert "".join(
-        StreamingDecoder(SINGLE_BYTES).stream(ids)
-    ) == bytes(ids).decode(errors="replace")
+    decoded = "".join(StreamingDecoder(SINGLE_BYTES).stream(ids))
+    assert decoded == bytes(ids).decode(errors="replace")
 
 
 def test_a_character_is_held_back_until_its_last_byte():
@@ -69,6 +69,21 @@ def test_odd_rows_are_encoded_as_by_the_library_and_decoded_exactly(spark, ranks
         assert record["decoded"] == (record["text"] or "")
 
 
+def test_every_letter_and_digit_is_split_as_by_the_library(spark):
+    # These tokens form only if a character is in one piece with the letter or digit before it.
+    joined = [bytes([first, second]) for first in b"a1" for second in range(256)]
+    vocabulary = SINGLE_BYTES | {token: rank for rank, token in enumerate(joined, 256)}
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [
+        "".join(f"a{character}\n1{character}\n" for character in characters[start : start + 1000])
+        for start in range(0, len(characters), 1000)
+    ]
+    found = records_of(bpe.encode(documents(spark, enumerate(texts)), vocabulary))
+    expected = library_encoding(vocabulary).encode_ordinary
+    assert len(found) == len(texts)
+    assert [r["doc_id"] for r in found if r["token_ids"] != expected(r["text"])] == []
+
+
 def test_null_lists_and_unknown_ids_decode_to_defined_text(spark, ranks):
     lists = F.array(F.lit([ranks[b"a"], None, -1, ranks[b"\xe2"]]), F.lit(None))
     decoded = bpe.decode(spark.range(1).select(F.explode(lists).alias("token_ids")), ranks)
