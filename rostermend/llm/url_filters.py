@@ -9,13 +9,12 @@ import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermend.llm.association_rules import class_rules, satisfied
 from rostermend.llm.corpus import pack, unpack
 from rostermend.operators.joins import lookup
-from rostermend.session import task_count
 from rostermend.storage.scratch import materialize, materialize_steps
 
 ALLOW, BLOCK = "allow", "block"
@@ -68,7 +67,7 @@ def mine_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.9,
     min_urls: int = 10,
-    tokens_per_url: int = 10,
+    widest_basket: int = 10,
 ) -> DataFrame:
     """Rules (``tokens``, ``verdict``, ``confidence``, ``support``) from all labelled rows.
 
@@ -77,8 +76,8 @@ def mine_rules(
     ``min_urls`` of them. It is pruned if dropping one of its tokens loses no confidence. ``tokens``
     starts with the rarest. Without labelled rows there are no rules.
 
-    FP-growth lists every subset of a frequent combination. So that one long and popular URL cannot
-    make that endless, a URL is mined by its ``tokens_per_url`` most telling frequent tokens.
+    All tokens of all URLs count. ``widest_basket`` only chooses how a URL with more frequent tokens
+    than that is counted, as ``llm.association_rules`` describes, and does not change the result.
     """
     spark = labelled.sparkSession
 
@@ -89,14 +88,11 @@ def mine_rules(
         n_rows = max(rows.count(), 1)
         least = max(min_urls, min_support * n_rows)
         tokens = rows.select("serial", "verdict", F.explode("tokens").alias("token"))
-        frequent = materialize(_frequent_tokens(tokens, least), "tokens")
-        baskets = materialize(_baskets(tokens, frequent, tokens_per_url), "baskets")
-        miner = FPGrowth(
-            minSupport=min(1.0, (least - 0.5) / max(baskets.count(), 1)),
-            numPartitions=task_count(spark),
-        )
-        itemsets = miner.fit(baskets).freqItemsets.where(F.col("freq") >= least)
-        rules = _pruned_rules(materialize(itemsets, "itemsets"), min_confidence)
+        counted = tokens.groupBy("token").agg(F.count("*").alias("n_urls"))
+        frequent = materialize(counted.where(F.col("n_urls") >= least), "tokens")
+        baskets = tokens.join(frequent, "token").groupBy("serial", "verdict")
+        baskets = baskets.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        rules = class_rules(materialize(baskets, "baskets"), least, min_confidence, widest_basket)
         return _rarest_token_first(rules, frequent, n_rows)
 
     return materialize_steps(spark, "url-rules", steps)
@@ -111,13 +107,11 @@ def apply_mined_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     answer. Columns named like the added ones are replaced.
     """
     urls = pages.select("url").distinct().select("url", url_tokens().alias("own"))
-    index = rules.withColumn("token", F.col("tokens")[0])
-    met = urls.withColumn("token", F.explode("own")).join(index, "token")
     merit = F.struct(
         -F.col("confidence"), -F.col("support"), F.size("tokens"), "verdict", "tokens", "confidence"
     )
-    best = met.where(F.size(F.array_except("tokens", "own")) == 0).groupBy("url")
-    best = materialize(best.agg(F.min(merit).alias("best")), "url-matches")
+    best = satisfied(urls, rules).groupBy("url").agg(F.min(merit).alias("best"))
+    best = materialize(best, "url-matches")
     return unpack(
         lookup(pack(pages, "url"), best, "url"),
         mined_rule=F.array_join("best.tokens", " "),
@@ -140,48 +134,6 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _frequent_tokens(tokens: DataFrame, least: float) -> DataFrame:
-    """Each frequent ``token`` with ``n_urls`` and ``purity``: how far it leans to a verdict."""
-    blocked = F.count_if(F.col("verdict") == BLOCK) / F.count("*")
-    counted = tokens.groupBy("token").agg(
-        F.count("*").alias("n_urls"), F.abs(blocked - 0.5).alias("purity")
-    )
-    return counted.where(F.col("n_urls") >= least)
-
-
-def _baskets(tokens: DataFrame, frequent: DataFrame, tokens_per_url: int) -> DataFrame:
-    ranked = F.sort_array(F.collect_list(F.struct("purity", "token")), asc=False)
-    items = F.array_append(F.slice(ranked["token"], 1, tokens_per_url), F.col("verdict"))
-    baskets = tokens.join(frequent, "token").groupBy("serial", "verdict").agg(items.alias("items"))
-    return baskets.select("items")
-
-
-def _pruned_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    verdicts = F.lit([ALLOW, BLOCK])
-    counted = itemsets.select(
-        F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
-        F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
-        "freq",
-    )
-    premises = counted.where(F.isnull("verdict")).select("tokens", F.col("freq").alias("n_fitting"))
-    rules = (
-        counted.where(F.isnotnull("verdict"))
-        .join(premises, "tokens")
-        .withColumn("confidence", F.col("freq") / F.col("n_fitting"))
-        .where(F.col("confidence") >= min_confidence)
-    )
-    shortened = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    rivals = rules.select(
-        F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("rival")
-    )
-    needless = (
-        rules.withColumn("shorter", F.explode(shortened))
-        .join(rivals, ["shorter", "verdict"])
-        .where(F.col("rival") >= F.col("confidence"))
-    )
-    return rules.join(needless.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
-
-
 def _rarest_token_first(rules: DataFrame, frequent: DataFrame, n_rows: int) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("n_urls", "token")))["token"]
     return (

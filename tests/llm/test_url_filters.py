@@ -34,31 +34,48 @@ def rules(spark):
     return mine_rules(frame(spark, LABELLED, rows))
 
 
+def rules_by_hand(baskets, least=10, min_confidence=0.9):
+    fitting, holding = Counter(), Counter()
+    for tokens, verdict in baskets:
+        for size in range(1, len(tokens) + 1):
+            for premise in combinations(sorted(tokens), size):
+                fitting[premise] += 1
+                holding[premise, verdict] += 1
+    confidence = {rule: n / fitting[rule[0]] for rule, n in holding.items() if n >= least}
+    for (premise, verdict), own in confidence.items():
+        shorter = combinations(premise, len(premise) - 1)
+        if own >= min_confidence and all(confidence.get((p, verdict), 0) < own for p in shorter):
+            yield premise, verdict, own
+
+
+def listed(rules):
+    return [(tuple(sorted(row.tokens)), row.verdict, row.confidence) for row in rules.collect()]
+
+
 def test_the_rules_are_those_of_counting_every_combination(rules):
-    fitting = Counter()
+    baskets = []
     for url, verdict in labelled_urls(1, 1500):
         site, page = re.match(r"https://(\w+)\.example/(\w+)", url).groups()
-        tokens = sorted([f"host:{site}", "host:example", f"path:{page}"])
-        for premise in (part for size in (1, 2, 3) for part in combinations(tokens, size)):
-            fitting.update([premise, (premise, verdict)])
-    confidence = {
-        rule: n / fitting[
-            rule[0]
-        ] for rule, n in fitting.items() if type(rule[0]) is tuple and n >= 10
-    }
-    expected = [
-        (premise, verdict, own)
-        for (premise, verdict), own in confidence.items()
-        if own >= 0.9
-        and all(
-            confidence.get((p, verdict), 0) < own for p in combinations(premise, len(premise) - 1)
-        )
-    ]
-    found = [(tuple(sorted(row.tokens)), row.verdict, row.confidence) for row in rules.collect()]
-    assert bag(found) == bag(expected)
+        baskets.append(([f"host:{site}", "host:example", f"path:{page}"], verdict))
+    found = listed(rules)
+    assert bag(found) == bag(rules_by_hand(baskets))
     assert (("host:free", "path:download"), "block") in {rule[:2] for rule in found}
 
 
+def test_urls_with_many_frequent_tokens_count_with_all_of_them(spark):
+    rng = random.Random(3)
+    paths = [rng.sample("abcde", rng.randint(1, 3)) for _ in range(500)]
+    paths += [list("abcd"), list("abcf"), list("abcdfghijklm")] * 15
+    is_bad = [{"a", "b", "c"} <= set(path) or {"d", "e"} <= set(path) for path in paths]
+    labels = ["block" if bad else "allow" for bad in is_bad]
+    rows = frame(spark, LABELLED, zip(("file:///" + "/".join(path) for path in paths), labels))
+    baskets = zip(([f"path:{word}" for word in path] for path in paths), labels)
+    found = listed(mine_rules(rows, min_confidence=0.4, widest_basket=3))
+    assert bag(found) == bag(rules_by_hand(baskets, min_confidence=0.4))
+    assert (("path:a", "path:b", "path:c"), "block", 1.0) in found
+    assert (("path:d", "path:e"), "block", 1.0) in found
+
+
 def test_held_out_urls_are_judged_as_well_as_their_labels_allow(spark, rules):
     judged = apply_mined_rules(frame(spark, LABELLED, labelled_urls(2, 600)), rules)
     assert judged.where("mined_verdict = verdict").count() > 0.94 * 600
@@ -102,4 +119,11 @@ def test_odd_rows_get_their_defined_results(spark, rules):
 def test_one_long_and_popular_url_does_not_make_mining_endless(spark):
     url = "http://spam.example/" + "/".join(f"t{n}" for n in range(60))
     found = mine_rules(frame(spark, LABELLED, [(url, "block")] * 50)).collect()
-    assert {(len(rule.tokens), rule.verdict) for rule in found} == {(1, "block")}
+    assert [(len(rule.tokens), rule.verdict) for rule in found] == [(1, "block")] * 62
+
+
+def test_a_long_and_popular_url_with_both_verdicts_gives_a_rule_for_each_token(spark):
+    url = "http://spam.example/" + "/".join(f"t{n}" for n in range(60))
+    rows = frame(spark, LABELLED, [(url, "block")] * 48 + [(url, "allow")] * 2)
+    found = [(len(tokens), *rest) for tokens, *rest in listed(mine_rules(rows))]
+    assert found == [(1, "block", 0.96)] * 62
