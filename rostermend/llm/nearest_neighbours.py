@@ -6,7 +6,8 @@ calibrated: the visits are widened until a sample of the queries finds enough of
 neighbours.
 
 The leaves are laid end to end and cut into *packs* of equal size, so a huge leaf spans several. A
-task compares one pack with one block of queries and returns only the best few for each query.
+task compares one pack with one block of its visitors and returns only the best few for each query.
+So a pack is copied as often as its own visitors need, and not at all if it has none.
 """
 
 import math
@@ -26,7 +27,6 @@ from rostermend.storage.scratch import materialize
 
 _FOUND = "query_id long, vec_id long, leaf int, score double"
 
-_QUERIES_PER_BLOCK = 2048
 _VECTORS_PER_PRODUCT = 256
 _PAIRS_PER_RESCORING = 8192
 # Matrix products round differently from place to place. Whatever is this close is scored again.
@@ -39,7 +39,8 @@ class VectorIndex:
     The tree is fitted on about ``sample_size`` vectors, the only ones that are collected. A row
     takes no part if its id or vector is null, if the vector is zero or holds a null or non-finite
     value, or if its length is not the most common one. Repeated rows are candidates of their own.
-    Other columns are ignored, and an empty index finds nothing.
+    Other columns are ignored, and an empty index finds nothing. A task compares about ``pack_size``
+    rows with about ``block_size`` queries at a time, which does not change the result.
     """
 
     def __init__(
@@ -50,8 +51,10 @@ class VectorIndex:
         leaf_size: int = 32,
         pack_size: int = 8192,
         seed: int = 0,
+        block_size: int = 2048,
     ):
-        self._spark, self._pack_size, self._seed = vectors.sparkSession, pack_size, seed
+        self._spark, self._seed = vectors.sparkSession, seed
+        self._pack_size, self._block_size = pack_size, block_size
         lengths = _usable(vectors).groupBy(F.size("vector").alias("length")).count()
         self._length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 1)
         vectors = _usable(vectors).where(F.size("vector") == self._length)
@@ -115,26 +118,12 @@ class VectorIndex:
     def _nearest(self, queries: DataFrame, k: int, n_visits: int) -> DataFrame:
         if k < 1:
             raise ValueError("k must be positive")
-        n_blocks = max(1, math.ceil(queries.count() / _QUERIES_PER_BLOCK))
-        sizes = self._leaf_sizes
-        layout = pa.table(
-            {"leaf": range(len(sizes)), "start": sizes.cumsum() - sizes, "size": sizes}
-        )
-        place = F.col("start") + F.pmod(F.xxhash64("serial"), "size")
-        # The sample bounds the number of leaves, and so the layout.
-        packs = self._rows.join(F.broadcast(self._spark.createDataFrame(layout)), "leaf").select(
-            F.floor(place / self._pack_size).alias("pack"),
-            F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"),
-            "vec_id",
-            "vector",
-            "leaf",
-        )
-        block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_blocks)).cast("int")
         visits = flat_map(
-            queries.withColumn("block", block).repartition(task_count(self._spark), "vec_id"),
-            partial(_visits, self._shared_tree, sizes, self._pack_size, k, n_visits),
-            "pack long, block int, vec_id long, vector array<double>, leaves array<int>",
+            queries.repartition(task_count(self._spark), "vec_id"),
+            partial(_visits, self._shared_tree, self._leaf_sizes, self._pack_size, k, n_visits),
+            "pack long, vec_id long, vector array<double>, leaves array<int>",
         )
+        visits, packs = in_blocks(materialize(visits, "visits"), self._packs(), self._block_size)
         compare = partial(_compare, self._length, k, arrow_schema(_FOUND))
         tasks = visits.groupBy("pack", "block").cogroup(packs.groupBy("pack", "block"))
         found = tasks.applyInArrow(lambda asking, pack: compare(asking, pack), _FOUND)
@@ -143,6 +132,28 @@ class VectorIndex:
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "leaf")
         return ranked.where(F.col("rank") <= k)
 
+    def _packs(self) -> DataFrame:
+        sizes = self._leaf_sizes
+        starts = sizes.cumsum() - sizes
+        layout = pa.table({"leaf": range(len(sizes)), "start": starts, "size": sizes})
+        # The sample bounds the number of leaves, and so the layout.
+        rows = self._rows.join(F.broadcast(self._spark.createDataFrame(layout)), "leaf")
+        place = F.col("start") + F.pmod(F.xxhash64("serial"), "size")
+        pack = F.floor(place / self._pack_size).alias("pack")
+        return rows.select(pack, "vec_id", "vector", "leaf")
+
+
+def in_blocks(visits: DataFrame, packs: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each visit in one ``block`` of its ``pack``, and each row of a pack in all of them."""
+    demand = visits.groupBy("pack").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    demand = materialize(demand, "demand")
+    one_block = F.pmod(F.xxhash64("vec_id", "vector"), "n_blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    return (
+        visits.join(demand, "pack").withColumn("block", one_block).drop("n_blocks"),
+        packs.join(demand, "pack").withColumn("block", every_block).drop("n_blocks"),
+    )
+
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
@@ -173,7 +184,6 @@ def _visits(
     n_visits: int,
     query_id: int,
     vector: list[float],
-    block: int,
 ) -> Iterator[tuple]:
     """The query once for each pack that it must see, with the leaves to look at there."""
     visited, n_rows = [], 0
@@ -189,7 +199,7 @@ def _visits(
     spans = set(zip(firsts.tolist(), lasts.tolist(), strict=True))
     for pack in {pack for first, last in spans for pack in range(first, last + 1)}:
         within = slice(lasts.searchsorted(pack), firsts.searchsorted(pack, "right"))
-        yield pack, block, query_id, vector, leaves[within].tolist()
+        yield pack, query_id, vector, leaves[within].tolist()
 
 
 def _compare(length: int, k: int, schema: pa.Schema, asking: pa.Table, pack: pa.Table) -> pa.Table:

@@ -6,9 +6,9 @@ import pyarrow as pa
 import pytest
 
 from rostermend.llm.kmeans_tree import KMeansTree
-from rostermend.llm.nearest_neighbours import VectorIndex
+from rostermend.llm.nearest_neighbours import VectorIndex, in_blocks
 from tests.llm import corpus
-from tests.support import bag
+from tests.support import bag, frame
 
 
 def vector_table(spark, rows):
@@ -43,7 +43,9 @@ def table(spark, vectors):
 
 @pytest.fixture(scope="module")
 def index(table):
-    return VectorIndex(table, sample_size=1500, branching=6, leaf_size=12, pack_size=300)
+    return VectorIndex(
+        table, sample_size=1500, branching=6, leaf_size=12, pack_size=300, block_size=25
+    )
 
 
 def test_a_walk_visits_every_leaf_once_and_soon_the_vectors_own(vectors):
@@ -69,6 +71,15 @@ def test_the_calibrated_visits_reach_the_recall_on_held_out_queries(index, table
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
 
 
+def test_a_pack_is_copied_only_for_the_blocks_of_its_own_visitors(spark):
+    schema = "pack bigint, vec_id bigint, vector string"
+    visits = frame(spark, schema, [(0, query, "v") for query in range(25)] + [(1, 0, "v")])
+    packs = frame(spark, schema, [(pack, 100 + pack, "v") for pack in range(3)])
+    visits, packs = in_blocks(visits, packs, block_size=10)
+    assert bag(packs.select("pack", "block")) == bag([(0, 0), (0, 1), (0, 2), (1, 0)])
+    assert visits.join(packs, ["pack", "block"]).count() == 26
+
+
 def test_odd_rows_get_their_defined_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 5000]
     rows = [(0, [1.0, 0.0]), (1, [-2.0, 0.0]), (2, [3.0, 4.0]), (2, [3.0, 4.0]), (None, [1.0, 0.0])]
