deduplicated_spans: shuffle pieces and streamed text once

Symptom: Removing repeated spans from 0.51 GB of documents wrote and read 4058 MB of shuffle, 7.97 times the input.
Evidence: 1650 MB went into eight shuffles by anchor or wording that only attached counts and first places to the pieces, and 411 MB into moving passages and automata to attach a lane count.
Fix: One shuffle by anchor and one sort now feed windows that settle every piece's role. Anchors and shards that are too large for a task are split by broadcast lists of at most 16 rows per shuffle partition, whatever the size of the corpus.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 893 -> 843 s, shuffle 4.10 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.54 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 243 -> 201 MB; at 6 GB of input CPU 7065 -> 6274 s, shuffle 49.91 -> 33.82 GB, spill 0.13 -> 0.20 GB, read 41.06 -> 36.53 GB, longest task 55 -> 56 s, peak JVM execution memory of a task 906 -> 201 MB; with hot keys, at 0.6 GB of input CPU 682 -> 657 s, shuffle 1.70 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.31 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 369 -> 101 MB.

@@ -21,14 +21,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostermend.llm.corpus import KEY, beside, corpus_steps, key_columns, unpack, utf8
 from rostermend.llm.fingerprints import Fingerprints
 from rostermend.llm.suffix_automaton import Passage, SuffixAutomaton, build_automaton
 from rostermend.llm.workers import arrow_schema, computed, flat_map, values_of
-from rostermend.operators.joins import lookup
+from rostermend.session import SHUFFLE_PARTITIONS
 from rostermend.storage.scratch import materialize, materialize_steps
 
 _PASSAGE = (*KEY, "start", "text")
@@ -41,6 +41,12 @@ _MOST_WORDINGS_PER_ANCHOR = 32
 
 _STREAMED_BYTES_PER_TASK = 8 * 2**20
 
+# An anchor or a shard is split only if it exceeds one of so many shares of an average partition.
+# No more can do that than there are shares, so a table of those that do is safe to broadcast.
+_SHARES_PER_PARTITION = 16
+_SLOTS_PER_SHARE = 64
+_PIECES_PER_RUN = 1024
+
 # The roles of a piece, as bits.
 _STREAMED, _REFERENCE, _SCATTERED = 1, 2, 4
 
@@ -94,8 +100,7 @@ def _routed_passages(texts: DataFrame, min_words: int, shard_words: int) -> Data
     def shared_pieces() -> DataFrame:
         ddl = "doc long, tie long, start int, size int, anchor long, wording long"
         pieces = materialize(flat_map(texts, partial(_pieces, min_words), ddl), "pieces")
-        shared = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
-        return pieces.join(materialize(shared, "anchors"), "anchor", "left_semi")
+        return _homes_and_roles(_in_lots(pieces))
 
     def steps() -> DataFrame:
         pieces = materialize_steps(texts.sparkSession, "shared-pieces", shared_pieces)
@@ -123,50 +128,88 @@ def _pieces(min_words: int, doc: int, tie: int, text: bytes) -> Iterator[tuple]:
     yield doc, tie, starts, ends - starts, anchors, wordings
 
 
-def _routes(pieces: DataFrame, min_words: int, shard_words: int) -> tuple[DataFrame, int]:
-    """Each document's ``routes``, one of start, size, shard and roles per piece; and the shards.
+def _in_lots(pieces: DataFrame) -> DataFrame:
+    """Deals the pieces of a very common anchor into lots. Elsewhere ``lot`` is null.
 
-    An anchor's shard follows from where it first stands, so the pieces of a copied passage stay
-    together. Only the first piece of each wording is reference text, so copies do not grow a shard.
-    An anchor with very many wordings, such as a stock phrase, would. There each wording has its own
-    shard, and is scattered besides: window by window, to meet the other wordings.
+    Anchors are counted by hash slot, so that the counts combine before they are shuffled. One that
+    shares its slot with a common anchor is dealt out too, to the same result.
     """
-    pieces = pieces.withColumn("place", F.struct(*KEY, "start"))
-    wordings = pieces.groupBy("anchor", "wording", "size").agg(
-        F.min("place").alias("first"), (F.count("*") > 1).alias("is_copied")
-    )
-    wordings = materialize(wordings, "wordings")
-    anchors = wordings.groupBy("anchor").agg(
-        F.min("first").alias("opening"),
-        F.max("first").alias("closing"),
-        (F.count("*") > _MOST_WORDINGS_PER_ANCHOR).alias("is_crowded"),
+    n_slots = _SLOTS_PER_SHARE * _share_count(pieces.sparkSession)
+    pieces = pieces.withColumn("slot", F.pmod(F.xxhash64("anchor"), F.lit(n_slots)))
+    slots = materialize(pieces.groupBy("slot").count(), "slots")
+    lot_size = _share_of(slots, "count", at_least=_PIECES_PER_RUN)
+    lots = slots.select("slot", F.ceil(F.col("count") / lot_size).alias("n_lots"))
+    split = F.broadcast(lots.where("n_lots > 1"))
+    # Neighbouring pieces are dealt together, so that a copied passage is still streamed as one.
+    run = F.xxhash64(F.floor(F.monotonically_increasing_id() / _PIECES_PER_RUN))
+    dealt = pieces.withColumn("lot", run).join(split, "slot", "left")
+    return dealt.withColumn("lot", F.pmod("lot", "n_lots")).drop("slot", "n_lots")
+
+
+def _homes_and_roles(pieces: DataFrame) -> DataFrame:
+    """The pieces that share their anchor, each with its ``roles`` and the hash of its ``home``.
+
+    An anchor's home is where it first stands, so the pieces of a copied passage stay together. Only
+    the first piece of each wording is reference text, so copies do not grow a shard. An anchor with
+    very many wordings, such as a stock phrase, would. There each wording has its own home, and is
+    scattered besides: window by window, to meet the other wordings. The lots of one anchor meet in
+    the same way.
+    """
+    by_lot, by_wording, by_place = ("anchor", "lot"), ("wording", "size"), (*KEY, "start")
+    lot = Window.partitionBy(*by_lot)
+    in_order = Window.partitionBy(*by_lot, *by_wording).orderBy(*by_place)
+    wording = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place, first, is_crowded = F.col("place"), F.col("first"), F.col("is_crowded")
+    is_split = F.col("lot").isNotNull()
+    has_many_wordings = F.count_if("is_first").over(lot) > _MOST_WORDINGS_PER_ANCHOR
+    # One shuffle and one sort serve all the windows.
+    shared = (
+        pieces.repartition(*by_lot)
+        .sortWithinPartitions(*by_lot, *by_wording, *by_place)
+        .withColumn("is_shared", is_split | (F.count("*").over(lot) > 1))
+        .where("is_shared")
+        .withColumn("place", F.struct(*by_place))
+        .withColumns(
+            {
+                "is_first": F.row_number().over(in_order) == 1,
+                "first": F.first(place).over(wording),
+                "last": F.last(place).over(wording),
+            }
+        )
+        .withColumns(
+            {
+                "opening": F.min(first).over(lot),
+                "closing": F.max(first).over(lot),
+                "is_crowded": is_split | has_many_wordings,
+            }
+        )
     )
-    first, is_crowded = F.col("first"), F.col("is_crowded")
     home = F.when(is_crowded, first).otherwise(F.col("opening"))
-    is_needed_later = F.col("is_copied") | (~is_crowded & (first < F.col("closing")))
+    is_needed_later = (first < F.col("last")) | (~is_crowded & (first < F.col("closing")))
     plays = {_STREAMED: first > home, _REFERENCE: is_needed_later, _SCATTERED: is_crowded}
-    wordings = lookup(wordings, anchors, "anchor").select(
-        "anchor",
-        "wording",
+    roles = sum(does.cast("int") * role for role, does in plays.items())
+    # A first piece stands for all listings of its document.
+    return shared.where(F.col("is_first") | (place > first)).select(
+        *by_place,
         "size",
-        "first",
-        sum(does.cast("int") * role for role, does in plays.items()).alias("roles"),
+        F.when(F.col("is_first"), roles).otherwise(_STREAMED).alias("roles"),
         F.xxhash64(home.withField("start", F.floor(home["start"] / _WORDS_PER_HOME))).alias("home"),
     )
-    wordings = materialize(wordings, "homes")
+
+
+def _routes(pieces: DataFrame, min_words: int, shard_words: int) -> tuple[DataFrame, int]:
+    """Each document's ``routes``, one of start, size, shard and roles per piece; and the shards."""
 
     def words_as(role: int, n_words: Column) -> Column:
         return F.sum(F.when(F.col("roles").bitwiseAND(role) > 0, n_words).otherwise(0))
 
     in_windows = (F.col("size") - min_words + 1) * min_words
     in_references = words_as(_REFERENCE, F.col("size")) + words_as(_SCATTERED, in_windows)
-    (most_words,) = wordings.agg(in_references).first()
+    (most_words,) = pieces.agg(in_references).first()
     n_shards = math.ceil((most_words or 1) / shard_words)
 
-    roles = F.when(F.col("place") > first, _STREAMED).otherwise(F.col("roles"))
-    route = F.array("start", "size", F.pmod("home", F.lit(n_shards)), roles)
-    routed = pieces.join(wordings, ["anchor", "wording", "size"]).groupBy(*KEY)
-    return routed.agg(F.flatten(F.collect_set(route)).alias("routes")), n_shards
+    route = F.array("start", "size", F.pmod("home", F.lit(n_shards)).cast("int"), "roles")
+    return pieces.groupBy(*KEY).agg(F.flatten(F.collect_set(route)).alias("routes")), n_shards
 
 
 def _passages(
@@ -209,10 +252,17 @@ def _matched_spans(
     passages: DataFrame, automata: DataFrame, min_words: int, most_broadcast_bytes: int
 ) -> DataFrame:
     """Streams the passages. Those of a much copied shard are split into lanes for several tasks."""
-    n_lanes = F.ceil(F.sum(F.length("text")) / _STREAMED_BYTES_PER_TASK).alias("n_lanes")
-    lanes = materialize(passages.groupBy("shard").agg(n_lanes), "lanes")
+    load = F.sum(F.length("text")).alias("load")
+    loads = materialize(passages.groupBy("shard").agg(load), "loads")
+    lane_size = _share_of(loads, "load", at_least=_STREAMED_BYTES_PER_TASK)
+    lanes = loads.select("shard", F.ceil(F.col("load") / lane_size).alias("n_lanes"))
+    split = F.broadcast(lanes.where("n_lanes > 1"))
+
+    def with_lane_count(of_shards: DataFrame) -> DataFrame:
+        return of_shards.join(split, "shard", "left").fillna({"n_lanes": 1})
+
     serial = F.monotonically_increasing_id()
-    rows = passages.withColumn("lane", F.xxhash64(serial)).join(lanes, "shard")
+    rows = with_lane_count(passages.withColumn("lane", F.xxhash64(serial)))
     rows = rows.select("shard", F.pmod("lane", "n_lanes").alias("lane"), *_PASSAGE)
 
     (n_bytes,) = automata.agg(F.sum("n_bytes")).first()
@@ -222,7 +272,7 @@ def _matched_spans(
         rows = rows.withColumn("automaton", F.lit(None).cast("binary"))
     else:
         lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("lane")
-        copies = automata.join(lanes, "shard").select("shard", lane, "automaton")
+        copies = with_lane_count(automata).select("shard", lane, "automaton")
         rows = rows.unionByName(copies, allowMissingColumns=True)
 
     # A copied automaton has no document, and so comes just before the passages of its shard.
@@ -231,6 +281,16 @@ def _matched_spans(
     return flat_map(rows.select("shard", "automaton", *_PASSAGE), stream, _SPANS)
 
 
+def _share_count(spark: SparkSession) -> int:
+    return _SHARES_PER_PARTITION * int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def _share_of(sizes: DataFrame, column: str, at_least: int) -> int:
+    """How much of a column's total one key may hold without being split."""
+    (total,) = sizes.agg(F.sum(column)).first()
+    return max(math.ceil((total or 0) / _share_count(sizes.sparkSession)), at_least)
+
+
 class _Stream:
     """Takes rows in order of shard, and holds one automaton at a time."""
 

@@ -3,12 +3,14 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from rostermend.llm import substring_dedup
 from rostermend.llm.substring_dedup import remove_repeated_spans
 from rostermend.llm.suffix_automaton import SuffixAutomaton, build_automaton
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, records_of, words_of
-from tests.support import bag
+from tests.support import bag, stored_plans
 
 
 def kept_by_hand(ordered, width):
@@ -87,3 +89,41 @@ def test_odd_rows_get_their_defined_results(spark):
     assert by_id[2] == ("  Intro:\nthe\fend ", [{"start": 1, "end": 21}])
     assert by_id[200] == ("", [{"start": 0, "end": 30_000}])
     assert [by_id[n] for n in (100, 101, 102)] == [(None, []), ("", []), (" \n\t\n", [])]
+
+
+def test_pieces_and_streamed_text_are_each_shuffled_once(spark, monkeypatch):
+    docs = documents(spark, [(n, f"{prose(n, 30)} {prose('shared', 40)}") for n in range(5)])
+    plans = stored_plans(monkeypatch)
+    remove_repeated_spans(docs, most_broadcast_bytes=0)
+    assert "".join(plans).count("Exchange hashpartitioning(anchor") == 1
+    assert plans[-1].count("Exchange hashpartitioning(shard") == 1
+
+
+def test_a_very_common_anchor_and_hardly_any_other_is_dealt_into_lots(spark):
+    anchor = F.when(F.col("id") % 5 == 0, 0).otherwise(F.col("id")).alias("anchor")
+    lots = substring_dedup._in_lots(spark.range(0, 500_000, 1, 4).select(anchor))
+    dealt = bag(lots.dropna().select("anchor"))
+    assert dealt[(0,)] == 100_000
+    assert dealt.total() < 101_000
+    assert lots.groupBy("anchor", "lot").count().agg(F.max("count")).first()[0] < 15_000
+
+
+@pytest.mark.parametrize("most_broadcast_bytes", [0, 2**25])
+def test_split_anchors_and_shards_lose_no_repeat(spark, monkeypatch, most_broadcast_bytes):
+    monkeypatch.setattr(substring_dedup, "_PIECES_PER_RUN", 2)
+    monkeypatch.setattr(substring_dedup, "_SHARES_PER_PARTITION", 100)
+    monkeypatch.setattr(substring_dedup, "_STREAMED_BYTES_PER_TASK", 4000)
+    copied, phrase = prose("copied", 45), prose("phrase", 22)
+    rows = [(n, copied) for n in range(60)]
+    rows += [(n, f"{prose(n, 9)} {phrase} {prose(n % 7, 9)}") for n in range(200, 260)]
+    rows += [(300, prose("listed often", 40))] * 50 + [(0, copied), (None, copied)] * 20
+    rows += [(301, "la " * 100), *corpus.odd_rows(100)]
+    docs = documents(spark, rows)
+    found = remove_repeated_spans(docs, 20, 500, most_broadcast_bytes)
+    assert_like_by_hand(docs, rows, records_of(found), 20)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, "too short")]])
+def test_a_corpus_without_pieces_is_left_alone(spark, rows):
+    docs = documents(spark, rows)
+    assert_like_by_hand(docs, rows, records_of(remove_repeated_spans(docs)), 20)

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from rostermend.tables import SCHEMAS
 
@@ -58,3 +59,15 @@ def column(rows, name):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_plans(monkeypatch):
+    """A list that gains the physical plan of every table written as Parquet from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
