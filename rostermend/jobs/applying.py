@@ -7,7 +7,7 @@ nothing rewrites nothing.
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rostermend.defaults import ROOT_UNIT
@@ -92,7 +92,7 @@ def apply_user_changes(
     before = accounts.read()
     with scratch_scope(accounts.spark):
         resolved = report.replace(resolve_requests(requests, before))
-    _upsert(accounts, before, resolved)
+    _upsert(accounts, before, resolved, _tally(resolved, is_due=F.lit(True)))
     return resolved.select("action", "address", "n_rows", "outcome")
 
 
@@ -110,27 +110,34 @@ def _store_user_changes(plan: ChangePlan, due: list[ChangeSet], accounts: Stored
     with scratch_scope(accounts.spark):
         resolved = resolve_requests(as_requests(creates, updates), before)
         # The first verdicts are the ones to keep: later, what this run created already exists.
-        if outcomes.exists():
-            resolved = materialize(resolved, "outcomes")
-        else:
-            resolved = outcomes.replace(resolved)
-            _warn_of_conflicts(outcomes)
+        is_resumed = outcomes.exists()
+        resolved = materialize(resolved, "outcomes") if is_resumed else outcomes.replace(resolved)
         names = [f"{found.action}/{found.region_key}" for found in due]
         is_due = F.concat_ws("/", "action", "region_key").isin(names)
-        _upsert(accounts, before, resolved.where(is_due))
+        tally = _tally(resolved, is_due)
+        if not is_resumed:
+            _warn_of_conflicts(outcomes, tally)
+        _upsert(accounts, before, resolved.where(is_due), tally)
     log.info("applied %d change sets", len(due))
 
 
-def _upsert(accounts: StoredTable, before: DataFrame, resolved: DataFrame) -> None:
+def _tally(resolved: DataFrame, is_due: Column) -> list[Row]:
+    """For each ``action`` and ``outcome``, its ``n_addresses`` and whether any ``is_due``."""
+    counts = F.count("*").alias("n_addresses"), F.bool_or(is_due).alias("is_due")
+    return resolved.groupBy("action", "outcome").agg(*counts).collect()
+
+
+def _upsert(
+    accounts: StoredTable, before: DataFrame, resolved: DataFrame, tally: list[Row]
+) -> None:
     """Creates alone are appended, and updates alone rewrite the table only if they alter it."""
-    applied = resolved.where(F.col("outcome") == APPLIED).select("action").distinct()
-    actions = {row.action for row in applied.collect()}
+    actions = {row.action for row in tally if row.outcome == APPLIED and row.is_due}
     if actions == {USER_CREATE}:
         accounts.append(apply_creates(before.limit(0), resolved))
     elif USER_CREATE in actions or (actions and alters_any_row(before, resolved)):
         accounts.replace(apply_resolved(before, resolved))
 
 
-def _warn_of_conflicts(outcomes: StoredTable) -> None:
-    if n_conflicts := outcomes.read().where(F.col("outcome") == CONFLICT).count():
+def _warn_of_conflicts(outcomes: StoredTable, tally: list[Row]) -> None:
+    if n_conflicts := sum(row.n_addresses for row in tally if row.outcome == CONFLICT):
         log.warning("the requests for %d addresses disagree; see %s", n_conflicts, outcomes.root)

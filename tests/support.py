@@ -61,6 +61,13 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows):
+    """How many rows a plan with one scan and no shuffle reads."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def stored_plans(monkeypatch):
     """A list that gains the physical plan of every table written as Parquet from now on."""
     plans, write = [], DataFrameWriter.parquet

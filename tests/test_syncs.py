@@ -9,7 +9,8 @@ from rostermend.jobs import grant_sync, planning
 from rostermend.jobs.applying import apply_user_changes, apply_user_plan
 from rostermend.jobs.suspension_guard import guard_updates
 from rostermend.jobs.user_sync import UserSync
-from rostermend.plans import decisions
+from rostermend.operators.rows import COPIES
+from rostermend.plans import decisions, users
 from rostermend.plans.actions import ADMIN_CREATE, GROUP, USER_CREATE, USER_UPDATE, schema_of
 from rostermend.sources import formats
 from rostermend.sources.change_sets import current_plan, read_changes, write_changes
@@ -18,7 +19,7 @@ from rostermend.storage.filesystem import FileSystem
 from rostermend.storage.stored_table import StoredTable
 from tests import by_hand, school
 from tests.school import DOMAIN, NORTH, ROLE, SOUTH, names, user
-from tests.support import Stop, arrow_table, bag, column, frame
+from tests.support import Stop, arrow_table, bag, column, frame, rows_scanned
 
 # Requests for one address from two regions: one pair disagrees and one agrees.
 ROSTER = [
@@ -133,6 +134,37 @@ def test_lines_and_counts_follow_one_rule_however_many_rows_an_address_has(spark
     assert bag(plan.report("outcomes").read().select("address", "n_rows")) == expected
 
 
+ODD_ROSTER = [*ROSTER, *ROSTER, {}, {"suspended": "off", "region": ""}, {"email": "", "org": ""}]
+
+
+@pytest.mark.parametrize("rows", [ODD_ROSTER, [{}], []], ids=["odd", "nulls", "empty"])
+def test_each_user_plan_reads_only_its_own_rows(spark, rows):
+    roster, accounts = frame(spark, "roster", rows), frame(spark, "accounts", school.ACCOUNTS * 2)
+    plans = decisions.user_plans(roster, accounts)
+    alone = {
+        USER_CREATE: users.user_creates,
+        USER_UPDATE: users.user_updates,
+        GROUP: users.group_targets,
+    }
+    for action, planned in plans.items():
+        expected = bag(alone[action](roster, accounts))
+        assert bag(planned.drop(COPIES)) == expected
+        assert rows_scanned(planned) == expected.total()
+
+
+def test_the_outcomes_are_counted_once_for_warning_and_upsert(
+    spark, folder, roster_export, monkeypatch, caplog
+):
+    sync = new_sync(spark, folder)
+    sync.run(roster_export, stop_after=0)
+    kind, collected = type(spark.range(0)), []
+    collect = kind.collect
+    monkeypatch.setattr(kind, "collect", lambda rows: collected.append(rows) or collect(rows))
+    sync.resume()
+    assert len(collected) == 1
+    assert "the requests for 1 addresses disagree" in caplog.text
+
+
 def test_a_sync_retires_changes_keeps_groups_and_reports_conflicts(spark, folder, roster_export):
     sync = new_sync(spark, folder, with_groups=True)
     plan = sync.run(roster_export)
