@@ -212,8 +212,9 @@ def replan_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, work = Tables(spark, data_dir), scratch_folder(spark, "replan-users")
     sync = UserSync(tables.domain, tables.stored("accounts", work), work)
     with _exported(tables, formats.ROSTER) as (roster,):
-        sync.run(roster)
-        second = planning.plan_users(spark, roster, sync.export(), sync.plan_folder, tables.domain)
+        parsed = exports.read_roster(spark, roster)
+        sync.run(parsed)
+        second = planning.plan_users(spark, parsed, sync.export(), sync.plan_folder, tables.domain)
     lines = _user_lines(second).where(F.col("action").isin(USER_CREATE, USER_UPDATE))
     return lines.groupBy("action", "region_key", "email").agg(F.count("*").alias("n_rows"))
 

@@ -37,10 +37,14 @@ class UserSync:
         self._spark = accounts.spark
 
     def run(
-        self, roster_export: str, layout: str | None = None, stop_after: int | None = None
+        self,
+        roster_export: str | DataFrame,
+        layout: str | None = None,
+        stop_after: int | None = None,
     ) -> ChangePlan:
         """Finishes the run that was stopped or, if there is none, makes a new one.
 
+        ``roster_export`` is the export's path, or what ``exports.read_roster`` returned for it.
         ``stop_after`` ends the call after that many change sets, for a rollout in stages.
         """
         resumed = self.resume(stop_after)
@@ -63,7 +67,7 @@ class UserSync:
         """Repeats the last stage, such as after a group was edited by hand."""
         apply_groups(plan, self.accounts, self.members, self.root_unit)
 
-    def _plan(self, roster_export: str, layout: str | None) -> ChangePlan:
+    def _plan(self, roster_export: str | DataFrame, layout: str | None) -> ChangePlan:
         paths = roster_export, self.export(), self.plan_folder
         return plan_users(self._spark, *paths, self.domain, layout)
 

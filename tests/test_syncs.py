@@ -2,17 +2,18 @@ import json
 from functools import partial
 from itertools import count, product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
-from rostermend.jobs import grant_sync, planning
+from rostermend.jobs import grant_sync, planning, queries
 from rostermend.jobs.applying import apply_user_changes, apply_user_plan
 from rostermend.jobs.suspension_guard import guard_updates
 from rostermend.jobs.user_sync import UserSync
 from rostermend.operators.rows import COPIES
 from rostermend.plans import decisions, users
 from rostermend.plans.actions import ADMIN_CREATE, GROUP, USER_CREATE, USER_UPDATE, schema_of
-from rostermend.sources import formats
+from rostermend.sources import exports, formats
 from rostermend.sources.change_sets import current_plan, read_changes, write_changes
 from rostermend.sources.exports import ExportError, write_export
 from rostermend.storage.filesystem import FileSystem
@@ -165,6 +166,26 @@ def test_the_outcomes_are_counted_once_for_warning_and_upsert(
     assert "the requests for 1 addresses disagree" in caplog.text
 
 
+def test_replanning_parses_the_roster_once_and_the_accounts_afresh(
+    spark, awkward_tables, monkeypatch
+):
+    for name in ("read_roster", "read_accounts"):
+        monkeypatch.setattr(exports, name, Mock(wraps=getattr(exports, name)))
+    assert not queries.replan_after_sync(spark, awkward_tables).isEmpty()
+    assert (exports.read_roster.call_count, exports.read_accounts.call_count) == (1, 2)
+
+
+@pytest.mark.parametrize("rows", [ODD_ROSTER, []], ids=["odd", "empty"])
+def test_a_parsed_roster_gives_the_plan_that_its_export_gives(spark, folder, rows):
+    path = write_export(frame(spark, "roster", rows), formats.ROSTER, f"{folder}/roster")
+    parsed, accounts = exports.read_roster(spark, path), new_sync(spark, folder).export()
+    from_path, from_rows = (
+        bag(planning.plan_users(spark, roster, accounts, f"{folder}/changes", DOMAIN).read_all())
+        for roster in (path, parsed)
+    )
+    assert from_rows == from_path
+
+
 def test_a_sync_retires_changes_keeps_groups_and_reports_conflicts(spark, folder, roster_export):
     sync = new_sync(spark, folder, with_groups=True)
     plan = sync.run(roster_export)
